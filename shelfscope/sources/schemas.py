@@ -1,0 +1,104 @@
+"""The input tables. Types are declared here and never inferred from the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import types as T
+
+_TEXT = T.StringType()
+_NUMBER = T.DoubleType()
+
+
+class InputError(ValueError):
+    """An input breaks a rule that the job depends on."""
+
+
+@dataclass(frozen=True)
+class Table:
+    """The name and columns of an input."""
+
+    name: str
+    schema: T.StructType
+
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.fieldNames()
+
+    @property
+    def numeric_columns(self) -> list[str]:
+        return [field.name for field in self.schema if isinstance(field.dataType, T.NumericType)]
+
+    def select(self, columns: Sequence[str] | None) -> Table:
+        """The table narrowed to ``columns``, or whole for ``None``. Unknown names are refused."""
+        if columns is None:
+            return self
+        unknown = [name for name in columns if name not in self.columns]
+        if unknown:
+            raise InputError(f"{self.name} has no column {unknown}; choose from {self.columns}.")
+        return Table(self.name, T.StructType([self.schema[name] for name in columns]))
+
+
+def _table(name: str, **columns: T.DataType) -> Table:
+    return Table(name, T.StructType([T.StructField(*column) for column in columns.items()]))
+
+
+# One row per review as delivered. It has no key, and any column may be null.
+REVIEWS = _table(
+    "reviews",
+    reviewer_id=_TEXT,
+    asin=_TEXT,
+    reviewer_name=_TEXT,
+    helpful=_TEXT,
+    review_text=_TEXT,
+    overall=_NUMBER,
+    summary=_TEXT,
+    unix_review_time=_NUMBER,
+    review_time=_TEXT,
+)
+
+# The typed catalogue, keyed by asin.
+PRODUCTS = _table(
+    "products",
+    asin=_TEXT,
+    sales_rank=T.MapType(_TEXT, T.IntegerType()),
+    im_url=_TEXT,
+    categories=T.ArrayType(T.ArrayType(_TEXT)),
+    title=_TEXT,
+    description=_TEXT,
+    price=_NUMBER,
+    related=T.MapType(_TEXT, T.ArrayType(_TEXT)),
+    brand=_TEXT,
+)
+
+# The catalogue as crawled: it has no key, and its nested columns are literal text.
+NESTED_COLUMNS = ("sales_rank", "categories", "related")
+PRODUCTS_RAW = _table(
+    "products_raw",
+    **{f.name: _TEXT if f.name in NESTED_COLUMNS else f.dataType for f in PRODUCTS.schema},
+)
+
+# Titles and top categories, keyed by asin.
+PRODUCT_PROCESSED = _table("product_processed", asin=_TEXT, title=_TEXT, category=_TEXT)
+
+# Model inputs, keyed by example_id.
+_EXAMPLE = {"example_id": T.LongType(), "features": T.ArrayType(_NUMBER), "overall": _NUMBER}
+TRAIN_EXAMPLES = _table("ml_features_train", **_EXAMPLE)
+TEST_EXAMPLES = _table("ml_features_test", **_EXAMPLE)
+
+# Delivered CSV files, one whole record per row. Record 0 is its file's header.
+_RECORD = {"file_name": _TEXT, "record_no": T.LongType(), "record_text": _TEXT}
+REVIEW_CSV = _table("review_csv", **_RECORD)
+PRODUCT_CSV = _table("product_csv", **_RECORD)
+
+# How shop exports and saved reports spell the column names that have several words.
+EXPORT_NAMES = {
+    "reviewer_id": "reviewerID",
+    "reviewer_name": "reviewerName",
+    "review_text": "reviewText",
+    "unix_review_time": "unixReviewTime",
+    "review_time": "reviewTime",
+    "sales_rank": "salesRank",
+    "im_url": "imUrl",
+}

@@ -1,0 +1,48 @@
+"""A keyed table that a stream updates at the cost of the rows that changed."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfscope.operators.reshape import union_all
+from shelfscope.sources.store import Draft, Store
+
+# After this many batches of changes the whole table is written, which keeps reads short.
+MAX_CHANGE_BATCHES = 20
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """The latest ``snapshot`` of a store, overlaid by the ``changes`` committed since."""
+
+    store: Store
+    key: str
+    schema: str
+
+    def read(self) -> DataFrame:
+        return self._overlay(self._layers())
+
+    def write(self, draft: Draft, changed: DataFrame) -> None:
+        layers = self._layers()
+        if not self.store.commits("snapshot"):
+            draft.write_table("snapshot", changed)
+        elif len(layers) > MAX_CHANGE_BATCHES:
+            draft.write_table("snapshot", self._overlay([*layers, changed]))
+        else:
+            draft.write_table("changes", changed)
+
+    def _layers(self) -> list[DataFrame]:
+        base = self.store.commits("snapshot")[-1:]
+        since = [n for n in self.store.commits("changes") if [n] > base]
+        changes = [self.store.read("changes", self.schema, [number]) for number in since]
+        return [self.store.read("snapshot", self.schema, base), *changes]
+
+    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        rows = union_all(layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers))
+        values = [name for name in layers[0].columns if name != self.key]
+        return rows.groupBy(self.key).agg(*[F.max_by(name, "_layer").alias(name) for name in values])
