@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from shelfscope.functions.missing import null_if_token
 
-# Repetition is possessive, which keeps matching linear and off the stack for long fields.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
+# Nothing is ever given back, which keeps matching linear and off the stack for long fields.
+_NEXT_FIELD = r'\G("(?>[^"]*)(?:""(?>[^"]*))*+"|(?>[^",\r\n]*)),'
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 

@@ -11,17 +11,17 @@ from shelfscope.functions.missing import finite
 SECONDS_PER_YEAR = 31558149.7632
 EPOCH_YEAR = 1970
 
-_VOTES = r"\A\[([0-9]{1,9}), ([0-9]{1,9})\]\z"
+_VOTES = r"\A\[[0-9]{1,9}, [0-9]{1,9}\]\z"
 
 
 def helpful_votes(text: Column) -> Column:
     """``h`` from vote text that reads exactly ``[h, t]``; otherwise null."""
-    return _vote(text, 1)
+    return F.substring_index(_vote_pair(text), ", ", 1).cast("long")
 
 
 def total_votes(text: Column) -> Column:
     """``t`` from vote text that reads exactly ``[h, t]``; otherwise null."""
-    return _vote(text, 2)
+    return F.substring_index(_vote_pair(text), ", ", -1).cast("long")
 
 
 def review_year(epoch_seconds: Column) -> Column:
@@ -29,5 +29,5 @@ def review_year(epoch_seconds: Column) -> Column:
     return F.try_add(F.floor(finite(epoch_seconds) / SECONDS_PER_YEAR), F.lit(EPOCH_YEAR))
 
 
-def _vote(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, _VOTES, group).try_cast("long")
+def _vote_pair(text: Column) -> Column:
+    return F.when(text.rlike(_VOTES), F.substring(text, F.lit(2), F.octet_length(text) - 2))

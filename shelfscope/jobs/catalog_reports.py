@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfscope.operators.cleaning import non_finite_to_null
 from shelfscope.operators.features import sales_rank_features
 from shelfscope.operators.imputation import IMPUTED_PRICES, learn_price_fills, with_imputed_values
-from shelfscope.operators.profiling import preview_products
 from shelfscope.operators.ratings import RATING_FEATURES, product_ratings, with_rating_features
 from shelfscope.operators.related import neighbor_features
 from shelfscope.operators.statistics import column_statistics
@@ -18,22 +17,23 @@ from shelfscope.sources.reports import save_report
 from shelfscope.sources.schemas import PRODUCTS, REVIEWS
 from shelfscope.sources.tables import open_input
 
+_SHOWN_PRODUCTS = 5
+
 _log = logging.getLogger(__name__)
 
 
 def catalog_overview(
     spark: SparkSession, products: str, output: str, asin: str | None = None
 ) -> DataFrame:
-    """Give the catalogue's size and mean price, and show its first products and a chosen one."""
+    """Give the catalogue's size and mean price, and show a few products and a chosen one."""
     catalog = non_finite_to_null(open_input(spark, products, PRODUCTS))
-    shown = [row.asDict() for row in preview_products(catalog, asin=asin).collect()]
-    first_ids = [product["asin"] for product in shown if product["section"] == "first"]
-    for product in shown:
-        _log.info("%s", product)
-    _log.info("First ids: %s", ", ".join(first_ids))
+    shown = [row.asDict() for row in catalog.take(_SHOWN_PRODUCTS)]
+    chosen = [row.asDict() for row in catalog.where(F.col("asin") == asin).take(1)]
+    preview = {"products": shown, "ids": [product["asin"] for product in shown], "chosen": chosen}
+    for name, part in preview.items():
+        _log.info("%s:\n%s", name, "\n".join(map(str, part)))
 
     report = catalog.agg(_count_total(), *column_statistics(["price"], "mean"))
-    preview = {"products": shown, "first_ids": first_ids}
     return save_report(report, output, attachments={"preview.json": preview})
 
 

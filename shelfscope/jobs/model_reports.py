@@ -20,7 +20,7 @@ from shelfscope.sources.models import load_nodes, save_tree
 from shelfscope.sources.reports import save_report
 from shelfscope.sources.schemas import PRODUCT_PROCESSED, TEST_EXAMPLES, TRAIN_EXAMPLES, InputError
 from shelfscope.sources.tables import open_input, small_table
-from shelfscope.workspace import checkpoint, new_folder
+from shelfscope.workspace import materialize, new_folder
 
 QUERY_WORDS = ("piano", "rice", "laptop")
 DEPTHS = (5, 7, 9, 12)
@@ -42,7 +42,7 @@ def title_embedding_report(
     if not words:
         raise InputError("Give at least one query word.")
     table = open_input(spark, titles, PRODUCT_PROCESSED.select(["asin", "title"]))
-    vectors = checkpoint(learn_word_vectors(table))
+    vectors = materialize(learn_word_vectors(table))
     found = synonyms_of(vectors.frame, words).withColumnRenamed("word", "query_word")
     asked = small_table(spark, [(word,) for word in dict.fromkeys(words)], "query_word string")
     totals = {"count_total": table.count(), "size_vocabulary": vectors.rows}

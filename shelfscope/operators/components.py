@@ -11,7 +11,7 @@ from shelfscope.functions.catalog import ALSO_VIEWED
 from shelfscope.operators.joins import skew_join
 from shelfscope.operators.kernels import component_roots, regroup
 from shelfscope.operators.related import links
-from shelfscope.workspace import checkpoint
+from shelfscope.workspace import materialize
 
 # The most edges that a task holds in memory at once.
 EDGES_PER_PIECE = 1_000_000
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for step in itertools.count():
-        pieces = checkpoint(_contract(edges, step)).frame
+        pieces = materialize(_contract(edges, step)).frame
         levels.append(pieces.where("chosen").select("vertex", "label"))
         bridges = pieces.where(F.col("label") != F.col("root")).select("label", "root")
         if bridges.isEmpty():
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for level in reversed(levels):
         merged = skew_join(level, labels.toDF("label", "merged"), "label", "left")
         final = F.coalesce("merged", "label").alias("label")
-        labels = checkpoint(merged.select("vertex", final)).frame
+        labels = materialize(merged.select("vertex", final)).frame
     return labels
 
 

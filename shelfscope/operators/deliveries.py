@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions import csv_text
-from shelfscope.operators.joins import measure_if_large, skew_join
+from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.operators.reshape import evaluate_once
 from shelfscope.sources.schemas import Table
 
@@ -43,7 +43,7 @@ def check_records(
     layouts = _layouts(usable_headers(records) if headers is None else headers, names)
 
     record, fields = F.col("record_text"), F.col("_fields")
-    bound = skew_join(records, measure_if_large(layouts), "file_name", "left")
+    bound = skew_join(records, with_real_size(layouts), "file_name", "left")
     split = evaluate_once(bound, {"_fields": csv_text.split_fields(record)})
     cells = split.withColumns(
         {name: csv_text.unquote(F.get(fields, F.col("_positions")[name])) for name in names}

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import tokens
 from shelfscope.functions.vectors import zeros
-from shelfscope.operators.joins import skew_join
+from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.operators.splits import uniform_hash
-from shelfscope.workspace import Checkpoint, checkpoint
+from shelfscope.workspace import Stored, materialize
 
 # MLlib sends the whole model to every task, so it trains at most this many words.
 MAX_TRAINED_WORDS = 2_000_000
@@ -53,13 +53,13 @@ def learn_word_vectors(titles: DataFrame, settings: WordSettings = DEFAULT_SETTI
     If it exceeds ``MAX_TRAINED_WORDS``, the rarer words are placed by the trained words they share
     titles with. Parallel training is not repeatable to the digit, so save what has to be reused.
     """
-    words = checkpoint(vocabulary(titles, settings.min_count))
+    words = materialize(vocabulary(titles, settings.min_count))
     cut = _training_cut(words, settings)
     frequent = words.frame.where(F.col("occurrences") >= cut)
     trained = frequent.join(_train(titles, frequent, cut, settings), "word")
     if cut == settings.min_count:
         return trained
-    trained = checkpoint(trained).frame
+    trained = materialize(trained).frame
     rare = words.frame.where(F.col("occurrences") < cut)
     return trained.unionByName(_place_by_context(titles, rare, trained, settings))
 
@@ -74,7 +74,7 @@ def title_vectors(
         F.zeroifnull(F.try_divide(F.sum(vector[i]), F.count("word"))) for i in range(dimensions)
     ]
     return (
-        skew_join(words, word_vectors.select("word", vector), "word", "left")
+        skew_join(words, with_real_size(word_vectors.select("word", vector)), "word", "left")
         .groupBy("asin")
         .agg(
             F.count("word").cast("int").alias("token_count"),
@@ -84,7 +84,7 @@ def title_vectors(
     )
 
 
-def _training_cut(words: Checkpoint, settings: WordSettings) -> int:
+def _training_cut(words: Stored, settings: WordSettings) -> int:
     """The lowest count that leaves at most ``MAX_TRAINED_WORDS`` words."""
     if words.rows <= MAX_TRAINED_WORDS:
         return settings.min_count

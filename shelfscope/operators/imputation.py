@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.catalog import title_or_unknown, top_category
 from shelfscope.functions.missing import finite
-from shelfscope.operators.joins import skew_join
+from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.operators.statistics import describe
 
 IMPUTED_PRICES = ("mean_imputed_price", "median_imputed_price")
@@ -46,14 +46,15 @@ def impute_by_category(products: DataFrame) -> DataFrame:
         top_category(F.col("categories")).alias("category"),
         finite(F.col("price")).alias("price"),
     )
-    medians = describe(prices.select("category", "price").dropna(), "price", ["category"])
+    described = describe(prices.select("category", "price").dropna(), "price", ["category"])
+    medians = with_real_size(described.select("category", "p50"))
     candidates = {
         "own": F.col("price"),
         "category": F.col("p50"),
         "catalog": _number(learn_price_fills(products).median),
     }
     sources = [F.when(price.isNotNull(), name) for name, price in candidates.items()]
-    return skew_join(prices, medians.select("category", "p50"), "category", "left").select(
+    return skew_join(prices, medians, "category", "left").select(
         "asin",
         "category",
         F.coalesce(*candidates.values()).alias("imputed_price"),

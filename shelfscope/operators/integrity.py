@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.catalog import entry_count, related_ids
 from shelfscope.operators.cleaning import non_finite_to_null
-from shelfscope.operators.joins import skew_join
+from shelfscope.operators.joins import is_small, skew_join, with_real_size
 from shelfscope.operators.reshape import stack
 from shelfscope.sources.schemas import InputError
 
@@ -59,14 +59,20 @@ def unknown_reviewed_ids(reviews: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def listed_ids(listings: DataFrame) -> DataFrame:
-    """The distinct non-null ids of a catalogue that may repeat them."""
-    return listings.select("asin").dropna().distinct()
+def distinct_ids(table: DataFrame) -> DataFrame:
+    """The distinct non-null product ids of a table."""
+    return table.select("asin").dropna().distinct()
 
 
 def reviews_without_product(reviews: DataFrame, product_ids: DataFrame) -> DataFrame:
     """The reviews whose ``asin`` is null or not among the distinct ``product_ids``."""
-    return skew_join(reviews, product_ids, "asin", "left_anti").select(reviews.columns)
+    if is_small(product_ids):
+        return reviews.join(product_ids, "asin", "left_anti").select(reviews.columns)
+    # Far fewer ids are unknown than known, so finding them first can spare the reviews a shuffle.
+    unknown = distinct_ids(reviews).join(product_ids, "asin", "left_anti")
+    marks = with_real_size(unknown.withColumn("_unknown", F.lit(True)))
+    marked = skew_join(reviews, marks, "asin", "left")
+    return marked.where(F.col("_unknown") | F.isnull("asin")).select(reviews.columns)
 
 
 def count_broken_links(owners: DataFrame, key: str, product_ids: DataFrame) -> DataFrame:

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.workspace import Checkpoint, checkpoint
+from shelfscope.workspace import Stored, materialize
 
 # Hot keys are found in a sample. It decides only how rows are spread, never which rows match.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 # A hot key is cut into pieces this many times smaller than an average shuffle partition.
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 16
 
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def skew_join(
     left: DataFrame,
-    right: DataFrame | Checkpoint,
+    right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     *,
@@ -29,20 +29,14 @@ def skew_join(
 ) -> DataFrame:
     """``left.join(right, on, how)`` where one key, null included, may dominate ``left``.
 
-    A side within the session's broadcast threshold needs no help. Beyond it, the rows of each hot
-    key are salted over several tasks and their partners copied to each. With ``many_to_many``,
-    an inner join treats the hot keys of ``right`` the same way.
+    If a side ``is_small``, the join needs no help. Otherwise the rows of each hot key are salted
+    over several tasks and their partners copied to each. With ``many_to_many``, an inner join
+    treats the hot keys of ``right`` the same way.
     """
     if how not in _LEFT_DRIVEN_JOINS or (many_to_many and how != "inner"):
         raise ValueError(f"A {how} join cannot copy rows without changing its result.")
     keys = [on] if isinstance(on, str) else list(on)
-    threshold = _broadcast_threshold(left)
-
-    if isinstance(right, Checkpoint):
-        if right.size <= threshold:
-            return left.join(F.broadcast(right.frame), keys, how)
-        right = right.frame
-    elif _estimated_bytes(right) <= threshold or _estimated_bytes(left) <= threshold:
+    if is_small(right) or is_small(left):
         return left.join(right, keys, how)
 
     if left.select(keys).dtypes != right.select(keys).dtypes:
@@ -59,37 +53,34 @@ def skew_join(
     return left.join(right, keys + salts, how).drop(*salts)
 
 
-def measure_if_large(frame: DataFrame) -> DataFrame | Checkpoint:
-    """Prepare a join side that is probably far smaller than the table it is derived from.
-
-    Spark's estimate ignores what filters and aggregations remove. Measuring the real size can
-    save the other side its shuffle.
-    """
-    return frame if _estimated_bytes(frame) <= _broadcast_threshold(frame) else checkpoint(frame)
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _broadcast_threshold(frame: DataFrame) -> int:
-    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def with_real_size(frame: DataFrame) -> DataFrame:
+    """Prepare a join side that is probably far smaller than the tables it is derived from.
 
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The estimate by which Spark itself decides whether to broadcast."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    Spark's estimate ignores what filters and aggregations remove. Storing the side reveals its
+    size, and if that is small the other side is spared its shuffle.
+    """
+    return frame if is_small(frame) else materialize(frame).frame
 
 
-def _hot_keys(frame: DataFrame, keys: list[str]) -> Checkpoint:
+def _hot_keys(frame: DataFrame, keys: list[str]) -> Stored:
     """The hashes of the keys that are too large for one piece, and their number of pieces.
 
-    Shares sum to 1, so there are fewer rows than pieces, whatever the size of ``frame``. The
-    checkpoint makes both sides of the join see the same sample.
+    Shares sum to 1, so there are fewer such keys than pieces, whatever the size of ``frame``.
+    Storing them makes both sides of the join see the same sample.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = frame.select(F.xxhash64(*keys).alias("_key_hash")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("_key_hash").count()
+    sample = frame.select(keys).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * (partitions * PIECES_PER_PARTITION))
     hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (pieces > 1))
-    return checkpoint(hot.select("_key_hash", pieces.alias("_pieces")))
+    return materialize(hot.select("_key_hash", pieces.alias("_pieces")))
 
 
 def _salt(

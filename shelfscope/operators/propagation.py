@@ -17,8 +17,7 @@ from shelfscope.functions.catalog import ALSO_VIEWED, entry_count, related_ids
 from shelfscope.functions.missing import finite
 from shelfscope.operators.joins import skew_join
 from shelfscope.operators.related import links
-from shelfscope.operators.reshape import union_all
-from shelfscope.workspace import Checkpoint, checkpoint
+from shelfscope.workspace import Stored, materialize, read_together
 
 # Links of settled products are dropped once this many waves or products have piled up.
 RETIRE_AFTER_WAVES = 16
@@ -40,7 +39,7 @@ def fill_prices_from_neighbors(products: DataFrame, relation: str = ALSO_VIEWED)
             (F.min("wave") + 1).alias("wave"), F.avg("price").alias("price")
         )
 
-    filled = _spread(open_links, checkpoint(priced), settle)
+    filled = _spread(open_links, materialize(priced), settle)
     return (
         products.select("asin")
         .join(filled, "asin", "left")
@@ -53,7 +52,7 @@ def prune_isolated_products(products: DataFrame) -> DataFrame:
 
     Delisting one wave can isolate the next. ``removed_in_round`` counts the waves from 1.
     """
-    at_risk = checkpoint(_products_at_risk(products)).frame
+    at_risk = materialize(_products_at_risk(products)).frame
     isolated = at_risk.where(F.array_size("targets") == 0)
     first = isolated.select(F.col("waiting").alias("asin"), F.lit(0).alias("wave"))
     open_links = at_risk.select(
@@ -68,7 +67,7 @@ def prune_isolated_products(products: DataFrame) -> DataFrame:
             .select("asin", "wave")
         )
 
-    removed = _spread(open_links, checkpoint(first), settle)
+    removed = _spread(open_links, materialize(first), settle)
     return removed.select("asin", (F.col("wave") + 1).alias("removed_in_round"))
 
 
@@ -95,44 +94,34 @@ def _products_at_risk(products: DataFrame) -> DataFrame:
 
 
 def _spread(
-    open_links: DataFrame, seeds: Checkpoint, settle: Callable[[DataFrame], DataFrame]
+    open_links: DataFrame, seeds: Stored, settle: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The ``seeds``, which are wave 0, and every product that a later wave settles.
 
     An open link leads from a ``waiting`` product to an ``asin`` that it depends on. ``settle`` gets
     the links whose far end is settled, and returns the products they decide with their ``wave``.
     """
-    retired: list[Checkpoint] = []
-    recent = [seeds]
+    retired: list[Stored] = []
+    recent = seeds
     for wave in itertools.count(1):
-        known = _combine(recent)
-        decided = settle(skew_join(open_links, known, "asin"))
-        newest = checkpoint(decided.where(F.col("wave") == wave))
+        decided = settle(skew_join(open_links, recent.frame, "asin"))
+        newest = materialize(decided.where(F.col("wave") == wave))
         if not newest.rows:
             break
-        if len(recent) >= RETIRE_AFTER_WAVES or known.rows >= RETIRE_AFTER_PRODUCTS:
-            open_links = _links_still_open(open_links, known, newest)
-            retired.append(checkpoint(known.frame) if len(recent) > 1 else known)
-            recent = []
-        recent.append(newest)
-    return _combine(retired + recent).frame
-
-
-def _links_still_open(open_links: DataFrame, known: Checkpoint, newest: Checkpoint) -> DataFrame:
-    """Without the links from settled products and those to products whose wave has been passed on."""
-    settled = _combine([known, newest])
-    done = replace(settled, frame=settled.frame.select(F.col("asin").alias("waiting")))
-    remaining = skew_join(open_links, done, "waiting", "left_anti")
-    remaining = skew_join(remaining, known, "asin", "left_anti")
-    if "open_links" in remaining.columns:
-        recount = F.count("*").over(Window.partitionBy("waiting"))
-        remaining = remaining.withColumn("open_links", recount)
-    return checkpoint(remaining).frame
-
-
-def _combine(parts: Sequence[Checkpoint]) -> Checkpoint:
-    return Checkpoint(
-        union_all(part.frame for part in parts),
-        sum(part.rows for part in parts),
-        sum(part.size for part in parts),
-    )
+        if len(recent.paths) < RETIRE_AFTER_WAVES and recent.rows < RETIRE_AFTER_PRODUCTS:
+            recent = read_together([recent, newest])
+        else:
+            open_links = _links_still_open(open_links, recent, newest)
+            retired.append(recent)
+            recent = newest
+    return read_together([*retired, recent]).frame
+
+
+def _links_still_open(open_links: DataFrame, passed_on: Stored, newest: Stored) -> DataFrame:
+    """Drop the links from settled products, and those to products that can settle no more."""
+    settled = read_together([passed_on, newest]).frame.select(F.col("asin").alias("waiting"))
+    # A product's own links are bounded by its row, so only the far ends can be hot.
+    remaining = skew_join(open_links, passed_on.frame, "asin", "left_anti")
+    remaining = remaining.join(settled, "waiting", "left_anti")
+    recount = F.count("*").over(Window.partitionBy("waiting"))
+    return materialize(remaining.withColumn("open_links", recount)).frame

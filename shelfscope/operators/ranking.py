@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.workspace import Checkpoint, checkpoint
+from shelfscope.workspace import Stored, materialize
 
 # Up to this many rows are numbered by a single task.
 SINGLE_SORT_ROWS = 100_000
@@ -25,7 +25,7 @@ def top_per_group(
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def with_position(table: Checkpoint, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(table: Stored, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 0 in a total ``order``.
 
     A large table is sorted into ranges, and each range starts where the earlier ones end.
@@ -35,7 +35,7 @@ def with_position(table: Checkpoint, order: Sequence[Column | str], name: str) -
         return in_order.withColumn(name, F.monotonically_increasing_id())
 
     places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    in_order = checkpoint(table.frame.orderBy(*order).withColumns(places)).frame
+    in_order = materialize(table.frame.orderBy(*order).withColumns(places)).frame
     ranges = in_order.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
     start = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows")
     # One row per shuffle partition.

@@ -13,11 +13,11 @@ from shelfscope.functions.vectors import cosine
 from shelfscope.operators.integrity import key_counts
 from shelfscope.operators.kernels import best_matches, cells_in_reach, regroup, unit_rows
 from shelfscope.operators.ranking import top_per_group
-from shelfscope.workspace import Checkpoint, checkpoint
+from shelfscope.workspace import Stored, materialize
 
 SYNONYMS = 10
-# A vocabulary of up to this measured size is sent to every executor; a larger one is cut into cells.
-MAX_BROADCAST_BYTES = 128 * 2**20
+# Up to this many words are sent to every executor; a larger vocabulary is cut into cells.
+MAX_BROADCAST_WORDS = 500_000
 WORDS_PER_CELL = 100_000
 WORDS_PER_TASK = 2_000
 
@@ -38,8 +38,8 @@ def synonyms_of(vectors: DataFrame, words: Sequence[str], count: int = SYNONYMS)
 
 def all_synonyms(vectors: DataFrame, count: int = SYNONYMS) -> DataFrame:
     """The ``count`` nearest other words for every word, with that word's own vector."""
-    words = checkpoint(vectors.select("word", "word_vector"))
-    search = _search_broadcast if words.size <= MAX_BROADCAST_BYTES else _search_cells
+    words = materialize(vectors.select("word", "word_vector"))
+    search = _search_broadcast if words.rows <= MAX_BROADCAST_WORDS else _search_cells
     # One extra match makes room for the word itself.
     return _ranked(search(words, count + 1), count).join(words.frame, "word")
 
@@ -50,7 +50,7 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
     return top.select("word", "rank", "synonym", "similarity")
 
 
-def _search_broadcast(words: Checkpoint, count: int) -> DataFrame:
+def _search_broadcast(words: Stored, count: int) -> DataFrame:
     candidates = words.frame.sparkSession.sparkContext.broadcast(words.frame.toArrow())
     task_size = WORDS_PER_TASK
 
@@ -62,7 +62,7 @@ def _search_broadcast(words: Checkpoint, count: int) -> DataFrame:
     return words.frame.repartition(tasks, "word").mapInArrow(search, _MATCHES)
 
 
-def _search_cells(words: Checkpoint, count: int) -> DataFrame:
+def _search_cells(words: Stored, count: int) -> DataFrame:
     """Search each word's own cell, then only the cells that could still hold something better."""
     task_size = WORDS_PER_TASK
     # One pivot is collected for every WORDS_PER_CELL words. Zero vectors come last: they have no
@@ -81,8 +81,8 @@ def _search_cells(words: Checkpoint, count: int) -> DataFrame:
         for table in regroup(batches, task_size):
             yield from cells_in_reach(table, pivots).to_batches()
 
-    members = checkpoint(words.frame.mapInArrow(place, _PLACED)).frame
-    at_home = checkpoint(_search_tiles(members, members, count)).frame
+    members = materialize(words.frame.mapInArrow(place, _PLACED)).frame
+    at_home = materialize(_search_tiles(members, members, count)).frame
     floor = F.when(F.count("*") == count, F.min("similarity")).otherwise(-1.0)
     floors = at_home.groupBy("word").agg(floor.alias("floor"))
     visitors = members.join(floors, "word").mapInArrow(route, _PLACED)
@@ -94,14 +94,16 @@ def _search_tiles(queries: DataFrame, members: DataFrame, count: int) -> DataFra
     sizes = key_counts("cell", query_tiles=queries, member_tiles=members)
     tiles = {name: F.ceil(F.col(name) / WORDS_PER_CELL) for name in sizes.columns[1:]}
     # One row per pivot.
-    grid = checkpoint(sizes.withColumns(tiles).where(F.least(*tiles) > 0)).frame
+    grid = materialize(sizes.withColumns(tiles).where(F.least(*tiles) > 0)).frame
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         own_tile = F.pmod(F.xxhash64("word"), f"{own}_tiles").alias(f"{own}_tile")
         every_tile = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
+        # Fresh aliases let Spark tell the two sides apart when they are the same table.
+        columns = [F.col(name).alias(name) for name in side.columns]
         return (
             side.join(F.broadcast(grid), "cell")
-            .select("word", "word_vector", "cell", own_tile, every_tile.alias(f"{other}_tile"))
+            .select(*columns, own_tile, every_tile.alias(f"{other}_tile"))
             .groupBy("cell", "query_tile", "member_tile")
         )
 

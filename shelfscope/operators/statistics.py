@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shelfscope.functions.missing import finite
 from shelfscope.functions.moments import weighted_mean, weighted_squares
 from shelfscope.functions.numeric import round_half_even
-from shelfscope.operators.joins import skew_join
+from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.sources.tables import small_table
-from shelfscope.workspace import checkpoint
+from shelfscope.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DESCRIPTION = ("n", "mean", "std", "minimum", *QUARTILES, "maximum")
@@ -20,9 +20,9 @@ DESCRIPTION = ("n", "mean", "std", "minimum", *QUARTILES, "maximum")
 # Spark's exact percentile keeps a group's distinct values in one task's memory, so a histogram
 # with more rows than this is thinned first.
 MAX_HISTOGRAM_ROWS = 200_000
-# Buckets per factor of e in each thinning pass. The first cuts all doubles into under 50,000
-# buckets, each later one cuts a bucket into 4,096, and a last one holds at most 8,192 doubles.
-_RESOLUTIONS = (2**4, 2**16, 2**28, 2**40)
+# Buckets per factor of e in each thinning pass. In the first, a factor of ten spans 600 buckets.
+# Each later pass cuts a bucket into 2,048, and a bucket of the last holds at most 4,096 doubles.
+_RESOLUTIONS = (2**8, 2**19, 2**30, 2**41)
 # The logarithm of every positive double lies above this.
 _LOG_FLOOR = -746
 
@@ -37,17 +37,17 @@ def describe(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
     ``variance`` and ``std``, ``minimum``, the interpolated ``p25``, ``p50`` and ``p75``, and
     ``maximum``. The input is read once, into a histogram.
     """
-    values = frame.select(
-        F.struct(*by).alias("group"), finite(F.col(column).cast("double")).alias("value")
-    )
-    histogram = checkpoint(
+    # As one struct, the group matches itself in joins even if it has null fields.
+    group = F.struct(*by) if by else F.lit(0)
+    values = frame.select(group.alias("group"), finite(F.col(column).cast("double")).alias("value"))
+    histogram = materialize(
         values.groupBy("group", "value").agg(
             F.count("*").alias("weight"), F.lit(0.0).alias("merged_squares")
         )
     )
     for resolution in _RESOLUTIONS:
         if histogram.rows > MAX_HISTOGRAM_ROWS:
-            histogram = checkpoint(_thin(histogram.frame, resolution))
+            histogram = materialize(_thin(histogram.frame, resolution))
     return _summarise(histogram.frame, by)
 
 
@@ -153,7 +153,7 @@ def _thin(histogram: DataFrame, resolution: int) -> DataFrame:
         needed |= (F.ceil(position) >= end - weight) & (F.floor(position) < end)
     spare = buckets.withColumn("needed", needed).where(~F.col("needed"))
 
-    means = checkpoint(spare.select("group", "bucket", "bucket_mean"))
+    means = with_real_size(spare.select("group", "bucket", "bucket_mean"))
     stand_in = F.coalesce("bucket_mean", value)
     squares = F.col("merged_squares") + weight * (value - stand_in) ** 2
     return (

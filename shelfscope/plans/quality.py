@@ -74,7 +74,7 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews whose product is absent from the raw catalogue."""
     shown = REVIEWS.select(["reviewer_id", "asin", "summary", "overall", "unix_review_time"])
-    known = integrity.listed_ids(load(spark, data_dir, PRODUCTS_RAW))
+    known = integrity.distinct_ids(load(spark, data_dir, PRODUCTS_RAW))
     return non_finite_to_null(integrity.reviews_without_product(load(spark, data_dir, shown), known))
 
 

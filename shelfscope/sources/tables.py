@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -44,7 +45,8 @@ def open_input(spark: SparkSession, path: str, table: Table, *, reread: bool = F
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Tell the format of a file, folder or glob by its first file's content, not its name."""
-    files = spark.read.format("binaryFile").load(path).inputFiles()
+    exists = FileSystem(spark, path).glob(path)
+    files = spark.read.format("binaryFile").load(path).inputFiles() if exists else []
     if not files:
         raise InputError(f"{path} holds no files.")
     first = unquote(min(files))
@@ -61,7 +63,8 @@ def conform(frame: DataFrame, table: Table) -> DataFrame:
     )
     for field in frame.schema:
         if isinstance(field.dataType, VectorUDT):
-            frame = frame.withColumn(field.name, vector_to_array(frame[field.name]))
+            vector = frame[field.name]
+            frame = frame.withColumn(field.name, F.when(vector.isNotNull(), vector_to_array(vector)))
     found = dict(frame.dtypes)
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"

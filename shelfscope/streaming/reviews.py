@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.functions.missing import finite
 from shelfscope.jobs.ingest import QUARANTINE, DeliveryStore
-from shelfscope.operators.integrity import listed_ids, reviews_without_product
-from shelfscope.operators.joins import measure_if_large
+from shelfscope.operators.integrity import distinct_ids, reviews_without_product
+from shelfscope.operators.joins import with_real_size
 from shelfscope.operators.profiling import missing_counts
 from shelfscope.operators.ratings import product_ratings, with_rating_features, zeros_to_null
 from shelfscope.operators.reviewers import PROFILE_INPUTS, reviewer_profiles
@@ -86,7 +86,7 @@ def stream_missing_products(
 ) -> StreamingQuery:
     """Quarantine arriving reviews whose product the raw catalogue lacks, and list those products."""
     listings = open_input(spark, products, PRODUCTS_RAW.select(["asin"]))
-    known = measure_if_large(listed_ids(listings))
+    known = with_real_size(distinct_ids(listings))
 
     def write(draft: Draft, batch: DataFrame) -> None:
         dangling = draft.write_and_read(QUARANTINE, reviews_without_product(batch, known))

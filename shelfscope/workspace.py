@@ -6,53 +6,66 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SLOT_BYTES = 8
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @dataclass(frozen=True)
-class Checkpoint:
-    """A stored intermediate result with its measured row count and size in bytes."""
+class Stored:
+    """An intermediate result in the shared folder."""
 
     frame: DataFrame
     rows: int
-    size: int
+    paths: tuple[str, ...]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    temporary = tempfile.mkdtemp(prefix="shelfscope-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, under this application's id."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/{application}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> Checkpoint:
-    """Compute ``frame`` once into the shared folder, measuring it in the same pass."""
-    shared_folder(frame.sparkSession)
-    measured = Observation()
-    stored = frame.observe(
-        measured, F.count("*").alias("rows"), F.sum(_row_bytes(frame.schema)).alias("size")
-    ).checkpoint()
-    totals = measured.get
-    return Checkpoint(stored, totals["rows"], totals["size"] or 0)
+def materialize(frame: DataFrame) -> Stored:
+    """Compute ``frame`` once into the shared folder, counting its rows in the same pass.
+
+    This cuts its lineage. A table is written, not a checkpoint, because Spark then plans what
+    follows by the result's real size instead of an inherited guess.
+    """
+    spark = frame.sparkSession
+    path, counted = new_folder(spark, "step"), Observation()
+    frame.observe(counted, F.count("*").alias("rows")).write.parquet(path)
+    return Stored(spark.read.schema(frame.schema).parquet(path), counted.get["rows"], (path,))
+
+
+def read_together(parts: Sequence[Stored]) -> Stored:
+    """Stored results of one schema as a single scan, so that the plan stays small."""
+    first = parts[0].frame
+    paths = tuple(path for part in parts for path in part.paths)
+    frame = first.sparkSession.read.schema(first.schema).parquet(*paths)
+    return Stored(frame, sum(part.rows for part in parts), paths)
 
 
 @contextmanager
@@ -63,22 +76,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
-
-
-def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    folder = tempfile.mkdtemp(prefix="shelfscope-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
-def _row_bytes(schema: T.StructType) -> Column:
-    """A slot per column, plus the length of text and of nested values written out."""
-    size = F.lit(_SLOT_BYTES * len(schema)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return size
