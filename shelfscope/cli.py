@@ -63,15 +63,15 @@ COMMANDS = (
 )
 
 _OPTION_HELP = {
-    "reviews": "reviews, as Parquet or headed CSV",
-    "products": "the catalogue, as Parquet or headed CSV",
+    "reviews": "the reviews",
+    "products": "the catalogue",
     "titles": "the table of product titles and categories",
     "train": "training examples",
     "test": "test examples",
     "examples": "the examples to score",
-    "records": "delivered CSV records",
-    "review_records": "delivered review records",
-    "product_records": "delivered product records",
+    "records": "delivered CSV files, or a table of their records",
+    "review_records": "delivered review files, or a table of their records",
+    "product_records": "delivered product files, or a table of their records",
     "model": "the output folder of the training job",
     "output": "the folder to add this run's results to",
     "asin": "the id of a product to show",
@@ -109,7 +109,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        "shelfscope", description="Analytics for product catalogues and customer reviews."
+        "shelfscope",
+        description="Analytics for product catalogues and customer reviews.",
+        epilog="Batch commands read Parquet or headed CSV. Streams follow a folder of Parquet.",
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="command")

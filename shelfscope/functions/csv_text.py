@@ -14,13 +14,14 @@ from pyspark.sql import types as T
 from shelfscope.functions.missing import null_if_token
 
 # Nothing is ever given back, which keeps matching linear and off the stack for long fields.
-_NEXT_FIELD = r'\G("(?>[^"]*)(?:""(?>[^"]*))*+"|(?>[^",\r\n]*)),'
+_OPENED = r'"(?>[^"]*)(?:""(?>[^"]*))*+'
+_FIELD = rf'{_OPENED}"|(?>[^",\r\n]*)'
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
 def split_fields(record: Column) -> Column:
     """The record's fields, still quoted, up to the first one that breaks the quoting rule."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
 def is_well_quoted(record: Column, fields: Column) -> Column:
@@ -28,6 +29,11 @@ def is_well_quoted(record: Column, fields: Column) -> Column:
     return F.octet_length(F.array_join(fields, ",")) == F.octet_length(record)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether well-quoted fields are followed by a quoted one that the line does not close."""
+    return line.rlike(rf"\A(?:(?:{_FIELD}),)*+{_OPENED}\z")
+
+
 def unquote(field: Column) -> Column:
     """A field's text without its enclosing quotes and with doubled quotes made single."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 _SPACE = r"[ \t\r\n]*+"
 _INTEGER = r"-?+(?:0|[1-9][0-9]*+)"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _ESCAPE = r"""\\(?:["'\\/bfnrt]|u[0-9a-fA-F]{4})"""
 _STRING = "|".join(rf"{quote}(?:[^{quote}\\\x00-\x1f]++|{_ESCAPE})*+{quote}" for quote in "'\"")
 
@@ -39,6 +40,8 @@ def _pattern(data_type: T.DataType) -> str:
         value = _STRING
     elif isinstance(data_type, T.IntegralType):
         value = _INTEGER
+    elif isinstance(data_type, T.DoubleType):
+        value = _NUMBER
     elif isinstance(data_type, T.ArrayType):
         value = rf"\[{_items(_pattern(data_type.elementType))}\]"
     elif isinstance(data_type, T.MapType):

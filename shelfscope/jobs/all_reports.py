@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.jobs import catalog_reports, model_reports
 from shelfscope.operators.integrity import require_key
+from shelfscope.operators.reshape import small_table
 from shelfscope.sources import schemas
 from shelfscope.sources.reports import load_report
 from shelfscope.sources.store import Store
-from shelfscope.sources.tables import open_input, small_table
+from shelfscope.sources.tables import open_input
 
 _INPUTS_FILE = "paths.json"
 

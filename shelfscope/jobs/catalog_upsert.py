@@ -10,9 +10,9 @@ from shelfscope.operators import deliveries
 from shelfscope.operators.decoding import UNDECODABLE_FLAGS, decode_catalog
 from shelfscope.operators.integrity import require_key
 from shelfscope.operators.ranking import top_per_group
-from shelfscope.sources.schemas import PRODUCT_CSV, PRODUCTS, PRODUCTS_RAW
+from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW
 from shelfscope.sources.store import Store
-from shelfscope.sources.tables import open_input
+from shelfscope.sources.tables import open_input, open_records
 from shelfscope.workspace import cached
 
 CATALOG = "catalog"
@@ -30,7 +30,7 @@ def upsert_catalog(spark: SparkSession, products: str, records: str, output: str
     store = Store(spark, output)
     base = open_input(spark, products, PRODUCTS)
     with store.commit() as draft:
-        with cached(_validate(open_input(spark, records, PRODUCT_CSV))) as checked:
+        with cached(_validate(open_records(spark, records))) as checked:
             draft.write_table(QUARANTINE, _newly_rejected(checked, store))
             updates = draft.write_and_read(_UPDATES, _latest_records(checked, store))
         merged = base.join(updates, "asin", "left_anti").unionByName(updates.select(base.columns))

@@ -9,9 +9,16 @@ from pyspark.sql import types as T
 from shelfscope.operators import deliveries
 from shelfscope.operators.joins import skew_join
 from shelfscope.operators.reshape import stack
-from shelfscope.sources.schemas import PRODUCT_CSV, PRODUCTS_RAW, REVIEW_CSV, REVIEWS, Table
+from shelfscope.sources.schemas import (
+    PRODUCT_CSV,
+    PRODUCTS_RAW,
+    RECORDS,
+    REVIEW_CSV,
+    REVIEWS,
+    Table,
+)
 from shelfscope.sources.store import Draft, Store, save_table
-from shelfscope.sources.tables import open_input
+from shelfscope.sources.tables import open_records
 from shelfscope.workspace import cached
 
 QUARANTINE = "quarantine"
@@ -50,7 +57,7 @@ class DeliveryStore(Store):
 
     def rows(self) -> DataFrame:
         """All loaded records, typed, with their file and position."""
-        key = REVIEW_CSV.select(deliveries.RECORD_KEY).schema
+        key = RECORDS.select(deliveries.RECORD_KEY).schema
         return self.read("rows", T.StructType([*key, *self.table.schema]))
 
     def quarantine(self) -> DataFrame:
@@ -59,7 +66,7 @@ class DeliveryStore(Store):
         return standing.select(*deliveries.RECORD_KEY, "reason", "record_text")
 
     def tally(self) -> DataFrame:
-        """Per file, the records ``loaded`` and ``rejected``, and those loaded ``with_`` each number."""
+        """Per file: records ``loaded`` and ``rejected``, and loaded ``with_`` each number."""
         released = F.when(F.count("header") > 0, F.sum("waiting")).otherwise(0)
         return (
             self._ledger()
@@ -96,13 +103,12 @@ class DeliveryStore(Store):
 
 def ingest_reviews(spark: SparkSession, records: str, output: str) -> DataFrame:
     """Load the review files that the output has not seen, and quarantine their bad records."""
-    return _ingest(open_input(spark, records, REVIEW_CSV), DeliveryStore(spark, output, REVIEWS))
+    return _ingest(open_records(spark, records), DeliveryStore(spark, output, REVIEWS))
 
 
 def ingest_products(spark: SparkSession, records: str, output: str) -> DataFrame:
     """Load the product files that the output has not seen, and quarantine their bad records."""
-    store = DeliveryStore(spark, output, PRODUCTS_RAW)
-    return _ingest(open_input(spark, records, PRODUCT_CSV), store)
+    return _ingest(open_records(spark, records), DeliveryStore(spark, output, PRODUCTS_RAW))
 
 
 def validate_deliveries(
@@ -112,7 +118,7 @@ def validate_deliveries(
     sources = [(REVIEW_CSV, review_records, REVIEWS), (PRODUCT_CSV, product_records, PRODUCTS_RAW)]
     rejected = {
         source.name: deliveries.rejected_records(
-            deliveries.check_records(open_input(spark, path, source), table, columns=[])
+            deliveries.check_records(open_records(spark, path), table, columns=[])
         )
         for source, path, table in sources
     }

@@ -11,23 +11,27 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.numeric import zero_if_noise
 from shelfscope.operators import trees
+from shelfscope.operators.depth_search import DEPTHS, compare_depths
 from shelfscope.operators.embeddings import DEFAULT_SETTINGS, learn_word_vectors
 from shelfscope.operators.encoding import index_categories, mean_vectors, principal_components
-from shelfscope.operators.reshape import stack
+from shelfscope.operators.reshape import small_table
 from shelfscope.operators.similarity import synonyms_of
-from shelfscope.operators.splits import FIT, SEED, VALIDATION, with_split
-from shelfscope.sources.models import load_nodes, save_tree
+from shelfscope.operators.splits import SEED
 from shelfscope.sources.reports import save_report
-from shelfscope.sources.schemas import PRODUCT_PROCESSED, TEST_EXAMPLES, TRAIN_EXAMPLES, InputError
-from shelfscope.sources.tables import open_input, small_table
-from shelfscope.workspace import materialize, new_folder
+from shelfscope.sources.schemas import (
+    PRODUCT_PROCESSED,
+    TEST_EXAMPLES,
+    TRAIN_EXAMPLES,
+    InputError,
+    Table,
+)
+from shelfscope.sources.tables import open_input
+from shelfscope.workspace import materialize
 
 QUERY_WORDS = ("piano", "rice", "laptop")
-DEPTHS = (5, 7, 9, 12)
 
 # The keys under which the two mean vectors are saved.
 _VECTOR_KEYS = {"one_hot": "meanVector_categoryOneHot", "pca": "meanVector_categoryPCA"}
-_LABELLED = ("features", "overall")
 
 _log = logging.getLogger(__name__)
 
@@ -81,15 +85,8 @@ def category_encoding_report(spark: SparkSession, titles: str, output: str) -> D
 
 def rating_model_report(spark: SparkSession, train: str, test: str, output: str) -> DataFrame:
     """Train a depth-5 rating tree and save its test error, beside that of a constant."""
-    tree = trees.fit_tree(trees.usable(open_input(spark, train, TRAIN_EXAMPLES.select(_LABELLED))))
-    held_out = trees.usable(open_input(spark, test, TEST_EXAMPLES.select(_LABELLED)))
-    report = trees.with_predictions(held_out, tree).agg(
-        F.lit(tree.train_rows).cast("long").alias("train_rows"),
-        F.count("*").alias("test_rows"),
-        trees.rmse(F.lit(tree.mean_label)).alias("baseline_rmse"),
-        trees.rmse(F.col("prediction")).alias("test_rmse"),
-    )
-    return save_report(report, output)
+    examples = _usable(spark, train, TRAIN_EXAMPLES), _usable(spark, test, TEST_EXAMPLES)
+    return save_report(trees.held_out_errors(*examples), output)
 
 
 def model_selection_report(
@@ -100,58 +97,21 @@ def model_selection_report(
     depths: Sequence[int] = DEPTHS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Compare tree depths on a validation split and save the test error of the best.
-
-    The shallower tree wins a tie. The winner is not refitted, and test rows decide nothing.
-    """
-    depths = sorted(set(depths))
-    examples = with_split(trees.usable(open_input(spark, train, TRAIN_EXAMPLES)), seed=seed)
-    tree = trees.fit_tree(examples.where(F.col("split") == FIT), depths[-1], seed)
-    folder = new_folder(spark, "deepest-tree")
-    save_tree(spark, tree, folder)
-
-    parts = {
-        "valid": examples.where(F.col("split") == VALIDATION).select(*_LABELLED),
-        "test": trees.usable(open_input(spark, test, TEST_EXAMPLES.select(_LABELLED))),
-    }
-    nodes = load_nodes(spark, folder)
-    scored = trees.with_predictions_by_depth(stack("part", parts), tree, nodes, depths)
-    errors = scored.agg(
-        *[F.count_if(F.col("part") == part).alias(f"{part}_rows") for part in parts],
-        *[
-            trees.rmse(F.when(F.col("part") == part, F.col(f"depth_{depth}"))).alias(
-                f"{part}_rmse_depth_{depth}"
-            )
-            for part in parts
-            for depth in depths
-        ],
-    )
-    candidates = [
-        F.struct(
-            F.col(f"valid_rmse_depth_{depth}").alias("valid"),
-            F.lit(depth).alias("depth"),
-            F.col(f"test_rmse_depth_{depth}").alias("test"),
-        )
-        for depth in depths
-    ]
-    best = F.array_min(F.filter(F.array(candidates), lambda one: one["valid"].isNotNull()))
-    report = errors.select(
-        (F.col("valid_rows") + tree.train_rows).alias("train_rows"),
-        "test_rows",
-        F.lit(tree.train_rows).cast("long").alias("fit_rows"),
-        "valid_rows",
-        *[f"valid_rmse_depth_{depth}" for depth in depths],
-        best["depth"].alias("best_depth"),
-        best["test"].alias("test_rmse"),
-    )
+    """Compare tree depths on a validation split and save the test error of the best."""
+    examples = _usable(spark, train, TRAIN_EXAMPLES, "example_id")
+    report = compare_depths(examples, _usable(spark, test, TEST_EXAMPLES), depths, seed)
     return save_report(report, output)
 
 
+def _usable(spark: SparkSession, path: str, table: Table, *columns: str) -> DataFrame:
+    return trees.usable(open_input(spark, path, table.select(["features", "overall", *columns])))
+
+
 def _synonyms(rows: list[Row], word: str) -> list[tuple[str, float]]:
     ranked = sorted(row for row in rows if row.query_word == word and row.rank > 0)
     if not ranked:
         _log.warning(
-            "%r has no synonyms: it is outside the vocabulary (words seen %d times) or alone in it.",
+            "%r has no synonyms: it is not among the words seen %d times, or is the only one.",
             word,
             DEFAULT_SETTINGS.min_count,
         )

@@ -13,8 +13,8 @@ from shelfscope.operators.reviewers import (
     review_contributions,
     with_mean_rating,
 )
-from shelfscope.sources.schemas import REVIEW_CSV, REVIEWS
-from shelfscope.sources.tables import open_input
+from shelfscope.sources.schemas import REVIEWS
+from shelfscope.sources.tables import open_input, open_records
 
 PROFILES = "profiles"
 
@@ -36,7 +36,7 @@ def refresh_reviewer_profiles(
             draft.write_table(PROFILES, with_mean_rating(add_up(history)))
 
     with store.commit() as draft:
-        loaded = store.write(draft, store.unseen(open_input(spark, records, REVIEW_CSV)))
+        loaded = store.write(draft, store.unseen(open_records(spark, records)))
         new = _contributions(loaded, delivered=True)
         merged = with_mean_rating(add_up(store.read_latest(PROFILES, new.schema).union(new)))
         draft.write_table(PROFILES, merged)

@@ -43,12 +43,11 @@ def product_review_count_report(spark: SparkSession, reviews: str, output: str)
 def quality_audit(spark: SparkSession, reviews: str, products: str, output: str) -> DataFrame:
     """Audit reviews and the raw catalogue: missing values, prices, categories and broken links."""
     started = time.monotonic()
-    answers = audit(
-        open_input(spark, reviews, REVIEWS), open_input(spark, products, PRODUCTS_RAW, reread=True)
-    )
-    saved = save_report(answers, output, _audit_document)
-    _log.info("The audit took %.2f seconds.", time.monotonic() - started)
-    return saved
+    listings = open_input(spark, products, PRODUCTS_RAW, reread=True)
+    answers = computed(audit(open_input(spark, reviews, REVIEWS), listings))
+    seconds = time.monotonic() - started
+    _log.info("The audit took %.2f seconds.", seconds)
+    return save_report(answers, output, _audit_document, {"run.json": {"seconds": seconds}})
 
 
 def _description(row: Row) -> dict[str, Any]:

@@ -1,7 +1,7 @@
 """The six questions of the data-quality audit.
 
-All take tables whose missing values are already null. ``listings`` is the raw catalogue, in which
-an id may come any number of times.
+``listings`` is the raw catalogue, in which an id may come any number of times. Questions 2 to 6
+take tables whose missing ids and numbers are already null.
 """
 
 from __future__ import annotations
@@ -26,16 +26,17 @@ def audit(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """All answers for the tables as delivered, as ``(question, item, value)`` to two places."""
     clean_reviews = missing_to_null(reviews.select("asin", "overall"))
     clean_listings = missing_to_null(listings, ["asin", "price"])
+    no_item = F.lit("")
     itemised = {
         "q1_reviews": missing_percentages(reviews),
         "q1_products": missing_percentages(listings),
         "q3": price_statistics(clean_listings).unpivot([], None, "item", "value"),
         "q4": listings_per_category(clean_listings),
-        "q6": related_link_check(clean_listings).select(F.lit(""), F.col("any_isolated").cast("int")),
+        "q6": related_link_check(clean_listings).select(no_item, F.col("any_isolated").cast("int")),
     }
     against_catalog = (
         review_link_check(clean_reviews, clean_listings)
-        .select(F.lit(""), "correlation", F.col("any_dangling").cast("int"))
+        .select(no_item, "correlation", F.col("any_dangling").cast("int"))
         .toDF("item", "q2", "q5")
         .unpivot("item", None, "question", "value")
     )

@@ -1,0 +1,53 @@
+"""Choosing a tree's depth on a validation split."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfscope.operators import trees
+from shelfscope.operators.splits import FIT, SEED, VALIDATION, with_split
+from shelfscope.sources.models import load_nodes, save_tree
+from shelfscope.workspace import new_folder
+
+DEPTHS = (5, 7, 9, 12)
+_TEST = "test"
+
+
+def compare_depths(
+    train: DataFrame, test: DataFrame, depths: Sequence[int] = DEPTHS, seed: int = SEED
+) -> DataFrame:
+    """One row: the sizes of the split, each depth's validation error and the best one's test error.
+
+    Only the deepest tree is fitted, and one pass scores all its cuts. The shallower tree wins a
+    tie. The winner is not refitted, and test rows decide nothing.
+    """
+    spark, depths = train.sparkSession, sorted(set(depths))
+    split = F.col("split")
+    examples = with_split(train, seed=seed).select("features", "overall", split)
+    tree = trees.fit_tree(examples.where(split == FIT), depths[-1], seed)
+    folder = new_folder(spark, "deepest-tree")
+    save_tree(spark, tree, folder)
+
+    everything = examples.union(test.select("features", "overall", F.lit(_TEST)))
+    scored = trees.with_predictions_by_depth(everything, tree, load_nodes(spark, folder), depths)
+
+    def error(side: str, depth: int) -> Column:
+        return trees.rmse(F.when(split == side, F.col(f"depth_{depth}"))).alias(side)
+
+    outcomes = [
+        F.struct(error(VALIDATION, depth), F.lit(depth).alias("depth"), error(_TEST, depth))
+        for depth in depths
+    ]
+    best = F.array_min(F.filter(F.array(outcomes), lambda one: one[VALIDATION].isNotNull()))
+    return scored.agg(
+        F.count_if(split != _TEST).alias("train_rows"),
+        F.count_if(split == _TEST).alias("test_rows"),
+        F.count_if(split == FIT).alias("fit_rows"),
+        F.count_if(split == VALIDATION).alias("valid_rows"),
+        *[error(VALIDATION, depth).alias(f"valid_rmse_depth_{depth}") for depth in depths],
+        best["depth"].alias("best_depth"),
+        best[_TEST].alias("test_rmse"),
+    )

@@ -19,10 +19,10 @@ from shelfscope.workspace import Stored, materialize
 # MLlib sends the whole model to every task, so it trains at most this many words.
 MAX_TRAINED_WORDS = 2_000_000
 
-# Each training task learns from its own share of the titles, and the results are averaged.
-_MIN_PARTITIONS = 4
-_MIN_TOKENS_PER_TASK = 250_000
-_MAX_TOKENS_PER_TASK = 50_000_000
+# Each training task learns from its own share of the titles, and the results are averaged. More
+# tasks are used only while each still sees a word this many times on average.
+_MIN_TASKS = 4
+_SIGHTINGS_PER_TASK = 100
 # A small corpus is passed over several times, until about this many tokens have been seen.
 _TOKENS_TO_CONVERGE = 200_000
 _MAX_PASSES = 5
@@ -67,7 +67,7 @@ def learn_word_vectors(titles: DataFrame, settings: WordSettings = DEFAULT_SETTI
 def title_vectors(
     titles: DataFrame, word_vectors: DataFrame, dimensions: int = DEFAULT_SETTINGS.dimensions
 ) -> DataFrame:
-    """Per ``asin``: its ``token_count``, its ``known_tokens``, and their vectors' sum over the former."""
+    """Each title's mean word vector. A token without a vector counts as zeros."""
     words = titles.select("asin", F.explode_outer(tokens(F.col("title"))).alias("word"))
     vector = F.col("word_vector")
     coordinates = [
@@ -93,8 +93,8 @@ def _training_cut(words: Stored, settings: WordSettings) -> int:
 
 
 def _train(titles: DataFrame, words: DataFrame, cut: int, settings: WordSettings) -> DataFrame:
-    token_count = words.agg(F.sum("occurrences")).first()[0]
-    if token_count is None:
+    word_count, token_count = words.agg(F.count("*"), F.sum("occurrences")).first()
+    if not word_count:
         return words.select("word", zeros(settings.dimensions).alias("word_vector"))
     cores = titles.sparkSession.sparkContext.defaultParallelism
     trainer = Word2Vec(
@@ -103,11 +103,7 @@ def _train(titles: DataFrame, words: DataFrame, cut: int, settings: WordSettings
         minCount=cut,
         seed=settings.seed,
         maxIter=min(_MAX_PASSES, math.ceil(_TOKENS_TO_CONVERGE / token_count)),
-        numPartitions=max(
-            _MIN_PARTITIONS,
-            min(cores, token_count // _MIN_TOKENS_PER_TASK),
-            token_count // _MAX_TOKENS_PER_TASK,
-        ),
+        numPartitions=max(_MIN_TASKS, min(cores, token_count // word_count // _SIGHTINGS_PER_TASK)),
     )
     model = trainer.fit(titles.select(tokens(F.col("title")).alias("tokens")))
     return model.getVectors().select("word", vector_to_array(F.col("vector")).alias("word_vector"))
@@ -123,12 +119,8 @@ def _place_by_context(
     size = settings.dimensions
     contexts = title_vectors(titles, trained, size).where(F.col("known_tokens") > 0)
     words = titles.select("asin", F.explode(tokens(F.col("title"))).alias("word"))
-    coordinates = [
-        F.coalesce(
-            F.avg(F.col("title_vector")[i]), (uniform_hash(["word"], settings.seed + i) - 0.5) / size
-        )
-        for i in range(size)
-    ]
+    untrained = [(uniform_hash(["word"], settings.seed + i) - 0.5) / size for i in range(size)]
+    coordinates = [F.coalesce(F.avg(F.col("title_vector")[i]), untrained[i]) for i in range(size)]
     return (
         skew_join(words, rare, "word")
         .join(contexts, "asin", "left")

@@ -1,9 +1,11 @@
-"""The few array routines that run inside tasks, on pieces of bounded size that Spark hands them."""
+"""The few routines that run inside tasks, on pieces of bounded size that Spark hands them."""
 
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCORES_AT_ONCE = 2**22
+_SETTLED = pa.schema({"asin": pa.string(), "wave": pa.int32(), "value": pa.float64()})
 
 
 def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -42,6 +45,31 @@ def component_roots(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"vertex": ends.dictionary, "root": ends.dictionary.take(root)})
 
 
+def remaining_waves(links: pa.Table, wave: int) -> pa.Table:
+    """Settle one group's ``waiting`` products, each once it has the settled links it ``needs``.
+
+    ``value`` is set on the links to products that ``wave`` has just settled.
+    """
+    waiters, needs, frontier = defaultdict(list), {}, {}
+    for link in links.to_pylist():
+        waiters[link["asin"]].append(link["waiting"])
+        needs[link["waiting"]] = link["needs"]
+        if link["value"] is not None:
+            frontier[link["asin"]] = link["value"]
+    settled = []
+    while frontier:
+        wave += 1
+        offers = defaultdict(list)
+        for asin, value in frontier.items():
+            for waiting in waiters[asin]:
+                offers[waiting].append(value)
+        frontier = {a: fmean(values) for a, values in offers.items() if 0 < needs[a] <= len(values)}
+        for asin, values in offers.items():
+            needs[asin] -= len(values)
+        settled += [{"asin": a, "wave": wave, "value": value} for a, value in frontier.items()]
+    return pa.Table.from_pylist(settled, _SETTLED)
+
+
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with rows of length 1, or 0."""
     if isinstance(vectors, pa.ChunkedArray):

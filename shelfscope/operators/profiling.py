@@ -19,7 +19,7 @@ _DIGEST_LENGTH = 64
 
 
 def preview_products(products: DataFrame, rows: int = 5, asin: str | None = None) -> DataFrame:
-    """The ``first`` products in id order, and the ``lookup`` of one id, told apart by ``section``."""
+    """Two sections: the ``first`` products in id order, and the ``lookup`` of one id."""
     sections = {
         "first": products.orderBy("asin").limit(rows),
         "lookup": products.where(F.col("asin") == asin),

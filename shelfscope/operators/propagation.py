@@ -1,27 +1,31 @@
-"""Values that spread along product links, wave by wave, until nothing changes.
+"""Outcomes that spread along product links, wave by wave, until nothing changes.
 
-A wave joins the open links with the recently settled products only and stores just the products
-that it settles, so late waves stay cheap. There is no limit on the number of waves.
+An open link leads from a ``waiting`` product to an ``asin`` that it depends on. A settled product
+has the ``wave`` that settled it and a ``value``, the mean over the links that did so.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.catalog import ALSO_VIEWED, entry_count, related_ids
 from shelfscope.functions.missing import finite
+from shelfscope.operators.components import connected_components
 from shelfscope.operators.joins import skew_join
+from shelfscope.operators.kernels import remaining_waves
 from shelfscope.operators.related import links
 from shelfscope.workspace import Stored, materialize, read_together
 
-# Links of settled products are dropped once this many waves or products have piled up.
+# The links of settled products are dropped once this many waves or products have piled up.
 RETIRE_AFTER_WAVES = 16
 RETIRE_AFTER_PRODUCTS = 200_000
+# A wave that settles fewer products than this is no longer worth a Spark job.
+THIN_WAVE = 5_000
+# The most links of one connected group that a task finishes on its own.
+LINKS_PER_TASK = 1_000_000
 
 
 def fill_prices_from_neighbors(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFrame:
@@ -31,19 +35,11 @@ def fill_prices_from_neighbors(products: DataFrame, relation: str = ALSO_VIEWED)
     ``filled_price``, for a product that no price reaches.
     """
     price = finite(F.col("price"))
-    priced = products.select("asin", F.lit(0).alias("wave"), price.alias("price")).dropna()
+    priced = products.select("asin", price.alias("value")).dropna()
     open_links = links(products.where(price.isNull()), relation).toDF("waiting", "asin")
-
-    def settle(reached: DataFrame) -> DataFrame:
-        return reached.groupBy(F.col("waiting").alias("asin")).agg(
-            (F.min("wave") + 1).alias("wave"), F.avg("price").alias("price")
-        )
-
-    filled = _spread(open_links, materialize(priced), settle)
-    return (
-        products.select("asin")
-        .join(filled, "asin", "left")
-        .select("asin", F.col("price").alias("filled_price"), F.col("wave").alias("fill_round"))
+    filled = _spread(open_links, priced, wait_for_all=False)
+    return products.join(filled, "asin", "left").select(
+        "asin", F.col("value").alias("filled_price"), F.col("wave").alias("fill_round")
     )
 
 
@@ -53,21 +49,9 @@ def prune_isolated_products(products: DataFrame) -> DataFrame:
     Delisting one wave can isolate the next. ``removed_in_round`` counts the waves from 1.
     """
     at_risk = materialize(_products_at_risk(products)).frame
-    isolated = at_risk.where(F.array_size("targets") == 0)
-    first = isolated.select(F.col("waiting").alias("asin"), F.lit(0).alias("wave"))
-    open_links = at_risk.select(
-        "waiting", F.explode("targets").alias("asin"), F.array_size("targets").alias("open_links")
-    )
-
-    def settle(reached: DataFrame) -> DataFrame:
-        return (
-            reached.groupBy(F.col("waiting").alias("asin"), "open_links")
-            .agg(F.count("*").alias("lost_links"), (F.max("wave") + 1).alias("wave"))
-            .where(F.col("lost_links") == F.col("open_links"))
-            .select("asin", "wave")
-        )
-
-    removed = _spread(open_links, materialize(first), settle)
+    isolated = at_risk.where(F.array_size("targets") == 0).select("asin", F.lit(0.0).alias("value"))
+    open_links = at_risk.select("asin", F.explode("targets")).toDF("waiting", "asin")
+    removed = _spread(open_links, isolated, wait_for_all=True)
     return removed.select("asin", (F.col("wave") + 1).alias("removed_in_round"))
 
 
@@ -79,49 +63,97 @@ def _products_at_risk(products: DataFrame) -> DataFrame:
     """
     has_relations = entry_count(F.col("related")) > 0
     named = products.where(has_relations).select(
-        F.col("asin").alias("waiting"), F.explode_outer(related_ids(F.col("related"))).alias("asin")
+        "asin", F.explode_outer(related_ids(F.col("related"))).alias("dst")
     )
-    catalog = products.select("asin", has_relations.alias("removable"))
-    anchors = F.count_if(~F.col("removable") | (F.col("asin") == F.col("waiting")))
-    targets = F.collect_set(F.when(F.col("removable"), F.col("asin")))
+    catalog = products.select(F.col("asin").alias("dst"), has_relations.alias("removable"))
+    anchors = F.count_if(~F.col("removable") | (F.col("dst") == F.col("asin")))
+    targets = F.collect_set(F.when(F.col("removable"), F.col("dst")))
     return (
-        skew_join(named, catalog, "asin", "left")
-        .groupBy("waiting")
+        skew_join(named, catalog, "dst", "left")
+        .groupBy("asin")
         .agg(anchors.alias("anchors"), targets.alias("targets"))
         .where(F.col("anchors") == 0)
         .drop("anchors")
     )
 
 
-def _spread(
-    open_links: DataFrame, seeds: Stored, settle: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The ``seeds``, which are wave 0, and every product that a later wave settles.
+def _spread(open_links: DataFrame, seeds: DataFrame, wait_for_all: bool) -> DataFrame:
+    """The ``seeds`` as wave 0, and every product that any or all of its links come to settle.
 
-    An open link leads from a ``waiting`` product to an ``asin`` that it depends on. ``settle`` gets
-    the links whose far end is settled, and returns the products they decide with their ``wave``.
+    Each wave is a join with the recently settled products. When the waves first get thin, the
+    connected groups that fit a task run to their end there, so a long chain costs no job per
+    link. Larger groups go on wave by wave, without limit.
     """
     retired: list[Stored] = []
-    recent = seeds
+    recent = materialize(seeds.select("asin", F.lit(0).alias("wave"), "value"))
+    open_links = _with_needs(open_links, wait_for_all)
+    was_thin = False
     for wave in itertools.count(1):
-        decided = settle(skew_join(open_links, recent.frame, "asin"))
-        newest = materialize(decided.where(F.col("wave") == wave))
+        newest = materialize(_next_wave(open_links, recent.frame, wave))
         if not newest.rows:
             break
-        if len(recent.paths) < RETIRE_AFTER_WAVES and recent.rows < RETIRE_AFTER_PRODUCTS:
+        got_thin = not was_thin and newest.rows < THIN_WAVE
+        piled_up = len(recent.paths) >= RETIRE_AFTER_WAVES or recent.rows >= RETIRE_AFTER_PRODUCTS
+        if not (got_thin or piled_up):
             recent = read_together([recent, newest])
-        else:
-            open_links = _links_still_open(open_links, recent, newest)
-            retired.append(recent)
-            recent = newest
+            continue
+
+        remaining = materialize(_with_needs(_still_open(open_links, recent, newest), wait_for_all))
+        retired.append(recent)
+        recent = newest
+        if got_thin:
+            finished, remaining = _finish_small_groups(remaining.frame, newest.frame, wave)
+            retired.append(finished)
+            was_thin = True
+        if not remaining.rows:
+            break
+        open_links = remaining.frame
     return read_together([*retired, recent]).frame
 
 
-def _links_still_open(open_links: DataFrame, passed_on: Stored, newest: Stored) -> DataFrame:
-    """Drop the links from settled products, and those to products that can settle no more."""
+def _with_needs(open_links: DataFrame, wait_for_all: bool) -> DataFrame:
+    """Add how many of its links a product ``needs``. Its own row bounds how many it has."""
+    every_link = F.count("*").over(Window.partitionBy("waiting"))
+    return open_links.withColumn("needs", every_link if wait_for_all else F.lit(1))
+
+
+def _next_wave(open_links: DataFrame, settled: DataFrame, wave: int) -> DataFrame:
+    earlier = F.count_if(F.col("wave") < wave - 1)
+    return (
+        skew_join(open_links, settled, "asin")
+        .groupBy("waiting", "needs")
+        .agg(F.count("*").alias("links"), earlier.alias("earlier"), F.avg("value").alias("value"))
+        .where((F.col("earlier") < F.col("needs")) & (F.col("needs") <= F.col("links")))
+        .select(F.col("waiting").alias("asin"), F.lit(wave).alias("wave"), "value")
+    )
+
+
+def _still_open(open_links: DataFrame, passed_on: Stored, newest: Stored) -> DataFrame:
+    """Drop the links from settled products, and those to products that have had their effect."""
     settled = read_together([passed_on, newest]).frame.select(F.col("asin").alias("waiting"))
-    # A product's own links are bounded by its row, so only the far ends can be hot.
     remaining = skew_join(open_links, passed_on.frame, "asin", "left_anti")
-    remaining = remaining.join(settled, "waiting", "left_anti")
-    recount = F.count("*").over(Window.partitionBy("waiting"))
-    return materialize(remaining.withColumn("open_links", recount)).frame
+    return remaining.join(settled, "waiting", "left_anti")
+
+
+def _finish_small_groups(
+    open_links: DataFrame, newest: DataFrame, wave: int
+) -> tuple[Stored, Stored]:
+    """All that the small connected groups will ever settle, and the links of the large ones.
+
+    A group that the newest wave does not touch can never change and is dropped.
+    """
+    members = connected_components(open_links.select("waiting", "asin").toDF("src", "dst"))
+    labelled = open_links.join(members.toDF("waiting", "label"), "waiting")
+    labelled = skew_join(labelled, newest.drop("wave"), "asin", "left")
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("size"), F.count("value").alias("new"))
+    touched = materialize(sizes.where(F.col("new") > 0)).frame
+
+    def links_of(groups: DataFrame) -> DataFrame:
+        return skew_join(labelled, groups, "label", "left_semi")
+
+    fits = F.col("size") <= LINKS_PER_TASK
+    finished = links_of(touched.where(fits)).groupBy("label").applyInArrow(
+        lambda group: remaining_waves(group, wave), "asin string, wave int, value double"
+    )
+    large = links_of(touched.where(~fits)).select(open_links.columns)
+    return materialize(finished), materialize(large)

@@ -1,12 +1,25 @@
-"""Small helpers that change a table's shape but not its values."""
+"""Small helpers for putting tables together."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
+) -> DataFrame:
+    """A few Python rows as a table. Going through Arrow, reading it starts no task."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfscope.functions.missing import finite
 from shelfscope.functions.moments import weighted_mean, weighted_squares
 from shelfscope.functions.numeric import round_half_even
 from shelfscope.operators.joins import skew_join, with_real_size
-from shelfscope.sources.tables import small_table
+from shelfscope.operators.reshape import small_table
 from shelfscope.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -78,7 +78,7 @@ def column_values(frame: DataFrame, columns: Sequence[str], label: str) -> DataF
 
 
 def with_every_group(summary: DataFrame, label: str, groups: Sequence[str]) -> DataFrame:
-    """One row for each of the known ``groups`` in ``label``. Those without input get counts of 0."""
+    """One row for each of the known ``groups`` in ``label``; those without input count 0."""
     expected = small_table(summary.sparkSession, zip(groups), f"{label} string")
     counts = [name for name, data_type in summary.dtypes if data_type == "bigint"]
     # The summary has at most one row per known group.
@@ -136,7 +136,8 @@ def _thin(histogram: DataFrame, resolution: int) -> DataFrame:
     """
     value, weight = F.col("value"), F.col("weight")
     magnitude = F.floor(F.log(F.abs(value)) * resolution) - _LOG_FLOOR * resolution
-    bucketed = histogram.withColumn("bucket", F.signum(value).cast("long") * F.zeroifnull(magnitude))
+    bucket = F.signum(value).cast("long") * F.zeroifnull(magnitude)
+    bucketed = histogram.withColumn("bucket", bucket)
 
     mean = F.greatest(F.min(value), F.least(F.max(value), weighted_mean(value, weight)))
     buckets = (

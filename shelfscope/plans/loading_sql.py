@@ -22,9 +22,11 @@ SELECT * EXCLUDE (record_text, reason) FROM {_PRODUCT_RECORDS} WHERE reason IS N
 SCAN_REVIEW_CSV_COLUMNS = f"""
 SELECT reviewer_id, asin, helpful, overall, unix_review_time FROM ({INGEST_REVIEW_CSV})"""
 
+REJECTED_REVIEW_RECORDS = f"""
+SELECT file_name, record_no, reason, record_text FROM {_REVIEW_RECORDS} WHERE reason IS NOT NULL"""
+
 CSV_REJECTED_RECORDS = f"""
-SELECT 'review_csv' AS source, file_name, record_no, reason, record_text
-FROM {_REVIEW_RECORDS} WHERE reason IS NOT NULL
+SELECT 'review_csv' AS source, * FROM ({REJECTED_REVIEW_RECORDS})
 UNION ALL
 SELECT 'product_csv', file_name, record_no, reason, record_text
 FROM {_PRODUCT_RECORDS} WHERE reason IS NOT NULL"""
@@ -34,7 +36,8 @@ SELECT asin,
     list_sort([{{'category': e.key, 'rank': e.value}} FOR e IN map_entries(sales_rank_value)])
         AS sales_rank,
     categories_value AS categories,
-    list_sort([{{'relation': e.key, 'ids': e.value}} FOR e IN map_entries(related_value)]) AS related,
+    list_sort([{{'relation': e.key, 'ids': e.value}} FOR e IN map_entries(related_value)])
+        AS related,
     {", ".join(f"{flag} AS {name}_undecodable" for name, flag in _UNDECODABLE.items())}
 FROM {with_decoded("products_raw")}"""
 

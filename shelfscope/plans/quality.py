@@ -1,4 +1,4 @@
-"""Missing values, broken links and repeated keys: the audit's questions and the rows behind them."""
+"""The audit's questions one by one, and the rows behind its answers."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def approx_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.describe_approximately(load(spark, data_dir, PRODUCTS_RAW), "price")
 
 
-def price_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def pearson_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded correlation of rating and price over all pairs of a review and a listing."""
     tables = [_cleaned(spark, data_dir, table) for table in (REVIEWS, PRODUCTS_RAW)]
     return audit.review_link_check(*tables).select("pairs", "correlation")
@@ -75,7 +75,8 @@ def dangling_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews whose product is absent from the raw catalogue."""
     shown = REVIEWS.select(["reviewer_id", "asin", "summary", "overall", "unix_review_time"])
     known = integrity.distinct_ids(load(spark, data_dir, PRODUCTS_RAW))
-    return non_finite_to_null(integrity.reviews_without_product(load(spark, data_dir, shown), known))
+    dangling = integrity.reviews_without_product(load(spark, data_dir, shown), known)
+    return non_finite_to_null(dangling)
 
 
 def dangling_related_refs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ SELECT {rounded("mean")} AS mean, {rounded("std")} AS std, {rounded("minimum")}
     {rounded("p50")} AS median, {rounded("maximum")} AS maximum
 FROM (SELECT {description(finite("price"))} FROM products_raw)"""
 
-PRICE_RATING_CORRELATION = f"""
+PEARSON_CORR = f"""
 SELECT count(*) AS pairs, {CORRELATION} AS correlation
 FROM {cleaned(REVIEWS)} JOIN {cleaned(PRODUCTS_RAW)} USING (asin)
 WHERE overall IS NOT NULL AND price IS NOT NULL"""

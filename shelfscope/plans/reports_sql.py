@@ -6,7 +6,7 @@ from shelfscope.plans.models_sql import USABLE_TEST_EXAMPLES
 from shelfscope.plans.quality_sql import (
     CATEGORY_COUNTS,
     MISSING_PERCENT,
-    PRICE_RATING_CORRELATION,
+    PEARSON_CORR,
     PRICE_SUMMARY,
 )
 from shelfscope.plans.shared_sql import (
@@ -45,13 +45,14 @@ QUALITY_AUDIT = f"""
 WITH listings AS MATERIALIZED (
     SELECT *, row_number() OVER () AS listing FROM {with_decoded(cleaned(PRODUCTS_RAW))}),
 connected AS (
-    SELECT listing FROM (SELECT listing, unnest(flatten(map_values(related_value))) AS id FROM listings)
+    SELECT listing
+    FROM (SELECT listing, unnest(flatten(map_values(related_value))) AS id FROM listings)
     WHERE id IN (SELECT asin FROM listings)),
 answers (question, item, answer) AS (
     SELECT 'q1_' || replace(table_name, '_raw', ''), column_name, missing_percent
     FROM ({MISSING_PERCENT})
     UNION ALL
-    SELECT 'q2', '', correlation FROM ({PRICE_RATING_CORRELATION})
+    SELECT 'q2', '', correlation FROM ({PEARSON_CORR})
     UNION ALL
     SELECT 'q3', unnest(['mean', 'std', 'min', '50%', 'max']),
         unnest([mean, std, minimum, median, maximum])

@@ -18,7 +18,8 @@ _CATEGORIES = PRODUCT_PROCESSED.select(["asin", "category"])
 
 def tokenize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title as its sequence of lower-case tokens."""
-    return load(spark, data_dir, _TITLES).select("asin", tokens(F.col("title")).alias("title_array"))
+    titles = load(spark, data_dir, _TITLES)
+    return titles.select("asin", tokens(F.col("title")).alias("title_array"))
 
 
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

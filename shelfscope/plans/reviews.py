@@ -32,7 +32,8 @@ def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reviewer_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the five reviewer metrics, from one pass over the profiles."""
-    values = statistics.column_values(reviewer_profile(spark, data_dir), reviewers.METRICS, "metric")
+    profiles = reviewer_profile(spark, data_dir)
+    values = statistics.column_values(profiles, reviewers.METRICS, "metric")
     described = statistics.describe_approximately(values, "value", ["metric"])
     quartiles = described.select("metric", "n", *statistics.QUARTILES)
     return statistics.with_every_group(quartiles, "metric", reviewers.METRICS)
@@ -46,7 +47,8 @@ def reviews_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a rated review and a priced raw listing of its product."""
-    return ratings.priced_reviews(load(spark, data_dir, REVIEWS), load(spark, data_dir, PRODUCTS_RAW))
+    listings = load(spark, data_dir, PRODUCTS_RAW)
+    return ratings.priced_reviews(load(spark, data_dir, REVIEWS), listings)
 
 
 def category_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ WHERE category IS NOT NULL AND review_year IS NOT NULL GROUP BY category, review
 
 TOP_PRODUCTS_PER_CATEGORY = f"""
 SELECT category,
-    CAST(row_number() OVER (PARTITION BY category ORDER BY count_rating DESC, asin) AS INTEGER) AS rank,
+    CAST(row_number() OVER (PARTITION BY category ORDER BY count_rating DESC, asin) AS INTEGER)
+        AS rank,
     asin, title, count_rating, mean_rating
 FROM (SELECT {TOP_CATEGORY} AS category, asin, title, count(*) AS count_rating,
         avg(overall) AS mean_rating
@@ -74,8 +75,11 @@ WITH predicted AS (
         END AS by_author
     FROM reviews WHERE isfinite(overall)
     WINDOW product AS (PARTITION BY asin), author AS (PARTITION BY reviewer_id))
-SELECT 'global' AS predictor, count(*) AS n, sqrt(avg((by_all - overall) ^ 2)) AS rmse FROM predicted
+SELECT 'global' AS predictor, count(*) AS n, sqrt(avg((by_all - overall) ^ 2)) AS rmse
+FROM predicted
 UNION ALL
-SELECT 'product', count(*), sqrt(avg((coalesce(by_product, by_all) - overall) ^ 2)) FROM predicted
+SELECT 'product', count(*), sqrt(avg((coalesce(by_product, by_all) - overall) ^ 2))
+FROM predicted
 UNION ALL
-SELECT 'reviewer', count(*), sqrt(avg((coalesce(by_author, by_all) - overall) ^ 2)) FROM predicted"""
+SELECT 'reviewer', count(*), sqrt(avg((coalesce(by_author, by_all) - overall) ^ 2))
+FROM predicted"""

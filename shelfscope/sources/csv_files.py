@@ -14,12 +14,14 @@ from pyspark.sql import types as T
 
 from shelfscope.functions.csv_text import typed_value
 from shelfscope.functions.literals import decode_literal
+from shelfscope.sources.csv_records import read_records
 from shelfscope.sources.schemas import EXPORT_NAMES, InputError, Table
 
 
 class _Layout(NamedTuple):
     header: str
     spans_lines: bool
+    spans_blocks: bool
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -38,22 +40,18 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Group the files that one scan can read together. One row per listed file is collected.
-
-    A quoted field spans lines only where a line has an odd number of quotes. Files without such
-    a line can be split among tasks.
-    """
+    """Group the files that one scan can read together. One row per listed file is collected."""
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    # A quoted field can span lines only where a line has an odd number of quotes.
+    balanced = line.rlike(r'\A(?>[^"]*)(?:"(?>[^"]*)"(?>[^"]*))*+\z')
     lines = spark.read.text(path).select(
         "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
         line,
     )
-    files = (
-        lines.where(line != "")
-        .groupBy("file_path")
-        .agg(F.min_by(line, "place"), F.bool_or(quotes % 2 == 1))
+    files = lines.groupBy("file_path").agg(
+        F.min_by(line, F.struct("block", "place")), ~F.bool_and(balanced), F.max("block") > 0
     )
     layouts = defaultdict(list)
     for file_path, *layout in sorted(files.collect()):
@@ -63,18 +61,29 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]
 
 def _read_layout(spark: SparkSession, layout: _Layout, files: list[str], table: Table) -> DataFrame:
     names = next(csv.reader([layout.header]))
-    cells = spark.read.csv(
-        files,
-        schema=", ".join(f"cell_{position} string" for position in range(len(names))),
-        header=True,
-        escape='"',
-        multiLine=layout.spans_lines,
-    )
+    positions = {}
+    for column in table.columns:
+        spellings = [name for name in (column, EXPORT_NAMES.get(column)) if name in names]
+        if spellings:
+            positions[column] = names.index(spellings[0])
+    if not positions:
+        raise InputError(f"The first line of {files[0]} names none of {table.columns}.")
+
+    cells = _read_cells(spark, layout, files, len(names))
     columns = []
     for field in table.schema:
-        spellings = [name for name in (field.name, EXPORT_NAMES.get(field.name)) if name in names]
-        text = cells[names.index(spellings[0])] if spellings else F.lit(None).cast("string")
+        text = cells[positions[field.name]] if field.name in positions else F.lit(None)
         nested = isinstance(field.dataType, (T.ArrayType, T.MapType))
         convert = decode_literal if nested else typed_value
-        columns.append(convert(text, field.dataType).alias(field.name))
+        columns.append(convert(text.cast("string"), field.dataType).alias(field.name))
     return cells.select(columns)
+
+
+def _read_cells(spark: SparkSession, layout: _Layout, files: list[str], width: int) -> DataFrame:
+    schema = ", ".join(f"cell_{position} string" for position in range(width))
+    if layout.spans_lines and layout.spans_blocks:
+        text = F.col("record_text")
+        records = read_records(spark, files).where((F.col("record_no") > 0) & (text != ""))
+        cells = F.from_csv(text, schema, {"escape": '"'})
+        return records.select(cells.alias("cells")).select("cells.*")
+    return spark.read.csv(files, schema, header=True, escape='"', multiLine=layout.spans_lines)

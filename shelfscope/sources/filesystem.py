@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,22 @@ class FileSystem:
         matches = self._files.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
 
+    def first_data_file(self, pattern: str) -> str | None:
+        """Some non-empty file that Spark would read at this path, found without listing all."""
+
+        def search(entries: Iterable) -> str | None:
+            for entry in entries:
+                path = entry.getPath()
+                if path.getName().startswith(("_", ".")):
+                    continue
+                if entry.isFile() and entry.getLen():
+                    return path.toString()
+                if entry.isDirectory() and (found := search(self._files.listStatus(path))):
+                    return found
+            return None
+
+        return search(self._files.globStatus(self._path(pattern)) or [])
+
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` a name that is not taken yet."""
         if self.exists(target):

@@ -8,8 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from shelfscope.operators.reshape import small_table
 from shelfscope.sources.store import Store
-from shelfscope.sources.tables import small_table
 
 REPORT_FILE = "report.json"
 # A document is built in memory. A result with more rows than this belongs in a table.
@@ -21,28 +21,35 @@ _STATISTIC_OF_FEATURE = re.compile(
 
 
 def flat_document(rows: list[Row]) -> dict[str, Any]:
-    """A one-row report as an object. ``num_nulls_mean_rating`` is saved as ``numNulls_meanRating``."""
+    """A one-row report as an object, with keys spelled like ``numNulls_meanRating``."""
     (row,) = rows
     return {_report_key(column): value for column, value in row.asDict().items()}
 
 
+def computed(report: DataFrame) -> DataFrame:
+    """Run a small report now and keep its rows, so that using it again costs nothing."""
+    rows = report.take(MAX_REPORT_ROWS + 1)
+    if len(rows) > MAX_REPORT_ROWS:
+        raise ValueError(f"A JSON report holds at most {MAX_REPORT_ROWS} rows; write a table.")
+    return small_table(report.sparkSession, rows, report.schema)
+
+
 def save_report(
     report: DataFrame,
     output: str,
     layout: Callable[[list[Row]], Any] = flat_document,
     attachments: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Compute ``report`` once, commit it to ``output`` as ``layout`` shapes it, and return its rows.
+    """Compute ``report`` once, commit it to ``output`` as ``layout`` shapes it, and return it.
 
     ``attachments`` are further JSON documents, by file name, for the same commit.
     """
-    rows = report.take(MAX_REPORT_ROWS + 1)
-    if len(rows) > MAX_REPORT_ROWS:
-        raise ValueError(f"A JSON report holds at most {MAX_REPORT_ROWS} rows; write a table.")
+    report = computed(report)
+    documents = {REPORT_FILE: layout(report.collect()), **(attachments or {})}
     with Store(report.sparkSession, output).commit() as draft:
-        for name, document in {REPORT_FILE: layout(rows), **(attachments or {})}.items():
+        for name, document in documents.items():
             draft.write_json(name, document)
-    return small_table(report.sparkSession, rows, report.schema)
+    return report
 
 
 def load_report(spark: SparkSession, output: str) -> Any:

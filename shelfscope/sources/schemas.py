@@ -88,9 +88,21 @@ TRAIN_EXAMPLES = _table("ml_features_train", **_EXAMPLE)
 TEST_EXAMPLES = _table("ml_features_test", **_EXAMPLE)
 
 # Delivered CSV files, one whole record per row. Record 0 is its file's header.
-_RECORD = {"file_name": _TEXT, "record_no": T.LongType(), "record_text": _TEXT}
-REVIEW_CSV = _table("review_csv", **_RECORD)
-PRODUCT_CSV = _table("product_csv", **_RECORD)
+RECORDS = _table("records", file_name=_TEXT, record_no=T.LongType(), record_text=_TEXT)
+REVIEW_CSV = Table("review_csv", RECORDS.schema)
+PRODUCT_CSV = Table("product_csv", RECORDS.schema)
+
+# The tables of a data folder.
+TABLES = (
+    REVIEWS,
+    PRODUCTS,
+    PRODUCTS_RAW,
+    PRODUCT_PROCESSED,
+    TRAIN_EXAMPLES,
+    TEST_EXAMPLES,
+    REVIEW_CSV,
+    PRODUCT_CSV,
+)
 
 # How shop exports and saved reports spell the column names that have several words.
 EXPORT_NAMES = {

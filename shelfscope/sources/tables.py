@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfscope.sources.csv_files import read_csv
+from shelfscope.sources.csv_records import read_records
 from shelfscope.sources.filesystem import FileSystem
-from shelfscope.sources.schemas import EXPORT_NAMES, InputError, Table
+from shelfscope.sources.schemas import EXPORT_NAMES, RECORDS, InputError, Table
 from shelfscope.sources.store import save_table
 from shelfscope.workspace import new_folder
 
@@ -43,14 +38,20 @@ def open_input(spark: SparkSession, path: str, table: Table, *, reread: bool = F
     return save_table(parsed, new_folder(spark, "parsed"), table.name) if reread else parsed
 
 
+def open_records(spark: SparkSession, path: str) -> DataFrame:
+    """A delivery, given as CSV files or as a Parquet table of their records."""
+    if is_parquet(spark, path):
+        return conform(spark.read.parquet(path), RECORDS)
+    return read_records(spark, path)
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Tell the format of a file, folder or glob by its first file's content, not its name."""
-    exists = FileSystem(spark, path).glob(path)
-    files = spark.read.format("binaryFile").load(path).inputFiles() if exists else []
-    if not files:
+    files = FileSystem(spark, path)
+    first = files.first_data_file(path)
+    if first is None:
         raise InputError(f"{path} holds no files.")
-    first = unquote(min(files))
-    return FileSystem(spark, first).starts_with(first, _PARQUET_MAGIC)
+    return files.starts_with(first, _PARQUET_MAGIC)
 
 
 def conform(frame: DataFrame, table: Table) -> DataFrame:
@@ -63,8 +64,8 @@ def conform(frame: DataFrame, table: Table) -> DataFrame:
     )
     for field in frame.schema:
         if isinstance(field.dataType, VectorUDT):
-            vector = frame[field.name]
-            frame = frame.withColumn(field.name, F.when(vector.isNotNull(), vector_to_array(vector)))
+            array = F.when(F.isnotnull(field.name), vector_to_array(F.col(field.name)))
+            frame = frame.withColumn(field.name, array)
     found = dict(frame.dtypes)
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
@@ -74,13 +75,3 @@ def conform(frame: DataFrame, table: Table) -> DataFrame:
     if problems:
         raise InputError(f"Input {table.name} does not fit its schema: {'; '.join(problems)}.")
     return frame.select(table.columns)
-
-
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
-) -> DataFrame:
-    """A few Python rows as a table. Going through Arrow, reading it starts no task."""
-    if isinstance(schema, str):
-        schema = T.StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -84,7 +84,7 @@ def read_ratings(spark: SparkSession, output: str, products: DataFrame) -> DataF
 def stream_missing_products(
     spark: SparkSession, reviews: str, products: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Quarantine arriving reviews whose product the raw catalogue lacks, and list those products."""
+    """Quarantine arriving reviews of products that the raw catalogue lacks, and list those."""
     listings = open_input(spark, products, PRODUCTS_RAW.select(["asin"]))
     known = with_real_size(distinct_ids(listings))
 

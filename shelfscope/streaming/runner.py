@@ -17,8 +17,8 @@ from shelfscope.sources.store import Draft, Store
 class Pace:
     """How a stream runs.
 
-    With an ``interval`` such as ``"1 minute"`` it keeps looking for files; without one it takes what
-    is there and stops. ``files_per_batch`` bounds the work that a stop can cost.
+    With an ``interval`` such as ``"1 minute"`` it keeps looking for files; without one it takes
+    what is there and stops. ``files_per_batch`` bounds the work that a stop can cost.
     """
 
     interval: str | None = None

@@ -36,7 +36,7 @@ class UpsertTable:
 
     def _layers(self) -> list[DataFrame]:
         base = self.store.commits("snapshot")[-1:]
-        since = [n for n in self.store.commits("changes") if [n] > base]
+        since = [n for n in self.store.commits("changes") if n > max(base, default=-1)]
         changes = [self.store.read("changes", self.schema, [number]) for number in since]
         return [self.store.read("snapshot", self.schema, base), *changes]
 
@@ -44,5 +44,5 @@ class UpsertTable:
         if len(layers) == 1:
             return layers[0]
         rows = union_all(layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers))
-        values = [name for name in layers[0].columns if name != self.key]
-        return rows.groupBy(self.key).agg(*[F.max_by(name, "_layer").alias(name) for name in values])
+        latest = [F.max_by(c, "_layer").alias(c) for c in layers[0].columns if c != self.key]
+        return rows.groupBy(self.key).agg(*latest)

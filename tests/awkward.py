@@ -22,7 +22,7 @@ _IDS = ["A", "B", "C", "D", "E", "F", "G", "a", " A", "", "NA", "007", WIDE_LETT
 REVIEWS = 2 * _cycle(
     150,
     reviewer_id=["u1", "u1", "u1", "U1", "u2", "u3", None, "", "null", "u1 ", "u4"],
-    asin=["A", "A", "A", "A", "B", "C", "D", "a", " A", None, "", "NA", "gone", "007", EMOJI, "B", "Z"],
+    asin=[*"AAAABCDa", " A", None, "", "NA", "gone", "007", EMOJI, "B", "Z"],
     reviewer_name=["Ann", None, "N/A", " N/A", "é", "e\N{COMBINING ACUTE ACCENT}"],
     helpful=[
         *("[1, 2]", "[0, 0]", "[7, 3]", "[999999999, 000000001]", "[1234567890, 1]", "[1,2]"),
@@ -114,7 +114,10 @@ PRODUCTS_RAW = [
 PRODUCT_PROCESSED = _cycle(
     700,
     asin=[f"P{number}" for number in range(700)],
-    title=[" Red  PIANO ", "red\tpiano rice,", "", None, "ÉCLAIR İSTANBUL ΟΔΟΣ ẞ", "Piano piano", "a\xa0b"],
+    title=[
+        *(" Red  PIANO ", "red\tpiano rice,", "", None),
+        *("ÉCLAIR İSTANBUL ΟΔΟΣ ẞ", "Piano piano", "a\xa0b"),
+    ],
     category=["Books", "Books", "books", "", None, " ", EMOJI, WIDE_LETTER, "Toys", "Books"],
 )
 

@@ -13,10 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import Row
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfscope.sources import schemas
 from shelfscope.sources.filesystem import FileSystem
+from shelfscope.sources.schemas import TABLES
 
-TABLES = [table for table in vars(schemas).values() if isinstance(table, schemas.Table)]
 _PLANS = "reports loading reviews quality catalog graph representations models streams".split()
 
 

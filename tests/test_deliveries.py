@@ -45,7 +45,8 @@ def test_each_record_fails_its_first_check_alone(spark):
     rows = records("a", *cases) + records("b", '1,"cut', first=99)
     checked = check_records(frame_of(spark, REVIEW_CSV, rows), REVIEWS, ["overall", "summary"])
     found = [(r.status, r.overall, r.summary) for r in sorted(checked.collect())]
-    assert [row if row[0] == "sound" else row[:1] for row in found] == [*cases.values(), ("no_header",)]
+    outcomes = [row if row[0] == "sound" else row[:1] for row in found]
+    assert outcomes == [*cases.values(), ("no_header",)]
 
 
 def test_only_declared_columns_can_be_scanned(spark, awkward_shop):
@@ -64,8 +65,8 @@ def test_a_file_is_ingested_once(spark, awkward_shop, tmp_path):
     run(everything)
     assert_matches_sql(run(everything), awkward_shop, loading_sql.INGEST_REVIEW_CSV)
 
-    rejected = f"SELECT * EXCLUDE source FROM ({loading_sql.CSV_REJECTED_RECORDS}) WHERE source = 'review_csv'"
-    assert_matches_sql(ingest.DeliveryStore(spark, f"{tmp_path}/out", REVIEWS).quarantine(), awkward_shop, rejected)
+    quarantine = ingest.DeliveryStore(spark, f"{tmp_path}/out", REVIEWS).quarantine()
+    assert_matches_sql(quarantine, awkward_shop, loading_sql.REJECTED_REVIEW_RECORDS)
 
 
 def test_a_refresh_counts_each_file_once_and_never_rereads_reviews(spark, awkward_shop, tmp_path):
@@ -76,15 +77,16 @@ def test_a_refresh_counts_each_file_once_and_never_rereads_reviews(spark, awkwar
     with stopping_before_commit(), pytest.raises(Stopped):
         run("no longer there", everything)
     run("no longer there", everything)
-    assert_matches_sql(run("no longer there", everything), awkward_shop, loading_sql.REVIEWER_PROFILE_REFRESH)
+    profiles = run("no longer there", everything)
+    assert_matches_sql(profiles, awkward_shop, loading_sql.REVIEWER_PROFILE_REFRESH)
 
 
 def test_the_latest_record_wins_whatever_the_order_of_delivery(spark, awkward_shop, tmp_path):
     store = Store(spark, f"{tmp_path}/out")
     run = partial(upsert_catalog, spark, table_path(awkward_shop, PRODUCTS), output=store.folder)
-    older, newer = (
-        write_table(tmp_path / str(old), PRODUCT_CSV, [r for r in awkward.PRODUCT_CSV if (r["file_name"] == "1.csv") == old])
-        for old in (True, False)
+    first_file = [row for row in awkward.PRODUCT_CSV if row["file_name"] == "1.csv"]
+    older = write_table(tmp_path / "older", PRODUCT_CSV, first_file)
+    newer = write_table(tmp_path / "newer", PRODUCT_CSV, awkward.PRODUCT_CSV[len(first_file) :])
     )
     before = run(newer).drop("action").collect()
     with stopping_before_commit(), pytest.raises(Stopped):
@@ -99,7 +101,7 @@ def test_the_latest_record_wins_whatever_the_order_of_delivery(spark, awkward_sh
         "D": ("later file", "replaced"),
         "N": ("new", "inserted"),
     }
-    reasons = [row.reason for row in store.read(ingest.QUARANTINE, ingest.QUARANTINE_SCHEMA).collect()]
+    reasons = [reason for (reason,) in store.read(ingest.QUARANTINE, "reason string").collect()]
     assert sorted(reasons) == [
         "bad_number",
         "categories_undecodable",
@@ -123,9 +125,12 @@ def test_nothing_is_published_from_a_catalogue_with_a_repeated_key(spark, empty_
 
 def test_undecodable_text_is_kept_and_never_run(spark, tmp_path):
     code = f"open('{tmp_path}/ran', 'w')"
-    raw = write_table(tmp_path / "raw", PRODUCTS_RAW, [{"categories": code, "sales_rank": "{'a': 1}"}])
+    listing = {"categories": code, "sales_rank": "{'a': 1}"}
+    raw = write_table(tmp_path / "raw", PRODUCTS_RAW, [listing])
     (row,) = catalog_tables.decode_products(spark, raw, f"{tmp_path}/out").collect()
     assert (row.categories, row.categories_undecodable, row.categories_text) == (None, True, code)
-    assert (row.sales_rank, row.sales_rank_undecodable, row.sales_rank_text) == ({"a": 1}, False, None)
-    assert open_input(spark, Store(spark, f"{tmp_path}/out").path("products"), PRODUCTS).count() == 1
+    assert row.sales_rank == {"a": 1}
+    assert (row.sales_rank_undecodable, row.sales_rank_text) == (False, None)
+    stored = Store(spark, f"{tmp_path}/out").path("products")
+    assert open_input(spark, stored, PRODUCTS).count() == 1
     assert not (tmp_path / "ran").exists()

@@ -7,10 +7,11 @@ import pytest
 
 from shelfscope.jobs import model_reports, training
 from shelfscope.operators import embeddings, similarity
+from shelfscope.operators.reshape import small_table
 from shelfscope.plans import reports, representations
 from shelfscope.sources.reports import load_report
 from shelfscope.sources.schemas import PRODUCT_PROCESSED
-from shelfscope.sources.tables import small_table, table_path
+from shelfscope.sources.tables import table_path
 from tests.helpers import assert_same_rows, frame_of, read_rows, write_tables
 
 VECTORS = "word string, word_vector array<double>"
@@ -45,7 +46,8 @@ def assert_are_nearest(rows, vectors, words):
     found = defaultdict(list)
     for row in sorted(rows):
         found[row.word].append(row)
-        assert row.similarity == pytest.approx(scores[place[row.word], place[row.synonym]], abs=1e-9)
+        score = scores[place[row.word], place[row.synonym]]
+        assert row.similarity == pytest.approx(score, abs=1e-9)
     assert found.keys() == set(words)
     for word, matches in found.items():
         best = np.sort(np.delete(scores[place[word]], place[word]))[::-1][:10]
@@ -62,8 +64,9 @@ def test_words_of_one_category_lie_close(
     saved = training.train_word_vectors(spark, table_path(shop, PRODUCT_PROCESSED), str(tmp_path))
     rows = training.load_word_vectors(spark, str(tmp_path)).collect()
     assert sorted(rows) == sorted(saved.collect())
-    assert sorted(row[:2] for row in rows) == sorted((w, c.total()) for w, c in categories_of_word.items())
-    assert all(len(row.word_vector) == 16 and 0 < np.linalg.norm(row.word_vector) < 99 for row in rows)
+    counts = [(word, seen.total()) for word, seen in categories_of_word.items()]
+    assert sorted(row[:2] for row in rows) == sorted(counts)
+    assert all(len(vector) == 16 and 0 < np.linalg.norm(vector) < 99 for _, _, vector in rows)
 
     leading = {row.word: categories_of_word[row.word].most_common(1)[0] for row in rows}
     topical = [row for row in rows if leading[row.word][1] > 0.9 * row.occurrences]
@@ -93,7 +96,8 @@ def test_searches_equal_brute_force(spark, either_scale, dimensions):
 def test_title_vectors_average_over_all_tokens(spark, either_scale):
     titles = {"1": "Red piano", "2": "PIANO red", "3": "red red  x", "4": "x", "5": None, "6": ""}
     table = frame_of(spark, PRODUCT_PROCESSED, [{"asin": a, "title": t} for a, t in titles.items()])
-    words = small_table(spark, [("red", [4.0, 0.0]), ("piano", [0.0, 2.0]), ("", [4.0, 4.0])], VECTORS)
+    vectors = {"red": [4.0, 0.0], "piano": [0.0, 2.0], "": [4.0, 4.0]}
+    words = small_table(spark, vectors.items(), VECTORS)
     assert_same_rows(
         embeddings.title_vectors(table, words, 2).collect(),
         [
@@ -115,7 +119,9 @@ def test_titles_of_one_category_lie_close(spark, shop):
     assert topic_gap([r.title_vector for r in known], [category[r.asin] for r in known]) > 0.1
 
 
-def test_report_names_a_word_outside_the_vocabulary(spark, shop, tmp_path, caplog, categories_of_word):
+def test_report_names_a_word_outside_the_vocabulary(
+    spark, shop, tmp_path, caplog, categories_of_word
+):
     titles, words = table_path(shop, PRODUCT_PROCESSED), ["piano", "harpsichord", "rice"]
     rows = model_reports.title_embedding_report(spark, titles, str(tmp_path), words).collect()
     assert Counter(row.query_word for row in rows) == {"piano": 10, "harpsichord": 1, "rice": 10}
@@ -123,10 +129,12 @@ def test_report_names_a_word_outside_the_vocabulary(spark, shop, tmp_path, caplo
     assert "'harpsichord' has no synonyms" in caplog.text
 
     saved = load_report(spark, str(tmp_path))
-    assert list(saved) == ["count_total", "size_vocabulary", *(f"word_{i}_synonyms" for i in range(3))]
+    synonym_keys = ["word_0_synonyms", "word_1_synonyms", "word_2_synonyms"]
+    assert list(saved) == ["count_total", "size_vocabulary", *synonym_keys]
     assert saved["word_1_synonyms"] == []
-    assert saved["word_0_synonyms"] == [list(r[2:4]) for r in sorted(rows) if r.query_word == "piano"]
-    topics = [categories_of_word[w].most_common(1)[0][0] for w in ("piano", saved["word_0_synonyms"][0][0])]
+    of_piano = [[r.synonym, r.similarity] for r in sorted(rows) if r.query_word == "piano"]
+    assert saved["word_0_synonyms"] == of_piano
+    topics = [categories_of_word[w].most_common(1)[0][0] for w in ("piano", of_piano[0][0])]
     assert topics[0] == topics[1]
 
 
@@ -138,5 +146,5 @@ def test_tiny_vocabularies(spark, tmp_path, title, size):
     assert len(vectors) == size and all(any(row.word_vector) for row in vectors)
     assert representations.word_synonyms(spark, data_dir).count() == size * (size - 1)
     assert ("x", 1, 0, [0.0] * 16) in representations.title_vectors(spark, data_dir).collect()
-    ranks = {row.query_word: row.rank for row in reports.title_embedding_report(spark, data_dir).collect()}
+    ranks = dict(row[:2] for row in reports.title_embedding_report(spark, data_dir).collect())
     assert ranks == {"piano": size // 2, "rice": size // 2, "laptop": 0}

@@ -12,7 +12,11 @@ from shelfscope.sources.schemas import PRODUCT_PROCESSED
 from shelfscope.sources.tables import table_path
 from tests.helpers import read_rows, write_tables
 
-COUNTS = {"one label": [5], "all tied": [2] * 40, "ties across the cut": [9, 7, *[3] * 20, *[1] * 300]}
+COUNTS = {
+    "one label": [5],
+    "all tied": [2] * 40,
+    "ties across the cut": [9, 7, *[3] * 20, *[1] * 300],
+}
 
 
 @pytest.fixture(params=["shop", "awkward_shop", "empty_shop", *COUNTS])
@@ -76,12 +80,14 @@ def test_component_table(spark, data_dir):
 
 def test_report_holds_both_mean_vectors(spark, data_dir, tmp_path, caplog):
     truth, output = Truth(data_dir), str(tmp_path / "report")
-    rows = category_encoding_report(spark, table_path(data_dir, PRODUCT_PROCESSED), output).collect()
-    projected = [row.category_pca for row in representations.category_pca(spark, data_dir).collect()]
+    titles = table_path(data_dir, PRODUCT_PROCESSED)
+    rows = category_encoding_report(spark, titles, output).collect()
+    projected = representations.category_pca(spark, data_dir).collect()
+    coordinates = zip(*(row.category_pca for row in projected), strict=True)
     assert load_report(spark, output) == {
         "count_total": len(truth.category),
         "meanVector_categoryOneHot": pytest.approx(truth.shares.tolist()),
-        "meanVector_categoryPCA": pytest.approx([np.mean(xs) for xs in zip(*projected, strict=True)]),
+        "meanVector_categoryPCA": pytest.approx([np.mean(values) for values in coordinates]),
     }
     assert len(rows) == len(truth.labels) + len(truth.eigenvalues)
     assert all(row.magnitude == pytest.approx(abs(row.mean_value), abs=1e-9) for row in rows)

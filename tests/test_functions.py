@@ -15,8 +15,8 @@ from shelfscope.functions.literals import decode_literal
 from shelfscope.functions.missing import MISSING_TOKENS, finite, null_if_token
 from shelfscope.functions.numeric import round_half_even
 from shelfscope.functions.text import tokens
+from shelfscope.operators.reshape import small_table
 from shelfscope.sources.schemas import PRODUCTS
-from shelfscope.sources.tables import small_table
 from tests import awkward
 
 
@@ -145,7 +145,8 @@ def test_literals_decode_like_strict_json(apply, column, seeds):
     texts = [seed for seed in seeds if seed]
     for seed in [seed for seed in texts if len(seed) < 100 and "\\ud" not in seed] * 200:
         at = choose.randrange(len(seed))
-        texts.append(seed[:at] + choose.choice([*"'\"\\,:[]{} 0-nx", ""]) + seed[at + choose.randrange(2) :])
+        inserted = choose.choice([*"'\"\\,:[]{} 0-nx", ""])
+        texts.append(seed[:at] + inserted + seed[at + choose.randrange(2) :])
     data_type = PRODUCTS.schema[column].dataType
     expected = [decode_in_python(text, data_type) for text in texts]
     assert 100 < sum(value is not None for value in expected) < len(texts) - 100

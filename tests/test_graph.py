@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from statistics import fmean
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ def tangled_shop(tmp_path_factory):
     ]
     for i in range(300):
         viewed = [f"r{choose.randrange(330)}" for _ in range(choose.randrange(3))]
-        products.append(product(f"r{i}", *viewed, price=choose.choice([None, math.nan, 0.0, i / 7])))
+        price = choose.choice([None, math.nan, 0.0, i / 7])
+        products.append(product(f"r{i}", *viewed, price=price))
     return write_tables(tmp_path_factory.mktemp("tangled"), products=products)
 
 
@@ -64,13 +66,20 @@ def test_groups(spark, data_dir):
 
 
 def test_a_long_chain_takes_few_steps(spark, as_if_large, monkeypatch):
-    steps = []
-    contract = components._contract
-    monkeypatch.setattr(components, "_contract", lambda e, step: steps.append(step) or contract(e, step))
+    contract = mock.Mock(wraps=components._contract)
+    monkeypatch.setattr(components, "_contract", contract)
     ends = [F.md5((F.col("id") + shift).cast("string")) for shift in (0, 1)]
     members = components.connected_components(spark.range(5000).select(ends).toDF("src", "dst"))
     assert members.agg(F.count("*"), F.count_distinct("label")).first() == (5001, 1)
-    assert len(steps) <= 2 * math.log2(5000)
+    assert contract.call_count <= 2 * math.log2(5000)
+
+
+def test_a_price_and_a_delisting_reach_the_end_of_a_long_chain(spark, tmp_path):
+    chain = [{"asin": str(i), "related": {"also_viewed": [str(i - 1)]}} for i in range(3000)]
+    chain[0]["price"] = 4.0
+    data_dir = write_tables(tmp_path, products=chain)
+    assert ("2999", 4.0, 2999) in graph.neighbor_price_fill(spark, data_dir).collect()
+    assert ("2999", 3000) in graph.prune_dangling_products(spark, data_dir).collect()
 
 
 def test_price_fill(spark, data_dir):

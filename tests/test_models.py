@@ -1,7 +1,7 @@
 """Rating trees, against a greedy tree that tries every threshold and against held-out ratings."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -26,7 +26,8 @@ def is_complete(features):
 
 
 def usable(data_dir, table):
-    rows = [r for r in read_rows(data_dir, table) if is_number(r["overall"]) and is_complete(r["features"])]
+    labelled = [row for row in read_rows(data_dir, table) if is_number(row["overall"])]
+    rows = [row for row in labelled if is_complete(row["features"])]
     return [np.array([row[name] for row in rows]) for name in ("features", "overall", "example_id")]
 
 
@@ -40,7 +41,7 @@ def greedy_predictions(x, y, queries, depth):
     for feature in range(x.shape[1] if depth and len(y) > 1 else 0):
         order = np.argsort(x[:, feature])
         values, sums, sizes = x[order, feature], np.cumsum(y[order])[:-1], np.arange(1, len(y))
-        scores = (sums**2 / sizes + (y.sum() - sums) ** 2 / sizes[::-1]) * (values[1:] > values[:-1])
+        scores = (sums**2 / sizes + (y.sum() - sums) ** 2 / sizes[::-1]) * (np.diff(values) > 0)
         if scores.max() > best_score:
             best_score, split = scores.max(), (feature, values[scores.argmax() :][:2].mean())
     predictions = np.full(len(queries), y.mean())
@@ -73,8 +74,8 @@ def test_batch_and_stream_predict_every_example_alike(spark, any_shop):
     rows = sorted(models.tree_predict(spark, any_shop).collect())
     assert rows == sorted(streams.stream_tree_predict(spark, any_shop).collect())
     expected = [
-        (r["example_id"], r["overall"] if is_number(r["overall"]) else None, is_complete(r["features"]))
-        for r in read_rows(any_shop, TEST_EXAMPLES)
+        (example_id, label if is_number(label) else None, is_complete(features))
+        for example_id, features, label in map(dict.values, read_rows(any_shop, TEST_EXAMPLES))
     ]
     assert [(*row[:2], row.prediction is not None) for row in rows] == sorted(expected)
     assert len({row.prediction for row in rows} - {None}) <= 32
@@ -84,23 +85,27 @@ def test_test_error_is_near_that_of_an_exact_tree(spark, shop):
     (x, y, _), (test_x, test_y, _) = usable(shop, TRAIN_EXAMPLES), usable(shop, TEST_EXAMPLES)
     (report,) = reports.rating_model_report(spark, shop).collect()
     assert report[:3] == pytest.approx((len(y), len(test_y), rmse(y.mean(), test_y)))
-    assert report.test_rmse == pytest.approx(rmse(greedy_predictions(x, y, test_x, 5), test_y), rel=0.1)
+    exact = greedy_predictions(x, y, test_x, 5)
+    assert report.test_rmse == pytest.approx(rmse(exact, test_y), rel=0.1)
 
     by_rating = sorted(models.tree_error_by_rating(spark, shop).collect())
-    assert [row[:2] for row in by_rating] == list(zip(*np.unique(test_y, return_counts=True), strict=True))
+    assert [row[:2] for row in by_rating] == sorted(Counter(test_y).items())
     squares = sum(row.test_rows * row.rmse**2 for row in by_rating)
     assert math.sqrt(squares / len(test_y)) == pytest.approx(report.test_rmse)
-    assert all(row.baseline_error == pytest.approx(abs(row.overall - y.mean())) for row in by_rating)
+    for row in by_rating:
+        assert row.baseline_error == pytest.approx(abs(row.overall - y.mean()))
 
 
 def test_the_top_of_a_deep_tree_is_the_shallow_tree(spark, shop, tmp_path):
-    train, test = (trees.usable(load(spark, shop, table)) for table in (TRAIN_EXAMPLES, TEST_EXAMPLES))
+    train, test = (trees.usable(load(spark, shop, t)) for t in (TRAIN_EXAMPLES, TEST_EXAMPLES))
     deep = trees.fit_tree(train, depth=9)
-    save_tree(spark, deep, str(tmp_path))
-    cut = trees.with_predictions_by_depth(test, deep, load_nodes(spark, str(tmp_path)), [2, 5, 9])
+    save_tree(spark, deep, f"{tmp_path}/tree")
+    nodes = load_nodes(spark, f"{tmp_path}/tree")
+    cut = trees.with_predictions_by_depth(test, deep, nodes, [2, 5, 9])
     for depth in (2, 5, 9):
         both = trees.with_predictions(cut, trees.fit_tree(train, depth))
-        assert both.agg(F.max(F.abs(F.col("prediction") - F.col(f"depth_{depth}")))).first()[0] < 1e-12
+        difference = F.abs(F.col("prediction") - F.col(f"depth_{depth}"))
+        assert both.agg(F.max(difference)).first()[0] < 1e-12
 
 
 def test_depths_are_compared_on_one_split(spark, shop):
@@ -108,7 +113,8 @@ def test_depths_are_compared_on_one_split(spark, shop):
     sides = dict(models.train_validation_split(spark, shop).collect())
     fit = np.array([sides[example] == "fit" for example in ids])
     (report,) = reports.model_selection_report(spark, shop).collect()
-    assert (report.train_rows, report.fit_rows, report.valid_rows) == (len(y), fit.sum(), (~fit).sum())
+    assert report.train_rows == len(y)
+    assert (report.fit_rows, report.valid_rows) == (fit.sum(), (~fit).sum())
     errors = {depth: report[f"valid_rmse_depth_{depth}"] for depth in model_reports.DEPTHS}
     assert report.best_depth == min(errors, key=errors.get)
     for depth, error in errors.items():
@@ -170,12 +176,13 @@ def test_saved_catalog_model_beats_product_means_on_held_out_ratings(spark, shop
         seen[row.asin].append(row.overall)
     everything = [rating for ratings in seen.values() for rating in ratings]
     asins, labels = zip(*examples.where(held_out).select("asin", "overall").collect(), strict=True)
-    assert report.test_rmse < rmse([np.mean(seen.get(a, everything)) for a in asins], np.array(labels))
+    assert report.test_rmse < rmse([np.mean(seen.get(a, everything)) for a in asins], labels)
 
-    rated = training.rate_products(spark, f"{tmp_path}/model", f"{tmp_path}/seen", paths[1], f"{tmp_path}/out")
+    model, earlier, output = (f"{tmp_path}/{name}" for name in ("model", "seen", "out"))
+    rated = training.rate_products(spark, model, earlier, paths[1], output)
     expected = dict(rated.collect())
     assert len(expected) == products.count() and None not in expected.values()
-    assert rmse([expected[asin] for asin in asins], np.array(labels)) == pytest.approx(report.test_rmse)
+    assert rmse([expected[asin] for asin in asins], labels) == pytest.approx(report.test_rmse)
 
 
 def test_held_out_ratings_reach_no_input(spark, shop):

@@ -12,10 +12,16 @@ from shelfscope.jobs.all_reports import run_all_reports
 from shelfscope.plans import reports_sql
 from shelfscope.sources import schemas
 from shelfscope.sources.reports import load_report
-from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW, REVIEWS, InputError
+from shelfscope.sources.schemas import EXPORT_NAMES, PRODUCT_PROCESSED, TRAIN_EXAMPLES, TEST_EXAMPLES, PRODUCTS, PRODUCTS_RAW, REVIEWS, InputError
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import table_path
-from tests.helpers import Stopped, assert_matches_sql, read_rows, stopping_before_commit, write_tables
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    read_rows,
+    stopping_before_commit,
+    write_tables,
+)
 
 PRODUCT_ROWS = [
     dict(zip(["asin", "price", "title", "categories", "sales_rank", "related"], row, strict=True))
@@ -38,7 +44,11 @@ REVIEW_ROWS = [
         (None, "C", "[0, 0]", 1.0, 1341100800.0),
     ]
 ]
-ALL_INPUTS = (REVIEWS, PRODUCTS, schemas.PRODUCT_PROCESSED, schemas.TRAIN_EXAMPLES, schemas.TEST_EXAMPLES)
+
+
+def all_inputs(data_dir):
+    tables = (REVIEWS, PRODUCTS, PRODUCT_PROCESSED, TRAIN_EXAMPLES, TEST_EXAMPLES)
+    return [table_path(data_dir, table) for table in tables]
 
 
 def as_raw(product):
@@ -63,10 +73,12 @@ def saved(spark, small_shop, tmp_path):
 
 def test_reviewer_report(saved):
     report = saved(review_reports.reviewer_report, REVIEWS)
-    assert " ".join(report) == "number_products_rated avg_ratings reviewing_since helpful_votes total_votes"
+    metrics = "number_products_rated avg_ratings reviewing_since helpful_votes total_votes"
+    assert " ".join(report) == metrics
     assert " ".join(report["avg_ratings"]) == "count mean std min 25% 50% 75% max"
     assert list(report["avg_ratings"].values()) == [3, 3.33, 1.15, 2, 3, 4, 4, 4]
-    assert list(report["reviewing_since"].values()) == [3, 2013, 1, 2012, 2012.5, 2013, 2013.5, 2014]
+    years = [3, 2013, 1, 2012, 2012.5, 2013, 2013.5, 2014]
+    assert list(report["reviewing_since"].values()) == years
 
 
 def test_audit(saved, caplog):
@@ -120,7 +132,8 @@ def test_neighbor_report(saved):
     report = saved(catalog_reports.neighbor_report, PRODUCTS)
     statistics = ("mean", "variance", "numNulls")
     assert [report[f"{name}_meanPriceAlsoViewed"] for name in statistics] == [40, None, 4]
-    assert [report[f"{name}_countAlsoViewed"] for name in statistics] == pytest.approx([7 / 3, 16 / 3, 2])
+    counts = [report[f"{name}_countAlsoViewed"] for name in statistics]
+    assert counts == pytest.approx([7 / 3, 16 / 3, 2])
 
 
 def test_imputation_report(saved):
@@ -133,7 +146,7 @@ def test_csv_exports_give_the_same_reports(spark, shop, tmp_path):
     for table in (REVIEWS, PRODUCTS_RAW):
         with open(tmp_path / table.name, "w", newline="", encoding="utf-8") as file:
             writer = csv.writer(file)
-            writer.writerow(schemas.EXPORT_NAMES.get(name, name) for name in reversed(table.columns))
+            writer.writerow(EXPORT_NAMES.get(name, name) for name in reversed(table.columns))
             writer.writerows(reversed(row.values()) for row in read_rows(shop, table))
     reviews, products, output = (str(tmp_path / name) for name in ("reviews", "products_raw", "out"))
     profile = review_reports.reviewer_report(spark, reviews, output)
@@ -143,28 +156,30 @@ def test_csv_exports_give_the_same_reports(spark, shop, tmp_path):
 
 
 def test_a_stopped_run_finishes_only_what_is_missing(spark, awkward_shop, small_shop, tmp_path):
-    paths = [table_path(awkward_shop, table) for table in ALL_INPUTS]
+    paths = all_inputs(awkward_shop)
     with stopping_before_commit("neighbor_report"), pytest.raises(Stopped):
         run_all_reports(spark, *paths, str(tmp_path))
     assert len(list(tmp_path.glob("*/commit-*/report.json"))) == 8
 
-    assert_matches_sql(run_all_reports(spark, *paths, str(tmp_path)), awkward_shop, reports_sql.RUN_ALL_REPORTS)
+    covered = run_all_reports(spark, *paths, str(tmp_path))
+    assert_matches_sql(covered, awkward_shop, reports_sql.RUN_ALL_REPORTS)
     assert len(list(tmp_path.glob("*/commit-*/report.json"))) == 9
     with pytest.raises(InputError, match="other inputs"):
-        run_all_reports(spark, *[table_path(small_shop, table) for table in ALL_INPUTS], str(tmp_path))
+        run_all_reports(spark, *all_inputs(small_shop), str(tmp_path))
 
 
 @pytest.mark.parametrize("ids", [["A", "A"], ["A", None]])
 def test_a_broken_product_key_stops_the_run_before_any_report(spark, tmp_path, ids):
     data_dir = write_tables(tmp_path, products=[{"asin": asin} for asin in ids])
     with pytest.raises(InputError, match="products.asin must be unique and never null"):
-        run_all_reports(spark, *[table_path(data_dir, table) for table in ALL_INPUTS], f"{tmp_path}/out")
+        run_all_reports(spark, *all_inputs(data_dir), f"{tmp_path}/out")
     assert not Path(tmp_path, "out").exists()
 
 
 def test_the_command_line_runs_a_job(spark, small_shop, tmp_path, capsys, caplog):
     products = table_path(small_shop, PRODUCTS)
-    assert cli.main(["catalog-overview", "--products", products, "--output", str(tmp_path), "--asin", "E"]) == 0
+    options = ["--products", products, "--output", str(tmp_path), "--asin", "E"]
+    assert cli.main(["catalog-overview", *options]) == 0
     assert load_report(spark, str(tmp_path)) == {"count_total": 5, "mean_price": 35}
     preview = Store(spark, str(tmp_path)).read_json("preview.json")
     assert (preview["ids"], preview["chosen"][0]["title"]) == (list("ABCDE"), "Rice")

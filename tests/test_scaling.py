@@ -17,7 +17,7 @@ from tests.helpers import assert_same_rows, plan_of
 def facts(spark):
     """A third of the rows are copies of one row, and a third have a null key."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
-    return spark.range(0, 6000, numPartitions=32).select(key.alias("key"), F.lit("fact").alias("text"))
+    return spark.range(0, 6000, numPartitions=32).select(key, F.lit("fact")).toDF("key", "text")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -29,7 +29,7 @@ def test_salting_changes_no_result(spark, as_if_large, facts, how):
 
 
 def test_a_key_that_is_hot_on_both_sides_keeps_all_its_pairs(spark, as_if_large, facts):
-    partners = spark.range(60).select(F.greatest("id", F.lit(30)).alias("key") - 23, "id").toDF("key", "id")
+    partners = spark.range(60).select(F.greatest(F.col("id") - 23, F.lit(7)).alias("key"), "id")
     joined = skew_join(facts, partners, "key", many_to_many=True)
     assert "_right_salt" in plan_of(joined)
     assert_same_rows(joined.collect(), facts.join(partners, "key").collect())
@@ -60,7 +60,8 @@ def test_positions_have_no_gaps(spark, either_scale):
 
 
 def test_top_products_are_cut_before_the_shuffle(spark, shop):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(reviews.top_products_per_category(spark, shop)))
+    plan = plan_of(reviews.top_products_per_category(spark, shop))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_profiles_read_five_columns_and_shuffle_once(spark, shop):

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.sources.schemas import EXPORT_NAMES, PRODUCTS, REVIEWS, TRAIN_EXAMPLES, InputError
 from shelfscope.sources.store import Store, save_table
-from shelfscope.sources.tables import open_input
+from shelfscope.sources.tables import open_input, open_records
 from tests.helpers import assert_same_rows, frame_of, plan_of
 
 SHORT_REVIEWS = REVIEWS.select(["reviewer_id", "review_text", "overall"])
@@ -18,7 +19,9 @@ SHORT_REVIEWS = REVIEWS.select(["reviewer_id", "review_text", "overall"])
 def test_every_csv_file_binds_by_its_own_header(spark, tmp_path):
     # The broken number and the short and long rows are made up for the test.
     files = {
-        "plain.csv": 'reviewer_id,review_text,overall\n007,"a ""b"", c\\",5\nN/A, padded ,five\nshort\n',
+        "plain.csv": (
+            'reviewer_id,review_text,overall\n007,"a ""b"", c\\",5\nN/A, padded ,five\nshort\n'
+        ),
         "export 2.csv": '\N{BOM}overall,extra,reviewerID,reviewText\r\n1e0,x,u2,"two\nlines"\r\n',
         "twice.csv": '"reviewer_id","reviewer_id"\n"u3","no","too wide"\n',
         "header-only.csv": "overall\n",
@@ -40,9 +43,47 @@ def test_every_csv_file_binds_by_its_own_header(spark, tmp_path):
     )
 
 
+@pytest.fixture
+def tiny_blocks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_fields_with_line_breaks_survive_splitting_a_file(spark, tmp_path, tiny_blocks, line_end):
+    choose = random.Random(8)
+    letters = '"",,\n\nab\\é'
+    texts = ["".join(choose.choices(letters, k=choose.randrange(1, 12))) for _ in range(400)]
+    texts[100] = "a field longer than many blocks\n" * 50
+    rows = [(texts[i - 1], text, float(i)) for i, text in enumerate(texts)]
+    with open(tmp_path / "r.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([SHORT_REVIEWS.columns, *rows])
+    found = open_input(spark, str(tmp_path), SHORT_REVIEWS)
+    assert "from_csv" in plan_of(found)
+    assert_same_rows(found.collect(), rows)
+
+
+def test_a_cut_off_record_takes_no_other_with_it(spark, tmp_path, tiny_blocks):
+    # The broken records are made up for the test.
+    texts = ["a,b", '1,"cut off', "2,bare", '3,"quoted"', '4,12" rule', '5,"two\n\nlines"', ""] * 20
+    texts.append('6,"cut off at the end')
+    (tmp_path / "r.csv").write_text("\n".join(texts))
+    found = sorted(open_records(spark, str(tmp_path)).collect())
+    assert [row.record_text for row in found] == texts
+    assert [row.record_no for row in found[:8]] == [0, 1, 2, 3, 4, 5, 8, 9]
+
+
+def test_a_csv_file_without_a_header_is_refused(spark, tmp_path):
+    (tmp_path / "r.csv").write_text("u1,fine,5\n")
+    with pytest.raises(InputError, match="names none of"):
+        open_input(spark, str(tmp_path), SHORT_REVIEWS)
+
+
 def test_csv_columns_that_are_not_needed_are_not_read(spark, tmp_path):
     (tmp_path / "r.csv").write_text("summary,overall\nlong text,5\n")
-    assert "ReadSchema: struct<cell_1:string>" in plan_of(open_input(spark, str(tmp_path), SHORT_REVIEWS))
+    plan = plan_of(open_input(spark, str(tmp_path), SHORT_REVIEWS))
+    assert "ReadSchema: struct<cell_1:string>" in plan
 
 
 def test_a_csv_catalogue_can_be_read_with_typed_nested_columns(spark, tmp_path):
@@ -60,7 +101,8 @@ def test_parquet_may_use_export_names_and_mllib_vectors(spark, tmp_path):
     examples = frame_of(spark, TRAIN_EXAMPLES, [{"example_id": 1, "features": [1.0, 2.0]}, {}])
     vectors = F.when(F.isnotnull("features"), array_to_vector(F.col("features")))
     examples.withColumn("features", vectors).write.parquet(f"{tmp_path}/examples")
-    assert_same_rows(open_input(spark, f"{tmp_path}/examples", TRAIN_EXAMPLES).collect(), examples.collect())
+    found = open_input(spark, f"{tmp_path}/examples", TRAIN_EXAMPLES)
+    assert_same_rows(found.collect(), examples.collect())
 
 
 def test_every_mismatch_with_the_schema_is_named(spark, tmp_path):

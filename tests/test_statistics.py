@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.moments import paired_correlation, sample_of
 from shelfscope.operators import categories, statistics
+from shelfscope.operators.reshape import small_table
 from shelfscope.operators.reviewers import METRICS
 from shelfscope.plans import quality, reviews, reviews_sql
-from shelfscope.sources.tables import small_table
 from tests.helpers import run_sql
 
 RANDOM = np.random.default_rng(3)
@@ -59,7 +59,7 @@ def test_the_last_task_sees_few_of_many_distinct_values(spark, monkeypatch):
 
 def test_correlation_of_summaries_equals_that_of_all_pairs(spark):
     rows = [
-        (key, float(RANDOM.integers(1, 6) + key % 2), 999.98 + 0.01 * float(RANDOM.random() < key / 9))
+        (key, float(RANDOM.integers(1, 6) + key % 2), 999.98 + 0.01 * (RANDOM.random() < key / 9))
         for key in RANDOM.integers(0, 9, 200).tolist()
     ]
     frame = small_table(spark, rows, "key long, x double, y double")
@@ -98,7 +98,8 @@ def test_approximate_reviewer_quartiles(spark, any_shop):
 
 
 def test_reach_is_exact_for_small_categories(spark, any_shop):
-    sql = """SELECT categories[1][1] AS top, count(*), count(DISTINCT reviewer_id), count(DISTINCT asin)
+    sql = """
+        SELECT categories[1][1] AS top, count(*), count(DISTINCT reviewer_id), count(DISTINCT asin)
         FROM reviews JOIN products USING (asin) WHERE top <> '' GROUP BY top"""
     found = reviews.approx_category_reach(spark, any_shop).collect()
     assert sorted(found) == sorted(run_sql(any_shop, sql)[1])

@@ -69,20 +69,22 @@ def run_with_stops(spark, tmp_path, monkeypatch):
 
 
 def test_records_may_arrive_before_their_header(spark, awkward_shop, run_with_stops):
-    output = run_with_stops(partial(reviews.stream_review_files, spark), REVIEW_CSV, awkward.REVIEW_CSV)
+    start = partial(reviews.stream_review_files, spark)
+    output = run_with_stops(start, REVIEW_CSV, awkward.REVIEW_CSV)
     store = DeliveryStore(spark, output, REVIEWS)
     assert store.read("quarantine", "file_name string").count() > store.quarantine().count()
 
-    rejected = f"SELECT * EXCLUDE source FROM ({loading_sql.CSV_REJECTED_RECORDS}) WHERE source = 'review_csv'"
     assert_matches_sql(store.rows(), awkward_shop, loading_sql.INGEST_REVIEW_CSV)
-    assert_matches_sql(store.quarantine(), awkward_shop, rejected)
-    assert_matches_sql(reviews.read_file_tally(spark, output), awkward_shop, streams_sql.STREAM_REVIEW_CSV_INGEST)
+    assert_matches_sql(store.quarantine(), awkward_shop, loading_sql.REJECTED_REVIEW_RECORDS)
+    tally = reviews.read_file_tally(spark, output)
+    assert_matches_sql(tally, awkward_shop, streams_sql.STREAM_REVIEW_CSV_INGEST)
 
 
 def test_profiles(spark, awkward_shop, run_with_stops):
     output = run_with_stops(partial(reviews.stream_profiles, spark), REVIEWS, awkward.REVIEWS)
     assert Store(spark, output).commits("snapshot") == [0, 2]
-    assert_matches_sql(reviews.read_profiles(spark, output), awkward_shop, streams_sql.STREAM_REVIEWER_PROFILE)
+    profiles = reviews.read_profiles(spark, output)
+    assert_matches_sql(profiles, awkward_shop, streams_sql.STREAM_REVIEWER_PROFILE)
 
 
 def test_ratings(spark, awkward_shop, run_with_stops):
@@ -93,17 +95,20 @@ def test_ratings(spark, awkward_shop, run_with_stops):
 
 
 def test_missing_products(spark, awkward_shop, run_with_stops):
-    start = partial(reviews.stream_missing_products, spark, products=table_path(awkward_shop, PRODUCTS_RAW))
+    products = table_path(awkward_shop, PRODUCTS_RAW)
+    start = partial(reviews.stream_missing_products, spark, products=products)
     output = run_with_stops(start, REVIEWS, awkward.REVIEWS)
     missing = reviews.read_missing_products(spark, output)
     assert_matches_sql(missing, awkward_shop, streams_sql.STREAM_DANGLING_REVIEWS)
     quarantined = Store(spark, output).read("quarantine", "asin string, review_text string")
-    assert_matches_sql(quarantined, awkward_shop, "SELECT asin, review_text FROM reviews ANTI JOIN products_raw USING (asin)")
+    sql = "SELECT asin, review_text FROM reviews ANTI JOIN products_raw USING (asin)"
+    assert_matches_sql(quarantined, awkward_shop, sql)
 
 
 def test_missing_values(spark, awkward_shop, run_with_stops):
     output = run_with_stops(partial(reviews.stream_missing_values, spark), REVIEWS, awkward.REVIEWS)
-    assert_matches_sql(reviews.read_missing_values(spark, output), awkward_shop, streams_sql.STREAM_REVIEW_AUDIT)
+    report = reviews.read_missing_values(spark, output)
+    assert_matches_sql(report, awkward_shop, streams_sql.STREAM_REVIEW_AUDIT)
 
 
 def test_one_tree_scores_every_batch(spark, awkward_shop, run_with_stops):
@@ -121,7 +126,8 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     query = reviews.stream_profiles(spark, str(source), output, Pace(interval="100 milliseconds"))
     try:
         for part, seconds in enumerate([time.time(), 0.0]):
-            write_table(tmp_path / "next", REVIEWS, [{"reviewer_id": "u1", "unix_review_time": seconds}])
+            review = {"reviewer_id": "u1", "unix_review_time": seconds}
+            write_table(tmp_path / "next", REVIEWS, [review])
             (tmp_path / "next").rename(source / f"{part}.parquet")
             query.processAllAvailable()
         assert reviews.read_profiles(spark, output).collect() == [("u1", 0, None, 1970, 0, 0)]
