@@ -87,7 +87,6 @@ def test_the_latest_record_wins_whatever_the_order_of_delivery(spark, awkward_sh
     first_file = [row for row in awkward.PRODUCT_CSV if row["file_name"] == "1.csv"]
     older = write_table(tmp_path / "older", PRODUCT_CSV, first_file)
     newer = write_table(tmp_path / "newer", PRODUCT_CSV, awkward.PRODUCT_CSV[len(first_file) :])
-    )
     before = run(newer).drop("action").collect()
     with stopping_before_commit(), pytest.raises(Stopped):
         run(older)

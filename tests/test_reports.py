@@ -10,9 +10,17 @@ from shelfscope import cli
 from shelfscope.jobs import catalog_reports, review_reports
 from shelfscope.jobs.all_reports import run_all_reports
 from shelfscope.plans import reports_sql
-from shelfscope.sources import schemas
 from shelfscope.sources.reports import load_report
-from shelfscope.sources.schemas import EXPORT_NAMES, PRODUCT_PROCESSED, TRAIN_EXAMPLES, TEST_EXAMPLES, PRODUCTS, PRODUCTS_RAW, REVIEWS, InputError
+from shelfscope.sources.schemas import (
+    EXPORT_NAMES,
+    PRODUCT_PROCESSED,
+    PRODUCTS,
+    PRODUCTS_RAW,
+    REVIEWS,
+    TEST_EXAMPLES,
+    TRAIN_EXAMPLES,
+    InputError,
+)
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import table_path
 from tests.helpers import (
