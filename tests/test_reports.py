@@ -156,7 +156,7 @@ def test_csv_exports_give_the_same_reports(spark, shop, tmp_path):
             writer = csv.writer(file)
             writer.writerow(EXPORT_NAMES.get(name, name) for name in reversed(table.columns))
             writer.writerows(reversed(row.values()) for row in read_rows(shop, table))
-    reviews, products, output = (str(tmp_path / name) for name in ("reviews", "products_raw", "out"))
+    reviews, products, output = f"{tmp_path}/reviews", f"{tmp_path}/products_raw", f"{tmp_path}/out"
     profile = review_reports.reviewer_report(spark, reviews, output)
     assert_matches_sql(profile, shop, reports_sql.REVIEWER_REPORT)
     audit = review_reports.quality_audit(spark, reviews, products, output)
