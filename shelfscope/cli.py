@@ -82,6 +82,8 @@ _OPTION_HELP = {
     "concurrency": "how many reports run at a time",
 }
 
+_SCREEN_WIDTH = 120
+
 _log = logging.getLogger("shelfscope")
 
 
@@ -102,7 +104,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:
-        result.show()
+        result.show(vertical=len(" ".join(result.columns)) > _SCREEN_WIDTH)
     _log.info("The results are in %s.", options["output"])
     return 0
 

@@ -47,9 +47,9 @@ def title_embedding_report(
         raise InputError("Give at least one query word.")
     table = open_input(spark, titles, PRODUCT_PROCESSED.select(["asin", "title"]))
     vectors = materialize(learn_word_vectors(table))
-    found = synonyms_of(vectors.frame, words).withColumnRenamed("word", "query_word")
+    found = synonyms_of(vectors, words).withColumnRenamed("word", "query_word")
     asked = small_table(spark, [(word,) for word in dict.fromkeys(words)], "query_word string")
-    totals = {"count_total": table.count(), "size_vocabulary": vectors.rows}
+    totals = {"count_total": table.count(), "size_vocabulary": vectors.count()}
     report = (
         asked.join(found, "query_word", "left")
         .fillna(0, "rank")

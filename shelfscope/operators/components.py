@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for step in itertools.count():
-        pieces = materialize(_contract(edges, step)).frame
+        pieces = materialize(_contract(edges, step))
         levels.append(pieces.where("chosen").select("vertex", "label"))
         bridges = pieces.where(F.col("label") != F.col("root")).select("label", "root")
         if bridges.isEmpty():
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for level in reversed(levels):
         merged = skew_join(level, labels.toDF("label", "merged"), "label", "left")
         final = F.coalesce("merged", "label").alias("label")
-        labels = materialize(merged.select("vertex", final)).frame
+        labels = materialize(merged.select("vertex", final))
     return labels
 
 

@@ -14,7 +14,7 @@ from shelfscope.functions.text import tokens
 from shelfscope.functions.vectors import zeros
 from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.operators.splits import uniform_hash
-from shelfscope.workspace import Stored, materialize
+from shelfscope.workspace import materialize
 
 # MLlib sends the whole model to every task, so it trains at most this many words.
 MAX_TRAINED_WORDS = 2_000_000
@@ -54,14 +54,13 @@ def learn_word_vectors(titles: DataFrame, settings: WordSettings = DEFAULT_SETTI
     titles with. Parallel training is not repeatable to the digit, so save what has to be reused.
     """
     words = materialize(vocabulary(titles, settings.min_count))
-    cut = _training_cut(words, settings)
-    frequent = words.frame.where(F.col("occurrences") >= cut)
-    trained = frequent.join(_train(titles, frequent, cut, settings), "word")
-    if cut == settings.min_count:
-        return trained
-    trained = materialize(trained).frame
-    rare = words.frame.where(F.col("occurrences") < cut)
-    return trained.unionByName(_place_by_context(titles, rare, trained, settings))
+    if words.count() <= MAX_TRAINED_WORDS:
+        return _train(titles, words, settings)
+
+    most_frequent = words.orderBy(F.desc("occurrences")).limit(MAX_TRAINED_WORDS + 1)
+    is_rare = F.col("occurrences") <= most_frequent.agg(F.min("occurrences")).first()[0]
+    trained = materialize(_train(titles, words.where(~is_rare), settings))
+    return trained.unionByName(_place_by_context(titles, words.where(is_rare), trained, settings))
 
 
 def title_vectors(
@@ -84,29 +83,24 @@ def title_vectors(
     )
 
 
-def _training_cut(words: Stored, settings: WordSettings) -> int:
-    """The lowest count that leaves at most ``MAX_TRAINED_WORDS`` words."""
-    if words.rows <= MAX_TRAINED_WORDS:
-        return settings.min_count
-    counts = words.frame.select("occurrences").orderBy(F.desc("occurrences"))
-    return counts.limit(MAX_TRAINED_WORDS + 1).agg(F.min("occurrences")).first()[0] + 1
-
-
-def _train(titles: DataFrame, words: DataFrame, cut: int, settings: WordSettings) -> DataFrame:
-    word_count, token_count = words.agg(F.count("*"), F.sum("occurrences")).first()
+def _train(titles: DataFrame, words: DataFrame, settings: WordSettings) -> DataFrame:
+    """Add ``word_vector`` to ``words``, which are all the words from some count up."""
+    totals = words.agg(F.count("*"), F.sum("occurrences"), F.min("occurrences"))
+    word_count, token_count, lowest_count = totals.first()
     if not word_count:
-        return words.select("word", zeros(settings.dimensions).alias("word_vector"))
+        return words.withColumn("word_vector", zeros(settings.dimensions))
     cores = titles.sparkSession.sparkContext.defaultParallelism
     trainer = Word2Vec(
         inputCol="tokens",
         vectorSize=settings.dimensions,
-        minCount=cut,
+        minCount=lowest_count,
         seed=settings.seed,
         maxIter=min(_MAX_PASSES, math.ceil(_TOKENS_TO_CONVERGE / token_count)),
         numPartitions=max(_MIN_TASKS, min(cores, token_count // word_count // _SIGHTINGS_PER_TASK)),
     )
     model = trainer.fit(titles.select(tokens(F.col("title")).alias("tokens")))
-    return model.getVectors().select("word", vector_to_array(F.col("vector")).alias("word_vector"))
+    vectors = model.getVectors().select("word", vector_to_array(F.col("vector")))
+    return words.join(vectors.toDF("word", "word_vector"), "word")
 
 
 def _place_by_context(

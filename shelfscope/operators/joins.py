@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.workspace import Stored, materialize
+from shelfscope.workspace import materialize
 
 # Hot keys are found in a sample. It decides only how rows are spread, never which rows match.
 SAMPLE_FRACTION = 0.01
@@ -44,11 +44,11 @@ def skew_join(
     salts = []
     hot_left = _hot_keys(left, keys)
     hot_right = _hot_keys(right, keys) if many_to_many else None
-    if hot_left.rows:
-        left, right = _salt(left, right, keys, hot_left.frame, "_left_salt")
+    if hot_left is not None:
+        left, right = _salt(left, right, keys, hot_left, "_left_salt")
         salts.append("_left_salt")
-    if hot_right and hot_right.rows:
-        right, left = _salt(right, left, keys, hot_right.frame, "_right_salt")
+    if hot_right is not None:
+        right, left = _salt(right, left, keys, hot_right, "_right_salt")
         salts.append("_right_salt")
     return left.join(right, keys + salts, how).drop(*salts)
 
@@ -65,11 +65,11 @@ def with_real_size(frame: DataFrame) -> DataFrame:
     Spark's estimate ignores what filters and aggregations remove. Storing the side reveals its
     size, and if that is small the other side is spared its shuffle.
     """
-    return frame if is_small(frame) else materialize(frame).frame
+    return frame if is_small(frame) else materialize(frame)
 
 
-def _hot_keys(frame: DataFrame, keys: list[str]) -> Stored:
-    """The hashes of the keys that are too large for one piece, and their number of pieces.
+def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hashes of the keys that are too large for one piece, if any, and their pieces.
 
     Shares sum to 1, so there are fewer such keys than pieces, whatever the size of ``frame``.
     Storing them makes both sides of the join see the same sample.
@@ -80,7 +80,8 @@ def _hot_keys(frame: DataFrame, keys: list[str]) -> Stored:
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * (partitions * PIECES_PER_PARTITION))
     hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (pieces > 1))
-    return materialize(hot.select("_key_hash", pieces.alias("_pieces")))
+    stored = materialize(hot.select("_key_hash", pieces.alias("_pieces")))
+    return None if stored.isEmpty() else stored
 
 
 def _salt(

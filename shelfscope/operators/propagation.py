@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from shelfscope.functions.catalog import ALSO_VIEWED, entry_count, related_ids
 from shelfscope.functions.missing import finite
 from shelfscope.operators.components import connected_components
-from shelfscope.operators.joins import skew_join
+from shelfscope.operators.joins import is_small, skew_join
 from shelfscope.operators.kernels import remaining_waves
 from shelfscope.operators.related import links
-from shelfscope.workspace import Stored, materialize, read_together
+from shelfscope.operators.reshape import union_all
+from shelfscope.workspace import materialize
 
-# The links of settled products are dropped once this many waves or products have piled up.
+# The links of settled products are dropped after this many waves, or when they are many.
 RETIRE_AFTER_WAVES = 16
-RETIRE_AFTER_PRODUCTS = 200_000
 # A wave that settles fewer products than this is no longer worth a Spark job.
 THIN_WAVE = 5_000
 # The most links of one connected group that a task finishes on its own.
@@ -48,7 +48,7 @@ def prune_isolated_products(products: DataFrame) -> DataFrame:
 
     Delisting one wave can isolate the next. ``removed_in_round`` counts the waves from 1.
     """
-    at_risk = materialize(_products_at_risk(products)).frame
+    at_risk = materialize(_products_at_risk(products))
     isolated = at_risk.where(F.array_size("targets") == 0).select("asin", F.lit(0.0).alias("value"))
     open_links = at_risk.select("asin", F.explode("targets")).toDF("waiting", "asin")
     removed = _spread(open_links, isolated, wait_for_all=True)
@@ -84,31 +84,31 @@ def _spread(open_links: DataFrame, seeds: DataFrame, wait_for_all: bool) -> Data
     connected groups that fit a task run to their end there, so a long chain costs no job per
     link. Larger groups go on wave by wave, without limit.
     """
-    retired: list[Stored] = []
-    recent = materialize(seeds.select("asin", F.lit(0).alias("wave"), "value"))
+    retired = []
+    recent = [materialize(seeds.select("asin", F.lit(0).alias("wave"), "value"))]
     open_links = _with_needs(open_links, wait_for_all)
     was_thin = False
     for wave in itertools.count(1):
-        newest = materialize(_next_wave(open_links, recent.frame, wave))
-        if not newest.rows:
+        known = union_all(recent)
+        newest = materialize(_next_wave(open_links, known, wave))
+        size = newest.count()
+        if not size:
             break
-        got_thin = not was_thin and newest.rows < THIN_WAVE
-        piled_up = len(recent.paths) >= RETIRE_AFTER_WAVES or recent.rows >= RETIRE_AFTER_PRODUCTS
-        if not (got_thin or piled_up):
-            recent = read_together([recent, newest])
+        got_thin = size < THIN_WAVE and not was_thin
+        if not got_thin and len(recent) < RETIRE_AFTER_WAVES and is_small(known):
+            recent.append(newest)
             continue
 
-        remaining = materialize(_with_needs(_still_open(open_links, recent, newest), wait_for_all))
-        retired.append(recent)
-        recent = newest
+        open_links = materialize(_with_needs(_still_open(open_links, known, newest), wait_for_all))
+        retired.append(materialize(known) if len(recent) > 1 else known)
+        recent = [newest]
         if got_thin:
-            finished, remaining = _finish_small_groups(remaining.frame, newest.frame, wave)
+            finished, open_links = _finish_small_groups(open_links, newest, wave)
             retired.append(finished)
             was_thin = True
-        if not remaining.rows:
-            break
-        open_links = remaining.frame
-    return read_together([*retired, recent]).frame
+            if open_links is None:
+                break
+    return union_all(retired + recent)
 
 
 def _with_needs(open_links: DataFrame, wait_for_all: bool) -> DataFrame:
@@ -128,32 +128,33 @@ def _next_wave(open_links: DataFrame, settled: DataFrame, wave: int) -> DataFram
     )
 
 
-def _still_open(open_links: DataFrame, passed_on: Stored, newest: Stored) -> DataFrame:
+def _still_open(open_links: DataFrame, passed_on: DataFrame, newest: DataFrame) -> DataFrame:
     """Drop the links from settled products, and those to products that have had their effect."""
-    settled = read_together([passed_on, newest]).frame.select(F.col("asin").alias("waiting"))
-    remaining = skew_join(open_links, passed_on.frame, "asin", "left_anti")
-    return remaining.join(settled, "waiting", "left_anti")
+    settled = passed_on.union(newest).where(F.col("wave") > 0)
+    remaining = skew_join(open_links, passed_on, "asin", "left_anti")
+    return remaining.join(settled.select(F.col("asin").alias("waiting")), "waiting", "left_anti")
 
 
 def _finish_small_groups(
     open_links: DataFrame, newest: DataFrame, wave: int
-) -> tuple[Stored, Stored]:
-    """All that the small connected groups will ever settle, and the links of the large ones.
+) -> tuple[DataFrame, DataFrame | None]:
+    """All that the small connected groups will ever settle, and the links of any large ones.
 
     A group that the newest wave does not touch can never change and is dropped.
     """
     members = connected_components(open_links.select("waiting", "asin").toDF("src", "dst"))
     labelled = open_links.join(members.toDF("waiting", "label"), "waiting")
-    labelled = skew_join(labelled, newest.drop("wave"), "asin", "left")
+    # A thin wave has fewer than THIN_WAVE products, and touches no more groups than that.
+    labelled = materialize(labelled.join(F.broadcast(newest.drop("wave")), "asin", "left"))
     sizes = labelled.groupBy("label").agg(F.count("*").alias("size"), F.count("value").alias("new"))
-    touched = materialize(sizes.where(F.col("new") > 0)).frame
+    touched, fits = F.col("new") > 0, F.col("size") <= LINKS_PER_TASK
+    small, large = sizes.where(touched & fits), sizes.where(touched & ~fits)
 
     def links_of(groups: DataFrame) -> DataFrame:
-        return skew_join(labelled, groups, "label", "left_semi")
+        return labelled.join(F.broadcast(groups), "label", "left_semi")
 
-    fits = F.col("size") <= LINKS_PER_TASK
-    finished = links_of(touched.where(fits)).groupBy("label").applyInArrow(
-        lambda group: remaining_waves(group, wave), "asin string, wave int, value double"
-    )
-    large = links_of(touched.where(~fits)).select(open_links.columns)
-    return materialize(finished), materialize(large)
+    groups = links_of(small).groupBy("label")
+    finished = groups.applyInArrow(lambda group: remaining_waves(group, wave), newest.schema)
+    if large.isEmpty():
+        return finished, None
+    return finished, materialize(links_of(large).select(open_links.columns))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.workspace import Stored, materialize
+from shelfscope.workspace import materialize
 
 # Up to this many rows are numbered by a single task.
 SINGLE_SORT_ROWS = 100_000
@@ -25,20 +25,22 @@ def top_per_group(
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def with_position(table: Stored, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows from 0 in a total ``order``.
+def with_position(
+    table: DataFrame, rows: int, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number the table's ``rows`` from 0 in a total ``order``.
 
     A large table is sorted into ranges, and each range starts where the earlier ones end.
     """
-    if table.rows <= SINGLE_SORT_ROWS:
-        in_order = table.frame.coalesce(1).sortWithinPartitions(*order)
+    if rows <= SINGLE_SORT_ROWS:
+        in_order = table.coalesce(1).sortWithinPartitions(*order)
         return in_order.withColumn(name, F.monotonically_increasing_id())
 
     places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    in_order = materialize(table.frame.orderBy(*order).withColumns(places)).frame
+    in_order = materialize(table.orderBy(*order).withColumns(places))
     ranges = in_order.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
     start = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows")
     # One row per shuffle partition.
     offsets = F.broadcast(ranges.select("_range", (start - F.col("first")).alias("_offset")))
     position = (F.col("_id") + F.col("_offset")).alias(name)
-    return in_order.join(offsets, "_range").select(*table.frame.columns, position)
+    return in_order.join(offsets, "_range").select(*table.columns, position)

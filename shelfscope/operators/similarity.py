@@ -13,7 +13,7 @@ from shelfscope.functions.vectors import cosine
 from shelfscope.operators.integrity import key_counts
 from shelfscope.operators.kernels import best_matches, cells_in_reach, regroup, unit_rows
 from shelfscope.operators.ranking import top_per_group
-from shelfscope.workspace import Stored, materialize
+from shelfscope.workspace import materialize
 
 SYNONYMS = 10
 # Up to this many words are sent to every executor; a larger vocabulary is cut into cells.
@@ -39,9 +39,10 @@ def synonyms_of(vectors: DataFrame, words: Sequence[str], count: int = SYNONYMS)
 def all_synonyms(vectors: DataFrame, count: int = SYNONYMS) -> DataFrame:
     """The ``count`` nearest other words for every word, with that word's own vector."""
     words = materialize(vectors.select("word", "word_vector"))
-    search = _search_broadcast if words.rows <= MAX_BROADCAST_WORDS else _search_cells
+    size = words.count()
+    search = _search_broadcast if size <= MAX_BROADCAST_WORDS else _search_cells
     # One extra match makes room for the word itself.
-    return _ranked(search(words, count + 1), count).join(words.frame, "word")
+    return _ranked(search(words, size, count + 1), count).join(words, "word")
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
@@ -50,26 +51,26 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
     return top.select("word", "rank", "synonym", "similarity")
 
 
-def _search_broadcast(words: Stored, count: int) -> DataFrame:
-    candidates = words.frame.sparkSession.sparkContext.broadcast(words.frame.toArrow())
+def _search_broadcast(words: DataFrame, size: int, count: int) -> DataFrame:
+    candidates = words.sparkSession.sparkContext.broadcast(words.toArrow())
     task_size = WORDS_PER_TASK
 
     def search(batches):
         for queries in regroup(batches, task_size):
             yield from best_matches(queries, candidates.value, count).to_batches()
 
-    tasks = words.rows // task_size + 1
-    return words.frame.repartition(tasks, "word").mapInArrow(search, _MATCHES)
+    tasks = size // task_size + 1
+    return words.repartition(tasks, "word").mapInArrow(search, _MATCHES)
 
 
-def _search_cells(words: Stored, count: int) -> DataFrame:
+def _search_cells(words: DataFrame, size: int, count: int) -> DataFrame:
     """Search each word's own cell, then only the cells that could still hold something better."""
     task_size = WORDS_PER_TASK
     # One pivot is collected for every WORDS_PER_CELL words. Zero vectors come last: they have no
     # direction to divide the others by.
     is_zero = F.forall("word_vector", lambda x: x == 0)
-    shuffled = words.frame.orderBy(is_zero, F.xxhash64("word"))
-    pivots = unit_rows(shuffled.limit(math.ceil(words.rows / WORDS_PER_CELL)).toArrow()[1])
+    shuffled = words.orderBy(is_zero, F.xxhash64("word"))
+    pivots = unit_rows(shuffled.limit(math.ceil(size / WORDS_PER_CELL)).toArrow()[1])
     pivots = pivots[: max(1, pivots.any(axis=1).sum())]
 
     def place(batches):
@@ -81,8 +82,8 @@ def _search_cells(words: Stored, count: int) -> DataFrame:
         for table in regroup(batches, task_size):
             yield from cells_in_reach(table, pivots).to_batches()
 
-    members = materialize(words.frame.mapInArrow(place, _PLACED)).frame
-    at_home = materialize(_search_tiles(members, members, count)).frame
+    members = materialize(words.mapInArrow(place, _PLACED))
+    at_home = materialize(_search_tiles(members, members, count))
     floor = F.when(F.count("*") == count, F.min("similarity")).otherwise(-1.0)
     floors = at_home.groupBy("word").agg(floor.alias("floor"))
     visitors = members.join(floors, "word").mapInArrow(route, _PLACED)
@@ -94,7 +95,7 @@ def _search_tiles(queries: DataFrame, members: DataFrame, count: int) -> DataFra
     sizes = key_counts("cell", query_tiles=queries, member_tiles=members)
     tiles = {name: F.ceil(F.col(name) / WORDS_PER_CELL) for name in sizes.columns[1:]}
     # One row per pivot.
-    grid = materialize(sizes.withColumns(tiles).where(F.least(*tiles) > 0)).frame
+    grid = materialize(sizes.withColumns(tiles).where(F.least(*tiles) > 0))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         own_tile = F.pmod(F.xxhash64("word"), f"{own}_tiles").alias(f"{own}_tile")

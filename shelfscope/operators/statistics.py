@@ -46,9 +46,10 @@ def describe(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
         )
     )
     for resolution in _RESOLUTIONS:
-        if histogram.rows > MAX_HISTOGRAM_ROWS:
-            histogram = materialize(_thin(histogram.frame, resolution))
-    return _summarise(histogram.frame, by)
+        if histogram.count() <= MAX_HISTOGRAM_ROWS:
+            break
+        histogram = materialize(_thin(histogram, resolution))
+    return _summarise(histogram, by)
 
 
 def describe_columns(frame: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

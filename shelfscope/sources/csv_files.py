@@ -17,11 +17,17 @@ from shelfscope.functions.literals import decode_literal
 from shelfscope.sources.csv_records import read_records
 from shelfscope.sources.schemas import EXPORT_NAMES, InputError, Table
 
+# One task reads a file of up to this size, which is the cheapest way when fields may span lines.
+MAX_UNSPLIT_BYTES = 2**30
+
+# A quoted field can span lines only where a line has an odd number of quotes.
+_EVEN_QUOTES = r'\A(?>[^"]*)(?:"(?>[^"]*)"(?>[^"]*))*+\z'
+
 
 class _Layout(NamedTuple):
     header: str
+    is_split: bool
     spans_lines: bool
-    spans_blocks: bool
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -42,16 +48,17 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     """Group the files that one scan can read together. One row per listed file is collected."""
     line = F.col("value")
-    # A quoted field can span lines only where a line has an odd number of quotes.
-    balanced = line.rlike(r'\A(?>[^"]*)(?:"(?>[^"]*)"(?>[^"]*))*+\z')
     lines = spark.read.text(path).select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
+        (F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).alias("large"),
         F.monotonically_increasing_id().alias("place"),
         line,
     )
     files = lines.groupBy("file_path").agg(
-        F.min_by(line, F.struct("block", "place")), ~F.bool_and(balanced), F.max("block") > 0
+        F.min_by(line, F.struct("block", "place")),
+        F.bool_or(F.col("large") & (F.col("block") > 0)),
+        F.bool_or(F.col("large") & ~line.rlike(_EVEN_QUOTES)),
     )
     layouts = defaultdict(list)
     for file_path, *layout in sorted(files.collect()):
@@ -81,9 +88,9 @@ def _read_layout(spark: SparkSession, layout: _Layout, files: list[str], table:
 
 def _read_cells(spark: SparkSession, layout: _Layout, files: list[str], width: int) -> DataFrame:
     schema = ", ".join(f"cell_{position} string" for position in range(width))
-    if layout.spans_lines and layout.spans_blocks:
+    if layout.is_split and layout.spans_lines:
         text = F.col("record_text")
         records = read_records(spark, files).where((F.col("record_no") > 0) & (text != ""))
         cells = F.from_csv(text, schema, {"escape": '"'})
         return records.select(cells.alias("cells")).select("cells.*")
-    return spark.read.csv(files, schema, header=True, escape='"', multiLine=layout.spans_lines)
+    return spark.read.csv(files, schema, header=True, escape='"', multiLine=not layout.is_split)

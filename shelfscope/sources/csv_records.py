@@ -24,7 +24,7 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Lines are joined only where a later line properly closes the quoted field. A record that was
     cut off therefore stands alone and takes no other with it.
     """
-    lines = materialize(_trace_blocks(spark.read.text(paths, lineSep="\n"))).frame
+    lines = materialize(_trace_blocks(spark.read.text(paths, lineSep="\n")))
     numbered = lines.join(with_real_size(_block_entries(lines)), _BLOCK).select(
         "file_name",
         F.coalesce(_record_start(), "open_record").alias("record_no"),

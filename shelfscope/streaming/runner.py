@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.sources.filesystem import FileSystem
-from shelfscope.sources.schemas import Table
+from shelfscope.sources.schemas import InputError, Table
 from shelfscope.sources.store import Draft, Store
 
 
@@ -29,8 +29,11 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, path: str, table: Table, pace: Pace) -> DataFrame:
-    """The Parquet files at ``path`` as a stream with the table's declared schema."""
-    if FileSystem(spark, path).is_file(path):
+    """A Parquet file, or a folder of them, as a stream with the table's declared schema."""
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        raise InputError(f"{path} does not exist.")
+    if files.is_file(path):
         # A stream needs a folder or a pattern, and this pattern matches just the one file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"

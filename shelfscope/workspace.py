@@ -6,25 +6,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-@dataclass(frozen=True)
-class Stored:
-    """An intermediate result in the shared folder."""
-
-    frame: DataFrame
-    rows: int
-    paths: tuple[str, ...]
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
@@ -48,24 +37,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> Stored:
-    """Compute ``frame`` once into the shared folder, counting its rows in the same pass.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into the shared folder, which cuts its lineage.
 
-    This cuts its lineage. A table is written, not a checkpoint, because Spark then plans what
-    follows by the result's real size instead of an inherited guess.
+    A table is written, not a checkpoint, because Spark then plans what follows by the result's
+    real size instead of an inherited guess, and counts its rows from the file footers.
     """
-    spark = frame.sparkSession
-    path, counted = new_folder(spark, "step"), Observation()
-    frame.observe(counted, F.count("*").alias("rows")).write.parquet(path)
-    return Stored(spark.read.schema(frame.schema).parquet(path), counted.get["rows"], (path,))
-
-
-def read_together(parts: Sequence[Stored]) -> Stored:
-    """Stored results of one schema as a single scan, so that the plan stays small."""
-    first = parts[0].frame
-    paths = tuple(path for part in parts for path in part.paths)
-    frame = first.sparkSession.read.schema(first.schema).parquet(*paths)
-    return Stored(frame, sum(part.rows for part in parts), paths)
+    path = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

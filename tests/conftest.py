@@ -54,7 +54,6 @@ def as_if_large(spark, monkeypatch):
         (statistics, "MAX_HISTOGRAM_ROWS", 200),
         (ranking, "SINGLE_SORT_ROWS", 3),
         (components, "EDGES_PER_PIECE", 16),
-        (propagation, "RETIRE_AFTER_WAVES", 3),
         (propagation, "LINKS_PER_TASK", 4),
         (similarity, "MAX_BROADCAST_WORDS", 0),
         (similarity, "WORDS_PER_CELL", 25),

@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import components
+from shelfscope.operators import components, propagation
 from shelfscope.plans import graph
 from shelfscope.sources.schemas import PRODUCTS
 from tests.helpers import assert_same_rows, read_rows, write_tables
@@ -39,12 +39,15 @@ def tangled_shop(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tangled"), products=products)
 
 
-@pytest.fixture(params=["shop", "awkward_shop", "empty_shop", "tangled_shop", "large"])
-def data_dir(request):
+@pytest.fixture(params=["shop", "awkward_shop", "empty_shop", "tangled_shop", "large", "thick"])
+def data_dir(request, monkeypatch):
+    if request.param.endswith("shop"):
+        return request.getfixturevalue(request.param)
     if request.param == "large":
         request.getfixturevalue("as_if_large")
-        return request.getfixturevalue("tangled_shop")
-    return request.getfixturevalue(request.param)
+    else:
+        monkeypatch.setattr(propagation, "THIN_WAVE", 0)
+    return request.getfixturevalue("tangled_shop")
 
 
 def viewed_links(products):

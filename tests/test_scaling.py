@@ -55,7 +55,7 @@ def test_joins_that_copying_would_change_are_refused(facts):
 
 
 def test_positions_have_no_gaps(spark, either_scale):
-    numbered = with_position(workspace.materialize(spark.range(1000)), [F.desc("id")], "position")
+    numbered = with_position(spark.range(1000), 1000, [F.desc("id")], "position")
     assert sorted(numbered.collect()) == [(number, 999 - number) for number in range(1000)]
 
 

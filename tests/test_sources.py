@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from shelfscope.sources import csv_files
 from shelfscope.sources.schemas import EXPORT_NAMES, PRODUCTS, REVIEWS, TRAIN_EXAMPLES, InputError
 from shelfscope.sources.store import Store, save_table
 from shelfscope.sources.tables import open_input, open_records
@@ -44,7 +45,8 @@ def test_every_csv_file_binds_by_its_own_header(spark, tmp_path):
 
 
 @pytest.fixture
-def tiny_blocks(spark):
+def tiny_blocks(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 200)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -64,6 +66,13 @@ def test_fields_with_line_breaks_survive_splitting_a_file(spark, tmp_path, tiny_
     assert_same_rows(found.collect(), rows)
 
 
+def test_a_large_file_of_single_lines_is_split_directly(spark, tmp_path, tiny_blocks):
+    (tmp_path / "r.csv").write_text("review_text,overall\n" + '"a ""b""",5\n' * 100)
+    found = open_input(spark, str(tmp_path), SHORT_REVIEWS)
+    assert "FileScan csv" in plan_of(found) and found.rdd.getNumPartitions() > 1
+    assert found.collect() == [(None, 'a "b"', 5.0)] * 100
+
+
 def test_a_cut_off_record_takes_no_other_with_it(spark, tmp_path, tiny_blocks):
     # The broken records are made up for the test.
     texts = ["a,b", '1,"cut off', "2,bare", '3,"quoted"', '4,12" rule', '5,"two\n\nlines"', ""] * 20
