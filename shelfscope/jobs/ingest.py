@@ -3,102 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfscope.operators import deliveries
-from shelfscope.operators.joins import skew_join
 from shelfscope.operators.reshape import stack
-from shelfscope.sources.schemas import (
-    PRODUCT_CSV,
-    PRODUCTS_RAW,
-    RECORDS,
-    REVIEW_CSV,
-    REVIEWS,
-    Table,
-)
-from shelfscope.sources.store import Draft, Store, save_table
+from shelfscope.sources.delivery_store import QUARANTINE, DeliveryStore
+from shelfscope.sources.schemas import PRODUCT_CSV, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
+from shelfscope.sources.store import save_table
 from shelfscope.sources.tables import open_records
-from shelfscope.workspace import cached
-
-QUARANTINE = "quarantine"
-QUARANTINE_SCHEMA = "file_name string, record_no long, reason string, record_text string"
-
-
-class DeliveryStore(Store):
-    """A store whose commits each add typed ``rows``, a ``quarantine`` and a ledger of ``files``.
-
-    A file's records may come in any order and over several commits. Those ahead of their header
-    wait in the quarantine as ``no_header`` and are checked again when it arrives.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
-        super().__init__(spark, folder)
-        self.table = table
-        self._filled = {f"with_{name}": name for name in table.numeric_columns}
-
-    def unseen(self, records: DataFrame) -> DataFrame:
-        """The records of the files that no commit has taken in."""
-        if not self.commits("files"):
-            return records
-        seen = self._ledger().select("file_name").distinct()
-        return skew_join(records, seen, "file_name", "left_anti")
-
-    def write(self, draft: Draft, records: DataFrame) -> DataFrame:
-        """Check new records once, add all three tables to ``draft`` and return the typed rows."""
-        headers = deliveries.usable_headers(records)
-        if self.commits("files"):
-            released = self._match_waiting(headers, "left_semi").drop("reason")
-            records, headers = records.unionByName(released), headers.union(self._headers())
-        with cached(deliveries.check_records(records, self.table, headers=headers)) as checked:
-            draft.write_table("files", self._count_per_file(checked))
-            draft.write_table(QUARANTINE, deliveries.rejected_records(checked))
-            return draft.write_and_read("rows", deliveries.sound_rows(checked))
-
-    def rows(self) -> DataFrame:
-        """All loaded records, typed, with their file and position."""
-        key = RECORDS.select(deliveries.RECORD_KEY).schema
-        return self.read("rows", T.StructType([*key, *self.table.schema]))
-
-    def quarantine(self) -> DataFrame:
-        """All records that stand rejected, with their file, position and reason."""
-        standing = self._match_waiting(self._headers(), "left_anti")
-        return standing.select(*deliveries.RECORD_KEY, "reason", "record_text")
-
-    def tally(self) -> DataFrame:
-        """Per file: records ``loaded`` and ``rejected``, and loaded ``with_`` each number."""
-        released = F.when(F.count("header") > 0, F.sum("waiting")).otherwise(0)
-        return (
-            self._ledger()
-            .groupBy("file_name")
-            .agg(
-                F.sum("loaded").alias("loaded"),
-                (F.sum("rejected") - released).alias("rejected"),
-                *[F.sum(name).alias(name) for name in self._filled],
-            )
-        )
-
-    def _count_per_file(self, checked: DataFrame) -> DataFrame:
-        sound = F.col("status") == deliveries.SOUND
-        return checked.groupBy("file_name").agg(
-            F.get(F.collect_set(deliveries.usable_header_text()), 0).alias("header"),
-            F.count_if(sound).alias("loaded"),
-            F.count_if(deliveries.is_rejected()).alias("rejected"),
-            F.count_if(F.col("status") == deliveries.NO_HEADER).alias("waiting"),
-            *[F.count_if(sound & F.isnotnull(c)).alias(name) for name, c in self._filled.items()],
-        )
-
-    def _ledger(self) -> DataFrame:
-        counts = ", ".join(f"{c} long" for c in ["loaded", "rejected", "waiting", *self._filled])
-        return self.read("files", f"file_name string, header string, {counts}")
-
-    def _headers(self) -> DataFrame:
-        return self._ledger().select("file_name", "header").dropna()
-
-    def _match_waiting(self, headers: DataFrame, how: str) -> DataFrame:
-        """Join everything ever quarantined with the headers that end a record's wait."""
-        ended = headers.select("file_name", F.lit(deliveries.NO_HEADER).alias("reason"))
-        return skew_join(self.read(QUARANTINE, QUARANTINE_SCHEMA), ended, ended.columns, how)
 
 
 def ingest_reviews(spark: SparkSession, records: str, output: str) -> DataFrame:
@@ -127,5 +38,5 @@ def validate_deliveries(
 
 def _ingest(records: DataFrame, store: DeliveryStore) -> DataFrame:
     with store.commit() as draft:
-        store.write(draft, store.unseen(records))
+        store.write_files(draft, records)
     return store.rows()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.jobs.ingest import DeliveryStore
 from shelfscope.operators.reviewers import (
     METRICS,
     PROFILE_INPUTS,
@@ -13,6 +12,7 @@ from shelfscope.operators.reviewers import (
     review_contributions,
     with_mean_rating,
 )
+from shelfscope.sources.delivery_store import DeliveryStore
 from shelfscope.sources.schemas import REVIEWS
 from shelfscope.sources.tables import open_input, open_records
 
@@ -36,7 +36,7 @@ def refresh_reviewer_profiles(
             draft.write_table(PROFILES, with_mean_rating(add_up(history)))
 
     with store.commit() as draft:
-        loaded = store.write(draft, store.unseen(open_records(spark, records)))
+        loaded = store.write_files(draft, open_records(spark, records))
         new = _contributions(loaded, delivered=True)
         merged = with_mean_rating(add_up(store.read_latest(PROFILES, new.schema).union(new)))
         draft.write_table(PROFILES, merged)

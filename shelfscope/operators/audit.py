@@ -14,6 +14,7 @@ from shelfscope.functions.moments import paired_correlation, sample_of
 from shelfscope.operators.cleaning import missing_to_null
 from shelfscope.operators.decoding import decoded
 from shelfscope.operators.integrity import count_broken_links, distinct_ids
+from shelfscope.operators.joins import with_real_size
 from shelfscope.operators.profiling import missing_counts
 from shelfscope.operators.reshape import evaluate_once, stack
 from shelfscope.operators.statistics import describe, round_numbers
@@ -82,7 +83,7 @@ def related_link_check(listings: DataFrame) -> DataFrame:
     maps = evaluate_once(texts, {"value": decoded("related")}).select(
         F.unhex(F.sha2("related", 256)).alias("digest"), F.col("value").alias("related")
     )
-    counts = count_broken_links(maps, "digest", distinct_ids(listings))
+    counts = count_broken_links(with_real_size(maps), "digest", distinct_ids(listings))
     return counts.agg((F.count_if("none_found") > 0).alias("any_isolated"))
 
 

@@ -40,16 +40,10 @@ def describe(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
     # As one struct, the group matches itself in joins even if it has null fields.
     group = F.struct(*by) if by else F.lit(0)
     values = frame.select(group.alias("group"), finite(F.col(column).cast("double")).alias("value"))
-    histogram = materialize(
-        values.groupBy("group", "value").agg(
-            F.count("*").alias("weight"), F.lit(0.0).alias("merged_squares")
-        )
+    histogram = values.groupBy("group", "value").agg(
+        F.count("*").alias("weight"), F.lit(0.0).alias("merged_squares")
     )
-    for resolution in _RESOLUTIONS:
-        if histogram.count() <= MAX_HISTOGRAM_ROWS:
-            break
-        histogram = materialize(_thin(histogram, resolution))
-    return _summarise(histogram, by)
+    return _summarise(_bounded(histogram), by)
 
 
 def describe_columns(frame: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -129,6 +123,16 @@ def _summarise(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _bounded(histogram: DataFrame) -> DataFrame:
+    """The stored histogram, thinned until each group fits one task."""
+    histogram = materialize(histogram)
+    for resolution in _RESOLUTIONS:
+        if histogram.count() <= MAX_HISTOGRAM_ROWS:
+            break
+        histogram = materialize(_thin(histogram, resolution))
+    return histogram
+
+
 def _thin(histogram: DataFrame, resolution: int) -> DataFrame:
     """Merge into its mean every bucket of values that holds neither a quartile nor an extreme.
 

@@ -23,6 +23,7 @@ class Draft:
 
     files: FileSystem
     folder: str
+    number: int
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -58,12 +59,19 @@ class Store:
         paths = self._files.glob(f"{self.folder}/{_COMMIT_PREFIX}*/{name}")
         return sorted(int(path.rpartition(_COMMIT_PREFIX)[2].partition("/")[0]) for path in paths)
 
+    def next_number(self) -> int:
+        return max(self.commits(), default=-1) + 1
+
+    def holds(self, number: int, name: str = "") -> bool:
+        """Whether a commit is finished and, if a name is given, wrote it."""
+        return self._files.exists(self.path(name, number))
+
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Draft]:
         """Publish what the block writes, unless it raises. The default number is the next one."""
         if number is None:
-            number = max(self.commits(), default=-1) + 1
-        draft = Draft(self._files, f"{self.folder}/_draft-{uuid.uuid4().hex}")
+            number = self.next_number()
+        draft = Draft(self._files, f"{self.folder}/_draft-{uuid.uuid4().hex}", number)
         yield draft
         self._files.rename(draft.folder, self._commit_folder(number))
 

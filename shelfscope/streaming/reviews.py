@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.functions.missing import finite
-from shelfscope.jobs.ingest import QUARANTINE, DeliveryStore
 from shelfscope.operators.integrity import distinct_ids, reviews_without_product
 from shelfscope.operators.joins import with_real_size
 from shelfscope.operators.profiling import missing_counts
 from shelfscope.operators.ratings import product_ratings, with_rating_features, zeros_to_null
 from shelfscope.operators.reviewers import PROFILE_INPUTS, reviewer_profiles
+from shelfscope.sources.delivery_store import QUARANTINE, DeliveryStore
+from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 from shelfscope.sources.store import Draft, Store
 from shelfscope.sources.tables import open_input
 from shelfscope.streaming.runner import CATCH_UP, Pace, commit_batches, read_stream
-from shelfscope.streaming.upserts import UpsertTable
 
 _PROFILE_SCHEMA = (
     "reviewer_id string, number_products_rated long, avg_ratings double, reviewing_since long, "
     "helpful_votes long, total_votes long"
 )
 _RATING_SCHEMA = "asin string, mean_rating double, count_rating long"
-_MISSING_PRODUCTS = "missing_products"
-_MISSING_PRODUCTS_SCHEMA = "asin string, review_rows long, first_time double, last_time double"
+_SIGHTING_SCHEMA = "asin string, review_rows long, first_time double, last_time double"
 _MISSING_VALUES = "missing_values"
 _MISSING_VALUES_SCHEMA = (
     "column_name string, row_count long, missing_count long, missing_percent double"
@@ -38,7 +37,7 @@ def stream_review_files(
     """Load review CSV records as they arrive, quarantining the bad ones and keeping a tally."""
     store = DeliveryStore(spark, output, REVIEWS)
     stream = read_stream(spark, records, REVIEW_CSV, pace)
-    return commit_batches(stream, "append", store, store.write, pace)
+    return commit_batches(stream, "append", store, store.write_records, pace)
 
 
 def read_file_tally(spark: SparkSession, output: str) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_profiles(
     """Keep every reviewer's profile current, writing only those that a batch changes."""
     profiles = reviewer_profiles(read_stream(spark, reviews, REVIEWS.select(PROFILE_INPUTS), pace))
     table = _profile_table(spark, output)
-    return commit_batches(profiles, "update", table.store, table.write, pace)
+    return commit_batches(profiles, "update", table.store, table.upsert, pace)
 
 
 def read_profiles(spark: SparkSession, output: str) -> DataFrame:
@@ -70,7 +69,7 @@ def stream_ratings(
 
     # The catalogue is joined after the aggregation, when a best seller is down to one row.
     def write(draft: Draft, changed: DataFrame) -> None:
-        table.write(draft, zeros_to_null(changed).join(catalog, "asin", "left_semi"))
+        table.upsert(draft, zeros_to_null(changed).join(catalog, "asin", "left_semi"))
 
     stream = read_stream(spark, reviews, REVIEWS.select(["asin", "overall"]), pace)
     return commit_batches(product_ratings(stream), "update", table.store, write, pace)
@@ -87,22 +86,25 @@ def stream_missing_products(
     """Quarantine arriving reviews of products that the raw catalogue lacks, and list those."""
     listings = open_input(spark, products, PRODUCTS_RAW.select(["asin"]))
     known = with_real_size(distinct_ids(listings))
+    table = _missing_product_table(spark, output)
 
     def write(draft: Draft, batch: DataFrame) -> None:
         dangling = draft.write_and_read(QUARANTINE, reviews_without_product(batch, known))
         time = finite(F.col("unix_review_time"))
-        sightings = dangling.where(F.isnotnull("asin")).withColumns(
-            {"review_rows": F.lit(1), "first_time": time, "last_time": time}
+        sightings = dangling.groupBy("asin").agg(
+            F.count("*").alias("review_rows"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
         )
-        draft.write_table(_MISSING_PRODUCTS, _merge_sightings(sightings))
+        table.upsert(draft, sightings.where(F.isnotnull("asin")))
 
     stream = read_stream(spark, reviews, REVIEWS, pace)
-    return commit_batches(stream, "append", Store(spark, output), write, pace)
+    return commit_batches(stream, "append", table.store, write, pace)
 
 
 def read_missing_products(spark: SparkSession, output: str) -> DataFrame:
     """Each missing product with its number of reviews and the times of the first and the last."""
-    return _merge_sightings(Store(spark, output).read(_MISSING_PRODUCTS, _MISSING_PRODUCTS_SCHEMA))
+    return _missing_product_table(spark, output).read()
 
 
 def stream_missing_values(
@@ -122,17 +124,16 @@ def read_missing_values(spark: SparkSession, output: str) -> DataFrame:
     return Store(spark, output).read_latest(_MISSING_VALUES, _MISSING_VALUES_SCHEMA)
 
 
-def _profile_table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(Store(spark, output), "reviewer_id", _PROFILE_SCHEMA)
+def _profile_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(Store(spark, output), "profiles", "reviewer_id", _PROFILE_SCHEMA)
 
 
-def _rating_table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(Store(spark, output), "asin", _RATING_SCHEMA)
+def _rating_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(Store(spark, output), "rating_features", "asin", _RATING_SCHEMA)
 
 
-def _merge_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("asin").agg(
-        F.sum("review_rows").alias("review_rows"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-    )
+def _missing_product_table(spark: SparkSession, output: str) -> KeyedTable:
+    def merge(column: str) -> Column:
+        return {"review_rows": F.sum, "first_time": F.min, "last_time": F.max}[column](column)
+
+    return KeyedTable(Store(spark, output), "missing_products", "asin", _SIGHTING_SCHEMA, merge)

@@ -51,7 +51,7 @@ def commit_batches(
     """Start the stream, with ``write`` turning micro-batch n into commit n of ``store``."""
 
     def commit(batch: DataFrame, number: int) -> None:
-        if number in store.commits():
+        if store.holds(number):
             # The last run stopped after this commit but before Spark recorded the batch. Reading
             # the batch through once more rebuilds the state that goes with it.
             batch.write.format("noop").mode("append").save()

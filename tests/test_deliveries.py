@@ -9,6 +9,7 @@ from shelfscope.jobs.catalog_upsert import CATALOG, upsert_catalog
 from shelfscope.jobs.profile_refresh import refresh_reviewer_profiles
 from shelfscope.operators.deliveries import check_records
 from shelfscope.plans import loading, loading_sql
+from shelfscope.sources.delivery_store import QUARANTINE, DeliveryStore
 from shelfscope.sources.schemas import (
     PRODUCT_CSV,
     PRODUCTS,
@@ -65,7 +66,7 @@ def test_a_file_is_ingested_once(spark, awkward_shop, tmp_path):
     run(everything)
     assert_matches_sql(run(everything), awkward_shop, loading_sql.INGEST_REVIEW_CSV)
 
-    quarantine = ingest.DeliveryStore(spark, f"{tmp_path}/out", REVIEWS).quarantine()
+    quarantine = DeliveryStore(spark, f"{tmp_path}/out", REVIEWS).quarantine()
     assert_matches_sql(quarantine, awkward_shop, loading_sql.REJECTED_REVIEW_RECORDS)
 
 
@@ -100,7 +101,7 @@ def test_the_latest_record_wins_whatever_the_order_of_delivery(spark, awkward_sh
         "D": ("later file", "replaced"),
         "N": ("new", "inserted"),
     }
-    reasons = [reason for (reason,) in store.read(ingest.QUARANTINE, "reason string").collect()]
+    reasons = [reason for (reason,) in store.read(QUARANTINE, "reason string").collect()]
     assert sorted(reasons) == [
         "bad_number",
         "categories_undecodable",

@@ -8,14 +8,14 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfscope.jobs.ingest import DeliveryStore
 from shelfscope.plans import loading_sql, models, streams_sql
-from shelfscope.sources import schemas
+from shelfscope.sources import keyed_table, schemas
+from shelfscope.sources.delivery_store import DeliveryStore
 from shelfscope.sources.filesystem import FileSystem
 from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import load, table_path
-from shelfscope.streaming import predictions, reviews, upserts
+from shelfscope.streaming import predictions, reviews
 from shelfscope.streaming.runner import Pace
 from tests import awkward
 from tests.helpers import (
@@ -41,7 +41,7 @@ def stopping_after_commit():
 @pytest.fixture
 def run_with_stops(spark, tmp_path, monkeypatch):
     """Feed shuffled rows to a stream in four files, stopping it on both sides of a commit."""
-    monkeypatch.setattr(upserts, "MAX_CHANGE_BATCHES", 1)
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_COMMITS", 1)
 
     def run(start, table, rows):
         rows = random.Random(7).sample(rows, len(rows))
@@ -82,7 +82,7 @@ def test_records_may_arrive_before_their_header(spark, awkward_shop, run_with_st
 
 def test_profiles(spark, awkward_shop, run_with_stops):
     output = run_with_stops(partial(reviews.stream_profiles, spark), REVIEWS, awkward.REVIEWS)
-    assert Store(spark, output).commits("snapshot") == [0, 2]
+    assert Store(spark, output).commits("profiles") == [0, 2]
     profiles = reviews.read_profiles(spark, output)
     assert_matches_sql(profiles, awkward_shop, streams_sql.STREAM_REVIEWER_PROFILE)
 
