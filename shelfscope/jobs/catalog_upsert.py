@@ -13,7 +13,7 @@ from shelfscope.sources.delivery_store import QUARANTINE, QUARANTINE_SCHEMA
 from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import open_input, open_records
-from shelfscope.workspace import cached
+from shelfscope.workspace import materialize
 
 CATALOG = "catalog"
 _UPDATES = "updates"
@@ -29,19 +29,17 @@ def upsert_catalog(spark: SparkSession, products: str, records: str, output: str
     """
     store = Store(spark, output)
     base = open_input(spark, products, PRODUCTS)
+    checked = materialize(_validate(open_records(spark, records)))
     with store.commit() as draft:
-        with cached(_validate(open_records(spark, records))) as checked:
-            draft.write_table(QUARANTINE, _newly_rejected(checked, store))
-            updates = draft.write_and_read(_UPDATES, _latest_records(checked, store))
+        draft.write_table(QUARANTINE, _newly_rejected(checked, store))
+        winners = _with_action(_latest_records(checked, store), base)
+        updates = draft.write_and_read(_UPDATES, winners)
         merged = base.join(updates, "asin", "left_anti").unionByName(updates.select(base.columns))
-        require_key(draft.write_and_read(CATALOG, merged), "asin", "the merged catalogue")
+        require_key(draft.write_and_read(CATALOG, merged), "asin", CATALOG)
 
-    sources = {"delivered": store.read_latest(_UPDATES, "asin string"), "known": base}
+    actions = store.read_latest(_UPDATES, "asin string, action string")
     catalog = store.read_latest(CATALOG, PRODUCTS.schema)
-    for name, source in sources.items():
-        catalog = catalog.join(source.select("asin", F.lit(True).alias(name)), "asin", "left")
-    action = F.when(F.isnull("delivered"), "kept").when(F.col("known"), "replaced")
-    return catalog.select(*base.columns, action.otherwise("inserted").alias("action"))
+    return catalog.join(actions, "asin", "left").fillna("kept", "action")
 
 
 def _validate(records: DataFrame) -> DataFrame:
@@ -51,12 +49,9 @@ def _validate(records: DataFrame) -> DataFrame:
     for flag in UNDECODABLE_FLAGS:
         verdict = verdict.when(F.col(flag), flag)
     decoded = decode_catalog(deliveries.check_records(records, PRODUCTS_RAW))
-    return decoded.select(
-        *deliveries.RECORD_KEY,
-        verdict.otherwise(status).alias("status"),
-        "record_text",
-        *PRODUCTS.columns,
-    )
+    rejected_text = F.when(status != deliveries.SOUND, F.col("record_text")).alias("record_text")
+    judged = decoded.withColumn("status", verdict.otherwise(status))
+    return judged.select(*deliveries.RECORD_KEY, status, rejected_text, *PRODUCTS.columns)
 
 
 def _newly_rejected(checked: DataFrame, store: Store) -> DataFrame:
@@ -72,3 +67,8 @@ def _latest_records(checked: DataFrame, store: Store) -> DataFrame:
     contenders = valid.union(store.read_latest(_UPDATES, valid.schema))
     newest_first = [F.desc(name) for name in deliveries.RECORD_KEY]
     return top_per_group(contenders, ["asin"], newest_first, 1).drop("rank")
+
+
+def _with_action(updates: DataFrame, base: DataFrame) -> DataFrame:
+    known = base.select("asin", F.lit("replaced").alias("action"))
+    return updates.join(known, "asin", "left").fillna("inserted", "action")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions import csv_text
@@ -62,17 +62,15 @@ def check_records(
     return judged.select(*RECORD_KEY, "status", record, *values)
 
 
-def usable_header_text() -> Column:
-    """The text of a record that is a well-quoted header; otherwise null."""
+def file_headers(records: DataFrame) -> DataFrame:
+    """``file_name`` and ``header`` of every record 0. A badly quoted header is null."""
     record = F.col("record_text")
-    well_quoted = csv_text.is_well_quoted(record, csv_text.split_fields(record))
-    return F.when((F.col("record_no") == 0) & well_quoted, record)
+    header = F.when(csv_text.is_well_quoted(record, csv_text.split_fields(record)), record)
+    return records.where(F.col("record_no") == 0).select("file_name", header.alias("header"))
 
 
 def usable_headers(records: DataFrame) -> DataFrame:
-    """``file_name`` and ``header`` of the files whose header is there and well quoted."""
-    first_records = records.where(F.col("record_no") == 0)
-    return first_records.select("file_name", usable_header_text().alias("header")).dropna()
+    return file_headers(records).dropna()
 
 
 def sound_rows(checked: DataFrame) -> DataFrame:
@@ -82,12 +80,8 @@ def sound_rows(checked: DataFrame) -> DataFrame:
 
 def rejected_records(checked: DataFrame) -> DataFrame:
     """The unchanged text of the other records, headers aside, with the ``reason``."""
-    reason = F.col("status").alias("reason")
-    return checked.where(is_rejected()).select(*RECORD_KEY, reason, "record_text")
-
-
-def is_rejected() -> Column:
-    return ~F.col("status").isin(HEADER, SOUND)
+    rejected = checked.where(~F.col("status").isin(HEADER, SOUND))
+    return rejected.select(*RECORD_KEY, F.col("status").alias("reason"), "record_text")
 
 
 def _layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -90,13 +90,14 @@ def _train(titles: DataFrame, words: DataFrame, settings: WordSettings) -> DataF
     if not word_count:
         return words.withColumn("word_vector", zeros(settings.dimensions))
     cores = titles.sparkSession.sparkContext.defaultParallelism
+    useful_tasks = token_count // word_count // _SIGHTINGS_PER_TASK
     trainer = Word2Vec(
         inputCol="tokens",
         vectorSize=settings.dimensions,
         minCount=lowest_count,
         seed=settings.seed,
         maxIter=min(_MAX_PASSES, math.ceil(_TOKENS_TO_CONVERGE / token_count)),
-        numPartitions=max(_MIN_TASKS, min(cores, token_count // word_count // _SIGHTINGS_PER_TASK)),
+        numPartitions=max(_MIN_TASKS, min(cores, useful_tasks)),
     )
     model = trainer.fit(titles.select(tokens(F.col("title")).alias("tokens")))
     vectors = model.getVectors().select("word", vector_to_array(F.col("vector")))

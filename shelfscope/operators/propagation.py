@@ -25,7 +25,7 @@ RETIRE_AFTER_WAVES = 16
 # A wave that settles fewer products than this is no longer worth a Spark job.
 THIN_WAVE = 5_000
 # The most links of one connected group that a task finishes on its own.
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 200_000
 
 
 def fill_prices_from_neighbors(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFrame:

@@ -37,12 +37,11 @@ def describe(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
     ``variance`` and ``std``, ``minimum``, the interpolated ``p25``, ``p50`` and ``p75``, and
     ``maximum``. The input is read once, into a histogram.
     """
+    value = finite(F.col(column).cast("double")).alias("value")
+    counts = frame.groupBy(*by, value).agg(F.count("*").alias("weight"))
     # As one struct, the group matches itself in joins even if it has null fields.
-    group = F.struct(*by) if by else F.lit(0)
-    values = frame.select(group.alias("group"), finite(F.col(column).cast("double")).alias("value"))
-    histogram = values.groupBy("group", "value").agg(
-        F.count("*").alias("weight"), F.lit(0.0).alias("merged_squares")
-    )
+    group = (F.struct(*by) if by else F.lit(0)).alias("group")
+    histogram = counts.select(group, "value", "weight", F.lit(0.0).alias("merged_squares"))
     return _summarise(_bounded(histogram), by)
 
 

@@ -11,7 +11,6 @@ from shelfscope.operators.joins import skew_join
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.schemas import RECORDS, Table
 from shelfscope.sources.store import Draft, Store
-from shelfscope.workspace import cached
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "file_name string, record_no long, reason string, record_text string"
@@ -68,19 +67,24 @@ class DeliveryStore(Store):
         return self._ledger.read().select("file_name", "loaded", rejected, *self._filled)
 
     def _write(self, draft: Draft, records: DataFrame, headers: DataFrame) -> DataFrame:
-        with cached(deliveries.check_records(records, self.table, headers=headers)) as checked:
-            self._ledger.upsert(draft, self._count_per_file(checked))
-            draft.write_table(QUARANTINE, deliveries.rejected_records(checked))
-            return draft.write_and_read("rows", deliveries.sound_rows(checked))
-
-    def _count_per_file(self, checked: DataFrame) -> DataFrame:
-        sound = F.col("status") == deliveries.SOUND
-        return checked.groupBy("file_name").agg(
-            F.max(deliveries.usable_header_text()).alias("header"),
-            F.count_if(sound).alias("loaded"),
-            F.count_if(deliveries.is_rejected()).alias("rejected"),
-            F.count_if(F.col("status") == deliveries.NO_HEADER).alias("waiting"),
-            *[F.count_if(sound & F.isnotnull(c)).alias(name) for name, c in self._filled.items()],
+        # The quarantine needs no typed field, so checking twice is cheaper than keeping the text.
+        checked = deliveries.check_records(records, self.table, headers=headers)
+        rows = draft.write_and_read("rows", deliveries.sound_rows(checked))
+        rejected = draft.write_and_read(QUARANTINE, deliveries.rejected_records(checked))
+        self._ledger.upsert(draft, self._count_per_file(records, rows, rejected))
+        return rows
+
+    def _count_per_file(self, records: DataFrame, rows: DataFrame, bad: DataFrame) -> DataFrame:
+        """Ledger entries, counted from the tables as they were written."""
+        entries = deliveries.file_headers(records)
+        for table in (rows.withColumn("loaded", F.lit(True)), bad):
+            entries = entries.unionByName(table, allowMissingColumns=True)
+        return entries.groupBy("file_name").agg(
+            F.max("header").alias("header"),
+            F.count("loaded").alias("loaded"),
+            F.count("reason").alias("rejected"),
+            F.count_if(F.col("reason") == deliveries.NO_HEADER).alias("waiting"),
+            *[F.count(column).alias(name) for name, column in self._filled.items()],
         )
 
     def _match_waiting(self, files: DataFrame, how: str) -> DataFrame:

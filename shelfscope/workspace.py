@@ -6,8 +6,6 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,13 +44,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = new_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors while several actions read it. Its lineage stays."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

@@ -11,7 +11,7 @@ from shelfscope.operators import categories, statistics
 from shelfscope.operators.reshape import small_table
 from shelfscope.operators.reviewers import METRICS
 from shelfscope.plans import quality, reviews, reviews_sql
-from tests.helpers import run_sql
+from tests.helpers import assert_same_rows, run_sql, write_tables
 
 RANDOM = np.random.default_rng(3)
 SAMPLES = {
@@ -69,6 +69,13 @@ def test_correlation_of_summaries_equals_that_of_all_pairs(spark):
     assert found == pytest.approx(np.corrcoef(np.array(pairs).T)[0, 1], abs=1e-9)
 
 
+@pytest.mark.parametrize(("ratings", "error"), [([4.0], None), ([1.0, 4.0], 3.0)])
+def test_no_rating_helps_to_predict_itself(spark, tmp_path, ratings, error):
+    data_dir = write_tables(tmp_path, reviews=[{"asin": "A", "overall": r} for r in ratings])
+    expected = [(name, len(ratings), error) for name in ("global", "product", "reviewer")]
+    assert_same_rows(reviews.baseline_rmse(spark, data_dir).collect(), expected)
+
+
 def assert_near_quartiles(row, values):
     values = np.array([value for value in values if value is not None], dtype=float)
     assert row.n == len(values)
