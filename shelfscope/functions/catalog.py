@@ -29,7 +29,12 @@ def category_nodes(categories: Column) -> Column:
         prefixes = F.transform(path, lambda _, index: F.slice(path, 1, index + 1))
         return F.filter(prefixes, lambda prefix: F.forall(prefix, lambda name: name != ""))
 
-    return F.array_distinct(F.flatten(F.transform(F.array_compact(categories), nodes)))
+    # On nested arrays, array_distinct compares every element with every other.
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda node, index: ~node.eqNullSafe(F.get(ordered, index - 1)))
+
+    every_node = F.sort_array(F.flatten(F.transform(F.array_compact(categories), nodes)))
+    return F.flatten(F.transform(F.array(every_node), without_repeats))
 
 
 def related_ids(related: Column, relation: str | None = None) -> Column:

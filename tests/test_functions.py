@@ -64,6 +64,12 @@ def test_later_paths_never_stand_in_for_the_first(apply):
     assert apply(catalog.top_category, "array<array<string>>", paths) == ["a", *[None] * 5]
 
 
+def test_a_product_lies_under_each_node_once(apply):
+    paths = [["top", str(number // 2)] for number in range(40_000)]
+    (nodes,) = apply(catalog.category_nodes, "array<array<string>>", [paths])
+    assert sorted(nodes) == [["top"], *sorted(paths[::2])]
+
+
 def test_tokens_follow_unicode_whatever_the_locale(spark, apply):
     titles = [" Red  PIANO ", "a\tB, c", "", "TITLE É İ ΟΔΟΣ ẞ"]
     locale = spark._jvm.java.util.Locale
