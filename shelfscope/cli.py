@@ -21,8 +21,8 @@ from shelfscope.jobs import (
     review_reports,
     training,
 )
+from shelfscope.schemas import InputError
 from shelfscope.session import build_session
-from shelfscope.sources.schemas import InputError
 from shelfscope.streaming import predictions, reviews
 from shelfscope.streaming.runner import Pace
 

@@ -9,10 +9,11 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope import schemas
 from shelfscope.jobs import catalog_reports, model_reports
 from shelfscope.operators.integrity import require_key
 from shelfscope.operators.reshape import small_table
-from shelfscope.sources import schemas
+from shelfscope.operators.trees import EXAMPLE_COLUMNS
 from shelfscope.sources.reports import load_report
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import open_input
@@ -75,8 +76,8 @@ def _check_inputs(
     spark: SparkSession, reviews: str, products: str, titles: str, train: str, test: str
 ) -> None:
     open_input(spark, reviews, schemas.REVIEWS.select(["asin", "overall"]))
-    open_input(spark, train, schemas.TRAIN_EXAMPLES)
-    open_input(spark, test, schemas.TEST_EXAMPLES)
+    open_input(spark, train, schemas.TRAIN_EXAMPLES.select(EXAMPLE_COLUMNS))
+    open_input(spark, test, schemas.TEST_EXAMPLES.select(EXAMPLE_COLUMNS))
     catalog = open_input(spark, products, schemas.PRODUCTS)
     processed = open_input(spark, titles, schemas.PRODUCT_PROCESSED)
     require_key(catalog, "asin", schemas.PRODUCTS.name)

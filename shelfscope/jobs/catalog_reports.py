@@ -13,8 +13,8 @@ from shelfscope.operators.imputation import IMPUTED_PRICES, learn_price_fills, w
 from shelfscope.operators.ratings import RATING_FEATURES, product_ratings, with_rating_features
 from shelfscope.operators.related import neighbor_features
 from shelfscope.operators.statistics import column_statistics
+from shelfscope.schemas import PRODUCTS, REVIEWS
 from shelfscope.sources.reports import save_report
-from shelfscope.sources.schemas import PRODUCTS, REVIEWS
 from shelfscope.sources.tables import open_input
 
 _SHOWN_PRODUCTS = 5

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.operators.decoding import decode_catalog
 from shelfscope.operators.features import product_features, titles_and_categories
 from shelfscope.operators.integrity import require_key
-from shelfscope.sources.schemas import PRODUCT_PROCESSED, PRODUCTS, PRODUCTS_RAW, REVIEWS
+from shelfscope.schemas import PRODUCT_PROCESSED, PRODUCTS, PRODUCTS_RAW, REVIEWS
 from shelfscope.sources.store import save_table
 from shelfscope.sources.tables import open_input
 

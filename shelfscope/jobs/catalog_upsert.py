@@ -9,8 +9,8 @@ from shelfscope.operators import deliveries
 from shelfscope.operators.decoding import UNDECODABLE_FLAGS, decode_catalog
 from shelfscope.operators.integrity import require_key
 from shelfscope.operators.ranking import top_per_group
+from shelfscope.schemas import PRODUCTS, PRODUCTS_RAW
 from shelfscope.sources.delivery_store import QUARANTINE, QUARANTINE_SCHEMA
-from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import open_input, open_records
 from shelfscope.workspace import materialize

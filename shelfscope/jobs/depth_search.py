@@ -26,12 +26,12 @@ def compare_depths(
     """
     spark, depths = train.sparkSession, sorted(set(depths))
     split = F.col("split")
-    examples = with_split(train, seed=seed).select("features", "overall", split)
+    examples = with_split(train, seed=seed).select(*trees.EXAMPLE_COLUMNS, split)
     tree = trees.fit_tree(examples.where(split == FIT), depths[-1], seed)
     folder = new_folder(spark, "deepest-tree")
     save_tree(spark, tree, folder)
 
-    everything = examples.union(test.select("features", "overall", F.lit(_TEST)))
+    everything = examples.union(test.select(*trees.EXAMPLE_COLUMNS, F.lit(_TEST)))
     scored = trees.with_predictions_by_depth(everything, tree, load_nodes(spark, folder), depths)
 
     def error(side: str, depth: int) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import deliveries
 from shelfscope.operators.reshape import stack
+from shelfscope.schemas import PRODUCT_CSV, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 from shelfscope.sources.delivery_store import QUARANTINE, DeliveryStore
-from shelfscope.sources.schemas import PRODUCT_CSV, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 from shelfscope.sources.store import save_table
 from shelfscope.sources.tables import open_records
 

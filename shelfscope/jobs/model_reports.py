@@ -10,22 +10,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numeric import zero_if_noise
+from shelfscope.jobs.depth_search import DEPTHS, compare_depths
 from shelfscope.operators import trees
-from shelfscope.operators.depth_search import DEPTHS, compare_depths
 from shelfscope.operators.embeddings import DEFAULT_SETTINGS, learn_word_vectors
 from shelfscope.operators.encoding import index_categories, mean_vectors, principal_components
 from shelfscope.operators.reshape import small_table
 from shelfscope.operators.similarity import synonyms_of
 from shelfscope.operators.splits import SEED
+from shelfscope.schemas import PRODUCT_PROCESSED, TEST_EXAMPLES, TRAIN_EXAMPLES, InputError, Table
 from shelfscope.sources.reports import save_report
-from shelfscope.sources.schemas import (
-    PRODUCT_PROCESSED,
-    TEST_EXAMPLES,
-    TRAIN_EXAMPLES,
-    InputError,
-    Table,
-)
-from shelfscope.sources.tables import open_input
+from shelfscope.sources.tables import open_examples, open_input
 from shelfscope.workspace import materialize
 
 QUERY_WORDS = ("piano", "rice", "laptop")
@@ -45,7 +39,7 @@ def title_embedding_report(
     """
     if not words:
         raise InputError("Give at least one query word.")
-    table = open_input(spark, titles, PRODUCT_PROCESSED.select(["asin", "title"]))
+    table = open_input(spark, titles, PRODUCT_PROCESSED.select(["asin", "title"]), reread=True)
     vectors = materialize(learn_word_vectors(table))
     found = synonyms_of(vectors, words).withColumnRenamed("word", "query_word")
     asked = small_table(spark, [(word,) for word in dict.fromkeys(words)], "query_word string")
@@ -98,13 +92,13 @@ def model_selection_report(
     seed: int = SEED,
 ) -> DataFrame:
     """Compare tree depths on a validation split and save the test error of the best."""
-    examples = _usable(spark, train, TRAIN_EXAMPLES, "example_id")
+    examples = trees.usable(open_examples(spark, train, TRAIN_EXAMPLES))
     report = compare_depths(examples, _usable(spark, test, TEST_EXAMPLES), depths, seed)
     return save_report(report, output)
 
 
-def _usable(spark: SparkSession, path: str, table: Table, *columns: str) -> DataFrame:
-    return trees.usable(open_input(spark, path, table.select(["features", "overall", *columns])))
+def _usable(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    return trees.usable(open_input(spark, path, table.select(trees.EXAMPLE_COLUMNS)))
 
 
 def _synonyms(rows: list[Row], word: str) -> list[tuple[str, float]]:

@@ -12,8 +12,8 @@ from shelfscope.operators.reviewers import (
     review_contributions,
     with_mean_rating,
 )
+from shelfscope.schemas import REVIEWS
 from shelfscope.sources.delivery_store import DeliveryStore
-from shelfscope.sources.schemas import REVIEWS
 from shelfscope.sources.tables import open_input, open_records
 
 PROFILES = "profiles"

@@ -14,8 +14,8 @@ from shelfscope.operators.cleaning import missing_to_null
 from shelfscope.operators.ratings import product_ratings
 from shelfscope.operators.reviewers import METRICS, PROFILE_INPUTS, reviewer_profiles
 from shelfscope.operators.statistics import DESCRIPTION, describe, describe_columns, round_numbers
+from shelfscope.schemas import EXPORT_NAMES, PRODUCTS_RAW, REVIEWS
 from shelfscope.sources.reports import computed, save_report
-from shelfscope.sources.schemas import EXPORT_NAMES, PRODUCTS_RAW, REVIEWS
 from shelfscope.sources.tables import open_input
 
 # The keys under which the DESCRIPTION statistics are saved.

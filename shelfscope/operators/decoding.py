@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.literals import decode_literal
 from shelfscope.functions.missing import null_if_token
 from shelfscope.operators.reshape import evaluate_once
-from shelfscope.sources.schemas import NESTED_COLUMNS, PRODUCTS
+from shelfscope.schemas import NESTED_COLUMNS, PRODUCTS
 
 UNDECODABLE_FLAGS = tuple(f"{name}_undecodable" for name in NESTED_COLUMNS)
 

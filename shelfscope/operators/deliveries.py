@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions import csv_text
 from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.operators.reshape import evaluate_once
-from shelfscope.sources.schemas import Table
+from shelfscope.schemas import Table
 
 RECORD_KEY = ("file_name", "record_no")
 

@@ -12,7 +12,7 @@ from shelfscope.functions.catalog import entry_count, related_ids
 from shelfscope.operators.cleaning import non_finite_to_null
 from shelfscope.operators.joins import is_small, skew_join, with_real_size
 from shelfscope.operators.reshape import stack
-from shelfscope.sources.schemas import InputError
+from shelfscope.schemas import InputError
 
 _EXAMPLES_IN_ERROR = 5
 

@@ -17,8 +17,8 @@ from shelfscope.workspace import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DESCRIPTION = ("n", "mean", "std", "minimum", *QUARTILES, "maximum")
 
-# Spark's exact percentile keeps a group's distinct values in one task's memory, so a histogram
-# with more rows than this is thinned first.
+# Spark's exact percentile keeps a group's distinct values in one task's memory, so a group
+# with more than this many is thinned first.
 MAX_HISTOGRAM_ROWS = 200_000
 # Buckets per factor of e in each thinning pass. In the first, a factor of ten spans 600 buckets.
 # Each later pass cuts a bucket into 2,048, and a bucket of the last holds at most 4,096 doubles.
@@ -126,7 +126,8 @@ def _bounded(histogram: DataFrame) -> DataFrame:
     """The stored histogram, thinned until each group fits one task."""
     histogram = materialize(histogram)
     for resolution in _RESOLUTIONS:
-        if histogram.count() <= MAX_HISTOGRAM_ROWS:
+        crowded = histogram.groupBy("group").count().where(F.col("count") > MAX_HISTOGRAM_ROWS)
+        if crowded.isEmpty():
             break
         histogram = materialize(_thin(histogram, resolution))
     return histogram

@@ -8,7 +8,7 @@ from shelfscope.jobs import catalog_tables
 from shelfscope.operators import categories, features, imputation, profiling, ratings
 from shelfscope.operators.cleaning import non_finite_to_null
 from shelfscope.plans.running import run_job
-from shelfscope.sources.schemas import PRODUCTS, REVIEWS
+from shelfscope.schemas import PRODUCTS, REVIEWS
 from shelfscope.sources.tables import load
 
 # The product that a preview looks up unless it is given another.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import components, propagation, ratings, related
-from shelfscope.sources.schemas import PRODUCTS, REVIEWS
+from shelfscope.schemas import PRODUCTS, REVIEWS
 from shelfscope.sources.tables import load
 
 

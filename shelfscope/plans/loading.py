@@ -16,7 +16,7 @@ from shelfscope.operators.decoding import UNDECODABLE_FLAGS
 from shelfscope.operators.deliveries import check_records, sound_rows
 from shelfscope.operators.reviewers import PROFILE_INPUTS
 from shelfscope.plans.running import run_job
-from shelfscope.sources.schemas import PRODUCT_CSV, PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
+from shelfscope.schemas import PRODUCT_CSV, PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 from shelfscope.sources.tables import load
 
 

@@ -1,13 +1,7 @@
 """DuckDB SQL for loading, decoding and merging deliveries."""
 
 from shelfscope.plans.shared_sql import checked_records, finite, not_token, profiles, with_decoded
-from shelfscope.sources.schemas import (
-    NESTED_COLUMNS,
-    PRODUCT_CSV,
-    PRODUCTS_RAW,
-    REVIEW_CSV,
-    REVIEWS,
-)
+from shelfscope.schemas import NESTED_COLUMNS, PRODUCT_CSV, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 
 _REVIEW_RECORDS = checked_records(REVIEW_CSV, REVIEWS)
 _PRODUCT_RECORDS = checked_records(PRODUCT_CSV, PRODUCTS_RAW)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators import audit, integrity, profiling, statistics
 from shelfscope.operators.cleaning import missing_to_null, non_finite_to_null
 from shelfscope.operators.reshape import stack
-from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW, REVIEWS, Table
+from shelfscope.schemas import PRODUCTS, PRODUCTS_RAW, REVIEWS, Table
 from shelfscope.sources.tables import load
 
 

@@ -10,7 +10,7 @@ from shelfscope.plans.shared_sql import (
     rounded,
     with_decoded,
 )
-from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW, REVIEWS
+from shelfscope.schemas import PRODUCTS, PRODUCTS_RAW, REVIEWS
 
 _CATEGORISED_LISTINGS = f"""(
     SELECT *, categories_value[1][1] AS category FROM {with_decoded(cleaned(PRODUCTS_RAW))}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.jobs import all_reports, catalog_reports, model_reports, review_reports
 from shelfscope.plans.catalog import FEATURED_ASIN
 from shelfscope.plans.running import run_job
-from shelfscope.sources.schemas import (
+from shelfscope.schemas import (
     PRODUCT_PROCESSED,
     PRODUCTS,
     PRODUCTS_RAW,

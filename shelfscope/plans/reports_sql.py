@@ -17,7 +17,7 @@ from shelfscope.plans.shared_sql import (
     rounded,
     with_decoded,
 )
-from shelfscope.sources.schemas import PRODUCTS_RAW, REVIEWS
+from shelfscope.schemas import PRODUCTS_RAW, REVIEWS
 
 
 def _moments(feature: str, with_deviation: bool = False) -> str:

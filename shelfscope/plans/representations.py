@@ -9,7 +9,7 @@ from shelfscope.functions.text import tokens
 from shelfscope.jobs.training import train_word_vectors
 from shelfscope.operators import embeddings, encoding, similarity
 from shelfscope.plans.running import run_job
-from shelfscope.sources.schemas import PRODUCT_PROCESSED
+from shelfscope.schemas import PRODUCT_PROCESSED
 from shelfscope.sources.tables import load
 
 _TITLES = PRODUCT_PROCESSED.select(["asin", "title"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import categories, ratings, reviewers, statistics
-from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW, REVIEWS
+from shelfscope.schemas import PRODUCTS, PRODUCTS_RAW, REVIEWS
 from shelfscope.sources.tables import load
 
 

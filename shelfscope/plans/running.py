@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscope.sources.schemas import Table
+from shelfscope.schemas import Table
 from shelfscope.sources.tables import table_path
 from shelfscope.workspace import new_folder
 

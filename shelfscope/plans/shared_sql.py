@@ -7,7 +7,7 @@ shortcuts of the Spark plans instead of repeating them.
 from __future__ import annotations
 
 from shelfscope.functions.missing import MISSING_TOKENS
-from shelfscope.sources.schemas import Table
+from shelfscope.schemas import Table
 
 TOP_CATEGORY = "nullif(categories[1][1], '')"
 REVIEW_YEAR = """CASE WHEN isfinite(unix_review_time)

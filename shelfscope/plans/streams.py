@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans.running import run_stream
-from shelfscope.sources.schemas import (
+from shelfscope.schemas import (
     PRODUCTS,
     PRODUCTS_RAW,
     REVIEW_CSV,

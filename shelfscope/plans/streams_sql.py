@@ -4,7 +4,7 @@ from shelfscope.plans.catalog_sql import RATING_FEATURES
 from shelfscope.plans.quality_sql import COLUMN_PROFILE, DANGLING_REVIEWS
 from shelfscope.plans.reviews_sql import REVIEWER_PROFILE
 from shelfscope.plans.shared_sql import checked_records
-from shelfscope.sources.schemas import REVIEW_CSV, REVIEWS
+from shelfscope.schemas import REVIEW_CSV, REVIEWS
 
 STREAM_REVIEW_CSV_INGEST = f"""
 SELECT file_name, count(record_no) - count(reason) AS loaded, count(reason) AS rejected,

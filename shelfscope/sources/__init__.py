@@ -1 +1 @@
-"""Declared schemas, readers for Parquet and CSV, and the folders that jobs write to."""
+"""Readers for Parquet and CSV, and the folders that jobs write to."""

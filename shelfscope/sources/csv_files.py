@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from shelfscope.functions.csv_text import typed_value
 from shelfscope.functions.literals import decode_literal
+from shelfscope.schemas import EXPORT_NAMES, InputError, Table
 from shelfscope.sources.csv_records import read_records
-from shelfscope.sources.schemas import EXPORT_NAMES, InputError, Table
 
 # One task reads a file of up to this size, which is the cheapest way when fields may span lines.
 MAX_UNSPLIT_BYTES = 2**30

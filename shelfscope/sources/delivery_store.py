@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from shelfscope.operators import deliveries
 from shelfscope.operators.joins import skew_join
+from shelfscope.schemas import RECORDS, Table
 from shelfscope.sources.keyed_table import KeyedTable
-from shelfscope.sources.schemas import RECORDS, Table
 from shelfscope.sources.store import Draft, Store
 
 QUARANTINE = "quarantine"

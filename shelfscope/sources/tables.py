@@ -7,12 +7,11 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.schemas import EXPORT_NAMES, RECORDS, InputError, Table
 from shelfscope.sources.csv_files import read_csv
 from shelfscope.sources.csv_records import read_records
 from shelfscope.sources.filesystem import FileSystem
-from shelfscope.sources.schemas import EXPORT_NAMES, RECORDS, InputError, Table
-from shelfscope.sources.store import save_table
-from shelfscope.workspace import new_folder
+from shelfscope.workspace import materialize
 
 _PARQUET_MAGIC = b"PAR1"
 
@@ -35,7 +34,7 @@ def open_input(spark: SparkSession, path: str, table: Table, *, reread: bool = F
     if is_parquet(spark, path):
         return conform(spark.read.parquet(path), table)
     parsed = read_csv(spark, path, table)
-    return save_table(parsed, new_folder(spark, "parsed"), table.name) if reread else parsed
+    return materialize(parsed) if reread else parsed
 
 
 def open_records(spark: SparkSession, path: str) -> DataFrame:
@@ -45,6 +44,17 @@ def open_records(spark: SparkSession, path: str) -> DataFrame:
     return read_records(spark, path)
 
 
+def open_examples(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Model inputs. Parquet without an ``example_id`` is numbered, once, in the shared folder."""
+    if not is_parquet(spark, path):
+        return open_input(spark, path, table, reread=True)
+    examples = spark.read.parquet(path)
+    if "example_id" in examples.columns:
+        return conform(examples, table)
+    numbered = examples.withColumn("example_id", F.monotonically_increasing_id())
+    return materialize(conform(numbered, table))
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Tell the format of a file, folder or glob by its first file's content, not its name."""
     files = FileSystem(spark, path)

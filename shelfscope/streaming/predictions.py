@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.jobs.training import load_trained_tree, train_tree
 from shelfscope.operators.trees import prediction_table
-from shelfscope.sources.schemas import TEST_EXAMPLES
+from shelfscope.schemas import TEST_EXAMPLES
 from shelfscope.sources.store import Draft, Store
 from shelfscope.streaming.runner import CATCH_UP, Pace, commit_batches, read_stream
 

@@ -12,9 +12,9 @@ from shelfscope.operators.joins import with_real_size
 from shelfscope.operators.profiling import missing_counts
 from shelfscope.operators.ratings import product_ratings, with_rating_features, zeros_to_null
 from shelfscope.operators.reviewers import PROFILE_INPUTS, reviewer_profiles
+from shelfscope.schemas import PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 from shelfscope.sources.delivery_store import QUARANTINE, DeliveryStore
 from shelfscope.sources.keyed_table import KeyedTable
-from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 from shelfscope.sources.store import Draft, Store
 from shelfscope.sources.tables import open_input
 from shelfscope.streaming.runner import CATCH_UP, Pace, commit_batches, read_stream

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfscope.schemas import InputError, Table
 from shelfscope.sources.filesystem import FileSystem
-from shelfscope.sources.schemas import InputError, Table
 from shelfscope.sources.store import Draft, Store
 
 
@@ -27,6 +27,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_BATCH_FILE = "batch.json"
+
 
 def read_stream(spark: SparkSession, path: str, table: Table, pace: Pace) -> DataFrame:
     """A Parquet file, or a folder of them, as a stream with the table's declared schema."""
@@ -48,17 +50,25 @@ def commit_batches(
     write: Callable[[Draft, DataFrame], object],
     pace: Pace,
 ) -> StreamingQuery:
-    """Start the stream, with ``write`` turning micro-batch n into commit n of ``store``."""
+    """Start the stream, with ``write`` turning micro-batch n into commit n of ``store``.
+
+    The stream must be the folder's only writer. It fails on anyone else's commit instead of taking
+    it for a batch that is done.
+    """
+    progress = f"{store.folder}/_progress"
+    if store.holds(0) and not FileSystem(store.spark, progress).exists(progress):
+        raise InputError(f"{store.folder} holds results that this stream did not write.")
 
     def commit(batch: DataFrame, number: int) -> None:
-        if store.holds(number):
+        if store.holds(number, _BATCH_FILE):
             # The last run stopped after this commit but before Spark recorded the batch. Reading
             # the batch through once more rebuilds the state that goes with it.
             batch.write.format("noop").mode("append").save()
             return
         with store.commit(number) as draft:
             write(draft, batch)
+            draft.write_json(_BATCH_FILE, {"batch": number})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", f"{store.folder}/_progress")
+    writer = stream.writeStream.option("checkpointLocation", progress)
     return writer.trigger(**trigger).outputMode(mode).foreachBatch(commit).start()

@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import Row
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfscope.schemas import TABLES
 from shelfscope.sources.filesystem import FileSystem
-from shelfscope.sources.schemas import TABLES
 
 _PLANS = "reports loading reviews quality catalog graph representations models streams".split()
 

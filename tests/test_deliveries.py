@@ -9,15 +9,8 @@ from shelfscope.jobs.catalog_upsert import CATALOG, upsert_catalog
 from shelfscope.jobs.profile_refresh import refresh_reviewer_profiles
 from shelfscope.operators.deliveries import check_records
 from shelfscope.plans import loading, loading_sql
+from shelfscope.schemas import PRODUCT_CSV, PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS, InputError
 from shelfscope.sources.delivery_store import QUARANTINE, DeliveryStore
-from shelfscope.sources.schemas import (
-    PRODUCT_CSV,
-    PRODUCTS,
-    PRODUCTS_RAW,
-    REVIEW_CSV,
-    REVIEWS,
-    InputError,
-)
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import open_input, table_path
 from tests import awkward

@@ -9,8 +9,8 @@ from shelfscope.jobs import model_reports, training
 from shelfscope.operators import embeddings, similarity
 from shelfscope.operators.reshape import small_table
 from shelfscope.plans import reports, representations
+from shelfscope.schemas import PRODUCT_PROCESSED
 from shelfscope.sources.reports import load_report
-from shelfscope.sources.schemas import PRODUCT_PROCESSED
 from shelfscope.sources.tables import table_path
 from tests.helpers import assert_same_rows, frame_of, read_rows, write_tables
 

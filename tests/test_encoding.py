@@ -7,8 +7,8 @@ import pytest
 
 from shelfscope.jobs.model_reports import category_encoding_report
 from shelfscope.plans import representations
+from shelfscope.schemas import PRODUCT_PROCESSED
 from shelfscope.sources.reports import load_report
-from shelfscope.sources.schemas import PRODUCT_PROCESSED
 from shelfscope.sources.tables import table_path
 from tests.helpers import read_rows, write_tables
 

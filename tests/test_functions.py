@@ -16,7 +16,7 @@ from shelfscope.functions.missing import MISSING_TOKENS, finite, null_if_token
 from shelfscope.functions.numeric import round_half_even
 from shelfscope.functions.text import tokens
 from shelfscope.operators.reshape import small_table
-from shelfscope.sources.schemas import PRODUCTS
+from shelfscope.schemas import PRODUCTS
 from tests import awkward
 
 

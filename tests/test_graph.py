@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import components, propagation
 from shelfscope.plans import graph
-from shelfscope.sources.schemas import PRODUCTS
+from shelfscope.schemas import PRODUCTS
 from tests.helpers import assert_same_rows, read_rows, write_tables
 
 

@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shelfscope.jobs import model_reports, training
 from shelfscope.operators import model_inputs, splits, trees
 from shelfscope.plans import models, reports, streams
+from shelfscope.schemas import PRODUCTS, REVIEWS, TEST_EXAMPLES, TRAIN_EXAMPLES
 from shelfscope.sources.models import load_nodes, save_tree
-from shelfscope.sources.schemas import PRODUCTS, REVIEWS, TEST_EXAMPLES, TRAIN_EXAMPLES
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import load, table_path
 from tests.helpers import read_rows, run_sql, write_tables
@@ -131,6 +132,15 @@ def test_the_shallowest_perfect_tree_wins(spark, tmp_path):
     assert (report.valid_rmse_depth_12, report.best_depth, report.test_rmse) == (0, 7, 0)
 
 
+def test_examples_need_no_id(spark, shop, tmp_path):
+    examples = trees.usable(load(spark, shop, TRAIN_EXAMPLES))
+    bare = f"{tmp_path}/bare"
+    examples.select(array_to_vector("features").alias("features"), "overall").write.parquet(bare)
+    report = model_reports.model_selection_report(spark, bare, bare, f"{tmp_path}/out", [2]).first()
+    assert report.train_rows == examples.count()
+    assert report.fit_rows == pytest.approx(0.75 * report.train_rows, rel=0.05)
+
+
 @pytest.mark.parametrize("filled", ["ml_features_train", "ml_features_test"])
 def test_errors_are_null_without_training_or_test_rows(spark, tmp_path, filled):
     row = {"example_id": 1, "features": [1.0] * 12, "overall": 4.0}

@@ -10,8 +10,7 @@ from shelfscope import cli
 from shelfscope.jobs import catalog_reports, review_reports
 from shelfscope.jobs.all_reports import run_all_reports
 from shelfscope.plans import reports_sql
-from shelfscope.sources.reports import load_report
-from shelfscope.sources.schemas import (
+from shelfscope.schemas import (
     EXPORT_NAMES,
     PRODUCT_PROCESSED,
     PRODUCTS,
@@ -21,6 +20,7 @@ from shelfscope.sources.schemas import (
     TRAIN_EXAMPLES,
     InputError,
 )
+from shelfscope.sources.reports import load_report
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import table_path
 from tests.helpers import (

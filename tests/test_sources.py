@@ -8,8 +8,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from shelfscope.schemas import EXPORT_NAMES, PRODUCTS, REVIEWS, TRAIN_EXAMPLES, InputError
 from shelfscope.sources import csv_files
-from shelfscope.sources.schemas import EXPORT_NAMES, PRODUCTS, REVIEWS, TRAIN_EXAMPLES, InputError
 from shelfscope.sources.store import Store, save_table
 from shelfscope.sources.tables import open_input, open_records
 from tests.helpers import assert_same_rows, frame_of, plan_of
@@ -102,6 +102,12 @@ def test_a_csv_catalogue_can_be_read_with_typed_nested_columns(spark, tmp_path):
     assert found.collect() == [("A", {"Kids' Art": 3}), ("B", None)]
 
 
+def test_csv_examples_keep_their_numbers(spark, tmp_path):
+    (tmp_path / "e.csv").write_text('example_id,features\n9007199254740993,"[1, -2.5e-1]"\n')
+    found = open_input(spark, str(tmp_path), TRAIN_EXAMPLES).collect()
+    assert found == [(2**53 + 1, [1.0, -0.25], None)]
+
+
 def test_parquet_may_use_export_names_and_mllib_vectors(spark, tmp_path):
     reviews = frame_of(spark, REVIEWS, [{"reviewer_id": "u1", "unix_review_time": 1.0}])
     reviews.withColumnsRenamed(EXPORT_NAMES).write.parquet(f"{tmp_path}/reviews")

@@ -8,12 +8,13 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfscope import schemas
 from shelfscope.plans import loading_sql, models, streams_sql
-from shelfscope.sources import keyed_table, schemas
+from shelfscope.schemas import PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
+from shelfscope.sources import keyed_table
 from shelfscope.sources.delivery_store import DeliveryStore
 from shelfscope.sources.filesystem import FileSystem
-from shelfscope.sources.schemas import PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
-from shelfscope.sources.store import Store
+from shelfscope.sources.store import Store, save_table
 from shelfscope.sources.tables import load, table_path
 from shelfscope.streaming import predictions, reviews
 from shelfscope.streaming.runner import Pace
@@ -120,6 +121,20 @@ def test_one_tree_scores_every_batch(spark, awkward_shop, run_with_stops):
     assert_same_rows(predictions.read_predictions(spark, output).collect(), expected)
 
 
+def test_a_stream_never_takes_another_jobs_commit_for_its_own(spark, tmp_path):
+    source, output = tmp_path / "source", f"{tmp_path}/out"
+    write_table(source / "0.parquet", REVIEWS, [{}])
+    reviews.stream_missing_values(spark, str(source), output).awaitTermination()
+    for folder in (output, f"{tmp_path}/other"):
+        save_table(spark.range(1), folder, "numbers")
+
+    write_table(source / "1.parquet", REVIEWS, [{}])
+    with pytest.raises(StreamingQueryException, match="FileExistsError"):
+        reviews.stream_missing_values(spark, str(source), output).awaitTermination()
+    with pytest.raises(schemas.InputError, match="did not write"):
+        reviews.stream_missing_values(spark, str(source), f"{tmp_path}/other")
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     source, output = tmp_path / "source", f"{tmp_path}/out"
     source.mkdir()
