@@ -1,4 +1,4 @@
-"""The command line: one command per job, with the job's parameters as its options."""
+"""The command line: a command per job and per query, with its parameters as options."""
 
 from __future__ import annotations
 
@@ -21,8 +21,10 @@ from shelfscope.jobs import (
     review_reports,
     training,
 )
+from shelfscope.plans.directory import all_queries
 from shelfscope.schemas import InputError
 from shelfscope.session import build_session
+from shelfscope.sources.store import save_table
 from shelfscope.streaming import predictions, reviews
 from shelfscope.streaming.runner import Pace
 
@@ -49,6 +51,8 @@ COMMANDS = (
     catalog_tables.prepare_titles,
     catalog_tables.build_feature_table,
     training.train_word_vectors,
+    training.embed_titles,
+    training.find_synonyms,
     training.build_model_inputs,
     training.train_tree,
     training.predict_ratings,
@@ -74,6 +78,11 @@ _OPTION_HELP = {
     "product_records": "delivered product files, or a table of their records",
     "model": "the output folder of the training job",
     "output": "the folder to add this run's results to",
+    "data_dir": "the folder that holds <table>.parquet for each table",
+    "columns": "the columns to read",
+    "rows": "how many products to show",
+    "count": "how many products to list per category",
+    "fit_share": "the share of the examples to fit on",
     "asin": "the id of a product to show",
     "words": "the words to find synonyms for",
     "depth": "the greatest depth of the tree",
@@ -90,7 +99,7 @@ _log = logging.getLogger("shelfscope")
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(argv))
-    job, master = options.pop("job"), options.pop("master")
+    job, master, save_to = options.pop("job"), options.pop("master"), options.pop("save_to", None)
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -103,9 +112,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    else:
-        result.show(vertical=len(" ".join(result.columns)) > _SCREEN_WIDTH)
-    _log.info("The results are in %s.", options["output"])
+        return 0
+    if save_to:
+        result = save_table(result, save_to, job.__name__)
+    result.show(vertical=len(" ".join(result.columns)) > _SCREEN_WIDTH)
     return 0
 
 
@@ -118,14 +128,25 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in COMMANDS:
-        about = inspect.getdoc(job)
-        name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
-        command.set_defaults(job=job)
-        _add_options(command, job)
+        _add_command(commands.add_parser, job)
+
+    about = "Show or save one of the ready-made queries over a data folder."
+    queries = commands.add_parser("query", help=about).add_subparsers(required=True, metavar="name")
+    for query in all_queries().values():
+        command = _add_command(queries.add_parser, query)
+        command.add_argument("--save-to", help="the folder to add the result to, as a table")
     return parser
 
 
+def _add_command(add_parser: Callable, job: Callable) -> argparse.ArgumentParser:
+    about = inspect.getdoc(job)
+    name = job.__name__.replace("_", "-")
+    command = add_parser(name, help=about.partition("\n")[0], description=about)
+    command.set_defaults(job=job)
+    _add_options(command, job)
+    return command
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     hints = typing.get_type_hints(job)
     _, *parameters = inspect.signature(job).parameters.values()

@@ -28,6 +28,8 @@ _LOG_FLOOR = -746
 
 # Approximate quartiles are off by at most the row count divided by this.
 APPROXIMATE_ACCURACY = 10_000
+# One task merges a group's sketches, so the input is read by at most this many tasks.
+_MAX_SKETCHES = 8_000
 
 
 def describe(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +57,8 @@ def describe_approximately(frame: DataFrame, column: str, by: Sequence[str] = ()
     """The ``DESCRIPTION`` statistics in a single aggregation. Only the quartiles are estimates."""
     value = finite(F.col(column).cast("double"))
     quartiles = F.percentile_approx(value, list(QUARTILES.values()), APPROXIMATE_ACCURACY)
-    return frame.groupBy(*by).agg(
+    groups = frame.select(*by, column).coalesce(_MAX_SKETCHES).groupBy(*by)
+    return groups.agg(
         F.count(value).alias("n"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),

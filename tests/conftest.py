@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from shelfscope.operators import components, joins, propagation, ranking, similarity, statistics
 from shelfscope.session import build_session
 from tests import awkward
-from tests.helpers import write_tables
+from tests.helpers import lowered_thresholds, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,28 +45,9 @@ def any_shop(request):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Lower every size threshold, so that small tables take the paths meant for large ones."""
-    for module, name, value in [
-        (joins, "SAMPLE_FRACTION", 0.5),
-        (joins, "MIN_SAMPLED_ROWS", 1),
-        (statistics, "MAX_HISTOGRAM_ROWS", 200),
-        (ranking, "SINGLE_SORT_ROWS", 3),
-        (components, "EDGES_PER_PIECE", 16),
-        (propagation, "LINKS_PER_TASK", 4),
-        (similarity, "MAX_BROADCAST_WORDS", 0),
-        (similarity, "WORDS_PER_CELL", 25),
-    ]:
-        monkeypatch.setattr(module, name, value)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+def as_if_large(spark):
+    with lowered_thresholds(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

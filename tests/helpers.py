@@ -1,9 +1,8 @@
 """Building small tables and comparing results."""
 
 import importlib
-import importlib.util
-import inspect
 import math
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -13,11 +12,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import Row
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfscope.operators import components, joins, propagation, ranking, similarity, statistics
 from shelfscope.schemas import TABLES
 from shelfscope.sources.filesystem import FileSystem
 
-_PLANS = "reports loading reviews quality catalog graph representations models streams".split()
-
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -35,17 +33,33 @@ def stopping_before_commit(folder_name=""):
     return mock.patch.object(FileSystem, "rename", stop_or_rename)
 
 
-def queries_with_sql():
-    """Every ready-made query by name, with its SQL or ``None``."""
-    found = {}
-    for plan in _PLANS:
-        module = importlib.import_module(f"shelfscope.plans.{plan}")
-        beside = f"{module.__name__}_sql"
-        sql = importlib.import_module(beside) if importlib.util.find_spec(beside) else None
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = (query, getattr(sql, name.upper(), None))
-    return found
+@contextmanager
+def lowered_thresholds(spark):
+    """Lower every size threshold, so that small tables take the paths meant for large ones."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with ExitStack() as stack:
+        for module, values in [
+            (joins, {"SAMPLE_FRACTION": 0.5, "MIN_SAMPLED_ROWS": 1}),
+            (statistics, {"MAX_HISTOGRAM_ROWS": 200}),
+            (ranking, {"SINGLE_SORT_ROWS": 3}),
+            (components, {"EDGES_PER_PIECE": 16}),
+            (propagation, {"LINKS_PER_TASK": 4}),
+            (similarity, {"MAX_BROADCAST_WORDS": 0, "WORDS_PER_CELL": 25}),
+        ]:
+            stack.enter_context(mock.patch.multiple(module, **values))
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+            stack.callback(spark.conf.unset, key)
+        yield
+
+
+def sql_of(query):
+    """The SQL that stands beside a ready-made query, or ``None``."""
+    beside = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(beside, query.__name__.upper(), None)
 
 
 def arrow_table(table, rows):

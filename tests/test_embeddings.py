@@ -111,6 +111,16 @@ def test_title_vectors_average_over_all_tokens(spark, either_scale):
     )
 
 
+def test_later_jobs_use_the_saved_vectors(spark, awkward_shop, tmp_path):
+    titles, model = table_path(awkward_shop, PRODUCT_PROCESSED), f"{tmp_path}/model"
+    saved = training.train_word_vectors(spark, titles, model)
+    vectors = dict(saved.select("word", "word_vector").collect())
+    synonyms = training.find_synonyms(spark, model, f"{tmp_path}/synonyms")
+    assert_are_nearest(synonyms.collect(), vectors, vectors)
+    embedded = training.embed_titles(spark, model, titles, f"{tmp_path}/titles")
+    assert ("P5", 2, 2, vectors["piano"]) in embedded.collect()
+
+
 def test_titles_of_one_category_lie_close(spark, shop):
     category = {row["asin"]: row["category"] for row in read_rows(shop, PRODUCT_PROCESSED)}
     rows = representations.title_vectors(spark, shop).collect()

@@ -1,24 +1,34 @@
 """Every query whose result is fully determined equals its DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
-from tests.helpers import assert_matches_sql, plan_of, queries_with_sql
+from shelfscope.plans.directory import all_queries
+from tests.helpers import assert_matches_sql, lowered_thresholds, plan_of, sql_of
 
-QUERIES = {name: pair for name, pair in queries_with_sql().items() if pair[1] is not None}
+QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-@pytest.mark.parametrize("data", ["awkward_shop", "empty_shop"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_edge_cases(spark, request, name, data):
-    query, sql = QUERIES[name]
+def check(spark, data_dir, query):
+    result = query(spark, data_dir)
+    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert slow_operator not in plan_of(result)
+    assert_matches_sql(result, data_dir, sql_of(query))
+
+
+@pytest.fixture(scope="module", params=["awkward_shop", "empty_shop", "shop", "shop as if large"])
+def outcomes(request, spark):
+    """The selected queries checked side by side, since each alone leaves most cores idle."""
+    data, _, as_if_large = request.param.partition(" ")
     data_dir = request.getfixturevalue(data)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = {test.callspec.params["name"] for test in tests}
+    with lowered_thresholds(spark) if as_if_large else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, data_dir, QUERIES[name]) for name in sorted(names)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_paths_for_large_tables(spark, shop, as_if_large, name):
-    query, sql = QUERIES[name]
-    result = query(spark, shop)
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_operator not in plan_of(result)
-    assert_matches_sql(result, shop, sql)
+def test_query_matches_its_sql(outcomes, name):
+    outcomes[name].result()

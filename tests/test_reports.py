@@ -194,6 +194,13 @@ def test_the_command_line_runs_a_job(spark, small_shop, tmp_path, capsys, caplog
     assert "mean_price" in capsys.readouterr().out and "Red  Piano" in caplog.text
 
 
+def test_the_command_line_saves_a_query(spark, small_shop, tmp_path):
+    options = ["--data-dir", small_shop, "--rows", "2", "--asin", "E", "--save-to", str(tmp_path)]
+    assert cli.main(["query", "catalog-preview", *options]) == 0
+    saved = Store(spark, str(tmp_path)).read("catalog_preview", "section string, asin string")
+    assert sorted(saved.collect()) == [("first", "A"), ("first", "B"), ("lookup", "E")]
+
+
 def test_the_command_line_reports_a_bad_input(spark, small_shop, tmp_path, caplog):
     reviews = table_path(small_shop, REVIEWS)
     assert cli.main(["neighbor-report", "--products", reviews, "--output", str(tmp_path)]) == 1
