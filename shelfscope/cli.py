@@ -59,6 +59,7 @@ COMMANDS = (
     training.train_catalog_model,
     training.rate_products,
     reviews.stream_review_files,
+    reviews.stream_review_records,
     reviews.stream_profiles,
     reviews.stream_ratings,
     reviews.stream_missing_products,
@@ -74,6 +75,7 @@ _OPTION_HELP = {
     "test": "test examples",
     "examples": "the examples to score",
     "records": "delivered CSV files, or a table of their records",
+    "files": "the folder in which CSV files arrive",
     "review_records": "delivered review files, or a table of their records",
     "product_records": "delivered product files, or a table of their records",
     "model": "the output folder of the training job",
@@ -123,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         "shelfscope",
         description="Analytics for product catalogues and customer reviews.",
-        epilog="Batch commands read Parquet or headed CSV. Streams follow a folder of Parquet.",
+        epilog="Batch commands read Parquet or headed CSV. Streams follow a folder.",
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="command")

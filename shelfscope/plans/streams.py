@@ -19,7 +19,7 @@ from shelfscope.streaming import predictions, reviews
 
 def stream_review_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered review file, the records loaded, rejected and rated."""
-    output = run_stream(reviews.stream_review_files, spark, data_dir, REVIEW_CSV)
+    output = run_stream(reviews.stream_review_records, spark, data_dir, REVIEW_CSV)
     return reviews.read_file_tally(spark, output)
 
 

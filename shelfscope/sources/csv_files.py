@@ -16,6 +16,7 @@ from shelfscope.functions.csv_text import typed_value
 from shelfscope.functions.literals import decode_literal
 from shelfscope.schemas import EXPORT_NAMES, InputError, Table
 from shelfscope.sources.csv_records import read_records
+from shelfscope.sources.filesystem import literal_path
 
 # One task reads a file of up to this size, which is the cheapest way when fields may span lines.
 MAX_UNSPLIT_BYTES = 2**30
@@ -62,7 +63,7 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]
     )
     layouts = defaultdict(list)
     for file_path, *layout in sorted(files.collect()):
-        layouts[_Layout(*layout)].append(unquote(file_path))
+        layouts[_Layout(*layout)].append(literal_path(unquote(file_path)))
     return layouts
 
 

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfscope.operators.reshape import small_table
 from shelfscope.sources.filesystem import FileSystem
 
 _COMMIT_PREFIX = "commit-"
@@ -88,6 +89,8 @@ class Store:
     ) -> DataFrame:
         """The rows that the given commits, by default all, wrote to a table."""
         numbers = self.commits(name) if commits is None else commits
+        if not numbers:
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[self.path(name, n) for n in numbers])
 
     def read_latest(self, name: str, schema: T.StructType | str) -> DataFrame:

@@ -13,11 +13,13 @@ from shelfscope.operators.profiling import missing_counts
 from shelfscope.operators.ratings import product_ratings, with_rating_features, zeros_to_null
 from shelfscope.operators.reviewers import PROFILE_INPUTS, reviewer_profiles
 from shelfscope.schemas import PRODUCTS, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
+from shelfscope.sources.csv_records import read_records
 from shelfscope.sources.delivery_store import QUARANTINE, DeliveryStore
+from shelfscope.sources.filesystem import literal_path
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.store import Draft, Store
 from shelfscope.sources.tables import open_input
-from shelfscope.streaming.runner import CATCH_UP, Pace, commit_batches, read_stream
+from shelfscope.streaming.runner import CATCH_UP, Pace, arriving_files, commit_batches, read_stream
 
 _PROFILE_SCHEMA = (
     "reviewer_id string, number_products_rated long, avg_ratings double, reviewing_since long, "
@@ -32,9 +34,23 @@ _MISSING_VALUES_SCHEMA = (
 
 
 def stream_review_files(
+    spark: SparkSession, files: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Load review CSV files as they arrive, quarantining bad records and keeping a tally."""
+    store = DeliveryStore(spark, output, REVIEWS)
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        # A batch names at most pace.files_per_batch files.
+        paths = [literal_path(path) for (path,) in batch.collect()]
+        store.write_files(draft, read_records(spark, paths))
+
+    return commit_batches(arriving_files(spark, files, pace), "append", store, write, pace)
+
+
+def stream_review_records(
     spark: SparkSession, records: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Load review CSV records as they arrive, quarantining the bad ones and keeping a tally."""
+    """Load a table of review CSV records, which may arrive in any order, and keep a tally."""
     store = DeliveryStore(spark, output, REVIEWS)
     stream = read_stream(spark, records, REVIEW_CSV, pace)
     return commit_batches(stream, "append", store, store.write_records, pace)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.schemas import InputError, Table
@@ -32,15 +33,13 @@ _BATCH_FILE = "batch.json"
 
 def read_stream(spark: SparkSession, path: str, table: Table, pace: Pace) -> DataFrame:
     """A Parquet file, or a folder of them, as a stream with the table's declared schema."""
-    files = FileSystem(spark, path)
-    if not files.exists(path):
-        raise InputError(f"{path} does not exist.")
-    if files.is_file(path):
-        # A stream needs a folder or a pattern, and this pattern matches just the one file.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    return _follow(spark, path, "parquet", table.schema, pace)
+
+
+def arriving_files(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """The ``path`` of each file that appears in a folder, as a stream. No content is read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return _follow(spark, path, "binaryFile", schema, pace).select("path")
 
 
 def commit_batches(
@@ -72,3 +71,16 @@ def commit_batches(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", progress)
     return writer.trigger(**trigger).outputMode(mode).foreachBatch(commit).start()
+
+
+def _follow(
+    spark: SparkSession, path: str, file_format: str, schema: T.StructType | str, pace: Pace
+) -> DataFrame:
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        raise InputError(f"{path} does not exist.")
+    if files.is_file(path):
+        # A stream needs a folder or a pattern, and this pattern matches just the one file.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=pace.files_per_batch)

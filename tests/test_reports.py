@@ -100,9 +100,10 @@ def test_audit(saved, caplog):
     assert "seconds" in caplog.text
 
 
-def test_repeated_keys_and_one_bad_link_among_good_ones_pass_the_audit(saved, tmp_path):
+def test_repeated_keys_and_some_bad_links_pass_the_audit(saved, tmp_path, either_scale):
     listings = [as_raw(product) for product in PRODUCT_ROWS if product["asin"] != "B"]
     listings += [{"asin": "A", "related": "{}"}, {"asin": "B", "related": "{'x': None}"}]
+    listings += [{"related": "{'x': ['Z'], 'y': ['Y', 'A']}"}]
     data_dir = write_tables(tmp_path, reviews=REVIEW_ROWS[:4], products_raw=listings)
     report = saved(review_reports.quality_audit, REVIEWS, PRODUCTS_RAW, data_dir=data_dir)
     assert (report["q5"], report["q6"]) == (0, 0)

@@ -23,7 +23,7 @@ def test_every_csv_file_binds_by_its_own_header(spark, tmp_path):
         "plain.csv": (
             'reviewer_id,review_text,overall\n007,"a ""b"", c\\",5\nN/A, padded ,five\nshort\n'
         ),
-        "export 2.csv": '\N{BOM}overall,extra,reviewerID,reviewText\r\n1e0,x,u2,"two\nlines"\r\n',
+        "export [2].csv": '\N{BOM}overall,extra,reviewerID,reviewText\r\n1e0,x,u2,"two\nlines"\r\n',
         "twice.csv": '"reviewer_id","reviewer_id"\n"u3","no","too wide"\n',
         "header-only.csv": "overall\n",
         "empty.csv": "",

@@ -70,7 +70,7 @@ def run_with_stops(spark, tmp_path, monkeypatch):
 
 
 def test_records_may_arrive_before_their_header(spark, awkward_shop, run_with_stops):
-    start = partial(reviews.stream_review_files, spark)
+    start = partial(reviews.stream_review_records, spark)
     output = run_with_stops(start, REVIEW_CSV, awkward.REVIEW_CSV)
     store = DeliveryStore(spark, output, REVIEWS)
     assert store.read("quarantine", "file_name string").count() > store.quarantine().count()
@@ -81,6 +81,18 @@ def test_records_may_arrive_before_their_header(spark, awkward_shop, run_with_st
     assert_matches_sql(tally, awkward_shop, streams_sql.STREAM_REVIEW_CSV_INGEST)
 
 
+def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/out"
+    inbox.mkdir()
+    # The bad number is made up for the test.
+    arrivals = {"empty": "", "a [1]": 'overall,summary\n5,"two\nlines"\nbad,x\n', "b": "asin\nA\n"}
+    for name, text in arrivals.items():
+        (inbox / name).write_text(text)
+        reviews.stream_review_files(spark, str(inbox), output).awaitTermination()
+    tally = sorted(reviews.read_file_tally(spark, output).collect())
+    assert [row[1:] for row in tally] == [(1, 1, 1), (1, 0, 0)]
+
+
 def test_profiles(spark, awkward_shop, run_with_stops):
     output = run_with_stops(partial(reviews.stream_profiles, spark), REVIEWS, awkward.REVIEWS)
     assert Store(spark, output).commits("profiles") == [0, 2]
