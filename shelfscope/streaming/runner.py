@@ -83,4 +83,6 @@ def _follow(
         # A stream needs a folder or a pattern, and this pattern matches just the one file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=pace.files_per_batch)
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="99999d")
+    return reader.load(path, file_format, schema)

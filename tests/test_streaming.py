@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 import time
 from functools import partial
@@ -147,7 +148,7 @@ def test_a_stream_never_takes_another_jobs_commit_for_its_own(spark, tmp_path):
         reviews.stream_missing_values(spark, str(source), f"{tmp_path}/other")
 
 
-def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+def test_a_running_stream_picks_up_files_of_any_age(spark, tmp_path):
     source, output = tmp_path / "source", f"{tmp_path}/out"
     source.mkdir()
     query = reviews.stream_profiles(spark, str(source), output, Pace(interval="100 milliseconds"))
@@ -155,6 +156,7 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         for part, seconds in enumerate([time.time(), 0.0]):
             review = {"reviewer_id": "u1", "unix_review_time": seconds}
             write_table(tmp_path / "next", REVIEWS, [review])
+            os.utime(tmp_path / "next", (seconds, seconds))
             (tmp_path / "next").rename(source / f"{part}.parquet")
             query.processAllAvailable()
         assert reviews.read_profiles(spark, output).collect() == [("u1", 0, None, 1970, 0, 0)]
