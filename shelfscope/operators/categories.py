@@ -30,10 +30,11 @@ def categorised(products: DataFrame, *columns: str) -> DataFrame:
 
 def ratings_by_category_and_year(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Review volume, distinct authors, mean rating and votes per top category and year."""
-    dated = reviews.where(is_finite(F.col("unix_review_time"))).select(
+    year = review_year(F.col("unix_review_time"))
+    dated = reviews.where(year.isNotNull()).select(
         "asin",
         "reviewer_id",
-        review_year(F.col("unix_review_time")).alias("review_year"),
+        year.alias("review_year"),
         finite(F.col("overall")).alias("overall"),
         helpful_votes(F.col("helpful")).alias("helpful_votes"),
         total_votes(F.col("helpful")).alias("total_votes"),

@@ -118,6 +118,7 @@ def _with_needs(open_links: DataFrame, wait_for_all: bool) -> DataFrame:
 
 
 def _next_wave(open_links: DataFrame, settled: DataFrame, wave: int) -> DataFrame:
+    """The products whose needs the previous wave has met, and no earlier one had."""
     earlier = F.count_if(F.col("wave") < wave - 1)
     return (
         skew_join(open_links, settled, "asin")

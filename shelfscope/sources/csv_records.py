@@ -73,7 +73,8 @@ def _trace_blocks(text: DataFrame) -> DataFrame:
 def _block_entries(lines: DataFrame) -> DataFrame:
     """Per block: is it entered ``inside`` quotes, its ``first_line``, and the record then open."""
     last_line = F.max(F.struct("index", "if_outside", "if_inside")).alias("last")
-    blocks = lines.groupBy(*_BLOCK).agg(last_line).select(
+    ends = lines.groupBy(*_BLOCK).agg(last_line)
+    blocks = ends.select(
         *_BLOCK,
         "last.*",
         F.col("last.if_outside.open").alias("opens"),
