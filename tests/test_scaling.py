@@ -35,6 +35,18 @@ def test_a_key_that_is_hot_on_both_sides_keeps_all_its_pairs(spark, as_if_large,
     assert_same_rows(joined.collect(), facts.join(partners, "key").collect())
 
 
+def test_a_salted_join_survives_losing_its_shuffle_halfway(spark, as_if_large, facts):
+    context = spark.sparkContext
+    rows = skew_join(facts, spark.range(3000).toDF("key"), "key", "left").rdd
+    tasks = list(range(rows.getNumPartitions()))
+    before = context.runJob(rows, list, tasks[::2])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after = context.runJob(rows, list, tasks[1::2])
+    assert before and after
+    assert_same_rows(before + after, facts.collect())
+
+
 def test_hot_keys_are_spread_over_the_tasks(spark, as_if_large, facts):
     joined = skew_join(facts, spark.range(3000).toDF("key"), "key", "left")
     per_task = joined.groupBy("key", F.spark_partition_id()).count()
