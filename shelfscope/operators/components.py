@@ -71,6 +71,7 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
     ordered = edges.select("src", "dst").sortWithinPartitions("src", "dst")
     # A new hash in every step keeps the order of the ids from slowing the contraction down.
     choice = Window.partitionBy("vertex").orderBy(F.xxhash64(F.lit(step), "root"), "root")
-    return ordered.mapInArrow(roots, "vertex string, root string").withColumns(
+    kind = dict(edges.dtypes)["src"]
+    return ordered.mapInArrow(roots, f"vertex {kind}, root {kind}").withColumns(
         {"label": F.first("root").over(choice), "chosen": F.row_number().over(choice) == 1}
     )

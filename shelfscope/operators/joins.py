@@ -53,10 +53,14 @@ def skew_join(
     return left.join(right, keys + salts, how).drop(*salts)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark assumes for ``frame`` when it plans."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_real_size(frame: DataFrame) -> DataFrame:

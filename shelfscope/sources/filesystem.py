@@ -56,8 +56,13 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a UTF-8 file that does not exist yet."""
+        self.write_pieces(path, [text.encode()])
+
+    def write_pieces(self, path: str, pieces: Iterable[bytes]) -> None:
+        """Create a file that does not exist yet, holding one piece in memory at a time."""
         with closing(self._files.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            for piece in pieces:
+                stream.write(piece)
 
     def read_text(self, path: str) -> str:
         with closing(self._files.open(self._path(path))) as stream:
