@@ -59,7 +59,8 @@ class BloomFilter:
             table, _word(hashed, self.words) == F.col("_word"), "left"
         )
         present = F.col("_bits").bitwiseAND(_bits(hashed)).eqNullSafe(_bits(hashed))
-        return probed.where(~present).select(rows.columns), probed.where(present).select(rows.columns)
+        absent, likely = (probed.where(side).select(rows.columns) for side in (~present, present))
+        return absent, likely
 
 
 def sparse_join(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -120,7 +120,8 @@ def _pages(formatted: DataFrame, budget: WindowBudget) -> DataFrame:
     entry = F.struct((end - F.col("turn.tokens")).alias("start"), "borrowed", "turn")
     page = F.floor(F.row_number().over(so_far) / (4 * budget.segment_turns))
     summed = placed.select("part", page.alias("page"), entry.alias("entry"))
-    return summed.groupBy("part", "page").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    entries = F.sort_array(F.collect_list("entry")).alias("entries")
+    return summed.groupBy("part", "page").agg(entries)
 
 
 def _system_turns(formatted: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -154,7 +155,8 @@ def _spans(budget: WindowBudget) -> Column:
 
     def advance(spans: Column, index: Column) -> Column:
         entry = F.get("entries", index)
-        fits = entry["start"] + entry["turn"]["tokens"] <= F.try_element_at(spans, F.lit(-1))["limit"]
+        limit = F.try_element_at(spans, F.lit(-1))["limit"]
+        fits = entry["start"] + entry["turn"]["tokens"] <= limit
         opened = F.concat(spans, F.array(opened_at(entry, index)))
         return F.when(entry["borrowed"] | fits, spans).otherwise(opened)
 

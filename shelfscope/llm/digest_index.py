@@ -53,7 +53,7 @@ def build_index(entries: DataFrame, max_bytes: int = MAX_INDEX_BYTES) -> DigestI
     keyed = materialize(entries.select(F.xxhash64("string").alias("key"), "string", "flag"))
     size = keyed.agg(F.sum(F.octet_length("string") + _BYTES_PER_ENTRY)).first()[0] or 0
     if size > max_bytes:
-        raise ValueError(f"The index takes {size} bytes on every executor; {max_bytes} are allowed.")
+        raise ValueError(f"The index takes {size} bytes on every executor, not {max_bytes}.")
 
     def one_file(rows: pa.Table) -> pa.Table:
         return pa.table({"file": rows["file"][:1], "content": [serialize(rows)]})
@@ -79,7 +79,8 @@ def serialize(entries: pa.Table) -> bytes:
 def probe(content: np.ndarray, keys: np.ndarray, strings: pa.Array) -> np.ndarray:
     """Search one file. An equal key counts only if the stored string is equal too."""
     count = int(content[:8].view("<i8")[0])
-    stored_keys, offsets, flags, text = np.split(content[8:], np.cumsum([8, 8, 1]) * count + [0, 8, 8])
+    ends = [8 * count, 16 * count + 8, 17 * count + 8]
+    stored_keys, offsets, flags, text = np.split(content[8:], ends)
     stored_keys = stored_keys.view("<i8")
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
     stored = pa.Array.from_buffers(pa.large_string(), count, buffers)

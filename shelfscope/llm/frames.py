@@ -41,7 +41,6 @@ def with_group_totals(
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), salts))
-    groups = salted.groupBy(key).agg(
-        F.collect_set("_salt").alias("_salt"), *[total.alias(name) for name, total in totals.items()]
-    )
+    named = [total.alias(name) for name, total in totals.items()]
+    groups = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"), *named)
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")

@@ -34,7 +34,9 @@ class LicenseMatcher:
         unaided = len(self._plain.compress(content))
         savings = [(unaided - len(w.compressor.compress(content)), w) for w in self._wordings]
         for saved, wording in sorted(savings, key=lambda entry: -entry[0]):
-            while saved >= _LEAST_SAVING * wording.full_saving and (found := wording.find_in(words)):
+            if saved < _LEAST_SAVING * wording.full_saving:
+                continue
+            while found := wording.find_in(words):
                 first, last, missing, added = found
                 if not _NEGATIONS.intersection(added + words[max(0, first - 2) : first]):
                     yield {
@@ -72,7 +74,8 @@ class _Wording:
         for at in (i for i, word in enumerate(words) if word == self._words[anchor]):
             begin = max(0, at - anchor - tolerated)
             nearby = words[begin : at - anchor + len(self._words) + tolerated]
-            blocks = SequenceMatcher(None, self._words, nearby, autojunk=False).get_matching_blocks()
+            matcher = SequenceMatcher(None, self._words, nearby, autojunk=False)
+            blocks = matcher.get_matching_blocks()
             place = {a + i: begin + b + i for a, b, size in blocks for i in range(size)}
             first, last = min(place.values()), max(place.values())
             missing = [word for i, word in enumerate(self._words) if i not in place]

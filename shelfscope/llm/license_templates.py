@@ -73,8 +73,10 @@ def standard_templates() -> tuple[Template, ...]:
     for short, title, versions in _GNU:
         for version in versions:
             spdx, name = f"{short}-{version}", f"the {{GNU {title} License}}"
-            names.append((spdx, "copyleft", [f"{name}, version {{{version}}}", f"{{{short}}} {{{version}}}"]))
-            header = f"{name} as published by the Free Software Foundation, either {{version {version}}}"
+            forms = [f"{name}, version {{{version}}}", f"{{{short}}} {{{version}}}"]
+            names.append((spdx, "copyleft", forms))
+            publisher = "as published by the Free Software Foundation"
+            header = f"{name} {publisher}, either {{version {version}}}"
             templates.append(Template(spdx, "copyleft", f"under the terms of {header}"))
     for short, title, usage in _CREATIVE_COMMONS:
         for version in ("3.0", "4.0"):

@@ -18,7 +18,9 @@ from shelfscope.llm.license_matching import LicenseMatcher
 from shelfscope.llm.license_templates import USAGES, Template, standard_templates
 
 # Every standard wording holds one of these.
-CUES = r"licen[cs]|rights\s+reserved|public\s+domain|permission|commons|cc[ -]by|cc0|gpl|gfdl|apache"
+CUES = (
+    r"licen[cs]|rights\s+reserved|public\s+domain|permission|commons|cc[ -]by|cc0|gpl|gfdl|apache"
+)
 _FINDINGS = (
     "array<struct<start:long, end:long, license:string, usage:string, bytes_saved:int,"
     " missing:array<string>, added:array<string>>>"
@@ -29,7 +31,7 @@ _BLOCK_CHARS = 2048
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = standard_templates(), cues: str = CUES
 ) -> DataFrame:
-    """Per row: ``doc_id``, its ``licenses``, their most restrictive ``usage``, and the ``findings``.
+    """Per row: ``doc_id``, its ``licenses``, their most restrictive ``usage``, and ``findings``.
 
     The text around every match of the pattern ``cues`` is a candidate block. Templates are ranked
     by how much smaller they make it as a compression dictionary, and confirmed word by word. A

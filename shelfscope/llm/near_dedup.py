@@ -57,7 +57,8 @@ def _groups(docs: DataFrame, settings: NearSettings) -> DataFrame:
         )
     )
     worded = sketched.where(F.col("size") > 0)
-    distinct = worded.groupBy("digest").agg(F.min(F.struct("key", "size", "registers")).alias("one"))
+    first = F.min(F.struct("key", "size", "registers")).alias("one")
+    distinct = worded.groupBy("digest").agg(first)
     vertex = F.monotonically_increasing_id().alias("vertex")
     vertices = materialize(distinct.select(vertex, "digest", "one.*"))
 
@@ -127,7 +128,8 @@ def _with_ends(pairs: DataFrame, details: DataFrame, detail: Column) -> DataFram
 
 def _verified(pairs: DataFrame, details: DataFrame, settings: NearSettings) -> DataFrame:
     texts = _with_ends(materialize(pairs), details, F.col("text"))
-    return materialize(texts.mapInArrow(partial(near_pairs.linked_pairs, settings=settings), _PAIRS))
+    verify = partial(near_pairs.linked_pairs, settings=settings)
+    return materialize(texts.mapInArrow(verify, _PAIRS))
 
 
 def _contested(members: DataFrame) -> DataFrame:
@@ -137,7 +139,9 @@ def _contested(members: DataFrame) -> DataFrame:
     ``least_size`` of a set.
     """
     members = materialize(members.select("bucket", "vertex", "size", "label"))
-    parts = members.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    parts = members.groupBy("bucket", "label").agg(
+        F.count("*").alias("n"), F.min("size").alias("size")
+    )
     buckets = parts.groupBy("bucket").agg(
         F.sum("n").alias("total"),
         F.max_by("label", "n").alias("major"),
@@ -149,7 +153,8 @@ def _contested(members: DataFrame) -> DataFrame:
 
 def _able_to_link(contested: DataFrame, details: DataFrame, settings: NearSettings) -> DataFrame:
     """The members with enough shingles in other components for a link, which is an exact bound."""
-    texts = details.select("vertex", "text").join(contested.select("vertex", "label").distinct(), "vertex")
+    labels = contested.select("vertex", "label").distinct()
+    texts = details.select("vertex", "text").join(labels, "vertex")
     hashed = texts.mapInArrow(
         partial(near_pairs.hash_shingles, settings=settings),
         "vertex long, label long, shingles array<long>",
@@ -159,7 +164,8 @@ def _able_to_link(contested: DataFrame, details: DataFrame, settings: NearSettin
     crossing = materialize(spans.where("crosses").select("shingle"))
     shared = skew_join(shingles.drop("label"), crossing, "shingle").groupBy("vertex").count()
     least_union = F.col("size") + F.greatest(F.col("least_size") - F.col("count"), F.lit(0))
-    return contested.join(shared, "vertex").where(100 * F.col("count") >= settings.percent * least_union)
+    can_link = 100 * F.col("count") >= settings.percent * least_union
+    return contested.join(shared, "vertex").where(can_link)
 
 
 def _tiles(members: DataFrame, details: DataFrame) -> DataFrame:
@@ -173,8 +179,9 @@ def _tiles(members: DataFrame, details: DataFrame) -> DataFrame:
     def seat(row: Column, column: Column, probes: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(probes).alias("probes"))
 
-    as_target = F.transform(F.sequence(F.lit(0), rows - 1), lambda r: seat(r, F.pmod(lot, columns), False))
-    as_probe = F.transform(F.sequence(F.lit(0), columns - 1), lambda c: seat(F.pmod(lot, rows), c, True))
+    own_row, own_column = F.pmod(lot, rows), F.pmod(lot, columns)
+    as_target = F.transform(F.sequence(F.lit(0), rows - 1), lambda r: seat(r, own_column, False))
+    as_probe = F.transform(F.sequence(F.lit(0), columns - 1), lambda c: seat(own_row, c, True))
     seats = F.when(is_major, as_target).otherwise(F.concat(as_target, as_probe))
     order = F.when(is_major, -1).otherwise(F.col("label")).alias("order")
     seated = members.join(details.select("vertex", "registers"), "vertex").select(

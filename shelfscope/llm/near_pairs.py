@@ -49,7 +49,8 @@ def hash_shingles(batches: Batches, settings: NearSettings) -> Batches:
     """Replace ``text`` by the hashes of its distinct ``shingles``."""
     for batch in small_batches(batches, "text"):
         sets = ShingleSets(batch["text"], settings.shingle_words)
-        hashes = pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.hashes().view(np.int64))
+        offsets = sets.offsets.astype(np.int32)
+        hashes = pa.ListArray.from_arrays(offsets, sets.hashes().view(np.int64))
         yield batch.drop_columns("text").append_column("shingles", hashes)
 
 
@@ -77,7 +78,7 @@ def plausible_in_tiles(batches: Batches, settings: NearSettings) -> Batches:
 
 
 def linked_pairs(batches: Batches, settings: NearSettings) -> Batches:
-    """The pairs whose texts ``left`` and ``right`` are similar enough, judged on their full sets."""
+    """The pairs whose texts ``left`` and ``right`` are similar enough, judged on full sets."""
     for batch in small_batches(batches, "right", 2**19):
         texts = pa.concat_arrays([batch["left"], batch["right"]]).dictionary_encode()
         sets = ShingleSets(texts.dictionary, settings.shingle_words)
@@ -91,7 +92,8 @@ def _plausible(
     lefts: pa.Array, left: np.ndarray, rights: pa.Array, right: np.ndarray, settings: NearSettings
 ) -> pa.RecordBatch:
     def registers(sketches: pa.Array) -> np.ndarray:
-        return as_bytes(sketches.field("registers"))[0].view(REGISTER).reshape(-1, settings.registers)
+        data, _ = as_bytes(sketches.field("registers"))
+        return data.view(REGISTER).reshape(-1, settings.registers)
 
     sizes = _field(lefts, "size")[left], _field(rights, "size")[right]
     estimate = JointEstimate(registers(lefts)[left], registers(rights)[right], *sizes)

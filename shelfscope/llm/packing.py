@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its binary ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its binary ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     sequences = packed.groupBy("sequence_id").agg(in_order)
@@ -81,7 +81,8 @@ def _best_packings(shards: DataFrame, shard_count: int, settings: PackingSetting
         for batch in batches:
             for shard, items in zip(batch["shard"].to_pylist(), batch["items"], strict=True):
                 lengths = items.values.field("length").to_numpy().tobytes()
-                yield _packing_rows(shard, lengths, [(i, None, None) for i in range(settings.islands)])
+                islands = [(island, None, None) for island in range(settings.islands)]
+                yield _packing_rows(shard, lengths, islands)
 
     # Islands are small but slow, so Spark must not merge their partitions by size.
     partitions = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))

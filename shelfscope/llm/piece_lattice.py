@@ -55,11 +55,12 @@ class Lattice:
     def transfer_matrices(
         self, entries: np.ndarray, exits: np.ndarray
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per text, the best scores between the states at two cuts, and the later states' overhangs.
+        """Per text, the best scores between the states at two cuts, and the overhangs at the exit.
 
         A state is a node that covers the character before a cut; its overhang is how far it reaches
         past the cut. At a cut of 0 the states are the first nodes, and their own scores count too.
         """
+
         def states_at(cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             cut = (self._offsets[:-1] + cuts)[self._texts]
             nodes = np.flatnonzero((self._starts < cut) & (cut <= self._ends))
@@ -75,7 +76,8 @@ class Lattice:
             rows.append(self._forward(start)[targets])
         overhangs = self._ends[targets] - (self._offsets[:-1] + exits)[self._texts[targets]]
         edges = np.cumsum(widths)[:-1]
-        parts = zip(np.split(np.array(rows), edges, axis=1), heights, np.split(overhangs, edges), strict=True)
+        matrices = np.split(np.array(rows), edges, axis=1)
+        parts = zip(matrices, heights, np.split(overhangs, edges), strict=True)
         return [(matrix[:height], overhang) for matrix, height, overhang in parts]
 
     def _forward(self, best: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """A SentencePiece model as scores in the max-plus semiring.
 
 Encoding a text means finding the best path through the pieces that occur in it. A unigram model
-scores each piece. A BPE model scores pairs of neighbours with 0 or minus infinity: a sequence is the
-BPE encoding of its text exactly if every two neighbours are the encoding of theirs.
+scores each piece. A BPE model scores pairs of neighbours with 0 or minus infinity: a sequence is
+the BPE encoding of its text exactly if every two neighbours are the encoding of theirs.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ class PieceModel:
         byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self.byte_ids = None if self.unknown in byte_ids else byte_ids
         self.longest = max(len(self._texts[i]) for i in usable)
-        self.splits_at_words = not any(re.search(f"[^{SPACE}]{SPACE}", self._texts[i]) for i in usable)
+        spans_words = re.compile(f"[^{SPACE}]{SPACE}").search
+        self.splits_at_words = not any(spans_words(self._texts[i]) for i in usable)
         self._build_trie(usable)
         self._pairs = np.full(_REMEMBERED_PAIRS, -1)
 
@@ -68,7 +69,7 @@ class PieceModel:
         return starts[order], ends[order], ids[order]
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each pair of pieces has a finite score. Answers are kept in a fixed-size table."""
+        """Whether each pair of pieces has a finite score. A fixed-size table keeps the answers."""
         if self._is_unigram:
             return np.ones(len(left), bool)
         pairs = left * len(self._texts) + right
@@ -83,7 +84,8 @@ class PieceModel:
 
     def _stays_apart(self, pair: int) -> bool:
         ids = list(divmod(pair, len(self._texts)))
-        return self.unknown in ids or self._verbatim.encode("".join(self._texts[i] for i in ids)) == ids
+        joined = "".join(self._texts[i] for i in ids)
+        return self.unknown in ids or self._verbatim.encode(joined) == ids
 
     def _build_trie(self, usable: list[int]) -> None:
         steps, ends = {}, {}
@@ -97,19 +99,20 @@ class PieceModel:
         self._piece_at[list(ends)] = list(ends.values())
 
 
-def piece_surfaces(serialized: bytes) -> tuple[pa.BinaryArray, bytes]:
-    """The bytes that each id decodes to, then those of an unknown id; and what encoding prepends."""
+def piece_surfaces(serialized: bytes) -> pa.BinaryArray:
+    """What each id, and last an unassigned one, decodes to: inside a text and at its start."""
     model = SentencePieceProcessor(model_proto=serialized)
 
-    def surface(piece: int) -> bytes:
+    def surfaces(piece: int) -> list[bytes]:
         text = model.id_to_piece(piece)
         if model.is_byte(piece):
-            return bytes.fromhex(text[3:5])
+            return [bytes.fromhex(text[3:5])] * 2
+        leading = model.decode([piece])
         is_special = model.is_control(piece) or model.is_unknown(piece)
-        return (model.decode([piece]) if is_special else text.replace(SPACE, " ")).encode()
+        return [(leading if is_special else text.replace(SPACE, " ")).encode(), leading.encode()]
 
-    surfaces = pa.array(map(surface, [*range(len(model)), model.unk_id()]), pa.binary())
-    return surfaces, b" " if model.normalize("a").startswith(SPACE) else b""
+    pieces = [*range(len(model)), model.unk_id()]
+    return pa.array([surface for piece in pieces for surface in surfaces(piece)], pa.binary())
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:

@@ -56,13 +56,17 @@ def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
     return F.arrow_udf(score, "double")(text)
 
 
-def score_documents(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Per row: ``doc_id``, ``score``, and ``predicted``, which is 1 from ``threshold`` up."""
     scored = spread(docs).select("doc_id", quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The unchanged rows that score at least ``threshold``."""
     return docs.where(quality_score(model) >= threshold)
 

@@ -29,7 +29,8 @@ URL_VERDICTS = """
 NEAR_DUPLICATES = r"""
     WITH RECURSIVE worded AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents
     ), shingles AS (
@@ -38,7 +39,8 @@ NEAR_DUPLICATES = r"""
         )) AS shingle
         FROM worded WHERE len(words) > 0
     ), sizes AS (
-        SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+        SELECT doc_id, count(shingle) AS n
+        FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL
     ), shared AS (
         SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS n
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL

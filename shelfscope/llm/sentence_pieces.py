@@ -28,6 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 
 CHUNK_CHARS = 2**14
 _LATTICE_BYTES = 2**15
+_DECODED_AT_ONCE = 128
 _DOC = "doc struct<doc_id:long,text_sha256:string>"
 _WHOLE_WORDS = re.compile(f"(?<=[^{SPACE}]){SPACE}.*[^{SPACE}](?={SPACE})", re.DOTALL)
 
@@ -40,7 +41,8 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
     """
     encoder = per_worker(docs.sparkSession, _Encoder, Path(model_path).read_bytes())
     text = text_or_empty()
-    doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.sha2(text, 256).alias("text_sha256"))
+    doc_id, digest = F.col("doc_id").cast("long"), F.sha2(text, 256)
+    doc = F.struct(doc_id.alias("doc_id"), digest.alias("text_sha256"))
     texts = spread(docs).select(doc.alias("doc"), text.alias("text"))
     is_long = F.length("text") > chunk_chars
 
@@ -51,7 +53,8 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
 
     short = texts.where(~is_long).mapInArrow(encode_whole, f"{_DOC}, ids array<int>")
     long = _encode_in_chunks(texts.where(is_long), encoder, chunk_chars)
-    return short.withColumn("n_chunks", F.lit(1)).unionByName(long).select("doc.*", "ids", "n_chunks")
+    encoded = short.withColumn("n_chunks", F.lit(1)).unionByName(long)
+    return encoded.select("doc.*", "ids", "n_chunks")
 
 
 def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
@@ -63,15 +66,20 @@ def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str) -> Co
     table = per_worker(spark, piece_surfaces, Path(model_path).read_bytes())
 
     def decode_some(lists: pa.Array) -> pa.Array:
-        surfaces, prefix = table()
+        surfaces = table()
         flat = lists.flatten().fill_null(-1).to_numpy().astype(np.uint32)
-        data, offsets = as_bytes(surfaces.take(np.minimum(flat, len(surfaces) - 1)))
-        joined = cut_bytes(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-        texts = [text.removeprefix(prefix).decode(errors="replace") for text in joined.to_pylist()]
-        return pa.array(texts, pa.string())
+        entries = 2 * np.minimum(flat, len(surfaces) // 2 - 1)
+        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        visible = np.flatnonzero(np.diff(as_bytes(surfaces)[1]).astype(bool)[entries])
+        firsts = np.searchsorted(visible, bounds)
+        entries[visible[firsts[firsts < len(visible)]]] |= 1
+        data, offsets = as_bytes(surfaces.take(entries))
+        texts = cut_bytes(data, offsets[bounds]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_some(lists[i : i + 128]) for i in range(0, len(lists), 128)])
+        starts = range(0, len(lists), _DECODED_AT_ONCE)
+        return pa.concat_arrays([decode_some(lists.slice(i, _DECODED_AT_ONCE)) for i in starts])
 
     return F.arrow_udf(decode, "string")(ids)
 
@@ -86,18 +94,21 @@ def _encode_in_chunks(texts: DataFrame, encoder: Callable[[], _Encoder], size: i
     def summarise(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
             matrices, overhangs = zip(*encoder().transfers(batch), strict=True)
-            summary = {"scores": [matrix.ravel() for matrix in matrices], "overhangs": list(overhangs)}
+            summary = {"scores": [m.ravel() for m in matrices], "overhangs": list(overhangs)}
             yield pa.record_batch({"doc": batch["doc"], "chunk": batch["chunk"], **summary})
 
     def trace_back(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text", LOOKUP_BYTES):
             own = [row["text"][row["entry"] : row["exit"]] for row in batch.to_pylist()]
-            yield batch.select(["doc", "chunk", "copies"]).append_column("ids", encoder().encode(own))
+            ids = encoder().encode(own)
+            yield batch.select(["doc", "chunk", "copies"]).append_column("ids", ids)
 
     place = ["doc", "chunk"]
     pieces = texts.mapInArrow(cut, f"{_DOC}, chunk long, entry long, exit long, text string")
     chunks = pieces.repartition(*place).groupBy(pieces.columns).agg(F.count("*").alias("copies"))
-    transfers = chunks.mapInArrow(summarise, f"{_DOC}, chunk long, scores array<double>, overhangs array<long>")
+    transfers = chunks.mapInArrow(
+        summarise, f"{_DOC}, chunk long, scores array<double>, overhangs array<long>"
+    )
     chains = transfers.groupBy("doc").agg(_in_chunk_order("scores", "overhangs").alias("chain"))
     cuts = chains.mapInArrow(_scan, f"{_DOC}, chunk long, skipped long, overhang long")
     settled = chunks.join(cuts, place, "left").withColumns(
@@ -105,7 +116,8 @@ def _encode_in_chunks(texts: DataFrame, encoder: Callable[[], _Encoder], size: i
     )
     traced = settled.mapInArrow(trace_back, f"{_DOC}, chunk long, copies long, ids array<int>")
     whole = traced.groupBy("doc", "copies").agg(
-        F.flatten(_in_chunk_order("ids")["ids"]).alias("ids"), F.count("*").cast("int").alias("n_chunks")
+        F.flatten(_in_chunk_order("ids")["ids"]).alias("ids"),
+        F.count("*").cast("int").alias("n_chunks"),
     )
     return whole.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
@@ -120,19 +132,19 @@ def _scan(batches: Batches) -> Batches:
         rows, numbers, skipped, overhangs = [], [], [], []
         for row, chain in enumerate(batch["chain"]):
             links = chain.as_py()
-            states = exit_states([np.reshape(k["scores"], (-1, len(k["overhangs"]))) for k in links])
+            matrices = [np.reshape(link["scores"], (-1, len(link["overhangs"]))) for link in links]
+            states = exit_states(matrices)
             chosen = [link["overhangs"][state] for link, state in zip(links, states, strict=True)]
             rows += [row] * len(links)
             numbers += range(len(links))
             skipped += [0, *chosen[:-1]]
             overhangs += chosen
-        yield pa.record_batch(
-            {"doc": batch["doc"].take(rows), "chunk": numbers, "skipped": skipped, "overhang": overhangs}
-        )
+        cuts = {"chunk": numbers, "skipped": skipped, "overhang": overhangs}
+        yield pa.record_batch({"doc": batch["doc"].take(rows), **cuts})
 
 
 class _Encoder:
-    """Where no piece spans the start of a word, every path passes there, so words are solved apart."""
+    """If no piece spans the start of a word, every path passes there, so words are solved apart."""
 
     def __init__(self, serialized: bytes) -> None:
         self.model = PieceModel(serialized)
@@ -147,27 +159,31 @@ class _Encoder:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
 
     def chunks(self, text: str, size: int) -> dict[str, pa.Array]:
-        """Stretches from ``entry`` to ``exit`` of a ``text`` with room for a piece on both sides."""
+        """Stretches from ``entry`` to ``exit`` of a ``text`` with a piece's room on both sides."""
         normalized, margin = self.model.normalize(text), self.model.longest
         cuts = np.arange(0, max(1, len(normalized)), max(size, margin))
         firsts, ends = np.maximum(cuts - margin, 0), np.append(cuts[1:], len(normalized))
         parts = [normalized[first : end + margin] for first, end in zip(firsts, ends, strict=True)]
-        return {"chunk": np.arange(len(cuts)), "entry": cuts - firsts, "exit": ends - firsts, "text": parts}
+        bounds = {"entry": cuts - firsts, "exit": ends - firsts}
+        return {"chunk": np.arange(len(cuts)), **bounds, "text": parts}
 
     def transfers(self, chunks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Whole words inside a chunk add the same score to all its paths, and are left out."""
         texts, entries = chunks["text"].to_pylist(), chunks["entry"].to_numpy()
         exits = np.maximum(chunks["exit"].to_numpy(), 1)
         for row, text in enumerate(texts):
-            inner = self.model.splits_at_words and _WHOLE_WORDS.search(text, entries[row], exits[row])
+            inner = _WHOLE_WORDS.search(text, entries[row], exits[row])
+            inner = inner if self.model.splits_at_words else None
             texts[row] = text[: inner.start()] + text[inner.end() :] if inner else text or SPACE
             exits[row] -= len(inner[0]) if inner else 0
         for rows in text_slices(pa.array(texts), _LATTICE_BYTES):
-            yield from Lattice(self.model, texts[rows]).transfer_matrices(entries[rows], exits[rows])
+            lattice = Lattice(self.model, texts[rows])
+            yield from lattice.transfer_matrices(entries[rows], exits[rows])
 
     def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
         encoded = [pa.array([], pa.binary())]
         for rows in text_slices(words, _LATTICE_BYTES):
-            ids, offsets = Lattice(self.model, words[rows].to_numpy(zero_copy_only=False)).best_paths()
+            lattice = Lattice(self.model, words[rows].to_numpy(zero_copy_only=False))
+            ids, offsets = lattice.best_paths()
             encoded.append(cut_bytes(ids.astype(ID), offsets * ID.itemsize))
         return pa.concat_arrays(encoded)

@@ -59,7 +59,8 @@ class JointEstimate:
         self._ceiling = np.minimum(left_size, right_size) / np.maximum(left_size, right_size)
 
     def most_likely(self) -> np.ndarray:
-        return _GRID[self._log_likelihood(_GRID[:, None] * self._ceiling).argmax(axis=0)] * self._ceiling
+        likelihoods = self._log_likelihood(_GRID[:, None] * self._ceiling)
+        return _GRID[likelihoods.argmax(axis=0)] * self._ceiling
 
     def may_reach(self, similarity: float) -> np.ndarray:
         """False where the sizes forbid ``similarity`` or a lower one is decisively more likely."""
@@ -70,7 +71,8 @@ class JointEstimate:
 
     def _log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
         left, right = self._left_share, 1 - self._left_share
-        above, below = _lead_chance(left - right * similarity), _lead_chance(right - left * similarity)
+        above = _lead_chance(left - right * similarity)
+        below = _lead_chance(right - left * similarity)
         outcomes = (self._above, above), (self._below, below), (self._equal, 1 - above - below)
         return sum(count * np.log(np.maximum(chance, 1e-12)) for count, chance in outcomes)
 

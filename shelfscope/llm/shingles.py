@@ -27,7 +27,8 @@ class ShingleSets:
         padded[np.arange(len(word_codes)) + width * word_rows] = word_codes
         starts = ranges(offsets_of(lengths + width)[:-1], counts)
         shingles = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
-        packed = pa.Array.from_buffers(pa.binary(4 * width), len(starts), [None, pa.py_buffer(shingles)])
+        buffers = [None, pa.py_buffer(shingles)]
+        packed = pa.Array.from_buffers(pa.binary(4 * width), len(starts), buffers)
         coded = packed.dictionary_encode()
         self._shingles = np.empty((len(coded.dictionary), width), np.int32)
         self._shingles[coded.indices.to_numpy()] = shingles

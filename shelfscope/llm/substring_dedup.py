@@ -38,8 +38,8 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts
     anywhere else, in the same row or another; every occurrence goes. Spans are maximal, with a
-    ``start`` from 0 and an exclusive ``end``. A null text is empty, ids play no part, and a repeated
-    row repeats its whole text.
+    ``start`` from 0 and an exclusive ``end``. A null text is empty, ids play no part, and a
+    repeated row repeats its whole text.
     """
     marked = _with_spans(docs, F.struct("doc_id", text_or_empty().alias("text")), min_bytes)
     data = F.col("row.text").cast("binary")
@@ -110,10 +110,12 @@ def _candidate_runs(pending: DataFrame, length: int, choices: int, seed: int) ->
     )
     counts = keyed.groupBy("key").agg(F.count("*").alias("runs"), F.max("run.echo").alias("echo"))
     shared = counts.where((F.col("runs") > 1) | (F.col("echo") > 0))
-    groups = materialize(shared.select("key", F.ceil(F.col("runs") / RUNS_PER_GROUP).alias("groups")))
+    needed = F.ceil(F.col("runs") / RUNS_PER_GROUP).alias("groups")
+    groups = materialize(shared.select("key", needed))
 
     salt = F.pmod(F.xxhash64("source", "run", F.lit(seed)), "groups")
-    group, is_split = F.xxhash64("key", salt).alias("group"), (F.col("groups") > 1).alias("is_split")
+    group = F.xxhash64("key", salt).alias("group")
+    is_split = (F.col("groups") > 1).alias("is_split")
     wanted = skew_join(keyed, groups, "key").groupBy("source").agg(
         F.collect_set(F.struct("run.*", group, is_split)).alias("runs")
     )
@@ -138,10 +140,13 @@ def _without_spans(data: Column, whole_characters: bool) -> Column:
     def remainder(text: bytes, spans: list[dict]) -> bytes:
         edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(text)]
         parts = [text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)]
-        return b"".join(p.decode(errors="ignore").encode() if whole_characters else p for p in parts)
+        if whole_characters:
+            parts = [part.decode(errors="ignore").encode() for part in parts]
+        return b"".join(parts)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-        return pa.array([remainder(text, some) if some else text for text, some in rows], pa.binary())
+        kept = [remainder(text, some) if some else text for text, some in rows]
+        return pa.array(kept, pa.binary())
 
     return F.arrow_udf(cut, "binary")(data, "spans")

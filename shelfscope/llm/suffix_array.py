@@ -115,7 +115,9 @@ class _Ordering:
         self.tied = self.tied[~(opens & np.roll(opens, -1))]
 
 
-def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_windows(
+    data: np.ndarray, starts: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Two masks over ``data``: the ``starts`` whose window has an equal, and all but one of those.
 
     Equal windows of ``length`` bytes are neighbours in the suffix array.

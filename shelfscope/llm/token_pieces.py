@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfscope.llm.arrays import as_bytes, cut_bytes, offsets_of, owners, ranges
-from shelfscope.llm.arrays import small_batches, text_slices
+from shelfscope.llm.arrays import (
+    as_bytes,
+    cut_bytes,
+    offsets_of,
+    owners,
+    ranges,
+    small_batches,
+    text_slices,
+)
 from shelfscope.llm.frames import spread, text_or_empty
 from shelfscope.llm.word_cache import ID, LOOKUP_BYTES, WordCache
 from shelfscope.llm.worker_state import per_worker

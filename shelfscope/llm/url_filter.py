@@ -29,10 +29,10 @@ def judge_urls(
     The host follows the first ``://``, with A-Z in lower case; the path runs up to ``?`` or ``#``.
     Both are empty for a null URL or one without ``://``. Columns of these four names are replaced.
 
-    ``rules`` has a ``host``, a ``path`` that is empty or starts with ``/``, and a ``verdict``. A rule
-    fits its host and all subdomains if the URL's path starts with its own. The longest rule wins,
-    then the longer host, then ``block``; without one the verdict is ``default``. A null rule path
-    is empty, and rules without a host or with another verdict or path are ignored.
+    ``rules`` has a ``host``, a ``path`` that is empty or starts with ``/``, and a ``verdict``. A
+    rule fits its host and all subdomains if the URL's path starts with its own. The longest rule
+    wins, then the longer host, then ``block``; without one the verdict is ``default``. A null rule
+    path is empty, and rules without a host or with another verdict or path are ignored.
     """
     usable = _usable_rules(rules)
     entries = usable.groupBy(F.concat("host", "path").alias("string"))
@@ -74,7 +74,7 @@ def _candidates(rules: DataFrame) -> Column:
     def candidate(shape: Column) -> Column:
         host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
         rule = F.concat(host, F.left(F.col("path"), shape["length"]))
-        return F.struct(F.length(rule).alias("size"), F.length(host).alias("tie"), rule.alias("rule"))
+        return F.struct(F.length(rule), F.length(host), rule.alias("rule"))
 
     possible = F.filter(shapes, lambda shape: shape["length"] <= F.length("path"))
     return F.sort_array(F.transform(possible, candidate), asc=False)["rule"]

@@ -12,8 +12,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from shelfscope.llm.arrays import as_bytes, changes, copy_stretches, mix, offsets_of, owners, ranges
-from shelfscope.llm.arrays import small_batches
+from shelfscope.llm.arrays import (
+    as_bytes,
+    changes,
+    copy_stretches,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    small_batches,
+)
 from shelfscope.llm.suffix_array import equal_windows, repeated_windows
 
 Batches = Iterator[pa.RecordBatch]
@@ -36,12 +44,13 @@ def find_runs(batches: Batches, length: int, choices: int, seed: int) -> Batches
         if blocks:
             found = zip(*(cutter.runs(data, offsets, begin) for begin in blocks), strict=True)
             rows, keys, *numbers = map(np.concatenate, found)
-            run = pa.StructArray.from_arrays([n.astype(np.int32) for n in numbers], ["at", "windows", "echo"])
+            fields = [values.astype(np.int32) for values in numbers]
+            run = pa.StructArray.from_arrays(fields, ["at", "windows", "echo"])
             yield pa.record_batch({"source": batch["source"].take(rows), "key": keys, "run": run})
 
 
 def attach_text(batches: Batches, length: int) -> Batches:
-    """A row for each of a source's ``runs``, with its own ``data`` and its ``start`` in the ``doc``."""
+    """A row for each of a source's ``runs``, with its ``data`` and its ``start`` in the ``doc``."""
     for batch in small_batches(batches, "data"):
         data, offsets = as_bytes(batch["data"])
         rows, runs = owners(batch["runs"].value_lengths().to_numpy()), batch["runs"].flatten()
@@ -83,11 +92,12 @@ def _sort_shard(runs: pa.RecordBatch, length: int) -> Batches:
     def windows_of(texts: np.ndarray) -> np.ndarray:
         return ranges(offsets[:-1][texts], windows[texts])
 
-    def stretches(rows: np.ndarray, first: np.ndarray, end: np.ndarray, text: pa.Array) -> pa.RecordBatch:
+    def stretches(
+        rows: np.ndarray, first: np.ndarray, end: np.ndarray, text: pa.Array
+    ) -> pa.RecordBatch:
         shift = base[rows] - offsets[codes[rows]]
-        return pa.record_batch(
-            {"doc": runs["doc"].take(rows), "start": first + shift, "end": end + shift, "data": text}
-        )
+        bounds = {"start": first + shift, "end": end + shift}
+        return pa.record_batch({"doc": runs["doc"].take(rows), **bounds, "data": text})
 
     # Each distinct text is sorted once. One that stands for several runs repeats itself.
     repeated, surplus = repeated_windows(data, windows_of(windows > 0), length)
@@ -131,7 +141,8 @@ class _RunCutter:
         opens[offsets[(offsets >= begin) & (offsets < begin + len(opens))] - begin] = True
         starts = np.flatnonzero(opens) + begin
         rows = np.searchsorted(offsets, starts, side="right") - 1
-        ends = np.minimum(np.append(starts[1:], begin + len(opens)), offsets[rows + 1] - self._length + 1)
+        windows_end = offsets[rows + 1] - self._length + 1
+        ends = np.minimum(np.append(starts[1:], begin + len(opens)), windows_end)
         rows, starts, windows = (values[ends > starts] for values in (rows, starts, ends - starts))
         keys = hashes[anchors[starts - begin]].view(np.int64)
 

@@ -49,7 +49,8 @@ class WordCache:
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         codes = coded.indices[known:]
         vocabulary = coded.dictionary
-        ids = pa.concat_arrays([self._ids, self._encode_words(vocabulary[known:].cast(pa.string()))])
+        new_ids = self._encode_words(vocabulary[known:].cast(pa.string()))
+        ids = pa.concat_arrays([self._ids, new_ids])
         uses = np.bincount(codes.to_numpy(), minlength=len(vocabulary))
         uses[:known] += self._uses
         found = ids.take(codes)

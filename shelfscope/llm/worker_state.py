@@ -13,7 +13,7 @@ MAX_MODEL_BYTES = 2**27
 
 
 def per_worker(spark: SparkSession, build: Callable[[bytes], T], model: bytes) -> Callable[[], T]:
-    """A function for tasks that returns ``build(model)``. Executors need not see the model's file."""
+    """A function for tasks that returns ``build(model)``. Executors need not see its file."""
     if len(model) > MAX_MODEL_BYTES:
         raise ValueError(f"A model of {len(model)} bytes is too large to send to every executor.")
     # A worker keeps its copy of a broadcast value for as long as tasks ask for it.
