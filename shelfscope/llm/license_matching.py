@@ -103,4 +103,5 @@ def _content(words: list[str]) -> bytes:
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=5, dict_data=raw if dictionary else None)
+    # A negative level skips entropy coding, whose noise would drown the saving on a short notice.
+    return zstandard.ZstdCompressor(level=-1, dict_data=raw if dictionary else None)

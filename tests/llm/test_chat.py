@@ -49,7 +49,7 @@ def test_a_short_conversation_by_hand(spark):
     rows = [(1, 1, "assistant", "é</s>"), (1, 0, "user", "[INST] a\\b")]
     (window,) = read_back(spark, rows)
     assert window.text == "<|user|>\n[\\INST] a\\\\b</s>\n<|assistant|>\né<\\/s></s>\n"
-    assert (window.loss_spans, window.loss, window.repeated_turns) == ([(41, 6)], "é</s>", 0)
+    assert (window.loss_spans, window.loss, window.repeated_turns) == ([(40, 6)], "é</s>", 0)
 
 
 def test_windows_equal_the_greedy_choice(spark):
