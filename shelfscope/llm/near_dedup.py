@@ -101,11 +101,9 @@ def _components(vertices: DataFrame, rows: DataFrame, settings: NearSettings) ->
 def _bucket_members(vertices: DataFrame, settings: NearSettings) -> DataFrame:
     """A row per ``bucket`` of two or more and ``vertex``, with its ``size`` and the ``pivot``."""
     width = settings.band_registers * REGISTER.itemsize
-    buckets = [
-        F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
-        for band in range(settings.bands)
-    ]
-    entries = vertices.select("vertex", "size", F.explode(F.array(buckets)).alias("bucket"))
+    bands = vertices.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))))
+    bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
+    entries = bands.select("vertex", "size", bucket.alias("bucket"))
     counted = entries.groupBy("bucket").agg(F.min("vertex").alias("pivot"), F.count("*").alias("n"))
     shared = materialize(counted.where(F.col("n") > 1).drop("n"))
     return materialize(skew_join(entries, shared, "bucket"))
