@@ -24,8 +24,8 @@ class BoostingSettings:
     pairs: int = 8
     pair_cycles: int = 20
     learning_rate: float = 0.05
-    penalty: float = 1.0
-    min_gain: float = 8.0
+    penalty: float = 0.1
+    min_gain: float = 0.5
 
 
 @dataclass
