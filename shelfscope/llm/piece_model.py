@@ -7,6 +7,7 @@ the BPE encoding of its text exactly if every two neighbours are the encoding of
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import numpy as np
@@ -48,8 +49,20 @@ class PieceModel:
         spans_words = re.compile(f"[^{SPACE}]{SPACE}").search
         self.splits_at_words = not any(spans_words(self._texts[i]) for i in usable)
         self._build_trie(usable)
+        self._splits_between = _never_adjacent([self._texts[i] for i in usable])
         self._pairs = np.full(_REMEMBERED_PAIRS, -1)
 
+    def forced_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Marks places in normalised UTF-8 text that no piece can span."""
+        is_cut = np.zeros(len(data), bool)
+        # Without byte pieces, a streak of unknown characters is one piece.
+        if self.byte_ids is not None:
+            is_cut[1:] = self._splits_between[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        lead, middle, last = SPACE.encode()
+        is_space = (data[:-2] == lead) & (data[1:-1] == middle) & (data[2:] == last)
+        is_cut[3:-2] |= is_space[3:] & ~is_space[:-3] & self.splits_at_words
+        return is_cut
+
     def occurrences(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of every piece in these code points, ordered by start and end.
 
@@ -115,6 +128,15 @@ def piece_surfaces(serialized: bytes) -> pa.BinaryArray:
     return pa.array([surface for piece in pieces for surface in surfaces(piece)], pa.binary())
 
 
+def _never_adjacent(pieces: list[str]) -> np.ndarray:
+    """For all pairs of bytes: whether the second starts a character and no piece holds the pair."""
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in itertools.pairwise(piece.encode())}:
+        apart[pair] = False
+    return apart.ravel()
+
+
 def _is_unigram(model: SentencePieceProcessor) -> bool:
     """Only a unigram model can list alternative encodings."""
     try:

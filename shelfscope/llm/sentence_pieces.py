@@ -21,7 +21,7 @@ from shelfscope.llm.arrays import as_bytes, cut_bytes, offsets_of, small_batches
 from shelfscope.llm.frames import spread, text_or_empty
 from shelfscope.llm.piece_lattice import Lattice, exit_states
 from shelfscope.llm.piece_model import SPACE, PieceModel, piece_surfaces
-from shelfscope.llm.word_cache import ID, LOOKUP_BYTES, WordCache
+from shelfscope.llm.word_cache import ID, WordCache
 from shelfscope.llm.worker_state import per_worker
 
 Batches = Iterator[pa.RecordBatch]
@@ -47,7 +47,7 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
     is_long = F.length("text") > chunk_chars
 
     def encode_whole(batches: Batches) -> Batches:
-        for batch in small_batches(batches, "text", LOOKUP_BYTES):
+        for batch in small_batches(batches, "text"):
             normalized = map(encoder().model.normalize, batch["text"].to_pylist())
             yield pa.record_batch({"doc": batch["doc"], "ids": encoder().encode(list(normalized))})
 
@@ -98,7 +98,7 @@ def _encode_in_chunks(texts: DataFrame, encoder: Callable[[], _Encoder], size: i
             yield pa.record_batch({"doc": batch["doc"], "chunk": batch["chunk"], **summary})
 
     def trace_back(batches: Batches) -> Batches:
-        for batch in small_batches(batches, "text", LOOKUP_BYTES):
+        for batch in small_batches(batches, "text"):
             own = [row["text"][row["entry"] : row["exit"]] for row in batch.to_pylist()]
             ids = encoder().encode(own)
             yield batch.select(["doc", "chunk", "copies"]).append_column("ids", ids)
@@ -144,7 +144,7 @@ def _scan(batches: Batches) -> Batches:
 
 
 class _Encoder:
-    """If no piece spans the start of a word, every path passes there, so words are solved apart."""
+    """Every path passes the places that no piece spans, so the words between are solved apart."""
 
     def __init__(self, serialized: bytes) -> None:
         self.model = PieceModel(serialized)
@@ -152,10 +152,7 @@ class _Encoder:
 
     def encode(self, normalized: list[str]) -> pa.ListArray:
         data, offsets = as_bytes(pa.array(normalized, pa.string()))
-        lead, middle, last = SPACE.encode()
-        spaces = np.flatnonzero((data[:-2] == lead) & (data[1:-1] == middle) & (data[2:] == last))
-        opens_word = (np.diff(spaces, prepend=-4) > 3) & self.model.splits_at_words
-        ids, bounds = self._cache.encode(data, offsets, spaces[opens_word])
+        ids, bounds = self._cache.encode(data, offsets, self.model.forced_cuts(data))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
 
     def chunks(self, text: str, size: int) -> dict[str, pa.Array]:

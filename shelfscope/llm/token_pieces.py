@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,11 +24,12 @@ from shelfscope.llm.arrays import (
     text_slices,
 )
 from shelfscope.llm.frames import spread, text_or_empty
-from shelfscope.llm.word_cache import ID, LOOKUP_BYTES, WordCache
+from shelfscope.llm.word_cache import ID, WordCache
 from shelfscope.llm.worker_state import per_worker
 
 # First bytes of the UTF-8 sequences that can be white space or control characters.
 _MAYBE_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_UNSURE, _VISIBLE, _PUNCTUATION, _ALPHANUMERIC = range(4)
 _BYTES_PER_CALL = 2**13
 
 
@@ -43,7 +46,7 @@ def token_pieces(
     encoder = per_worker(docs.sparkSession, _Encoder, Path(tokenizer_path).read_bytes())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", LOOKUP_BYTES):
+        for batch in small_batches(batches, "text"):
             ids, offsets = encoder().encode(batch["text"])
             totals = np.diff(offsets) + 1
             counts = -(-totals // capacity)
@@ -72,13 +75,26 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._opens_word = _word_openers(json.loads(definition))
+        self._kinds = _byte_kinds(json.loads(definition))
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = as_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        return self._cache.encode(data, offsets, spaces[self._opens_word[data[spaces + 1]]])
+        is_start = self._word_starts(data)
+        # An added token is matched before the pattern applies, so its text is tokenised whole.
+        for added in self._tokenizer.get_added_tokens_decoder().values():
+            for row in pc.indices_nonzero(pc.match_substring(texts, added.content)).to_pylist():
+                is_start[offsets[row] : offsets[row + 1]] = False
+        return self._cache.encode(data, offsets, is_start)
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Marks where the byte-level pattern splits, whatever else stands before or after."""
+        kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
+        visible, is_start = kinds >= _VISIBLE, np.zeros(len(data), bool)
+        is_start[:-1] = (data[:-1] == ord(" ")) & visible[1:]
+        is_start[1:] |= (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _PUNCTUATION)
+        is_start[2:] |= (kinds[:-2] > _VISIBLE) & (data[1:-1] == ord("\n")) & visible[2:]
+        return is_start
 
     def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
         ids, counts = [np.empty(0, ID)], np.zeros(len(words), np.int64)
@@ -90,20 +106,20 @@ class _Encoder:
         return cut_bytes(np.concatenate(ids), offsets_of(counts) * ID.itemsize)
 
 
-def _word_openers(definition: dict) -> np.ndarray:
-    """Marks the bytes that make the space before them the start of a token.
+def _byte_kinds(definition: dict) -> bytes:
+    """What each byte value tells about the character that it starts.
 
-    The plain byte-level pattern always splits before a space that something visible follows. With
-    any other setup nothing is marked, and texts reach the tokenizer whole.
+    With any setup but the plain byte-level one nothing is sure, and texts are tokenised whole.
     """
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    splitter = definition["pre_tokenizer"] or {}
     is_plain = (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
     )
-    opens_word = np.full(256, is_plain)
-    opens_word[_MAYBE_BLANK + [token["content"].encode()[0] for token in added]] = False
-    return opens_word
+    kinds = np.full(256, _VISIBLE, np.uint8)
+    kinds[list(string.punctuation.encode())] = _PUNCTUATION
+    kinds[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
+    kinds[_MAYBE_BLANK if is_plain else range(256)] = _UNSURE
+    return kinds.tobytes()

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfscope.llm.arrays import as_bytes, cut_bytes
 
 # Token ids travel as binary values, four little-endian bytes each.
 ID = np.dtype("<u4")
-# Every lookup hashes all remembered words again, so texts should come in slices this large.
-LOOKUP_BYTES = 2**22
-_MAX_WORDS = 2**20
-_MAX_BYTES = 2**26
+_MAX_WORDS = 600_000
+_MAX_WORD_BYTES = 48
 
 
 def tokenizer_file(name: str) -> str:
@@ -24,38 +24,41 @@ def tokenizer_file(name: str) -> str:
 
 
 class WordCache:
-    """Remembers the ids of a bounded number of words, and forgets the rarer half when full."""
+    """Remembers the ids of a bounded number of short words.
+
+    When full, it keeps the half that it met first, which are mostly the frequent ones.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.BinaryArray]) -> None:
         self._encode_words = encode_words
-        self._words = self._ids = pa.array([], pa.binary())
-        self._uses = np.zeros(0, np.int64)
+        self._ids: dict[bytes, bytes] = {}
 
     def encode(
         self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts between ``offsets``, and where each text's ids start.
 
-        ``word_starts`` are the places in ``data`` that no token can span.
+        ``word_starts`` marks places in ``data`` that no token can span.
         """
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[word_starts] = is_cut[offsets] = True
+        is_cut = np.append(word_starts, True)
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids, word_offsets = as_bytes(self._look_up(cut_bytes(data, cuts)))
         return ids.view(ID), word_offsets[np.searchsorted(cuts, offsets)] // ID.itemsize
 
     def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        codes = coded.indices[known:]
-        vocabulary = coded.dictionary
-        new_ids = self._encode_words(vocabulary[known:].cast(pa.string()))
-        ids = pa.concat_arrays([self._ids, new_ids])
-        uses = np.bincount(codes.to_numpy(), minlength=len(vocabulary))
-        uses[:known] += self._uses
-        found = ids.take(codes)
-        while len(vocabulary) > _MAX_WORDS or vocabulary.nbytes + ids.nbytes > _MAX_BYTES:
-            frequent = np.argsort(-uses)[: len(uses) // 2]
-            vocabulary, ids, uses = vocabulary.take(frequent), ids.take(frequent), uses[frequent]
-        self._words, self._ids, self._uses = vocabulary, ids, uses
-        return found
+        coded = words.dictionary_encode()
+        known = pa.array(list(map(self._ids.get, _objects(coded.dictionary))), pa.binary())
+        new_words = coded.dictionary.filter(known.is_null())
+        new_ids = self._encode_words(new_words.cast(pa.string()))
+
+        is_short = pc.less_equal(pc.binary_length(new_words), _MAX_WORD_BYTES)
+        entries = (_objects(column.filter(is_short)) for column in (new_words, new_ids))
+        self._ids.update(zip(*entries, strict=True))
+        if len(self._ids) > _MAX_WORDS:
+            self._ids = dict(itertools.islice(self._ids.items(), _MAX_WORDS // 2))
+        return pc.replace_with_mask(known, known.is_null(), new_ids).take(coded.indices)
+
+
+def _objects(values: pa.BinaryArray) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
