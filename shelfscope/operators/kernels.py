@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +12,7 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SCORES_AT_ONCE = 2**22
-_SETTLED = pa.schema({"asin": pa.string(), "wave": pa.int32(), "value": pa.float64()})
+_NEVER = 2**31 - 1
 
 
 def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -45,75 +42,26 @@ def component_roots(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"vertex": ends.dictionary, "root": ends.dictionary.take(root)})
 
 
-def remaining_waves(links: pa.Table, wave: int) -> pa.Table:
-    """Settle one group's ``waiting`` products, each once it has the settled links it ``needs``.
+def remaining_waves(links: pa.Table, wait_for_all: bool) -> pa.Table:
+    """Settle one group's ``waiting`` products at the first or last ``arrival`` of their links.
 
-    ``value`` is set on the links to products that ``wave`` has just settled.
+    A link arrives ``delay`` waves after its ``asin`` settles, and brings that product's ``value``.
     """
-    waiters, needs, frontier = defaultdict(list), {}, {}
-    for link in links.to_pylist():
-        waiters[link["asin"]].append(link["waiting"])
-        needs[link["waiting"]] = link["needs"]
-        if link["value"] is not None:
-            frontier[link["asin"]] = link["value"]
-    settled = []
-    while frontier:
-        wave += 1
-        offers = defaultdict(list)
-        for asin, value in frontier.items():
-            for waiting in waiters[asin]:
-                offers[waiting].append(value)
-        frontier = {a: fmean(values) for a, values in offers.items() if 0 < needs[a] <= len(values)}
-        for asin, values in offers.items():
-            needs[asin] -= len(values)
-        settled += [{"asin": a, "wave": wave, "value": value} for a, value in frontier.items()]
-    return pa.Table.from_pylist(settled, _SETTLED)
-
-
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix with rows of length 1, or 0."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths == 0, 1, lengths)
-
-
-def best_matches(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    """For each query ``word``, the ``count`` candidates with the most similar ``word_vector``."""
-    count = min(count, candidates.num_rows)
-    sources, targets = unit_rows(queries["word_vector"]), unit_rows(candidates["word_vector"])
-    picks, similarities = [], []
-    step = max(1, _SCORES_AT_ONCE // len(targets))
-    for start in range(0, len(sources), step):
-        scores = sources[start : start + step] @ targets.T
-        best = np.argpartition(scores, -count, axis=1)[:, -count:].copy()
-        picks.append(best)
-        similarities.append(np.take_along_axis(scores, best, axis=1))
-    return pa.table(
-        {
-            "word": queries["word"].take(np.repeat(np.arange(len(sources)), count)),
-            "synonym": candidates["word"].take(np.concatenate(picks, axis=None)),
-            "similarity": np.concatenate(similarities, axis=None).clip(-1, 1),
-        }
-    )
-
-
-def cells_in_reach(words: pa.Table, pivots: np.ndarray) -> pa.Table:
-    """One row per word and other ``cell`` that may hold a vector more similar than its ``floor``.
-
-    A cell is the set of vectors nearest to a pivot. All of another cell lies beyond the plane
-    halfway between the two pivots, so a word that is farther from this plane than from its worst
-    match so far can skip the cell.
-    """
-    home = words["cell"].to_numpy()
-    floor = words["floor"].to_numpy()
-    scores = unit_rows(words["word_vector"]) @ pivots.T
-    lead = np.take_along_axis(scores, home[:, None], axis=1) - scores
-    pivot_distance = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
-    radius = np.sqrt(1 - np.maximum(floor, 0) ** 2)
-    in_reach = lead <= pivot_distance * radius[:, None] + 1e-7
-    in_reach[np.arange(len(home)), home] = False
-    rows, cells = np.nonzero(in_reach)
-    probes = words.select(["word", "word_vector"]).take(rows)
-    return probes.append_column("cell", pa.array(cells))
+    ends = pa.concat_arrays(links["waiting"].chunks + links["asin"].chunks).dictionary_encode()
+    waiter, target = np.split(ends.indices.to_numpy(), 2)
+    size, delay = len(ends.dictionary), links["delay"].to_numpy()
+    arrival = links["arrival"].fill_null(_NEVER).to_numpy().copy()
+    offer = links["value"].fill_null(0.0).to_numpy().copy()
+    needs = np.bincount(waiter, minlength=size) if wait_for_all else np.ones(size, np.int64)
+    wave, total, offers = np.full(size, _NEVER, np.int32), np.zeros(size), np.zeros(size)
+    while (now := arrival.min()) < _NEVER:
+        due = np.flatnonzero(arrival == now)
+        arrival[due] = _NEVER
+        due = due[wave[waiter[due]] == _NEVER]
+        np.add.at(total, waiter[due], offer[due])
+        np.add.at(offers, waiter[due], 1)
+        wave[waiter[due][offers[waiter[due]] >= needs[waiter[due]]]] = now
+        sent = np.flatnonzero(wave[target] == now)
+        arrival[sent], offer[sent] = now + delay[sent], total[target[sent]] / offers[target[sent]]
+    found = {"asin": ends.dictionary, "wave": wave, "value": total / np.maximum(offers, 1)}
+    return pa.table(found).filter(wave < _NEVER)

@@ -1,7 +1,9 @@
 """Outcomes that spread along product links, wave by wave, until nothing changes.
 
-An open link leads from a ``waiting`` product to an ``asin`` that it depends on. A settled product
-has the ``wave`` that settled it and a ``value``, the mean over the links that did so.
+An open link leads from a ``waiting`` product to an ``asin`` that it depends on. It has its
+``arrival``, with a ``value``, a ``delay`` of waves after that product settles: one wave, or more
+for a link that skips a chain. A settled product has the ``wave`` that settled it and a ``value``,
+the mean over the links that did so.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from shelfscope.operators.components import connected_components
 from shelfscope.operators.joins import is_small, skew_join
 from shelfscope.operators.kernels import remaining_waves
 from shelfscope.operators.related import links
-from shelfscope.operators.reshape import union_all
+from shelfscope.operators.reshape import small_table, union_all
 from shelfscope.workspace import materialize
 
 # The links of settled products are dropped after this many waves, or when they are many.
@@ -27,6 +29,8 @@ THIN_WAVE = 5_000
 # The most links of one connected group that a task finishes on its own.
 LINKS_PER_TASK = 200_000
 
+_SETTLED = "asin string, wave int, value double"
+
 
 def fill_prices_from_neighbors(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFrame:
     """Give each unpriced product the mean price of its neighbours, as soon as any has one.
@@ -80,82 +84,120 @@ def _products_at_risk(products: DataFrame) -> DataFrame:
 def _spread(open_links: DataFrame, seeds: DataFrame, wait_for_all: bool) -> DataFrame:
     """The ``seeds`` as wave 0, and every product that any or all of its links come to settle.
 
-    Each wave is a join with the recently settled products. When the waves first get thin, the
-    connected groups that fit a task run to their end there, so a long chain costs no job per
-    link. Larger groups go on wave by wave, without limit.
+    Each step is a join with the recently settled products. When steps get thin, the connected
+    groups that fit a task run to their end there, and in larger groups links skip the chains. So a
+    long chain never costs a job per link. Steps go on without limit.
     """
     retired = []
     recent = [materialize(seeds.select("asin", F.lit(0).alias("wave"), "value"))]
-    open_links = _with_needs(open_links, wait_for_all)
-    was_thin = False
-    for wave in itertools.count(1):
-        known = union_all(recent)
-        newest = materialize(_next_wave(open_links, known, wave))
-        size = newest.count()
-        if not size:
+    unsent = {"arrival": F.lit(None).cast("int"), "value": F.lit(None).cast("double")}
+    open_links = _with_totals(open_links.withColumns({"delay": F.lit(1)} | unsent))
+    # No product that is still waiting can settle before the earliest wave.
+    earliest, next_shortcut = 1, 1
+    for step in itertools.count(1):
+        offers = materialize(_offers(open_links, union_all(recent), earliest, wait_for_all))
+        after = F.col("wave") + F.col("final").cast("int")
+        size, earliest = offers.agg(F.count_if("final"), F.min(after)).first()
+        if earliest is None:
             break
-        got_thin = size < THIN_WAVE and not was_thin
-        if not got_thin and len(recent) < RETIRE_AFTER_WAVES and is_small(known):
-            recent.append(newest)
+        recent.append(offers.where("final").drop("final"))
+        known = union_all(recent)
+        is_thin = size < THIN_WAVE and step >= next_shortcut
+        if not is_thin and len(recent) <= RETIRE_AFTER_WAVES and is_small(known):
             continue
 
-        open_links = materialize(_with_needs(_still_open(open_links, known, newest), wait_for_all))
-        retired.append(materialize(known) if len(recent) > 1 else known)
-        recent = [newest]
-        if got_thin:
-            finished, open_links = _finish_small_groups(open_links, newest, wave)
+        retired.append(materialize(known) if len(recent) > 2 else known)
+        recent = [small_table(seeds.sparkSession, [], _SETTLED)]
+        open_links = _with_arrivals(open_links, retired[-1])
+        if wait_for_all:
+            # A link that has arrived by now will not be its product's last.
+            open_links = open_links.where(F.isnull("arrival") | (F.col("arrival") >= earliest))
+        if is_thin:
+            finished, large = _finish_small_groups(materialize(open_links), wait_for_all)
             retired.append(finished)
-            was_thin = True
-            if open_links is None:
+            if large is None:
                 break
+            open_links, next_shortcut = _skip_chains(large), 2 * step + RETIRE_AFTER_WAVES
+        open_links = materialize(_with_totals(open_links))
     return union_all(retired + recent)
 
 
-def _with_needs(open_links: DataFrame, wait_for_all: bool) -> DataFrame:
-    """Add how many of its links a product ``needs``. Its own row bounds how many it has."""
-    every_link = F.count("*").over(Window.partitionBy("waiting"))
-    return open_links.withColumn("needs", every_link if wait_for_all else F.lit(1))
+def _with_totals(open_links: DataFrame) -> DataFrame:
+    """Add each product's number of ``links`` and their least delay. Its own row bounds them."""
+    product = Window.partitionBy("waiting")
+    totals = {"links": F.count("*"), "least_delay": F.min("delay")}
+    return open_links.withColumns({name: total.over(product) for name, total in totals.items()})
 
 
-def _next_wave(open_links: DataFrame, settled: DataFrame, wave: int) -> DataFrame:
-    """The products whose needs the previous wave has met, and no earlier one had."""
-    earlier = F.count_if(F.col("wave") < wave - 1)
-    return (
-        skew_join(open_links, settled, "asin")
-        .groupBy("waiting", "needs")
-        .agg(F.count("*").alias("links"), earlier.alias("earlier"), F.avg("value").alias("value"))
-        .where((F.col("earlier") < F.col("needs")) & (F.col("needs") <= F.col("links")))
-        .select(F.col("waiting").alias("asin"), F.lit(wave).alias("wave"), "value")
-    )
+def _with_arrivals(open_links: DataFrame, settled: DataFrame) -> DataFrame:
+    """Let the links to ``settled`` products arrive, and drop those from them."""
+    joined = skew_join(open_links, settled.withColumnRenamed("value", "sent"), "asin", "left")
+    arrival = F.coalesce("arrival", F.col("wave") + F.col("delay"))
+    arrived = joined.withColumns({"arrival": arrival, "value": F.coalesce("value", "sent")})
+    done = settled.where(F.col("wave") > 0).select(F.col("asin").alias("waiting"))
+    return arrived.select(open_links.columns).join(done, "waiting", "left_anti")
 
 
-def _still_open(open_links: DataFrame, passed_on: DataFrame, newest: DataFrame) -> DataFrame:
-    """Drop the links from settled products, and those to products that have had their effect."""
-    settled = passed_on.union(newest).where(F.col("wave") > 0)
-    remaining = skew_join(open_links, passed_on, "asin", "left_anti")
-    return remaining.join(settled.select(F.col("asin").alias("waiting")), "waiting", "left_anti")
+def _offers(
+    open_links: DataFrame, settled: DataFrame, earliest: int, wait_for_all: bool
+) -> DataFrame:
+    """The wave and value that arrived links give; ``final`` if no other link can alter them."""
+    arrived = _with_arrivals(open_links, settled).where(F.isnotnull("arrival"))
+    deciding = (F.max if wait_for_all else F.min)("arrival").over(Window.partitionBy("waiting"))
+    products = arrived.withColumn("wave", deciding).groupBy("waiting", "wave")
+    complete = F.count("*") == F.max("links")
+    unbeatable = F.col("wave") < earliest + F.max("least_delay")
+    offers = products.agg(
+        F.avg(F.when(F.col("arrival") == F.col("wave"), F.col("value"))).alias("value"),
+        (complete if wait_for_all else complete | unbeatable).alias("final"),
+    ).withColumnRenamed("waiting", "asin")
+    return offers.where("final") if wait_for_all else offers
 
 
 def _finish_small_groups(
-    open_links: DataFrame, newest: DataFrame, wave: int
+    open_links: DataFrame, wait_for_all: bool
 ) -> tuple[DataFrame, DataFrame | None]:
     """All that the small connected groups will ever settle, and the links of any large ones.
 
-    A group that the newest wave does not touch can never change and is dropped.
+    A group in which no link has arrived can never change and is dropped.
     """
     members = connected_components(open_links.select("waiting", "asin").toDF("src", "dst"))
-    labelled = open_links.join(members.toDF("waiting", "label"), "waiting")
-    # A thin wave has fewer than THIN_WAVE products, and touches no more groups than that.
-    labelled = materialize(labelled.join(F.broadcast(newest.drop("wave")), "asin", "left"))
-    sizes = labelled.groupBy("label").agg(F.count("*").alias("size"), F.count("value").alias("new"))
-    touched, fits = F.col("new") > 0, F.col("size") <= LINKS_PER_TASK
-    small, large = sizes.where(touched & fits), sizes.where(touched & ~fits)
-
-    def links_of(groups: DataFrame) -> DataFrame:
-        return labelled.join(F.broadcast(groups), "label", "left_semi")
-
-    groups = links_of(small).groupBy("label")
-    finished = groups.applyInArrow(lambda group: remaining_waves(group, wave), newest.schema)
+    labelled = materialize(open_links.join(members.toDF("waiting", "label"), "waiting"))
+    fits = (F.count("*") <= LINKS_PER_TASK).alias("fits")
+    sizes = labelled.groupBy("label").agg(fits, F.count("arrival").alias("arrived"))
+    live = materialize(sizes.where(F.col("arrived") > 0))
+    small, large = live.where("fits"), live.where(~F.col("fits"))
+
+    groups = skew_join(labelled, small, "label", "left_semi").groupBy("label")
+    finished = groups.applyInArrow(lambda group: remaining_waves(group, wait_for_all), _SETTLED)
     if large.isEmpty():
         return finished, None
-    return finished, materialize(links_of(large).select(open_links.columns))
+    return finished, materialize(skew_join(labelled, large, "label", "left_semi").drop("label"))
+
+
+def _skip_chains(open_links: DataFrame) -> DataFrame:
+    """Point every link past the products that only pass on what a single other one settles.
+
+    Their pointers are doubled until no more reach the end of a chain; the rest lead into cycles.
+    """
+    single = (F.min("asin") == F.max("asin")) & (F.min("delay") == F.max("delay"))
+    relays = open_links.groupBy("waiting").agg(
+        F.min("asin").alias("asin"),
+        F.min("delay").alias("delay"),
+        (single & (F.count("arrival") == 0)).alias("moved"),
+    )
+
+    def followed(pointers: DataFrame, onward: DataFrame) -> DataFrame:
+        next_hop = onward.select("waiting", "asin", "delay").toDF("asin", "next", "further")
+        moves = {
+            "asin": F.coalesce("next", "asin"),
+            "delay": F.col("delay") + F.zeroifnull("further"),
+            "moved": F.isnotnull("next"),
+        }
+        joined = skew_join(pointers, next_hop, "asin", "left")
+        return joined.withColumns(moves).select(pointers.columns)
+
+    relays, moved_before = materialize(relays.where("moved")), None
+    while (moved := relays.where("moved").count()) not in (0, moved_before):
+        relays, moved_before = materialize(followed(relays, relays)), moved
+    return followed(open_links, relays)

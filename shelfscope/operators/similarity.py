@@ -11,18 +11,30 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.vectors import cosine
 from shelfscope.operators.integrity import key_counts
-from shelfscope.operators.kernels import best_matches, cells_in_reach, regroup, unit_rows
+from shelfscope.operators.kernels import regroup
+from shelfscope.operators.nearest import (
+    SAMPLE_PER_CENTRE,
+    best_matches,
+    cells_in_reach,
+    fit_centres,
+    nearest_centre,
+    unit_rows,
+)
 from shelfscope.operators.ranking import top_per_group
+from shelfscope.operators.reshape import small_table
 from shelfscope.workspace import materialize
 
 SYNONYMS = 10
-# Up to this many words are sent to every executor; a larger vocabulary is cut into cells.
-MAX_BROADCAST_WORDS = 500_000
+# The vocabulary is cut into cells of about this size by k-means, and tasks cluster them further.
 WORDS_PER_CELL = 100_000
-WORDS_PER_TASK = 2_000
+QUERIES_PER_TILE = 25_000
+# This bounds the centres, and with them the sample that they are fitted on.
+MAX_CELLS = 4_096
 
+_ROWS_PER_BATCH = 2_000
+_NO_FLOOR = -2.0
 _MATCHES = "word string, synonym string, similarity double"
-_PLACED = "word string, word_vector array<double>, cell long"
+_PLACED = "word string, word_vector array<double>, floor double, cell long"
 
 
 def synonyms_of(vectors: DataFrame, words: Sequence[str], count: int = SYNONYMS) -> DataFrame:
@@ -39,10 +51,8 @@ def synonyms_of(vectors: DataFrame, words: Sequence[str], count: int = SYNONYMS)
 def all_synonyms(vectors: DataFrame, count: int = SYNONYMS) -> DataFrame:
     """The ``count`` nearest other words for every word, with that word's own vector."""
     words = materialize(vectors.select("word", "word_vector"))
-    size = words.count()
-    search = _search_broadcast if size <= MAX_BROADCAST_WORDS else _search_cells
     # One extra match makes room for the word itself.
-    return _ranked(search(words, size, count + 1), count).join(words, "word")
+    return _ranked(_search_cells(words, count + 1), count).join(words, "word")
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
@@ -51,50 +61,41 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
     return top.select("word", "rank", "synonym", "similarity")
 
 
-def _search_broadcast(words: DataFrame, size: int, count: int) -> DataFrame:
-    candidates = words.sparkSession.sparkContext.broadcast(words.toArrow())
-    task_size = WORDS_PER_TASK
-
-    def search(batches):
-        for queries in regroup(batches, task_size):
-            yield from best_matches(queries, candidates.value, count).to_batches()
-
-    tasks = size // task_size + 1
-    return words.repartition(tasks, "word").mapInArrow(search, _MATCHES)
-
-
-def _search_cells(words: DataFrame, size: int, count: int) -> DataFrame:
+def _search_cells(words: DataFrame, count: int) -> DataFrame:
     """Search each word's own cell, then only the cells that could still hold something better."""
-    task_size = WORDS_PER_TASK
-    # One pivot is collected for every WORDS_PER_CELL words. Zero vectors come last: they have no
-    # direction to divide the others by.
-    is_zero = F.forall("word_vector", lambda x: x == 0)
-    shuffled = words.orderBy(is_zero, F.xxhash64("word"))
-    pivots = unit_rows(shuffled.limit(math.ceil(size / WORDS_PER_CELL)).toArrow()[1])
-    pivots = pivots[: max(1, pivots.any(axis=1).sum())]
+    cells = min(MAX_CELLS, math.ceil(words.count() / WORDS_PER_CELL))
+    if not cells:
+        return small_table(words.sparkSession, [], _MATCHES)
+    sample = words.orderBy(F.xxhash64("word")).limit(cells * SAMPLE_PER_CENTRE)
+    centres = fit_centres(unit_rows(sample.toArrow()["word_vector"]), cells)
 
     def place(batches):
-        for table in regroup(batches, task_size):
-            nearest = (unit_rows(table["word_vector"]) @ pivots.T).argmax(axis=1)
-            yield from table.append_column("cell", pa.array(nearest)).to_batches()
+        for table in regroup(batches, _ROWS_PER_BATCH):
+            homes = nearest_centre(unit_rows(table["word_vector"]), centres)
+            yield from table.append_column("cell", pa.array(homes)).to_batches()
 
     def route(batches):
-        for table in regroup(batches, task_size):
-            yield from cells_in_reach(table, pivots).to_batches()
-
-    members = materialize(words.mapInArrow(place, _PLACED))
-    at_home = materialize(_search_tiles(members, members, count))
-    floor = F.when(F.count("*") == count, F.min("similarity")).otherwise(-1.0)
+        for table in regroup(batches, _ROWS_PER_BATCH):
+            yield from cells_in_reach(table, centres).to_batches()
+
+    members = materialize(words.withColumn("floor", F.lit(_NO_FLOOR)).mapInArrow(place, _PLACED))
+    at_home = _search_tiles(members, members, count)
+    if len(centres) == 1:
+        return at_home
+    at_home = materialize(at_home)
+    scores = F.sort_array(F.collect_list("similarity"), asc=False)
+    floor = F.coalesce(F.get(scores, count - 1), F.lit(_NO_FLOOR))
     floors = at_home.groupBy("word").agg(floor.alias("floor"))
-    visitors = members.join(floors, "word").mapInArrow(route, _PLACED)
+    visitors = members.drop("floor").join(floors, "word").mapInArrow(route, _PLACED)
     return at_home.union(_search_tiles(visitors, members, count))
 
 
 def _search_tiles(queries: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Match queries with their cell's members. A crowded cell is cut into tiles on both sides."""
     sizes = key_counts("cell", query_tiles=queries, member_tiles=members)
-    tiles = {name: F.ceil(F.col(name) / WORDS_PER_CELL) for name in sizes.columns[1:]}
-    # One row per pivot.
+    limits = {"query_tiles": QUERIES_PER_TILE, "member_tiles": 2 * WORDS_PER_CELL}
+    tiles = {name: F.ceil(F.col(name) / limit) for name, limit in limits.items()}
+    # One row per cell.
     grid = materialize(sizes.withColumns(tiles).where(F.least(*tiles) > 0))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -47,7 +47,7 @@ def lowered_thresholds(spark):
             (ranking, {"SINGLE_SORT_ROWS": 3}),
             (components, {"EDGES_PER_PIECE": 16}),
             (propagation, {"LINKS_PER_TASK": 4}),
-            (similarity, {"MAX_BROADCAST_WORDS": 0, "WORDS_PER_CELL": 25}),
+            (similarity, {"WORDS_PER_CELL": 25, "QUERIES_PER_TILE": 25}),
         ]:
             stack.enter_context(mock.patch.multiple(module, **values))
         for key, value in settings.items():

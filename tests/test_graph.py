@@ -85,6 +85,26 @@ def test_a_price_and_a_delisting_reach_the_end_of_a_long_chain(spark, tmp_path):
     assert ("2999", 3000) in graph.prune_dangling_products(spark, data_dir).collect()
 
 
+def test_a_long_chain_in_a_giant_group_takes_few_steps(spark, monkeypatch):
+    stored = mock.Mock(wraps=propagation.materialize)
+    monkeypatch.setattr(propagation, "materialize", stored)
+    number, fans = F.col("id"), propagation.LINKS_PER_TASK
+    viewed = F.when(number < 3000, F.array(number - 1)).otherwise(F.lit([2998, 2999]))
+    products = spark.range(3000 + fans).select(
+        number.cast("string").alias("asin"),
+        F.when(number == 0, 4.0).alias("price"),
+        F.create_map(F.lit("also_viewed"), viewed.cast("array<string>")).alias("related"),
+    )
+    place = F.col("asin").cast("int")
+    filled = propagation.fill_prices_from_neighbors(products)
+    is_right = (F.col("fill_round") == F.least(place, F.lit(2999))) & (F.col("filled_price") == 4)
+    assert filled.where(is_right).count() == 3000 + fans
+    removed = propagation.prune_isolated_products(products)
+    is_right = F.col("removed_in_round") == F.least(place, F.lit(3000)) + 1
+    assert removed.where(is_right).count() == 3000 + fans
+    assert stored.call_count <= 2 * (math.log2(3000) + 15)
+
+
 def test_price_fill(spark, data_dir):
     products = read_rows(data_dir, PRODUCTS)
     links = viewed_links(products)
