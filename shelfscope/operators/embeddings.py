@@ -1,40 +1,50 @@
-"""Word vectors learned from product titles, and title vectors built from them."""
+"""Word vectors learned from product titles, and title vectors built from them.
+
+The model is a table with a row per word, so no machine has to hold it. The titles are hashed into
+blocks. In each pass every block trains a copy of just its own words, and the changes are merged.
+"""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import tokens
 from shelfscope.functions.vectors import zeros
 from shelfscope.operators.joins import skew_join, with_real_size
+from shelfscope.operators.skip_gram import CHANGE_UNIT, train_block
 from shelfscope.operators.splits import uniform_hash
+from shelfscope.schemas import InputError
 from shelfscope.workspace import materialize
 
-# MLlib sends the whole model to every task, so it trains at most this many words.
-MAX_TRAINED_WORDS = 2_000_000
-
-# Each training task learns from its own share of the titles, and the results are averaged. More
-# tasks are used only while each still sees a word this many times on average.
-_MIN_TASKS = 4
-_SIGHTINGS_PER_TASK = 100
-# A small corpus is passed over several times, until about this many tokens have been seen.
-_TOKENS_TO_CONVERGE = 200_000
-_MAX_PASSES = 5
+_FIRST_RATE, _LAST_RATE = 0.08, 0.02
+# The blocks' changes to a word are added up to the effect of about this many occurrences. Beyond
+# that they would overshoot, and the sum gives way to their average.
+_OCCURRENCES_PER_STEP = 20
 
 
 @dataclass(frozen=True)
 class WordSettings:
-    """The length of the vectors, the count that earns a word one, and the training seed."""
+    """The length of the vectors, the count that earns a word one, and how they are trained.
+
+    A block is swept ``sweeps`` times in each of the ``passes``.
+    """
 
     dimensions: int = 16
     min_count: int = 100
     seed: int = 102
+    passes: int = 2
+    sweeps: int = 3
+    titles_per_block: int = 5_000
+
+    def __post_init__(self) -> None:
+        if self.seed < 0 or any(value < 1 for name, value in vars(self).items() if name != "seed"):
+            raise InputError(f"Word settings must be positive; only the seed may be 0: {self}.")
 
 
 DEFAULT_SETTINGS = WordSettings()
@@ -50,17 +60,29 @@ def vocabulary(titles: DataFrame, min_count: int = DEFAULT_SETTINGS.min_count) -
 def learn_word_vectors(titles: DataFrame, settings: WordSettings = DEFAULT_SETTINGS) -> DataFrame:
     """``word``, ``occurrences`` and a word2vec ``word_vector`` for the whole ``vocabulary``.
 
-    If it exceeds ``MAX_TRAINED_WORDS``, the rarer words are placed by the trained words they share
-    titles with. Parallel training is not repeatable to the digit, so save what has to be reused.
+    The result depends on the settings and on the ids and titles, but not on their order, their
+    partitioning or the size of the cluster.
     """
-    words = materialize(vocabulary(titles, settings.min_count))
-    if words.count() <= MAX_TRAINED_WORDS:
-        return _train(titles, words, settings)
+    block_count = max(1, math.ceil(titles.count() / settings.titles_per_block))
+    lot = F.xxhash64(F.lit(settings.seed), "asin", "title")
+    blocks = titles.select(
+        F.pmod(lot, F.lit(block_count)).alias("block"),
+        lot.alias("lot"),
+        tokens(F.col("title")).alias("tokens"),
+    )
+    words = blocks.select("block", F.explode("tokens").alias("word"))
+    uses = materialize(words.groupBy("block", "word").count())
+    counted = uses.groupBy("word").agg(F.sum("count").alias("occurrences"))
+    model = counted.where(F.col("occurrences") >= settings.min_count)
+    model = materialize(model.withColumn("weights", _initial_weights(settings)))
 
-    most_frequent = words.orderBy(F.desc("occurrences")).limit(MAX_TRAINED_WORDS + 1)
-    is_rare = F.col("occurrences") <= most_frequent.agg(F.min("occurrences")).first()[0]
-    trained = materialize(_train(titles, words.where(~is_rare), settings))
-    return trained.unionByName(_place_by_context(titles, words.where(is_rare), trained, settings))
+    rates = np.linspace(_FIRST_RATE, _LAST_RATE, settings.passes * settings.sweeps)
+    for number, pass_rates in enumerate(np.split(rates, settings.passes)):
+        copies = skew_join(uses.drop("count"), model.drop("occurrences"), "word")
+        changes = _train_blocks(blocks, copies, block_count, pass_rates, [settings.seed, number])
+        model = materialize(_merged(model, changes, 2 * settings.dimensions))
+    own_half = F.slice("weights", 1, settings.dimensions).alias("word_vector")
+    return model.select("word", "occurrences", own_half)
 
 
 def title_vectors(
@@ -83,42 +105,36 @@ def title_vectors(
     )
 
 
-def _train(titles: DataFrame, words: DataFrame, settings: WordSettings) -> DataFrame:
-    """Add ``word_vector`` to ``words``, which are all the words from some count up."""
-    totals = words.agg(F.count("*"), F.sum("occurrences"), F.min("occurrences"))
-    word_count, token_count, lowest_count = totals.first()
-    if not word_count:
-        return words.withColumn("word_vector", zeros(settings.dimensions))
-    cores = titles.sparkSession.sparkContext.defaultParallelism
-    useful_tasks = token_count // word_count // _SIGHTINGS_PER_TASK
-    trainer = Word2Vec(
-        inputCol="tokens",
-        vectorSize=settings.dimensions,
-        minCount=lowest_count,
-        seed=settings.seed,
-        maxIter=min(_MAX_PASSES, math.ceil(_TOKENS_TO_CONVERGE / token_count)),
-        numPartitions=max(_MIN_TASKS, min(cores, useful_tasks)),
-    )
-    model = trainer.fit(titles.select(tokens(F.col("title")).alias("tokens")))
-    vectors = model.getVectors().select("word", vector_to_array(F.col("vector")))
-    return words.join(vectors.toDF("word", "word_vector"), "word")
+def _initial_weights(settings: WordSettings) -> Column:
+    """A small random vector for the word itself, then zeros for it as a context."""
+    size = settings.dimensions
+    places = F.sequence(F.lit(1), F.lit(size))
+    own = F.transform(places, lambda i: (uniform_hash(["word", i], settings.seed) - 0.5) / size)
+    return F.concat(own, zeros(size))
 
 
-def _place_by_context(
-    titles: DataFrame, rare: DataFrame, trained: DataFrame, settings: WordSettings
+def _train_blocks(
+    blocks: DataFrame, copies: DataFrame, block_count: int, rates: np.ndarray, seed: list[int]
 ) -> DataFrame:
-    """Give each rare word the mean vector of its titles.
-
-    A word that never meets a trained one keeps a small random vector, as it would in training.
-    """
-    size = settings.dimensions
-    contexts = title_vectors(titles, trained, size).where(F.col("known_tokens") > 0)
-    words = titles.select("asin", F.explode(tokens(F.col("title"))).alias("word"))
-    untrained = [(uniform_hash(["word"], settings.seed + i) - 0.5) / size for i in range(size)]
-    coordinates = [F.coalesce(F.avg(F.col("title_vector")[i]), untrained[i]) for i in range(size)]
-    return (
-        skew_join(words, rare, "word")
-        .join(contexts, "asin", "left")
-        .groupBy("word", "occurrences")
-        .agg(F.array(coordinates).alias("word_vector"))
-    )
+    """Each block's ``change`` to each ``word`` that it has a copy of."""
+
+    def train(titles, words):
+        if not words.num_rows:
+            return pa.table({})
+        random = np.random.default_rng([*seed, words["block"][0].as_py()])
+        return train_block(titles, words, rates, random)
+
+    # Blocks are small but slow, so Spark must not merge their partitions by size.
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, 2 * block_count - 1)
+    titles, words = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, copies))
+    return titles.cogroup(words).applyInArrow(train, "word string, change array<long>")
+
+
+def _merged(model: DataFrame, changes: DataFrame, width: int) -> DataFrame:
+    totals = F.expr(f"array({', '.join(f'sum(change[{i}])' for i in range(width))})")
+    summed = changes.groupBy("word").agg(F.count("*").alias("blocks"), totals.alias("change"))
+    steps = F.greatest(F.col("occurrences") / _OCCURRENCES_PER_STEP, F.lit(1))
+    scale = CHANGE_UNIT / F.least(steps, "blocks")
+    moved = F.zip_with("weights", "change", lambda weight, change: weight + change * scale)
+    return model.join(summed, "word").select("word", "occurrences", moved.alias("weights"))

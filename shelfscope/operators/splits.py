@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.missing import finite
+
 SEED = 102
 FIT_SHARE = 0.75
 FIT, VALIDATION = "fit", "validation"
@@ -14,7 +16,7 @@ FIT, VALIDATION = "fit", "validation"
 _BUCKETS = 256
 
 
-def uniform_hash(keys: Sequence[str], seed: int) -> Column:
+def uniform_hash(keys: Sequence[Column | str], seed: int) -> Column:
     """A number in [0, 1) that depends on the seed and the key alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
@@ -27,21 +29,44 @@ def with_split(examples: DataFrame, fit_share: float = FIT_SHARE, seed: int = SE
     return examples.withColumn("split", side)
 
 
+def content_id() -> Column:
+    """An id that examples share if their ``features`` and ``overall`` are equal.
+
+    NaN and the infinities count as null, and adding zero turns -0.0 into 0.0.
+    """
+    features = F.transform("features", lambda number: finite(number) + 0.0)
+    return F.xxhash64(F.to_json(F.struct(features, finite(F.col("overall")) + 0.0)))
+
+
+def split_by_content(
+    examples: DataFrame, fit_share: float = FIT_SHARE, seed: int = SEED
+) -> DataFrame:
+    """``features``, ``overall`` and ``split``, with non-finite numbers as null.
+
+    Equal examples share a side, so none is validated against its own copy.
+    """
+    cleaned = examples.select(
+        content_id().alias("example_id"),
+        F.transform("features", finite).alias("features"),
+        finite(F.col("overall")).alias("overall"),
+    )
+    return with_split(cleaned, fit_share, seed).drop("example_id")
+
+
 def hash_bucket(keys: Sequence[str], seed: int) -> Column:
     """One of a fixed number of random buckets. Rows with equal keys share theirs."""
     return F.floor(uniform_hash(keys, seed) * _BUCKETS)
 
 
-def buckets_to_hold_out(counts: DataFrame, share: float) -> list[int]:
-    """Buckets that hold just under ``share`` of the rows, given ``rows`` per ``bucket``.
+def buckets_to_hold_out(sizes: Mapping[int, int], share: float) -> list[int]:
+    """Buckets that hold just under ``share`` of the rows, given the rows per bucket.
 
     A threshold on the hash would miss the share by far if one key held a third of the rows. Here
     a bucket that no longer fits is passed over.
     """
-    sizes = sorted(counts.groupBy("bucket").agg(F.sum("rows")).collect())
-    room = share * sum(rows for _, rows in sizes)
+    room = share * sum(sizes.values())
     chosen = []
-    for bucket, rows in sizes:
+    for bucket, rows in sorted(sizes.items()):
         if rows <= room:
             chosen.append(bucket)
             room -= rows
