@@ -16,7 +16,7 @@ from shelfscope.operators.reshape import small_table
 from shelfscope.operators.trees import EXAMPLE_COLUMNS
 from shelfscope.sources.reports import load_report
 from shelfscope.sources.store import Store
-from shelfscope.sources.tables import open_input
+from shelfscope.sources.tables import as_parquet, is_parquet, open_input
 
 _INPUTS_FILE = "paths.json"
 
@@ -38,8 +38,9 @@ def run_all_reports(
     A report is finished once it is committed, and a later run on the same inputs starts only the
     others. Reports run side by side, because the model fits leave most of a cluster idle.
     """
-    _check_inputs(spark, reviews, products, titles, train, test)
-    _claim_output(spark, output, [reviews, products, titles, train, test])
+    given = [reviews, products, titles, train, test]
+    reviews, products, titles, train, test = _checked_inputs(spark, given)
+    _claim_output(spark, output, given)
     inputs = {
         catalog_reports.catalog_overview: [products],
         catalog_reports.rating_report: [reviews, products],
@@ -72,16 +73,20 @@ def run_all_reports(
     return small_table(spark, rows, "position int, report string, rows_covered long")
 
 
-def _check_inputs(
-    spark: SparkSession, reviews: str, products: str, titles: str, train: str, test: str
-) -> None:
-    open_input(spark, reviews, schemas.REVIEWS.select(["asin", "overall"]))
-    open_input(spark, train, schemas.TRAIN_EXAMPLES.select(EXAMPLE_COLUMNS))
-    open_input(spark, test, schemas.TEST_EXAMPLES.select(EXAMPLE_COLUMNS))
-    catalog = open_input(spark, products, schemas.PRODUCTS)
-    processed = open_input(spark, titles, schemas.PRODUCT_PROCESSED)
-    require_key(catalog, "asin", schemas.PRODUCTS.name)
-    require_key(processed, "asin", schemas.PRODUCT_PROCESSED.name)
+def _checked_inputs(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The five inputs as Parquet, so that no report has to parse CSV again."""
+    tables = [
+        schemas.REVIEWS.select(["asin", "overall"]),
+        schemas.PRODUCTS,
+        schemas.PRODUCT_PROCESSED,
+        schemas.TRAIN_EXAMPLES.select(EXAMPLE_COLUMNS if is_parquet(spark, paths[3]) else None),
+        schemas.TEST_EXAMPLES.select(EXAMPLE_COLUMNS),
+    ]
+    checked = [as_parquet(spark, path, table) for path, table in zip(paths, tables, strict=True)]
+    for path, table in zip(checked, tables, strict=True):
+        if table in (schemas.PRODUCTS, schemas.PRODUCT_PROCESSED):
+            require_key(open_input(spark, path, table), "asin", table.name)
+    return checked
 
 
 def _claim_output(spark: SparkSession, output: str, paths: list[str]) -> None:

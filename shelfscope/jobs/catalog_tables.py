@@ -26,7 +26,7 @@ def prepare_titles(spark: SparkSession, products: str, output: str) -> DataFrame
 
 def build_feature_table(spark: SparkSession, reviews: str, products: str, output: str) -> DataFrame:
     """Save rating, rank, neighbour and filled-in features with one row per product."""
-    catalog = open_input(spark, products, PRODUCTS, reread=True)
+    catalog = open_input(spark, products, PRODUCTS)
     require_key(catalog, "asin", PRODUCTS.name)
     ratings = open_input(spark, reviews, REVIEWS.select(["asin", "overall"]))
     return save_table(product_features(ratings, catalog), output, "product_features")

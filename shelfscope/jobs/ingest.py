@@ -12,14 +12,18 @@ from shelfscope.sources.store import save_table
 from shelfscope.sources.tables import open_records
 
 
-def ingest_reviews(spark: SparkSession, records: str, output: str) -> DataFrame:
+def ingest_reviews(
+    spark: SparkSession, records: str, output: str, export_names: bool = False
+) -> DataFrame:
     """Load the review files that the output has not seen, and quarantine their bad records."""
-    return _ingest(open_records(spark, records), DeliveryStore(spark, output, REVIEWS))
+    return _ingest(records, DeliveryStore(spark, output, REVIEWS, export_names))
 
 
-def ingest_products(spark: SparkSession, records: str, output: str) -> DataFrame:
+def ingest_products(
+    spark: SparkSession, records: str, output: str, export_names: bool = False
+) -> DataFrame:
     """Load the product files that the output has not seen, and quarantine their bad records."""
-    return _ingest(open_records(spark, records), DeliveryStore(spark, output, PRODUCTS_RAW))
+    return _ingest(records, DeliveryStore(spark, output, PRODUCTS_RAW, export_names))
 
 
 def validate_deliveries(
@@ -36,7 +40,7 @@ def validate_deliveries(
     return save_table(stack("source", rejected), output, QUARANTINE)
 
 
-def _ingest(records: DataFrame, store: DeliveryStore) -> DataFrame:
+def _ingest(records: str, store: DeliveryStore) -> DataFrame:
     with store.commit() as draft:
-        store.write_files(draft, records)
+        store.write_files(draft, open_records(store.spark, records))
     return store.rows()

@@ -12,18 +12,24 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numeric import zero_if_noise
 from shelfscope.jobs.depth_search import DEPTHS, compare_depths
 from shelfscope.operators import trees
-from shelfscope.operators.embeddings import DEFAULT_SETTINGS, learn_word_vectors
-from shelfscope.operators.encoding import index_categories, mean_vectors, principal_components
+from shelfscope.operators.embeddings import DEFAULT_SETTINGS, WordSettings, learn_word_vectors
+from shelfscope.operators.encoding import (
+    COMPONENTS,
+    index_categories,
+    mean_vectors,
+    principal_components,
+)
 from shelfscope.operators.reshape import small_table
 from shelfscope.operators.similarity import synonyms_of
 from shelfscope.operators.splits import SEED
 from shelfscope.schemas import PRODUCT_PROCESSED, TEST_EXAMPLES, TRAIN_EXAMPLES, InputError, Table
-from shelfscope.sources.reports import save_report
+from shelfscope.sources.reports import REPORT_FILE, save_report
+from shelfscope.sources.store import Store
 from shelfscope.sources.tables import open_examples, open_input
-from shelfscope.workspace import materialize
 
 QUERY_WORDS = ("piano", "rice", "laptop")
 
+_MEAN_VECTORS = "mean_vectors"
 # The keys under which the two mean vectors are saved.
 _VECTOR_KEYS = {"one_hot": "meanVector_categoryOneHot", "pca": "meanVector_categoryPCA"}
 
@@ -31,7 +37,11 @@ _log = logging.getLogger(__name__)
 
 
 def title_embedding_report(
-    spark: SparkSession, titles: str, output: str, words: Sequence[str] = QUERY_WORDS
+    spark: SparkSession,
+    titles: str,
+    output: str,
+    words: Sequence[str] = QUERY_WORDS,
+    settings: WordSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Learn word vectors from titles and save the ten nearest words for each query word.
 
@@ -39,8 +49,8 @@ def title_embedding_report(
     """
     if not words:
         raise InputError("Give at least one query word.")
-    table = open_input(spark, titles, PRODUCT_PROCESSED.select(["asin", "title"]), reread=True)
-    vectors = materialize(learn_word_vectors(table))
+    table = open_input(spark, titles, PRODUCT_PROCESSED.select(["asin", "title"]))
+    vectors = learn_word_vectors(table, settings)
     found = synonyms_of(vectors, words).withColumnRenamed("word", "query_word")
     asked = small_table(spark, [(word,) for word in dict.fromkeys(words)], "query_word string")
     totals = {"count_total": table.count(), "size_vocabulary": vectors.count()}
@@ -56,25 +66,27 @@ def title_embedding_report(
     return save_report(report, output, layout)
 
 
-def category_encoding_report(spark: SparkSession, titles: str, output: str) -> DataFrame:
-    """Save the mean one-hot category vector and the mean of its 15 principal components."""
+def category_encoding_report(
+    spark: SparkSession, titles: str, output: str, components: int = COMPONENTS
+) -> DataFrame:
+    """Save the mean one-hot category vector and the mean of its principal components."""
     index = index_categories(open_input(spark, titles, PRODUCT_PROCESSED.select(["category"])))
-    report = mean_vectors(index, principal_components(index)).withColumns(
+    report = mean_vectors(index, principal_components(index, components)).withColumns(
         {
             "magnitude": zero_if_noise(F.abs("mean_value")),
             "count_total": F.lit(index.labelled_rows).cast("long"),
         }
     )
-
-    def layout(rows: list[Row]) -> dict[str, Any]:
+    store = Store(spark, output)
+    with store.commit() as draft:
+        means = draft.write_and_read(_MEAN_VECTORS, report).orderBy("position")
         vectors = {
-            key: [row.mean_value for row in sorted(rows) if row.vector_name == name]
+            key: means.where(F.col("vector_name") == name).select("mean_value")
             for name, key in _VECTOR_KEYS.items()
         }
-        return {"count_total": index.labelled_rows} | vectors
-
-    refused = {"null_category": index.refused_rows}
-    return save_report(report, output, layout, {"refused_rows.json": refused})
+        draft.write_json(REPORT_FILE, {"count_total": index.labelled_rows} | vectors)
+        draft.write_json("refused_rows.json", {"null_category": index.refused_rows})
+    return store.read_latest(_MEAN_VECTORS, report.schema)
 
 
 def rating_model_report(spark: SparkSession, train: str, test: str, output: str) -> DataFrame:
@@ -104,9 +116,5 @@ def _usable(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def _synonyms(rows: list[Row], word: str) -> list[tuple[str, float]]:
     ranked = sorted(row for row in rows if row.query_word == word and row.rank > 0)
     if not ranked:
-        _log.warning(
-            "%r has no synonyms: it is not among the words seen %d times, or is the only one.",
-            word,
-            DEFAULT_SETTINGS.min_count,
-        )
+        _log.warning("%r has no synonyms: it is too rare for a vector, or the only word.", word)
     return [(row.synonym, row.similarity) for row in ranked]

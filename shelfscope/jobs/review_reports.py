@@ -1,4 +1,7 @@
-"""Reports on the reviews and the raw catalogue as they were delivered."""
+"""Reports on the reviews and the raw catalogue as they were delivered.
+
+With CSV input, a report's commit also holds the record counts and a quarantine of unsound records.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +11,23 @@ from collections import defaultdict
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.operators.audit import audit
 from shelfscope.operators.cleaning import missing_to_null
 from shelfscope.operators.ratings import product_ratings
+from shelfscope.operators.reshape import small_table, stack
 from shelfscope.operators.reviewers import METRICS, PROFILE_INPUTS, reviewer_profiles
 from shelfscope.operators.statistics import DESCRIPTION, describe, describe_columns, round_numbers
-from shelfscope.schemas import EXPORT_NAMES, PRODUCTS_RAW, REVIEWS
-from shelfscope.sources.reports import computed, save_report
-from shelfscope.sources.tables import open_input
-
+from shelfscope.schemas import EXPORT_NAMES, PRODUCT_CSV, PRODUCTS_RAW, REVIEW_CSV, REVIEWS, Table
+from shelfscope.sources.csv_files import CheckedCsv, check_csv, read_csv
+from shelfscope.sources.delivery_store import QUARANTINE
+from shelfscope.sources.reports import REPORT_FILE, computed, save_report
+from shelfscope.sources.store import Store
+from shelfscope.sources.tables import is_parquet, open_input, open_records
+
+RECORD_COUNTS = "records.json"
+_ANSWERS = "answers"
 # The keys under which the DESCRIPTION statistics are saved.
 _DESCRIPTION_KEYS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
@@ -26,39 +36,98 @@ _log = logging.getLogger(__name__)
 
 def reviewer_report(spark: SparkSession, reviews: str, output: str) -> DataFrame:
     """Describe how reviewers' activity, ratings, first year and votes are distributed."""
-    delivered = open_input(spark, reviews, REVIEWS.select(PROFILE_INPUTS))
-    profiles = reviewer_profiles(missing_to_null(delivered, ["reviewer_id", "asin"]))
-    described = describe_columns(profiles, METRICS, "metric")
-    report = round_numbers(described.select("metric", *DESCRIPTION))
-    return save_report(report, output, lambda rows: {row.metric: _description(row) for row in rows})
+    delivered, checked = _open(spark, reviews, REVIEWS.select(PROFILE_INPUTS))
+    report = _describe_reviewers(delivered)
+    return save_report(report, output, _reviewer_document, _account_for(checked))
 
 
 def product_review_count_report(spark: SparkSession, reviews: str, output: str) -> DataFrame:
     """Describe how the number of ratings per reviewed product is distributed."""
-    delivered = open_input(spark, reviews, REVIEWS.select(["asin", "overall"]))
-    report = describe(product_ratings(missing_to_null(delivered)), "count_rating")
-    return save_report(report.select(*DESCRIPTION), output, lambda rows: _description(rows[0]))
+    delivered, checked = _open(spark, reviews, REVIEWS.select(["asin", "overall"]))
+    described = describe(product_ratings(missing_to_null(delivered)), "count_rating")
+    report = described.select(*DESCRIPTION)
+    return save_report(report, output, lambda rows: _description(rows[0]), _account_for(checked))
 
 
 def quality_audit(spark: SparkSession, reviews: str, products: str, output: str) -> DataFrame:
     """Audit reviews and the raw catalogue: missing values, prices, categories and broken links."""
     started = time.monotonic()
-    listings = open_input(spark, products, PRODUCTS_RAW, reread=True)
-    answers = computed(audit(open_input(spark, reviews, REVIEWS), listings))
-    seconds = time.monotonic() - started
-    _log.info("The audit took %.2f seconds.", seconds)
-    return save_report(answers, output, _audit_document, {"run.json": {"seconds": seconds}})
+    delivered, checked_reviews = _open(spark, reviews, REVIEWS)
+    listings, checked_listings = _open(spark, products, PRODUCTS_RAW)
+    store = Store(spark, output)
+    with store.commit() as draft:
+        answers = draft.write_and_read(_ANSWERS, audit(delivered, listings))
+        seconds = time.monotonic() - started
+        _log.info("The audit took %.2f seconds.", seconds)
+        draft.write_all({REPORT_FILE: _audit_document(answers), "run.json": {"seconds": seconds}})
+        draft.write_all(_account_for(checked_reviews | checked_listings))
+    return store.read_latest(_ANSWERS, answers.schema)
+
+
+def delivery_reports(
+    spark: SparkSession, review_records: str, product_records: str, output: str
+) -> DataFrame:
+    """Save the reviewer report and the audit of two CSV deliveries, accounting for every record.
+
+    Returns both reports and the record counts as one value per section and item.
+    """
+    reviews = check_csv(open_records(spark, review_records), REVIEWS)
+    listings = check_csv(open_records(spark, product_records), PRODUCTS_RAW)
+    checked = {REVIEW_CSV.name: reviews, PRODUCT_CSV.name: listings}
+    reviewers = computed(_describe_reviewers(reviews.rows))
+    store = Store(spark, output)
+    with store.commit() as draft:
+        answers = draft.write_and_read(_ANSWERS, audit(reviews.rows, listings.rows))
+        draft.write_json("reviewer_report.json", _reviewer_document(reviewers.collect()))
+        draft.write_json("quality_audit.json", _audit_document(answers))
+        draft.write_all(_account_for(checked))
+
+    counts = [(name, *entry) for name, csv in checked.items() for entry in csv.counts.items()]
+    return (
+        small_table(spark, counts, "section string, item string, value long")
+        .union(reviewers.unpivot("metric", None, "item", "value"))
+        .union(store.read_latest(_ANSWERS, answers.schema))
+    )
+
+
+def _open(spark: SparkSession, path: str, table: Table) -> tuple[DataFrame, dict[str, CheckedCsv]]:
+    """An input's rows and, if it is CSV, the outcome of its check under the table's name."""
+    if is_parquet(spark, path):
+        return open_input(spark, path, table), {}
+    checked = read_csv(spark, path, table)
+    return checked.rows, {table.name: checked}
+
+
+def _account_for(checked: dict[str, CheckedCsv]) -> dict[str, Any]:
+    if not checked:
+        return {}
+    return {
+        RECORD_COUNTS: {name: csv.counts for name, csv in checked.items()},
+        QUARANTINE: stack("source", {name: csv.rejected for name, csv in checked.items()}),
+    }
+
+
+def _describe_reviewers(reviews: DataFrame) -> DataFrame:
+    profiles = reviewer_profiles(missing_to_null(reviews, ["reviewer_id", "asin"]))
+    described = describe_columns(profiles, METRICS, "metric")
+    return round_numbers(described.select("metric", *DESCRIPTION))
 
 
 def _description(row: Row) -> dict[str, Any]:
     return {key: row[name] for key, name in zip(_DESCRIPTION_KEYS, DESCRIPTION, strict=True)}
 
 
-def _audit_document(rows: list[Row]) -> dict[str, Any]:
+def _reviewer_document(rows: list[Row]) -> dict[str, Any]:
+    return {row.metric: _description(row) for row in rows}
+
+
+def _audit_document(stored: DataFrame) -> dict[str, Any]:
+    """Question 4 has a row per category, so it stays a table; the other answers are few."""
+    per_category = F.col("question") == "q4"
     answers = defaultdict(dict)
-    for question, item, value in rows:
+    for question, item, value in stored.where(~per_category).collect():
         answers[question][item] = value
-    by_count = sorted(answers["q4"].items(), key=lambda entry: (-entry[1], entry[0]))
+    counts = stored.where(per_category).select("item", F.col("value").cast("long"))
     return {
         "q1": {
             table: {EXPORT_NAMES.get(name, name): v for name, v in answers[f"q1_{table}"].items()}
@@ -66,7 +135,7 @@ def _audit_document(rows: list[Row]) -> dict[str, Any]:
         },
         "q2": answers["q2"][""],
         "q3": answers["q3"],
-        "q4": {category: int(count) for category, count in by_count},
+        "q4": counts.orderBy(F.desc("value"), "item"),
         "q5": int(answers["q5"][""]),
         "q6": int(answers["q6"][""]),
     }

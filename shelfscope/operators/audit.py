@@ -79,7 +79,7 @@ def listings_per_category(listings: DataFrame) -> DataFrame:
 def related_link_check(listings: DataFrame) -> DataFrame:
     """Question 6: is some listing isolated, having relations but not one id that exists?"""
     # Listings have no key, but equal text gives an equal answer, so its digest serves as one.
-    texts = listings.select("related").dropna()
+    texts = listings.select("related").dropna().distinct()
     maps = evaluate_once(texts, {"value": decoded("related")}).select(
         F.unhex(F.sha2("related", 256)).alias("digest"), F.col("value").alias("related")
     )

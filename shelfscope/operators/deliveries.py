@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions import csv_text
 from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.operators.reshape import evaluate_once
-from shelfscope.schemas import Table
+from shelfscope.schemas import EXPORT_NAMES, Table
 
 RECORD_KEY = ("file_name", "record_no")
 
@@ -25,6 +25,7 @@ NO_HEADER = "no_header"
 BAD_QUOTING = "bad_quoting"
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
+REASONS = (NO_HEADER, BAD_QUOTING, FIELD_COUNT, BAD_NUMBER)
 
 
 def check_records(
@@ -32,15 +33,17 @@ def check_records(
     table: Table,
     columns: Sequence[str] | None = None,
     headers: DataFrame | None = None,
+    export_names: bool = False,
 ) -> DataFrame:
     """Every record with its ``status`` and the typed ``columns`` of ``table``, by default all.
 
     The status is ``header``, ``sound`` or the first check that the record fails. ``headers``
-    replaces the records' own ``usable_headers`` when some arrived earlier.
+    replaces the records' own ``file_headers`` when some arrived earlier. With ``export_names``, a
+    header may also spell a column as shop exports do, such as ``reviewerID``.
     """
     wanted = table.select(columns)
     names = [name for name in table.columns if name in wanted.columns + table.numeric_columns]
-    layouts = _layouts(usable_headers(records) if headers is None else headers, names)
+    layouts = _layouts(file_headers(records) if headers is None else headers, names, export_names)
 
     record, fields = F.col("record_text"), F.col("_fields")
     bound = skew_join(records, with_real_size(layouts), "file_name", "left")
@@ -63,14 +66,16 @@ def check_records(
 
 
 def file_headers(records: DataFrame) -> DataFrame:
-    """``file_name`` and ``header`` of every record 0. A badly quoted header is null."""
-    record = F.col("record_text")
-    header = F.when(csv_text.is_well_quoted(record, csv_text.split_fields(record)), record)
-    return records.where(F.col("record_no") == 0).select("file_name", header.alias("header"))
+    """``file_name`` and ``header`` of every record 0."""
+    headers = records.where(F.col("record_no") == 0)
+    return headers.select("file_name", F.col("record_text").alias("header"))
 
 
-def usable_headers(records: DataFrame) -> DataFrame:
-    return file_headers(records).dropna()
+def foreign_files(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The files whose header holds none of these names, in either spelling."""
+    layouts = _layouts(file_headers(records), names, export_names=True)
+    positions = F.array([F.col("_positions")[name] for name in names])
+    return layouts.where(F.array_max(positions) < 0).select("file_name")
 
 
 def sound_rows(checked: DataFrame) -> DataFrame:
@@ -84,11 +89,17 @@ def rejected_records(checked: DataFrame) -> DataFrame:
     return rejected.select(*RECORD_KEY, F.col("status").alias("reason"), "record_text")
 
 
-def _layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per file, the header's width and the first position of each name in it, or -1."""
-    titles = F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote)
-    titled = headers.select("file_name", titles.alias("titles"))
-    positions = [(F.array_position("titles", name) - 1).cast("int").alias(name) for name in names]
-    return titled.select(
-        "file_name", F.array_size("titles").alias("_width"), F.struct(positions).alias("_positions")
-    )
+def _layouts(headers: DataFrame, names: Sequence[str], export_names: bool) -> DataFrame:
+    """Per well-quoted header, its width and the first position of each name in it, or -1."""
+
+    def position(name: str) -> Column:
+        spellings = [name, EXPORT_NAMES.get(name, name)] if export_names else [name]
+        matches = F.transform("titles", lambda title: title.isin(spellings))
+        return (F.array_position(matches, True) - 1).cast("int").alias(name)
+
+    header = F.col("header")
+    fields = csv_text.split_fields(header)
+    usable = headers.where(csv_text.is_well_quoted(header, fields))
+    titled = usable.select("file_name", F.transform(fields, csv_text.unquote).alias("titles"))
+    positions = F.struct(*map(position, names)).alias("_positions")
+    return titled.select("file_name", F.array_size("titles").alias("_width"), positions)

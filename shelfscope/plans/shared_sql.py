@@ -7,7 +7,7 @@ shortcuts of the Spark plans instead of repeating them.
 from __future__ import annotations
 
 from shelfscope.functions.missing import MISSING_TOKENS
-from shelfscope.schemas import Table
+from shelfscope.schemas import EXPORT_NAMES, Table
 
 TOP_CATEGORY = "nullif(categories[1][1], '')"
 REVIEW_YEAR = """CASE WHEN isfinite(unix_review_time)
@@ -68,10 +68,13 @@ def profiles(reviews: str) -> str:
     FROM {reviews} WHERE reviewer_id IS NOT NULL GROUP BY reviewer_id"""
 
 
-def checked_records(delivery: Table, table: Table) -> str:
+def checked_records(delivery: Table, table: Table, export_names: bool = False) -> str:
     """Every record but the headers, with its typed fields and its ``reason`` for rejection."""
+    spellings = EXPORT_NAMES if export_names else {}
     cells = ", ".join(
-        f"r.fields[list_position(h.fields, '{name}')] AS {name}" for name in table.columns
+        f"""r.fields[least(list_position(h.fields, '{name}'),
+            list_position(h.fields, '{spellings.get(name, name)}'))] AS {name}"""
+        for name in table.columns
     )
     values = ", ".join(
         f"TRY_CAST({not_token(f.name)} AS {f.dataType.simpleString()}) AS {f.name}"

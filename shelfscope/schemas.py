@@ -114,3 +114,8 @@ EXPORT_NAMES = {
     "sales_rank": "salesRank",
     "im_url": "imUrl",
 }
+
+
+def whole_table(table: Table) -> Table:
+    """The declared table that ``table`` may be a selection of."""
+    return next((declared for declared in TABLES if declared.name == table.name), table)

@@ -1,97 +1,64 @@
-"""Headed CSV files, read with declared types that bind by column name."""
+"""Headed CSV files, read with declared types that bind by column name.
+
+One rule holds for files of every size: a record is either sound and typed, or rejected and counted.
+"""
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-from functools import reduce
-from typing import NamedTuple
-from urllib.parse import unquote
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.csv_text import typed_value
 from shelfscope.functions.literals import decode_literal
-from shelfscope.schemas import EXPORT_NAMES, InputError, Table
+from shelfscope.operators import deliveries
+from shelfscope.schemas import InputError, Table, whole_table
 from shelfscope.sources.csv_records import read_records
-from shelfscope.sources.filesystem import literal_path
+from shelfscope.workspace import materialize
 
-# One task reads a file of up to this size, which is the cheapest way when fields may span lines.
-MAX_UNSPLIT_BYTES = 2**30
+_log = logging.getLogger(__name__)
 
-# A quoted field can span lines only where a line has an odd number of quotes.
-_EVEN_QUOTES = r'\A(?>[^"]*)(?:"(?>[^"]*)"(?>[^"]*))*+\z'
 
+@dataclass(frozen=True)
+class CheckedCsv:
+    """The sound ``rows``, the ``rejected`` records, and the ``counts`` of both by outcome."""
 
-class _Layout(NamedTuple):
-    header: str
-    is_split: bool
-    spans_lines: bool
+    rows: DataFrame
+    rejected: DataFrame
+    counts: dict[str, int]
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table) -> CheckedCsv:
     """Read the columns of ``table`` from a CSV file, folder or glob.
 
-    Every file binds by its own header, in the table's spelling or the export's. Unknown columns
-    are skipped and absent ones are null, as are missing tokens and values of the wrong type.
+    A file whose header names no column of the table is taken for a mistake and refused.
+    """
+    records, names = read_records(spark, path), whole_table(table).columns
+    for (file_name,) in deliveries.foreign_files(records, names).take(1):
+        raise InputError(f"The first line of {file_name} names none of {names}.")
+    return check_csv(records, table)
+
+
+def check_csv(records: DataFrame, table: Table) -> CheckedCsv:
+    """Parse ``records`` once. Every file binds by its own header, in either spelling of the names.
+
+    Whether a record is sound does not depend on which columns are asked for.
     """
-    parts = [
-        _read_layout(spark, layout, files, table)
-        for layout, files in _files_by_layout(spark, path).items()
-    ]
-    if not parts:
-        raise InputError(f"{path} holds no CSV header.")
-    return reduce(DataFrame.union, parts)
-
-
-def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Group the files that one scan can read together. One row per listed file is collected."""
-    line = F.col("value")
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        (F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).alias("large"),
-        F.monotonically_increasing_id().alias("place"),
-        line,
-    )
-    files = lines.groupBy("file_path").agg(
-        F.min_by(line, F.struct("block", "place")),
-        F.bool_or(F.col("large") & (F.col("block") > 0)),
-        F.bool_or(F.col("large") & ~line.rlike(_EVEN_QUOTES)),
-    )
-    layouts = defaultdict(list)
-    for file_path, *layout in sorted(files.collect()):
-        layouts[_Layout(*layout)].append(literal_path(unquote(file_path)))
-    return layouts
-
-
-def _read_layout(spark: SparkSession, layout: _Layout, files: list[str], table: Table) -> DataFrame:
-    names = next(csv.reader([layout.header]))
-    positions = {}
-    for column in table.columns:
-        spellings = [name for name in (column, EXPORT_NAMES.get(column)) if name in names]
-        if spellings:
-            positions[column] = names.index(spellings[0])
-    if not positions:
-        raise InputError(f"The first line of {files[0]} names none of {table.columns}.")
-
-    cells = _read_cells(spark, layout, files, len(names))
-    columns = []
-    for field in table.schema:
-        text = cells[positions[field.name]] if field.name in positions else F.lit(None)
-        nested = isinstance(field.dataType, (T.ArrayType, T.MapType))
-        convert = decode_literal if nested else typed_value
-        columns.append(convert(text.cast("string"), field.dataType).alias(field.name))
-    return cells.select(columns)
-
-
-def _read_cells(spark: SparkSession, layout: _Layout, files: list[str], width: int) -> DataFrame:
-    schema = ", ".join(f"cell_{position} string" for position in range(width))
-    if layout.is_split and layout.spans_lines:
-        text = F.col("record_text")
-        records = read_records(spark, files).where((F.col("record_no") > 0) & (text != ""))
-        cells = F.from_csv(text, schema, {"escape": '"'})
-        return records.select(cells.alias("cells")).select("cells.*")
-    return spark.read.csv(files, schema, header=True, escape='"', multiLine=not layout.is_split)
+    status = F.col("status")
+    judged = deliveries.check_records(records, whole_table(table), table.columns, export_names=True)
+    nested = {
+        field.name: decode_literal(F.col(field.name), field.dataType)
+        for field in table.schema
+        if isinstance(field.dataType, (T.ArrayType, T.MapType))
+    }
+    text_if_rejected = F.when(status != deliveries.SOUND, F.col("record_text"))
+    checked = materialize(judged.withColumns(nested | {"record_text": text_if_rejected}))
+
+    found = dict(checked.groupBy(status).count().collect())
+    counts = {outcome: found.get(outcome, 0) for outcome in (deliveries.SOUND, *deliveries.REASONS)}
+    if left_out := {reason: counts[reason] for reason in deliveries.REASONS if counts[reason]}:
+        _log.warning("Left unsound records out of %s: %s.", table.name, left_out)
+    rows = deliveries.sound_rows(checked).select(table.columns)
+    return CheckedCsv(rows, deliveries.rejected_records(checked), counts)

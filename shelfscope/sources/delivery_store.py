@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.operators import deliveries
-from shelfscope.operators.joins import skew_join
+from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.schemas import RECORDS, Table
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.store import Draft, Store
 
+PENDING = "pending"
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "file_name string, record_no long, reason string, record_text string"
 
@@ -19,15 +22,19 @@ QUARANTINE_SCHEMA = "file_name string, record_no long, reason string, record_tex
 class DeliveryStore(Store):
     """A store whose commits each add typed ``rows``, a ``quarantine`` and a ledger of ``files``.
 
-    A file's records may come in any order and over several commits. Those ahead of their header
-    wait in the quarantine as ``no_header`` and are checked again when it arrives.
+    A file's records may come in any order and over several commits. Those ahead of their header are
+    neither loaded nor quarantined: they wait in ``pending``, which the latest commit holds whole.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, table: Table, export_names: bool = False
+    ) -> None:
         super().__init__(spark, folder)
         self.table = table
+        self._export_names = export_names
         self._filled = {f"with_{name}": name for name in table.numeric_columns}
-        counts = ", ".join(f"{c} long" for c in ["loaded", "rejected", "waiting", *self._filled])
+        self._counts = ["loaded", "rejected", *self._filled]
+        counts = ", ".join(f"{name} long" for name in self._counts)
         schema = f"file_name string, header string, {counts}"
         self._ledger = KeyedTable(self, "files", "file_name", schema, _merge_ledger_column)
 
@@ -36,19 +43,18 @@ class DeliveryStore(Store):
         if self.commits("files"):
             seen = self._ledger.read(before=draft).select("file_name")
             records = skew_join(records, seen, "file_name", "left_anti")
-        return self._write(draft, records, deliveries.usable_headers(records))
+        return self._write(draft, records, deliveries.file_headers(records))
 
     def write_records(self, draft: Draft, records: DataFrame) -> DataFrame:
         """Add new records, which may be any part of their files. Returns the new rows."""
-        headers = deliveries.usable_headers(records)
+        headers = deliveries.file_headers(records)
         if draft.number:
-            ledger = self._ledger.read(before=draft)
-            awaited = headers.join(ledger.where(F.col("waiting") > 0), "file_name", "left_semi")
-            if not awaited.isEmpty():
-                released = self._match_waiting(awaited, "left_semi").drop("reason")
-                records = records.unionByName(released)
-            headers = headers.union(ledger.select(headers.columns).dropna())
-        return self._write(draft, records, headers)
+            records = records.unionByName(self.pending(before=draft))
+            earlier = self._ledger.read(before=draft).select(headers.columns)
+            headers = headers.union(earlier.dropna())
+        headers = with_real_size(headers)
+        draft.write_table(PENDING, skew_join(records, headers, "file_name", "left_anti"))
+        return self._write(draft, skew_join(records, headers, "file_name", "left_semi"), headers)
 
     def rows(self) -> DataFrame:
         """All loaded records, typed, with their file and position."""
@@ -56,19 +62,25 @@ class DeliveryStore(Store):
         return self.read("rows", T.StructType([*key, *self.table.schema]))
 
     def quarantine(self) -> DataFrame:
-        """All records that stand rejected, with their file, position and reason."""
-        standing = self._match_waiting(self._ledger.read().dropna(), "left_anti")
-        return standing.select(*deliveries.RECORD_KEY, "reason", "record_text")
+        """All records that were judged unsound, with their file, position and reason."""
+        return self.read(QUARANTINE, QUARANTINE_SCHEMA)
+
+    def pending(self, before: Draft | None = None) -> DataFrame:
+        """The records that wait for their header, now or when a draft was begun."""
+        earlier = reversed(range(before.number if before else self.next_number()))
+        latest = itertools.islice((n for n in earlier if self.holds(n, PENDING)), 1)
+        return self.read(PENDING, RECORDS.schema, list(latest))
 
     def tally(self) -> DataFrame:
-        """Per file: records ``loaded`` and ``rejected``, and loaded ``with_`` each number."""
-        released = F.when(F.isnotnull("header"), F.col("waiting")).otherwise(0)
-        rejected = (F.col("rejected") - released).alias("rejected")
-        return self._ledger.read().select("file_name", "loaded", rejected, *self._filled)
+        """Per file: records ``loaded``, ``rejected`` or waiting, and ``with_`` each number."""
+        waiting = self.pending().select("file_name", F.lit(1).alias("rejected"))
+        entries = self._ledger.read().unionByName(waiting, allowMissingColumns=True)
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in self._counts]
+        return entries.groupBy("file_name").agg(*totals)
 
     def _write(self, draft: Draft, records: DataFrame, headers: DataFrame) -> DataFrame:
         # The quarantine needs no typed field, so checking twice is cheaper than keeping the text.
-        checked = deliveries.check_records(records, self.table, headers=headers)
+        checked = deliveries.check_records(records, self.table, None, headers, self._export_names)
         rows = draft.write_and_read("rows", deliveries.sound_rows(checked))
         rejected = draft.write_and_read(QUARANTINE, deliveries.rejected_records(checked))
         self._ledger.upsert(draft, self._count_per_file(records, rows, rejected))
@@ -83,15 +95,9 @@ class DeliveryStore(Store):
             F.max("header").alias("header"),
             F.count("loaded").alias("loaded"),
             F.count("reason").alias("rejected"),
-            F.count_if(F.col("reason") == deliveries.NO_HEADER).alias("waiting"),
             *[F.count(column).alias(name) for name, column in self._filled.items()],
         )
 
-    def _match_waiting(self, files: DataFrame, how: str) -> DataFrame:
-        """Join everything ever quarantined with the files whose records wait no longer."""
-        ended = files.select("file_name", F.lit(deliveries.NO_HEADER).alias("reason"))
-        return skew_join(self.read(QUARANTINE, QUARANTINE_SCHEMA), ended, ended.columns, how)
-
 
 def _merge_ledger_column(name: str) -> Column:
     return F.max(name) if name == "header" else F.sum(name)

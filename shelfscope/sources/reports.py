@@ -1,4 +1,7 @@
-"""Small result tables saved as JSON documents."""
+"""Results of a fixed size saved as JSON documents.
+
+A result that grows with the data is written as a table, and ``Draft.write_json`` streams from that.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +15,6 @@ from shelfscope.operators.reshape import small_table
 from shelfscope.sources.store import Store
 
 REPORT_FILE = "report.json"
-# A document is built in memory. A result with more rows than this belongs in a table.
-MAX_REPORT_ROWS = 5_000_000
 
 _STATISTIC_OF_FEATURE = re.compile(
     r"(mean|variance|stddev|num_nulls|num_unknowns|count_distinct)_(.+)"
@@ -27,11 +28,8 @@ def flat_document(rows: list[Row]) -> dict[str, Any]:
 
 
 def computed(report: DataFrame) -> DataFrame:
-    """Run a small report now and keep its rows, so that using it again costs nothing."""
-    rows = report.take(MAX_REPORT_ROWS + 1)
-    if len(rows) > MAX_REPORT_ROWS:
-        raise ValueError(f"A JSON report holds at most {MAX_REPORT_ROWS} rows; write a table.")
-    return small_table(report.sparkSession, rows, report.schema)
+    """Run a report of a fixed size now and keep its rows, so that using it again costs nothing."""
+    return small_table(report.sparkSession, report.collect(), report.schema)
 
 
 def save_report(
@@ -42,13 +40,12 @@ def save_report(
 ) -> DataFrame:
     """Compute ``report`` once, commit it to ``output`` as ``layout`` shapes it, and return it.
 
-    ``attachments`` are further JSON documents, by file name, for the same commit.
+    ``attachments`` are further JSON documents and tables, by name, for the same commit.
     """
     report = computed(report)
     documents = {REPORT_FILE: layout(report.collect()), **(attachments or {})}
     with Store(report.sparkSession, output).commit() as draft:
-        for name, document in documents.items():
-            draft.write_json(name, document)
+        draft.write_all(documents)
     return report
 
 

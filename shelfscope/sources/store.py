@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from shelfscope.operators.reshape import small_table
 from shelfscope.sources.filesystem import FileSystem
+from shelfscope.sources.json_text import json_pieces
 
 _COMMIT_PREFIX = "commit-"
 
@@ -38,8 +39,14 @@ class Draft:
         return frame.sparkSession.read.schema(frame.schema).parquet(self.path(name))
 
     def write_json(self, name: str, document: Any) -> None:
-        text = json.dumps(document, indent=2, ensure_ascii=False)
-        self.files.write_text(self.path(name), text + "\n")
+        """Write a document, streaming any DataFrames in it as ``json_pieces`` does."""
+        self.files.write_pieces(self.path(name), json_pieces(document))
+
+    def write_all(self, outputs: Mapping[str, Any]) -> None:
+        """Write each DataFrame as a table and anything else as JSON, under its name."""
+        for name, content in outputs.items():
+            write = self.write_table if isinstance(content, DataFrame) else self.write_json
+            write(name, content)
 
 
 class Store:

@@ -7,11 +7,12 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators.splits import content_id
 from shelfscope.schemas import EXPORT_NAMES, RECORDS, InputError, Table
 from shelfscope.sources.csv_files import read_csv
 from shelfscope.sources.csv_records import read_records
 from shelfscope.sources.filesystem import FileSystem
-from shelfscope.workspace import materialize
+from shelfscope.workspace import new_folder
 
 _PARQUET_MAGIC = b"PAR1"
 
@@ -26,15 +27,24 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
-def open_input(spark: SparkSession, path: str, table: Table, *, reread: bool = False) -> DataFrame:
+def open_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A job's input, given as Parquet or as headed CSV, checked against its declared columns.
 
-    A job that scans it many times asks to ``reread``; CSV is then parsed once, into Parquet.
+    CSV is parsed once. Its unsound records are left out, with a warning that counts them.
     """
     if is_parquet(spark, path):
         return conform(spark.read.parquet(path), table)
-    parsed = read_csv(spark, path, table)
-    return materialize(parsed) if reread else parsed
+    return read_csv(spark, path, table).rows
+
+
+def as_parquet(spark: SparkSession, path: str, table: Table) -> str:
+    """Check an input that several jobs will open, and convert it for them if it is CSV."""
+    rows = open_input(spark, path, table)
+    if is_parquet(spark, path):
+        return path
+    converted = new_folder(spark, table.name)
+    rows.write.parquet(converted)
+    return converted
 
 
 def open_records(spark: SparkSession, path: str) -> DataFrame:
@@ -45,14 +55,14 @@ def open_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_examples(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Model inputs. Parquet without an ``example_id`` is numbered, once, in the shared folder."""
-    if not is_parquet(spark, path):
-        return open_input(spark, path, table, reread=True)
-    examples = spark.read.parquet(path)
-    if "example_id" in examples.columns:
-        return conform(examples, table)
-    numbered = examples.withColumn("example_id", F.monotonically_increasing_id())
-    return materialize(conform(numbered, table))
+    """Model inputs. An example without an ``example_id`` gets a hash of its content as one."""
+    if is_parquet(spark, path):
+        stored = spark.read.parquet(path)
+        absent = {} if "example_id" in stored.columns else {"example_id": F.lit(None).cast("long")}
+        examples = conform(stored.withColumns(absent), table)
+    else:
+        examples = open_input(spark, path, table)
+    return examples.withColumn("example_id", F.coalesce("example_id", content_id()))
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:

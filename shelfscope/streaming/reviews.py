@@ -34,10 +34,10 @@ _MISSING_VALUES_SCHEMA = (
 
 
 def stream_review_files(
-    spark: SparkSession, files: str, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession, files: str, output: str, pace: Pace = CATCH_UP, export_names: bool = False
 ) -> StreamingQuery:
     """Load review CSV files as they arrive, quarantining bad records and keeping a tally."""
-    store = DeliveryStore(spark, output, REVIEWS)
+    store = DeliveryStore(spark, output, REVIEWS, export_names)
 
     def write(draft: Draft, batch: DataFrame) -> None:
         # A batch names at most pace.files_per_batch files.
@@ -48,10 +48,14 @@ def stream_review_files(
 
 
 def stream_review_records(
-    spark: SparkSession, records: str, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    records: str,
+    output: str,
+    pace: Pace = CATCH_UP,
+    export_names: bool = False,
 ) -> StreamingQuery:
     """Load a table of review CSV records, which may arrive in any order, and keep a tally."""
-    store = DeliveryStore(spark, output, REVIEWS)
+    store = DeliveryStore(spark, output, REVIEWS, export_names)
     stream = read_stream(spark, records, REVIEW_CSV, pace)
     return commit_batches(stream, "append", store, store.write_records, pace)
 
@@ -80,7 +84,7 @@ def stream_ratings(
     spark: SparkSession, reviews: str, products: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep every catalogue product's mean rating and rating count current."""
-    catalog = open_input(spark, products, PRODUCTS.select(["asin"]), reread=True)
+    catalog = open_input(spark, products, PRODUCTS.select(["asin"]))
     table = _rating_table(spark, output)
 
     # The catalogue is joined after the aggregation, when a best seller is down to one row.

@@ -127,3 +127,15 @@ def test_undecodable_text_is_kept_and_never_run(spark, tmp_path):
     stored = Store(spark, f"{tmp_path}/out").path("products")
     assert open_input(spark, stored, PRODUCTS).count() == 1
     assert not (tmp_path / "ran").exists()
+
+
+def test_export_spellings_bind_only_on_request(spark, tmp_path):
+    (tmp_path / "r.csv").write_text("reviewerID,reviewer_id,unixReviewTime,asin\nu1,u2,5,A\n")
+
+    def loaded(export_names):
+        output = f"{tmp_path}/{export_names}"
+        rows = ingest.ingest_reviews(spark, f"{tmp_path}/r.csv", output, export_names)
+        return rows.select("reviewer_id", "unix_review_time", "asin").collect()
+
+    assert loaded(export_names=False) == [("u2", None, "A")]
+    assert loaded(export_names=True) == [("u1", 5.0, "A")]

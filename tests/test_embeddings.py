@@ -1,17 +1,20 @@
 """Word vectors are judged by what they put close together, and searches against brute force."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from shelfscope.jobs import model_reports, training
-from shelfscope.operators import embeddings, similarity
+from shelfscope.operators import embeddings, nearest, similarity
+from shelfscope.operators.embeddings import WordSettings
 from shelfscope.operators.reshape import small_table
 from shelfscope.plans import reports, representations
 from shelfscope.schemas import PRODUCT_PROCESSED
+from shelfscope.sources.models import load_word_vectors
 from shelfscope.sources.reports import load_report
-from shelfscope.sources.tables import table_path
+from shelfscope.sources.tables import load, table_path
 from tests.helpers import assert_same_rows, frame_of, read_rows, write_tables
 
 VECTORS = "word string, word_vector array<double>"
@@ -19,9 +22,13 @@ VECTORS = "word string, word_vector array<double>"
 
 @pytest.fixture(scope="module")
 def categories_of_word(shop):
+    return count_categories(shop)
+
+
+def count_categories(data_dir):
     """For each word of the vocabulary, how often it occurs in each category."""
     counts = defaultdict(Counter)
-    for row in read_rows(shop, PRODUCT_PROCESSED):
+    for row in read_rows(data_dir, PRODUCT_PROCESSED):
         for word in [] if row["title"] is None else row["title"].lower().split(" "):
             counts[word][row["category"]] += 1
     return {word: seen for word, seen in counts.items() if seen.total() >= 100}
@@ -56,13 +63,11 @@ def assert_are_nearest(rows, vectors, words):
         assert len({word, *(match.synonym for match in matches)}) == len(best) + 1
 
 
-@pytest.mark.parametrize("trained_words", [embeddings.MAX_TRAINED_WORDS, 40])
-def test_words_of_one_category_lie_close(
-    spark, shop, tmp_path, monkeypatch, categories_of_word, trained_words
-):
-    monkeypatch.setattr(embeddings, "MAX_TRAINED_WORDS", trained_words)
-    saved = training.train_word_vectors(spark, table_path(shop, PRODUCT_PROCESSED), str(tmp_path))
-    rows = training.load_word_vectors(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("settings", [WordSettings(), WordSettings(titles_per_block=1000)])
+def test_words_of_one_category_lie_close(spark, shop, tmp_path, categories_of_word, settings):
+    titles = table_path(shop, PRODUCT_PROCESSED)
+    saved = training.train_word_vectors(spark, titles, str(tmp_path), settings)
+    rows = load_word_vectors(spark, str(tmp_path)).collect()
     assert sorted(rows) == sorted(saved.collect())
     counts = [(word, seen.total()) for word, seen in categories_of_word.items()]
     assert sorted(row[:2] for row in rows) == sorted(counts)
@@ -73,6 +78,45 @@ def test_words_of_one_category_lie_close(
     assert topic_gap([r.word_vector for r in topical], [leading[r.word][0] for r in topical]) > 0.3
 
 
+def test_the_same_settings_serve_a_shop_ten_times_as_large(spark, shop):
+    larger = str(Path(shop).with_name("sf0.1"))
+    leading = {word: seen.most_common(1)[0] for word, seen in count_categories(larger).items()}
+    rows = representations.title_word_vectors(spark, larger).collect()
+    assert sorted(row.word for row in rows) == sorted(leading)
+    topical = [row for row in rows if leading[row.word][1] > 0.9 * row.occurrences]
+    assert topic_gap([r.word_vector for r in topical], [leading[r.word][0] for r in topical]) > 0.3
+
+
+def test_every_word_is_trained_though_all_counts_tie(spark, either_scale):
+    topics = [[f"t{topic}w{word}" for word in range(4)] for topic in range(50)]
+    rows = [{"asin": str(i), "title": " ".join(topics[i % 50])} for i in range(5000)]
+    titles, settings = frame_of(spark, PRODUCT_PROCESSED, rows), WordSettings(titles_per_block=1000)
+    learned = embeddings.learn_word_vectors(titles, settings)
+    vectors = dict(learned.select("word", "word_vector").collect())
+    closest = np.argsort(-cosines(vectors[word] for topic in topics for word in topic))[:, :4]
+    assert (closest // 4 == np.arange(200)[:, None] // 4).all()
+
+
+def test_the_seed_alone_decides_the_vectors(spark, shop):
+    titles = load(spark, shop, PRODUCT_PROCESSED)
+
+    def learned(table, seed):
+        settings = WordSettings(dimensions=4, seed=seed, titles_per_block=500)
+        return sorted(embeddings.learn_word_vectors(table, settings).collect())
+
+    assert learned(titles.repartition(7), 1) == learned(titles, 1) != learned(titles, 2)
+
+
+def test_clustered_vectors_are_searched_by_scoring_few_pairs():
+    random = np.random.default_rng(1)
+    matrix = random.normal(size=(60, 16)).repeat(300, axis=0) + random.normal(0, 0.2, (18_000, 16))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    index, queries = nearest.ClusteredVectors(matrix), matrix[::40]
+    _, best = index.search(queries, np.full(len(queries), -2.0), 10)
+    assert np.sort(best) == pytest.approx(np.sort(queries @ matrix.T)[:, -10:])
+    assert index.pairs_scored < 0.2 * len(queries) * len(matrix)
+
+
 def test_synonyms_are_exact_and_topical(spark, shop, categories_of_word):
     rows = representations.word_synonyms(spark, shop).collect()
     assert_are_nearest(rows, {row.word: row.word_vector for row in rows}, categories_of_word)

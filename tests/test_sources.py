@@ -2,17 +2,29 @@
 
 import csv
 import gzip
+import json
 import random
 
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from shelfscope.schemas import EXPORT_NAMES, PRODUCTS, REVIEWS, TRAIN_EXAMPLES, InputError
-from shelfscope.sources import csv_files
+from shelfscope.jobs import review_reports
+from shelfscope.plans.shared_sql import checked_records
+from shelfscope.schemas import (
+    EXPORT_NAMES,
+    PRODUCT_CSV,
+    PRODUCTS,
+    PRODUCTS_RAW,
+    REVIEW_CSV,
+    REVIEWS,
+    TRAIN_EXAMPLES,
+    InputError,
+)
+from shelfscope.sources.csv_files import read_csv
 from shelfscope.sources.store import Store, save_table
 from shelfscope.sources.tables import open_input, open_records
-from tests.helpers import assert_same_rows, frame_of, plan_of
+from tests.helpers import assert_matches_sql, assert_same_rows, frame_of, read_rows
 
 SHORT_REVIEWS = REVIEWS.select(["reviewer_id", "review_text", "overall"])
 
@@ -21,22 +33,27 @@ def test_every_csv_file_binds_by_its_own_header(spark, tmp_path):
     # The broken number and the short and long rows are made up for the test.
     files = {
         "plain.csv": (
-            'reviewer_id,review_text,overall\n007,"a ""b"", c\\",5\nN/A, padded ,five\nshort\n'
+            'reviewer_id,review_text,overall\n007,"a ""b"", c\\",5\nN/A, padded ,\nu,,five\nshort\n'
         ),
         "export [2].csv": '\N{BOM}overall,extra,reviewerID,reviewText\r\n1e0,x,u2,"two\nlines"\r\n',
-        "twice.csv": '"reviewer_id","reviewer_id"\n"u3","no","too wide"\n',
+        "twice.csv": '"reviewer_id","reviewer_id"\n"u3","no"\n"u5","no","too wide"\n',
         "header-only.csv": "overall\n",
         "empty.csv": "",
     }
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"overall,reviewer_id\n2,u4\n"))
+    checked = read_csv(spark, str(tmp_path), SHORT_REVIEWS)
+    assert sorted(checked.rejected.select("reason", "record_text").collect()) == [
+        ("bad_number", "u,,five"),
+        ("field_count", '"u5","no","too wide"'),
+        ("field_count", "short"),
+    ]
     assert_same_rows(
-        open_input(spark, str(tmp_path), SHORT_REVIEWS).collect(),
+        checked.rows.collect(),
         [
             ("007", 'a "b", c\\', 5.0),
             (None, " padded ", None),
-            ("short", None, None),
             ("u2", "two\nlines", 1.0),
             ("u3", None, None),
             ("u4", None, 2.0),
@@ -45,8 +62,7 @@ def test_every_csv_file_binds_by_its_own_header(spark, tmp_path):
 
 
 @pytest.fixture
-def tiny_blocks(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 200)
+def tiny_blocks(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -62,15 +78,44 @@ def test_fields_with_line_breaks_survive_splitting_a_file(spark, tmp_path, tiny_
     with open(tmp_path / "r.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=line_end).writerows([SHORT_REVIEWS.columns, *rows])
     found = open_input(spark, str(tmp_path), SHORT_REVIEWS)
-    assert "from_csv" in plan_of(found)
     assert_same_rows(found.collect(), rows)
 
 
-def test_a_large_file_of_single_lines_is_split_directly(spark, tmp_path, tiny_blocks):
-    (tmp_path / "r.csv").write_text("review_text,overall\n" + '"a ""b""",5\n' * 100)
-    found = open_input(spark, str(tmp_path), SHORT_REVIEWS)
-    assert "FileScan csv" in plan_of(found) and found.rdd.getNumPartitions() > 1
-    assert found.collect() == [(None, 'a "b"', 5.0)] * 100
+@pytest.mark.parametrize("block_size", ["3k", "128m"])
+@pytest.mark.parametrize(("source", "table"), [(REVIEW_CSV, REVIEWS), (PRODUCT_CSV, PRODUCTS_RAW)])
+def test_damaged_files_give_exactly_their_sound_records(
+    spark, shop, tmp_path, tiny_blocks, block_size, source, table
+):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_size)
+    for record in sorted(read_rows(shop, source), key=lambda record: record["record_no"]):
+        with open(tmp_path / record["file_name"], "a", newline="", encoding="utf-8") as file:
+            file.write(record["record_text"] + "\n")
+    columns = ", ".join(table.columns)
+    sound = f"SELECT {columns} FROM {checked_records(source, table)} WHERE reason IS NULL"
+    assert_matches_sql(open_input(spark, str(tmp_path), table), shop, sound)
+
+
+def test_reports_account_for_a_cut_off_record(spark, tmp_path):
+    # The broken records are made up for the test.
+    lines = [f'u{i},P{i % 10},"fine, really",5' for i in range(1000)]
+    lines[10] = 'u10,P0,"cut off'
+    reviews, products, output = (tmp_path / name for name in ("r.csv", "p.csv", "out"))
+    reviews.write_text("\n".join(["reviewerID,asin,reviewText,overall", *lines]))
+    products.write_text("asin,price\nP0,2\nasin,price\nP1,4\n")
+    reviews, products, store = str(reviews), str(products), Store(spark, str(output))
+
+    report = review_reports.reviewer_report(spark, reviews, store.folder).collect()
+    assert {row.metric: row.n for row in report}["avg_ratings"] == 999
+    counts = {"sound": 999, "no_header": 0, "bad_quoting": 1, "field_count": 0, "bad_number": 0}
+    assert store.read_json("records.json") == {"reviews": counts}
+    per_product = review_reports.product_review_count_report(spark, reviews, store.folder).first()
+    assert (per_product.n, per_product.minimum, per_product.maximum) == (10, 99, 100)
+    for job in (review_reports.quality_audit, review_reports.delivery_reports):
+        assert ("q3", "mean", 3.0) in job(spark, reviews, products, store.folder).collect()
+        quarantine = store.read_latest("quarantine", "record_no long, reason string")
+        assert sorted(quarantine.collect()) == [(2, "bad_number"), (11, "bad_quoting")]
+    assert store.read_json("reviewer_report.json")["avg_ratings"]["count"] == 999
+    assert store.read_json("quality_audit.json") == store.read_json("report.json")
 
 
 def test_a_cut_off_record_takes_no_other_with_it(spark, tmp_path, tiny_blocks):
@@ -89,10 +134,10 @@ def test_a_csv_file_without_a_header_is_refused(spark, tmp_path):
         open_input(spark, str(tmp_path), SHORT_REVIEWS)
 
 
-def test_csv_columns_that_are_not_needed_are_not_read(spark, tmp_path):
-    (tmp_path / "r.csv").write_text("summary,overall\nlong text,5\n")
-    plan = plan_of(open_input(spark, str(tmp_path), SHORT_REVIEWS))
-    assert "ReadSchema: struct<cell_1:string>" in plan
+def test_soundness_does_not_depend_on_the_columns_asked_for(spark, tmp_path):
+    # The broken number is made up for the test.
+    (tmp_path / "r.csv").write_text("unix_review_time,overall\nnoon,4\n1,5\n")
+    assert open_input(spark, str(tmp_path), REVIEWS.select(["overall"])).collect() == [(5.0,)]
 
 
 def test_a_csv_catalogue_can_be_read_with_typed_nested_columns(spark, tmp_path):
@@ -151,3 +196,15 @@ def test_a_commit_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError), store.commit(0) as draft:
         draft.write_json("note.json", "second")
     assert store.read_json("note.json") == "first"
+
+
+def test_tables_are_streamed_into_json_in_order(spark, tmp_path):
+    numbers = spark.range(0, 30_000, numPartitions=5).orderBy(F.desc("id"))
+    named = numbers.select(F.concat(F.lit('é"'), "id"), "id")
+    store, plain = Store(spark, str(tmp_path)), {"none": {}, "some": [None, {"a": 1.5}]}
+    with store.commit() as draft:
+        draft.write_json("d.json", plain | {"list": numbers, "map": named, "no": numbers.limit(0)})
+    falling = list(range(30_000))[::-1]
+    expected = plain | {"list": falling, "map": {f'é"{n}': n for n in falling}, "no": []}
+    text = (tmp_path / "commit-000000/d.json").read_text(encoding="utf-8")
+    assert text == json.dumps(expected, indent=2, ensure_ascii=False) + "\n"

@@ -8,6 +8,7 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfscope import schemas
 from shelfscope.plans import loading_sql, models, streams_sql
@@ -74,10 +75,15 @@ def test_records_may_arrive_before_their_header(spark, awkward_shop, run_with_st
     start = partial(reviews.stream_review_records, spark)
     output = run_with_stops(start, REVIEW_CSV, awkward.REVIEW_CSV)
     store = DeliveryStore(spark, output, REVIEWS)
-    assert store.read("quarantine", "file_name string").count() > store.quarantine().count()
+    assert store.read("pending", "file_name string").distinct().count() > 1
+    waiting = store.pending().withColumn("reason", F.lit("no_header"))
+    headed = {record["file_name"] for record in awkward.REVIEW_CSV if record["record_no"] == 0}
+    assert not headed & {row.file_name for row in waiting.collect()}
+    assert headed >= {row.file_name for row in store.quarantine().collect()}
 
     assert_matches_sql(store.rows(), awkward_shop, loading_sql.INGEST_REVIEW_CSV)
-    assert_matches_sql(store.quarantine(), awkward_shop, loading_sql.REJECTED_REVIEW_RECORDS)
+    unloaded = store.quarantine().unionByName(waiting)
+    assert_matches_sql(unloaded, awkward_shop, loading_sql.REJECTED_REVIEW_RECORDS)
     tally = reviews.read_file_tally(spark, output)
     assert_matches_sql(tally, awkward_shop, streams_sql.STREAM_REVIEW_CSV_INGEST)
 
