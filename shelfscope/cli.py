@@ -15,12 +15,15 @@ from shelfscope.jobs import (
     catalog_reports,
     catalog_tables,
     catalog_upsert,
+    encoders,
     ingest,
     model_reports,
     profile_refresh,
+    repair,
     review_reports,
     training,
 )
+from shelfscope.operators.embeddings import DEFAULT_SETTINGS, WordSettings
 from shelfscope.plans.directory import all_queries
 from shelfscope.schemas import InputError
 from shelfscope.session import build_session
@@ -32,6 +35,7 @@ COMMANDS = (
     review_reports.reviewer_report,
     review_reports.product_review_count_report,
     review_reports.quality_audit,
+    review_reports.delivery_reports,
     catalog_reports.catalog_overview,
     catalog_reports.rating_report,
     catalog_reports.sales_rank_report,
@@ -45,6 +49,7 @@ COMMANDS = (
     ingest.ingest_reviews,
     ingest.ingest_products,
     ingest.validate_deliveries,
+    repair.repair_inputs,
     catalog_upsert.upsert_catalog,
     profile_refresh.refresh_reviewer_profiles,
     catalog_tables.decode_products,
@@ -53,6 +58,9 @@ COMMANDS = (
     training.train_word_vectors,
     training.embed_titles,
     training.find_synonyms,
+    encoders.train_encoders,
+    encoders.encode_products,
+    encoders.fit_and_encode,
     training.build_model_inputs,
     training.train_tree,
     training.predict_ratings,
@@ -91,6 +99,13 @@ _OPTION_HELP = {
     "depths": "the tree depths to compare",
     "seed": "the seed for splitting and training",
     "concurrency": "how many reports run at a time",
+    "export_names": "also accept header spellings such as reviewerID and salesRank",
+    "components": "the number of principal components",
+    "dimensions": "the length of the word vectors",
+    "min_count": "how often a word must occur to get a vector",
+    "passes": "how often the blocks' word vectors are merged",
+    "sweeps": "how often a block is trained on between merges",
+    "titles_per_block": "how many titles one task trains on at a time",
 }
 
 _SCREEN_WIDTH = 120
@@ -108,6 +123,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
 
     try:
+        if "dimensions" in options:
+            given = {name: options.pop(name) for name in vars(DEFAULT_SETTINGS)}
+            options["settings"] = WordSettings(**given)
         result = job(build_session(master), **options)
     except (InputError, FileNotFoundError) as error:
         _log.error("%s", error)
@@ -156,16 +174,27 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         hint = hints[parameter.name]
         if hint is Pace:
             _add_pace_options(command)
-            continue
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=(typing.get_args(hint) or [hint])[0],
-            nargs="+" if typing.get_origin(hint) is Sequence else None,
-            required=required,
-            default=None if required else parameter.default,
-            help=_OPTION_HELP[parameter.name] + ("" if required else " (default: %(default)s)"),
-        )
+        elif hint is WordSettings:
+            for name, default in vars(DEFAULT_SETTINGS).items():
+                _add_option(command, name, int, default)
+        else:
+            _add_option(command, parameter.name, hint, parameter.default)
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
+    flag, about = f"--{name.replace('_', '-')}", _OPTION_HELP[name]
+    if hint is bool:
+        command.add_argument(flag, action="store_true", help=about)
+        return
+    required = default is inspect.Parameter.empty
+    command.add_argument(
+        flag,
+        type=(typing.get_args(hint) or [hint])[0],
+        nargs="+" if typing.get_origin(hint) is Sequence else None,
+        required=required,
+        default=None if required else default,
+        help=about + ("" if required else " (default: %(default)s)"),
+    )
 
 
 def _add_pace_options(command: argparse.ArgumentParser) -> None:

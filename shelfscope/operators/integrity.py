@@ -26,6 +26,13 @@ def require_key(frame: DataFrame, key: str, name: str) -> None:
         raise InputError(f"{name}.{key} must be unique and never null, but holds {examples}.")
 
 
+def require_known_ids(references: DataFrame, products: DataFrame) -> None:
+    """Raise ``InputError`` if any ``asin`` of ``references`` is null or not in the catalogue."""
+    unknown = references.select("asin").distinct().join(products, "asin", "left_anti")
+    if examples := unknown.take(_EXAMPLES_IN_ERROR):
+        raise InputError(f"References lead nowhere: {[asin for (asin,) in examples]}.")
+
+
 def key_counts(key: str, **tables: DataFrame) -> DataFrame:
     """Every non-null ``key`` of any table, with its number of rows in each.
 

@@ -12,6 +12,7 @@ from shelfscope.functions.missing import finite
 from shelfscope.jobs import catalog_tables, ingest
 from shelfscope.jobs.catalog_upsert import upsert_catalog
 from shelfscope.jobs.profile_refresh import refresh_reviewer_profiles
+from shelfscope.jobs.repair import repair_inputs
 from shelfscope.operators.decoding import UNDECODABLE_FLAGS
 from shelfscope.operators.deliveries import check_records, sound_rows
 from shelfscope.operators.reviewers import PROFILE_INPUTS
@@ -73,5 +74,10 @@ def reviewer_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(refresh_reviewer_profiles, spark, data_dir, REVIEWS, REVIEW_CSV)
 
 
+def repair_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product of the repaired raw catalogue, with what the repair did and its reviews."""
+    return run_job(repair_inputs, spark, data_dir, REVIEWS, PRODUCTS_RAW)
+
+
 def _sorted_entries(name: str, fields: str) -> Column:
     return F.sort_array(F.map_entries(name)).cast(f"array<struct<{fields}>>").alias(name)

@@ -1,6 +1,13 @@
 """DuckDB SQL for loading, decoding and merging deliveries."""
 
-from shelfscope.plans.shared_sql import checked_records, finite, not_token, profiles, with_decoded
+from shelfscope.plans.shared_sql import (
+    checked_records,
+    cleaned,
+    finite,
+    not_token,
+    profiles,
+    with_decoded,
+)
 from shelfscope.schemas import NESTED_COLUMNS, PRODUCT_CSV, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 
 _REVIEW_RECORDS = checked_records(REVIEW_CSV, REVIEWS)
@@ -60,3 +67,23 @@ SELECT *, CASE
     WHEN EXISTS (FROM reviews r WHERE r.reviewer_id = p.reviewer_id) THEN 'updated'
     ELSE 'inserted' END AS action
 FROM ({profiles("together")}) p"""
+
+_DECODABLE = [f"CASE WHEN {c}_value IS NOT NULL THEN {c} END AS {c}" for c in NESTED_COLUMNS]
+_GAPS = " + ".join(f"CAST({name} IS NULL AS INTEGER)" for name in PRODUCTS_RAW.columns)
+
+REPAIR_RAW_INPUTS = f"""
+WITH listings AS (
+    SELECT * REPLACE ({", ".join(_DECODABLE)})
+    FROM {with_decoded(cleaned(PRODUCTS_RAW))} WHERE asin IS NOT NULL),
+kept AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY asin) AS source_rows FROM listings
+    QUALIFY row_number() OVER (
+        PARTITION BY asin ORDER BY {_GAPS}, {", ".join(PRODUCTS_RAW.columns)}) = 1),
+named AS (
+    SELECT asin, id IN (SELECT asin FROM kept) AS works
+    FROM (SELECT asin, unnest(flatten(map_values(related_value))) AS id FROM kept))
+SELECT asin, source_rows, title, price, categories_value AS categories,
+    (SELECT count(*) FROM named n WHERE n.asin = kept.asin AND works) AS related_ids,
+    (SELECT count(*) FROM named n WHERE n.asin = kept.asin AND NOT works) AS removed_ids,
+    (SELECT count(*) FROM reviews r WHERE r.asin = kept.asin) AS review_rows
+FROM kept"""

@@ -10,9 +10,11 @@ from shelfscope.jobs import all_reports, catalog_reports, model_reports, review_
 from shelfscope.plans.catalog import FEATURED_ASIN
 from shelfscope.plans.running import run_job
 from shelfscope.schemas import (
+    PRODUCT_CSV,
     PRODUCT_PROCESSED,
     PRODUCTS,
     PRODUCTS_RAW,
+    REVIEW_CSV,
     REVIEWS,
     TEST_EXAMPLES,
     TRAIN_EXAMPLES,
@@ -36,6 +38,11 @@ def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(review_reports.quality_audit, spark, data_dir, REVIEWS, PRODUCTS_RAW)
 
 
+def reports_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewer report and the audit of the delivered files, with every record accounted for."""
+    return run_job(review_reports.delivery_reports, spark, data_dir, REVIEW_CSV, PRODUCT_CSV)
+
+
 def catalog_overview(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN) -> DataFrame:
     """The catalogue's size and mean price."""
     return run_job(catalog_reports.catalog_overview, spark, data_dir, PRODUCTS, asin=asin)

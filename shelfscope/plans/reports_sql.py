@@ -10,6 +10,7 @@ from shelfscope.plans.quality_sql import (
     PRICE_SUMMARY,
 )
 from shelfscope.plans.shared_sql import (
+    checked_records,
     cleaned,
     description,
     finite,
@@ -17,7 +18,7 @@ from shelfscope.plans.shared_sql import (
     rounded,
     with_decoded,
 )
-from shelfscope.schemas import PRODUCTS_RAW, REVIEWS
+from shelfscope.schemas import PRODUCT_CSV, PRODUCTS_RAW, REVIEW_CSV, REVIEWS
 
 
 def _moments(feature: str, with_deviation: bool = False) -> str:
@@ -66,6 +67,24 @@ answers (question, item, answer) AS (
     WHERE cardinality(related_value) > 0)
 SELECT question, item, {rounded("answer")} AS value FROM answers"""
 
+REPORTS_FROM_CSV = f"""
+WITH review_records AS MATERIALIZED {checked_records(REVIEW_CSV, REVIEWS, export_names=True)},
+product_records AS MATERIALIZED {checked_records(PRODUCT_CSV, PRODUCTS_RAW, export_names=True)},
+reviews AS (FROM review_records WHERE reason IS NULL),
+products_raw AS (FROM product_records WHERE reason IS NULL),
+outcomes AS (
+    SELECT unnest(['sound', 'no_header', 'bad_quoting', 'field_count', 'bad_number']) AS item)
+SELECT question AS section, item, value FROM ({QUALITY_AUDIT})
+UNION ALL
+SELECT metric, unnest({["n", *_STATISTICS]}), unnest([n, {", ".join(_STATISTICS)}])
+FROM ({REVIEWER_REPORT})
+UNION ALL
+SELECT 'review_csv', item, count(record_no)
+FROM outcomes LEFT JOIN review_records ON item = coalesce(reason, 'sound') GROUP BY item
+UNION ALL
+SELECT 'product_csv', item, count(record_no)
+FROM outcomes LEFT JOIN product_records ON item = coalesce(reason, 'sound') GROUP BY item"""
+
 CATALOG_OVERVIEW = f"""
 SELECT count(*) AS count_total, avg({finite("price")}) AS mean_price FROM products"""
 

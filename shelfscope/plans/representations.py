@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import tokens
+from shelfscope.jobs.encoders import fit_and_encode
 from shelfscope.jobs.training import train_word_vectors
 from shelfscope.operators import embeddings, encoding, similarity
 from shelfscope.plans.running import run_job
-from shelfscope.schemas import PRODUCT_PROCESSED
+from shelfscope.schemas import PRODUCT_PROCESSED, PRODUCTS
 from shelfscope.sources.tables import load
 
 _TITLES = PRODUCT_PROCESSED.select(["asin", "title"])
@@ -66,3 +67,14 @@ def category_pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much variance each component keeps, and how each category loads on it."""
     index = encoding.index_categories(load(spark, data_dir, _CATEGORIES))
     return encoding.component_table(encoding.principal_components(index))
+
+
+def encode_new_products(
+    spark: SparkSession,
+    data_dir: str,
+    settings: embeddings.WordSettings = embeddings.DEFAULT_SETTINGS,
+    components: int = encoding.COMPONENTS,
+) -> DataFrame:
+    """The catalogue's titles and categories, under encoders that were fitted on another listing."""
+    options = {"settings": settings, "components": components}
+    return run_job(fit_and_encode, spark, data_dir, PRODUCT_PROCESSED, PRODUCTS, **options)

@@ -4,13 +4,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shelfscope.cli import main
 from shelfscope.jobs.model_reports import category_encoding_report
+from shelfscope.operators import encoding
 from shelfscope.plans import representations
-from shelfscope.schemas import PRODUCT_PROCESSED
+from shelfscope.schemas import PRODUCT_PROCESSED, PRODUCTS
+from shelfscope.sources.models import load_word_vectors
 from shelfscope.sources.reports import load_report
+from shelfscope.sources.store import Store
 from shelfscope.sources.tables import table_path
-from tests.helpers import read_rows, write_tables
+from tests.helpers import assert_same_rows, read_rows, write_tables
 
 COUNTS = {
     "one label": [5],
@@ -92,3 +97,60 @@ def test_report_holds_both_mean_vectors(spark, data_dir, tmp_path, caplog):
     assert len(rows) == len(truth.labels) + len(truth.eigenvalues)
     assert all(row.magnitude == pytest.approx(abs(row.mean_value), abs=1e-9) for row in rows)
     assert (f"Refused {truth.refused} of" in caplog.text) == (truth.refused > 0)
+
+
+def test_twenty_thousand_distinct_label_counts(spark):
+    counts = np.arange(20_000, 0, -1)
+    labels = spark.range(len(counts)).select(
+        F.col("id").alias("category_index"), (len(counts) - F.col("id")).alias("product_count")
+    )
+    index = encoding.CategoryIndex(labels, len(counts), int(counts.sum()), 0)
+    components = encoding.principal_components(index)
+    loadings = np.array([row.category_pca for row in sorted(components.loadings.collect())])
+    shares = counts / counts.sum()
+    variances = np.array(components.explained_variance) * (1 - shares @ shares)
+    applied = shares[:, None] * (loadings - shares @ loadings)
+    assert np.allclose(applied / variances, loadings, atol=1e-9)
+    assert loadings.T @ loadings == pytest.approx(np.eye(15), abs=1e-9)
+    # Exactly one eigenvalue lies between each two neighbouring shares, so these are the largest.
+    assert np.all((shares[1:16] < variances) & (variances < shares[:15]))
+
+
+def test_saved_encoders_take_unseen_words_and_categories(spark, tmp_path):
+    seen = [("red piano", "Music"), ("red piano", "Music"), ("unknown unknown rare", "Toys")]
+    new = [("RED x", [["Music"]]), (None, [["music"]]), ("rare", [[""]]), ("", [["Toys", "b"]])]
+    listing = [{"asin": f"S{i}", "title": t, "category": c} for i, (t, c) in enumerate(seen)]
+    catalog = [{"asin": f"N{i}", "title": t, "categories": c} for i, (t, c) in enumerate(new)]
+    data_dir = write_tables(tmp_path, product_processed=listing, products=catalog)
+    titles, products = (table_path(data_dir, table) for table in (PRODUCT_PROCESSED, PRODUCTS))
+    paths = ["--titles", titles, "--products", products, "--output", f"{tmp_path}/out"]
+    settings = "--dimensions 3 --min-count 2 --seed 7 --components 1".split()
+    assert main(["fit-and-encode", *paths, *settings]) == 0
+
+    words = dict(load_word_vectors(spark, f"{tmp_path}/out/encoders").drop("occurrences").collect())
+    assert words.keys() == {"red", "piano", "unknown"}
+    store = Store(spark, f"{tmp_path}/out/catalog")
+    rows = sorted(spark.read.parquet(store.path("encoded_products")).collect())
+    (loading,) = rows[0].category_pca
+    assert abs(loading) == pytest.approx(0.5**0.5)
+    expected = [
+        ("N0", 2, 1, [number / 2 for number in words["red"]], "Music", 0, [loading]),
+        ("N1", 1, 1, words["unknown"], "music", None, None),
+        ("N2", 1, 0, [0.0] * 3, None, None, None),
+        ("N3", 1, 1, words["unknown"], "Toys", 1, [-loading]),
+    ]
+    assert_same_rows(rows, expected)
+    assert spark.read.parquet(store.path("unseen_categories")).collect() == [("N1", "music")]
+
+
+def test_every_new_product_is_encoded(spark, any_shop):
+    labels = Truth(any_shop).labels
+    rows = representations.encode_new_products(spark, any_shop).collect()
+    assert sorted(r.asin for r in rows) == sorted(p["asin"] for p in read_rows(any_shop, PRODUCTS))
+    for row in rows:
+        assert len(row.title_vector) == 16 and any(row.title_vector) == (row.known_tokens > 0)
+        if row.category in labels:
+            assert labels[row.category_index] == row.category
+            assert len(row.category_pca) == min(15, len(labels))
+        else:
+            assert row.category_index is row.category_pca is None

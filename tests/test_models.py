@@ -9,13 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shelfscope.jobs import model_reports, training
-from shelfscope.operators import model_inputs, splits, trees
+from shelfscope.operators import catalog_model, model_inputs, splits, trees
 from shelfscope.plans import models, reports, streams
 from shelfscope.schemas import PRODUCTS, REVIEWS, TEST_EXAMPLES, TRAIN_EXAMPLES
 from shelfscope.sources.models import load_nodes, save_tree
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import load, table_path
-from tests.helpers import read_rows, run_sql, write_tables
+from tests.helpers import assert_same_rows, frame_of, read_rows, run_sql, write_tables
 
 
 def is_number(value):
@@ -139,6 +139,28 @@ def test_examples_need_no_id(spark, shop, tmp_path):
     report = model_reports.model_selection_report(spark, bare, bare, f"{tmp_path}/out", [2]).first()
     assert report.train_rows == examples.count()
     assert report.fit_rows == pytest.approx(0.75 * report.train_rows, rel=0.05)
+    assert report.fit_rows == splits.split_by_content(examples).where("split = 'fit'").count()
+
+
+def test_content_alone_decides_the_side(spark, shop):
+    rows = models.split_examples_without_id(spark, shop).collect()
+    assert len(rows) == len(read_rows(shop, TRAIN_EXAMPLES))
+    sides = {repr(row[:2]): row.split for row in rows}
+    fit = list(sides.values()).count("fit")
+    assert abs(fit - 0.75 * len(sides)) <= 2 * math.sqrt(len(sides))
+    fewer = load(spark, shop, TRAIN_EXAMPLES).where("example_id % 3 > 0").repartition(5)
+    for row in rows + splits.split_by_content(fewer.drop("example_id")).collect():
+        assert sides[repr(row[:2])] == row.split
+
+
+def test_examples_that_are_equal_in_value_share_a_side(spark):
+    rows = [
+        {"features": [float(number), zero, gap], "overall": gap}
+        for number in range(50)
+        for zero, gap in [(0.0, None), (-0.0, math.nan), (0.0, -math.inf)]
+    ]
+    split = splits.split_by_content(frame_of(spark, TRAIN_EXAMPLES, [*rows, {}]))
+    assert (split.count(), split.distinct().count()) == (151, 51)
 
 
 @pytest.mark.parametrize("filled", ["ml_features_train", "ml_features_test"])
@@ -195,6 +217,31 @@ def test_saved_catalog_model_beats_product_means_on_held_out_ratings(spark, shop
     assert rmse([expected[asin] for asin in asins], labels) == pytest.approx(report.test_rmse)
 
 
+def test_expected_ratings_do_not_shift_with_the_number_of_reviews(spark, shop):
+    reviews, products = load(spark, shop, REVIEWS), load(spark, shop, PRODUCTS)
+    model = catalog_model.fit_catalog_model(model_inputs.summarise_examples(reviews, products))
+    from_twice_as_many = catalog_model.expected_ratings(model, reviews.union(reviews), products)
+    once = catalog_model.expected_ratings(model, reviews, products).collect()
+    assert_same_rows(from_twice_as_many.collect(), once)
+
+    expected = dict(models.expected_product_ratings(spark, shop).collect())
+    assert expected.keys() == dict(once).keys()
+    rated = [r for r in reviews.collect() if r.asin in expected and is_number(r.overall)]
+    labels = np.array([row.overall for row in rated])
+    assert rmse([expected[row.asin] for row in rated], labels) < 0.95 * labels.std()
+
+
+def test_example_ids_do_not_depend_on_partitioning(spark, awkward_shop):
+    reviews, products = load(spark, awkward_shop, REVIEWS), load(spark, awkward_shop, PRODUCTS)
+    doubled = reviews.union(reviews)
+    first, second = (
+        model_inputs.assemble_examples(doubled.repartition(count), products).collect()
+        for count in (1, 5)
+    )
+    assert len({row.example_id for row in first}) == len(first) > 0
+    assert_same_rows(first, second)
+
+
 def test_held_out_ratings_reach_no_input(spark, shop):
     reviews, products = load(spark, shop, REVIEWS), load(spark, shop, PRODUCTS)
     before = model_inputs.summarise_examples(reviews, products)
