@@ -2,21 +2,30 @@
 
 Each stage works on all that the one before kept. Its result is written as Parquet to the folder in
 ``spark.checkpoint.dir`` and read again, so a lost executor costs at most part of one stage.
+In every stage a null text counts as empty, and no documents give no rows. Until the packing, other
+columns pass through whatever their names and values.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.exact_dedup import drop_exact_duplicates
 from shelfscope.llm.near_dedup import drop_near_duplicates
-from shelfscope.llm.packing import pack_pieces
+from shelfscope.llm.packing import assemble_sequences, pack_pieces
 from shelfscope.llm.quality import drop_low_quality
 from shelfscope.llm.queries import checksummed_pieces, quality_model, read_table
 from shelfscope.llm.substring_dedup import drop_repeated_passages
+from shelfscope.session import build_session
+from shelfscope.sources.store import save_table
 from shelfscope.workspace import materialize
 
+# Fifty words of prose take more bytes than this.
+PASSAGE_BYTES = 250
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects."""
@@ -34,8 +43,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur twice, and count the characters anew."""
-    return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut long passages that occur twice, drop what that empties, and count characters anew."""
+    shortened = drop_repeated_passages(docs, PASSAGE_BYTES)
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="the folder to add the sequences to")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    options = parser.parse_args()
+    pieces = run(build_session(options.master), options.data_dir)
+    sequences = save_table(assemble_sequences(pieces), options.output, "sequences")
+    print(f"Packed {pieces.count()} pieces into {sequences.count()} sequences.")
+
+
+if __name__ == "__main__":
+    main()
