@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.additive_model import AdditiveModel, BoostingSettings, fit_additive_model
-from shelfscope.llm.frames import spread
+from shelfscope.llm.frames import spread, text_or_empty
 from shelfscope.llm.text_features import FEATURES, measure
 from shelfscope.workspace import materialize
 
@@ -39,7 +39,8 @@ def fit_quality_model(
     chosen = likely.orderBy(lot, "quality").limit(max_training_rows)
 
     labelled = spread(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    measured = labelled.withColumn("features", F.arrow_udf(_feature_lists, "array<float>")("text"))
+    measurements = F.arrow_udf(_feature_lists, "array<float>")(text_or_empty())
+    measured = labelled.withColumn("features", measurements)
     # One example per label, however many rows share its id.
     examples = measured.groupBy("doc_id", "quality").agg(F.min("features").alias("features"))
     table = examples.toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
@@ -47,13 +48,13 @@ def fit_quality_model(
     return fit_additive_model(features, table["quality"].to_numpy(), settings)
 
 
-def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
-    """The probability of label 1. A null text scores like an empty one."""
+def quality_score(model: AdditiveModel) -> Column:
+    """The probability of label 1 for ``text``. A null text scores like an empty one."""
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(measure(texts)))
 
-    return F.arrow_udf(score, "double")(text)
+    return F.arrow_udf(score, "double")(text_or_empty())
 
 
 def score_documents(
