@@ -9,14 +9,22 @@ from shelfscope.operators.reviewers import (
     METRICS,
     PROFILE_INPUTS,
     add_up,
+    combined,
     review_contributions,
     with_mean_rating,
 )
 from shelfscope.schemas import REVIEWS
 from shelfscope.sources.delivery_store import DeliveryStore
+from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.store import Store
 from shelfscope.sources.tables import open_input, open_records
 
 PROFILES = "profiles"
+_TOTALS_SCHEMA = (
+    "reviewer_id string, number_products_rated long, rating_sum double, rating_count long, "
+    "reviewing_since long, helpful_votes long, total_votes long, initial_rows long, "
+    "delivered_rows long"
+)
 
 
 def refresh_reviewer_profiles(
@@ -24,32 +32,39 @@ def refresh_reviewer_profiles(
 ) -> DataFrame:
     """Fold the review files that the output has not seen into its reviewer profiles.
 
-    Only the first run reads the reviews. The profiles and the ledger of files are committed
-    together, so a file counts once wherever a run stops. The returned action compares each
-    profile with those first reviews, however the files were batched.
+    Only the first run reads the reviews, and later ones write only the reviewers that changed. The
+    profiles and the ledger of files are committed together, so a file counts once wherever a run
+    stops.
     """
     inputs = REVIEWS.select(PROFILE_INPUTS)
     store = DeliveryStore(spark, output, inputs)
+    totals = _totals_table(store)
     if not store.commits(PROFILES):
         with store.commit() as draft:
-            history = _contributions(open_input(spark, reviews, inputs), delivered=False)
-            draft.write_table(PROFILES, with_mean_rating(add_up(history)))
+            history = open_input(spark, reviews, inputs)
+            totals.upsert(draft, add_up(_contributions(history, delivered=False)))
 
     with store.commit() as draft:
         loaded = store.write_files(draft, open_records(spark, records))
-        new = _contributions(loaded, delivered=True)
-        merged = with_mean_rating(add_up(store.read_latest(PROFILES, new.schema).union(new)))
-        draft.write_table(PROFILES, merged)
+        totals.upsert(draft, add_up(_contributions(loaded, delivered=True)))
+    return read_refreshed_profiles(spark, output)
+
 
+def read_refreshed_profiles(spark: SparkSession, output: str) -> DataFrame:
+    """Every profile, with an ``action`` that compares it with the first run's reviews."""
     action = (
         F.when(F.col("delivered_rows") == 0, "kept")
         .when(F.col("initial_rows") == 0, "inserted")
         .otherwise("updated")
     )
-    profiles = store.read_latest(PROFILES, merged.schema)
+    profiles = with_mean_rating(_totals_table(Store(spark, output)).read())
     return profiles.select("reviewer_id", *METRICS, action.alias("action"))
 
 
+def _totals_table(store: Store) -> KeyedTable:
+    return KeyedTable(store, PROFILES, "reviewer_id", _TOTALS_SCHEMA, combined)
+
+
 def _contributions(reviews: DataFrame, delivered: bool) -> DataFrame:
     origin = {"initial_rows": not delivered, "delivered_rows": delivered}
     counts = {name: F.lit(applies).cast("long") for name, applies in origin.items()}

@@ -51,13 +51,14 @@ def review_contributions(reviews: DataFrame) -> DataFrame:
     )
 
 
+def combined(total: str) -> Column:
+    """The aggregate that merges several values of one of a reviewer's totals."""
+    return F.min(total) if total == "reviewing_since" else F.sum(total)
+
+
 def add_up(totals: DataFrame) -> DataFrame:
     """Combine contributions or earlier totals into one row per reviewer."""
-    sums = [
-        (F.min(name) if name == "reviewing_since" else F.sum(name)).alias(name)
-        for name in totals.columns
-        if name != "reviewer_id"
-    ]
+    sums = [combined(name).alias(name) for name in totals.columns if name != "reviewer_id"]
     return totals.groupBy("reviewer_id").agg(*sums)
 
 

@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,17 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    """One per process, removed when it ends."""
     temporary = tempfile.mkdtemp(prefix="shelfscope-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return f"file:{temporary}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
