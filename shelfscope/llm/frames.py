@@ -33,14 +33,21 @@ def spread(docs: DataFrame) -> DataFrame:
 
 
 def with_group_totals(
-    rows: DataFrame, key: str, member: Column, totals: Mapping[str, Column]
+    rows: DataFrame,
+    key: str,
+    member: Column,
+    totals: Mapping[str, Column],
+    having: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of each ``key``, like a window, but never gather those rows.
 
     They are salted by ``member``, and a group's totals are copied to just the salts it occupies.
+    With the aggregate condition ``having``, only the rows of groups that meet it are returned.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), salts))
     named = [total.alias(name) for name, total in totals.items()]
-    groups = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"), *named)
-    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+    wanted = (F.lit(True) if having is None else having).alias("_wanted")
+    groups = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"), wanted, *named)
+    copies = groups.where("_wanted").withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [key, "_salt"]).drop("_salt", "_wanted")

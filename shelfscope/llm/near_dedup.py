@@ -5,16 +5,16 @@ likelihood, then verified on its full sets. No bucket is capped, and none is exp
 
 1. Equal texts become one vertex.
 2. Every member of a bucket is compared with the bucket's pivot, which connects most groups.
-3. Where a bucket still holds several components, members drop out if they share too few shingles
-   with other components to link with any. That settles buckets formed by a common passage.
-4. What is left is compared across components, in tiles of bounded size.
+3. Members of buckets that still hold several components are bucketed again, by their rarest
+   shingles. That loses no link, yet parts texts that only share a common passage or a template.
+4. Within those buckets, members of different components meet in tiles of bounded size.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm import near_pairs
@@ -22,12 +22,12 @@ from shelfscope.llm.bloom import sparse_join
 from shelfscope.llm.frames import document_key, spread, text_or_empty, with_group_totals
 from shelfscope.llm.near_pairs import NearSettings
 from shelfscope.llm.set_sketch import REGISTER
-from shelfscope.operators.components import connected_components
+from shelfscope.operators.components import EDGES_PER_PIECE, connected_components
 from shelfscope.operators.joins import skew_join
 from shelfscope.workspace import materialize
 
 # A tile has about this many probes and targets at most.
-TILE_SIDE = 128
+TILE_SIDE = 1024
 _PAIRS = "src long, dst long"
 
 
@@ -80,112 +80,101 @@ def _components(vertices: DataFrame, rows: DataFrame, settings: NearSettings) ->
     details = materialize(sparse_join(rows, involved, "key").dropDuplicates(["key"]))
 
     followers = members.where(F.col("vertex") != F.col("pivot"))
-    spokes = materialize(followers.select("pivot", "vertex").toDF("src", "dst").distinct())
-    sketches = _with_ends(spokes, details, F.struct("vertex", "size", "registers"))
-    plausible = sketches.mapInArrow(partial(near_pairs.plausible_pairs, settings=settings), _PAIRS)
-    links = _verified(plausible, details, settings)
-    labels = connected_components(links)
-
-    contested = _contested(_with_label(followers, labels))
-    hopeful = _contested(_able_to_link(contested, details, settings))
-    if hopeful.isEmpty():
-        return labels
-    across = _tiles(hopeful, details).mapInArrow(
-        partial(near_pairs.plausible_in_tiles, settings=settings), _PAIRS
-    )
-    unordered = across.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
-    more = _verified(unordered.distinct(), details, settings)
-    return labels if more.isEmpty() else connected_components(links.union(more))
+    links = _links_among(followers.select("pivot", "vertex"), details, settings)
+    labels = _labels(links)
+
+    contested = _with_bucket_totals(_with_label(followers, labels)).select("vertex", "label")
+    unsettled = details.select("vertex", "size", "text").join(contested.distinct(), "vertex")
+    tiles = _tiles(_rare_shingle_buckets(unsettled, settings))
+    across = tiles.mapInArrow(partial(near_pairs.pairs_in_tiles, settings=settings), _PAIRS)
+    more = _links_among(across, details, settings)
+    return labels if more.isEmpty() else _labels(links.union(more))
 
 
 def _bucket_members(vertices: DataFrame, settings: NearSettings) -> DataFrame:
-    """A row per ``bucket`` of two or more and ``vertex``, with its ``size`` and the ``pivot``."""
+    """A row per ``bucket`` of two or more and ``vertex``, with the bucket's ``pivot``."""
     width = settings.band_registers * REGISTER.itemsize
     bands = vertices.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
-    entries = bands.select("vertex", "size", bucket.alias("bucket"))
+    entries = bands.select("vertex", bucket.alias("bucket"))
     counted = entries.groupBy("bucket").agg(F.min("vertex").alias("pivot"), F.count("*").alias("n"))
     shared = materialize(counted.where(F.col("n") > 1).drop("n"))
     return materialize(skew_join(entries, shared, "bucket"))
 
 
-def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "vertex", "left").withColumn("label", F.coalesce("label", "vertex"))
+def _links_among(pairs: DataFrame, details: DataFrame, settings: NearSettings) -> DataFrame:
+    """The distinct pairs of vertices that pass the estimate and the check on full sets."""
+    salts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = pairs.toDF("src", "dst").distinct()
+    salted = materialize(distinct.withColumn("salt", F.pmod(F.xxhash64("dst"), salts)))
+    ends = details.select("vertex", F.struct("size", "registers", "text"))
+    # A pivot may head very many pairs. Its text goes once to each salt that they occupy.
+    left = salted.select("src", "salt").distinct().join(ends.toDF("src", "left"), "src")
+    both = salted.join(ends.toDF("dst", "right"), "dst").join(left, ["src", "salt"])
+    return materialize(both.mapInArrow(partial(near_pairs.linked_pairs, settings=settings), _PAIRS))
 
 
-def _with_ends(pairs: DataFrame, details: DataFrame, detail: Column) -> DataFrame:
-    """Add ``detail`` of ``src`` as ``left`` and of ``dst`` as ``right``."""
-    left = details.select(F.col("vertex").alias("src"), detail.alias("left"))
-    # A pivot may head very many pairs. Its detail goes once to each salt that they occupy.
-    salts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("dst"), salts))
-    copies = salted.select("src", "salt").distinct().join(left, "src")
-    with_right = skew_join(salted, left.toDF("dst", "right"), "dst")
-    return with_right.join(copies, ["src", "salt"]).drop("salt")
+def _labels(links: DataFrame) -> DataFrame:
+    """Full pieces contract further than the thin partitions that verification leaves."""
+    return connected_components(links.coalesce(links.count() // EDGES_PER_PIECE + 1))
 
 
-def _verified(pairs: DataFrame, details: DataFrame, settings: NearSettings) -> DataFrame:
-    texts = _with_ends(materialize(pairs), details, F.col("text"))
-    verify = partial(near_pairs.linked_pairs, settings=settings)
-    return materialize(texts.mapInArrow(verify, _PAIRS))
+def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(labels, "vertex", "left").withColumn("label", F.coalesce("label", "vertex"))
 
 
-def _contested(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, each with its bucket's totals.
+def _with_bucket_totals(members: DataFrame, **totals: Column) -> DataFrame:
+    """The members of buckets that hold several components, with aggregates over their bucket."""
+    mixed = F.min("label") != F.max("label")
+    return with_group_totals(members, "bucket", F.col("vertex"), totals, having=mixed)
 
-    Those are the ``total`` of members, the ``major`` component, the number of ``others``, and the
-    ``least_size`` of a set.
-    """
-    members = materialize(members.select("bucket", "vertex", "size", "label"))
-    parts = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("n"), F.min("size").alias("size")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("n").alias("total"),
-        F.max_by("label", "n").alias("major"),
-        (F.sum("n") - F.max("n")).alias("others"),
-        F.min("size").alias("least_size"),
-    )
-    return skew_join(members, materialize(buckets.where(F.col("others") > 0)), "bucket")
 
+def _rare_shingle_buckets(texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """A ``bucket`` for each shingle that could be the rarest one that a text shares in a link.
 
-def _able_to_link(contested: DataFrame, details: DataFrame, settings: NearSettings) -> DataFrame:
-    """The members with enough shingles in other components for a link, which is an exact bound."""
-    labels = contested.select("vertex", "label").distinct()
-    texts = details.select("vertex", "text").join(labels, "vertex")
+    The texts would then share at most ``reach`` shingles: that one and all more frequent ones.
+    """
     hashed = texts.mapInArrow(
         partial(near_pairs.hash_shingles, settings=settings),
-        "vertex long, label long, shingles array<long>",
+        "vertex long, size long, label long, shingles array<long>",
     )
-    shingles = materialize(hashed).select("vertex", "label", F.explode("shingles").alias("shingle"))
-    spans = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("crosses"))
-    crossing = materialize(spans.where("crosses").select("shingle"))
-    shared = skew_join(shingles.drop("label"), crossing, "shingle").groupBy("vertex").count()
-    least_union = F.col("size") + F.greatest(F.col("least_size") - F.col("count"), F.lit(0))
-    can_link = 100 * F.col("count") >= settings.percent * least_union
-    return contested.join(shared, "vertex").where(can_link)
+    shingles = materialize(hashed).withColumn("bucket", F.explode("shingles")).drop("shingles")
+    by_frequency = Window.partitionBy("vertex").orderBy(F.desc("frequency"), "bucket")
+    counted = _with_bucket_totals(shingles, frequency=F.count("*"))
+    ranked = counted.withColumn("reach", F.row_number().over(by_frequency)).drop("frequency")
+    size, reach = F.col("size"), F.col("reach")
+    prefixes = materialize(ranked.where(settings.is_link(reach, size, reach)))
 
+    # A component with most of a bucket's members holds its median label.
+    major = F.percentile_approx("label", 0.5, 100)
+    sized = _with_bucket_totals(prefixes, least_size=F.min(size), major=major)
+    return materialize(sized.where(settings.is_link(reach, size, F.col("least_size"))))
 
-def _tiles(members: DataFrame, details: DataFrame) -> DataFrame:
+
+def _tiles(members: DataFrame) -> DataFrame:
     """Lists of ``probes`` and ``targets`` in which all pairs across a bucket's components meet.
 
-    Members of the major component are only targets, so they never meet each other.
+    Members of the ``major`` component are only targets, so they never meet each other.
     """
-    rows, columns = F.ceil(F.col("others") / TILE_SIDE), F.ceil(F.col("total") / TILE_SIDE)
     lot, is_major = F.xxhash64("vertex"), F.col("label") == F.col("major")
+    gridded = _with_bucket_totals(
+        members,
+        rows=F.ceil(F.count_if(~is_major) / TILE_SIDE),
+        columns=F.ceil(F.count("*") / TILE_SIDE),
+    )
 
     def seat(row: Column, column: Column, probes: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(probes).alias("probes"))
 
-    own_row, own_column = F.pmod(lot, rows), F.pmod(lot, columns)
-    as_target = F.transform(F.sequence(F.lit(0), rows - 1), lambda r: seat(r, own_column, False))
-    as_probe = F.transform(F.sequence(F.lit(0), columns - 1), lambda c: seat(own_row, c, True))
+    own_row, own_column = F.pmod(lot, "rows"), F.pmod(lot, "columns")
+    rows, columns = (F.sequence(F.lit(0), F.col(side) - 1) for side in ("rows", "columns"))
+    as_target = F.transform(rows, lambda row: seat(row, own_column, False))
+    as_probe = F.transform(columns, lambda column: seat(own_row, column, True))
     seats = F.when(is_major, as_target).otherwise(F.concat(as_target, as_probe))
     order = F.when(is_major, -1).otherwise(F.col("label")).alias("order")
-    seated = members.join(details.select("vertex", "registers"), "vertex").select(
-        "bucket", F.struct("vertex", "size", "registers", order).alias("sketch"), F.inline(seats)
-    )
+    member = F.struct("vertex", "size", "reach", order).alias("member")
+    seated = gridded.select("bucket", member, F.inline(seats))
     return seated.groupBy("bucket", "row", "column").agg(
-        F.collect_list(F.when(F.col("probes"), F.col("sketch"))).alias("probes"),
-        F.collect_list(F.when(~F.col("probes"), F.col("sketch"))).alias("targets"),
+        F.collect_list(F.when(F.col("probes"), F.col("member"))).alias("probes"),
+        F.collect_list(F.when(~F.col("probes"), F.col("member"))).alias("targets"),
     )

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from shelfscope.llm.arrays import as_bytes, cut_bytes, offsets_of, small_batches
 from shelfscope.llm.set_sketch import REGISTER, JointEstimate, sketch
 from shelfscope.llm.shingles import ShingleSets
 
 Batches = Iterator[pa.RecordBatch]
+Numbers = TypeVar("Numbers", np.ndarray, Column)
 
-_PAIRS_AT_ONCE = 2**13
+_CELLS_AT_ONCE = 2**16
+_TEXT_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -34,10 +38,14 @@ class NearSettings:
     def registers(self) -> int:
         return self.bands * self.band_registers
 
+    def is_link(self, shared: Numbers, left_size: Numbers, right_size: Numbers) -> Numbers:
+        """Whether sets of these sizes are linked if they share this many shingles."""
+        return 100.0 * shared >= self.percent * (left_size + right_size - shared)
+
 
 def sketch_texts(batches: Batches, settings: NearSettings) -> Batches:
     """Replace ``text`` by the ``size`` of its set and its ``registers``."""
-    for batch in small_batches(batches, "text", 2**19):
+    for batch in small_batches(batches, "text", _TEXT_AT_ONCE):
         sets = ShingleSets(batch["text"], settings.shingle_words)
         registers = sketch(sets.rows, sets.hashes(), len(batch), settings.registers)
         packed = cut_bytes(registers, np.arange(len(batch) + 1) * registers.strides[0])
@@ -54,52 +62,43 @@ def hash_shingles(batches: Batches, settings: NearSettings) -> Batches:
         yield batch.drop_columns("text").append_column("shingles", hashes)
 
 
-def plausible_pairs(batches: Batches, settings: NearSettings) -> Batches:
-    """Of the pairs ``left`` and ``right``, those that their sketches do not rule out."""
-    for batch in batches:
-        rows = np.arange(len(batch))
-        yield _plausible(batch["left"], rows, batch["right"], rows, settings)
-
-
-def plausible_in_tiles(batches: Batches, settings: NearSettings) -> Batches:
-    """The same for each of a tile's ``probes`` with its ``targets`` of an earlier component."""
+def pairs_in_tiles(batches: Batches, settings: NearSettings) -> Batches:
+    """Each of a tile's ``probes`` with the ``targets`` of earlier components within its reach."""
     for batch in batches:
         probes, targets = batch["probes"].flatten(), batch["targets"].flatten()
         heights, widths = (batch[side].value_lengths().to_numpy() for side in ("probes", "targets"))
         first_probe, first_target = offsets_of(heights), offsets_of(widths)
         first_cell = offsets_of(heights * widths)
-        for begin in range(0, first_cell[-1], _PAIRS_AT_ONCE):
-            cells = np.arange(begin, min(begin + _PAIRS_AT_ONCE, first_cell[-1]))
+        for begin in range(0, first_cell[-1], _CELLS_AT_ONCE):
+            cells = np.arange(begin, min(begin + _CELLS_AT_ONCE, first_cell[-1]))
             tiles = np.searchsorted(first_cell, cells, side="right") - 1
             row, column = np.divmod(cells - first_cell[tiles], widths[tiles])
-            left, right = first_probe[tiles] + row, first_target[tiles] + column
-            wanted = _field(probes, "order")[left] > _field(targets, "order")[right]
-            yield _plausible(probes, left[wanted], targets, right[wanted], settings)
+            ends = targets.take(first_target[tiles] + column), probes.take(first_probe[tiles] + row)
+            may_link = settings.is_link(np.minimum(*_fields(ends, "reach")), *_fields(ends, "size"))
+            pairs = pa.record_batch(_fields(ends, "vertex"), ["src", "dst"])
+            yield pairs.filter(may_link & np.less(*_fields(ends, "order")))
 
 
 def linked_pairs(batches: Batches, settings: NearSettings) -> Batches:
-    """The pairs whose texts ``left`` and ``right`` are similar enough, judged on full sets."""
-    for batch in small_batches(batches, "right", 2**19):
-        texts = pa.concat_arrays([batch["left"], batch["right"]]).dictionary_encode()
-        sets = ShingleSets(texts.dictionary, settings.shingle_words)
-        left, right = np.split(texts.indices.to_numpy(), 2)
-        shared = sets.intersections(left, right)
-        union = sets.sizes[left] + sets.sizes[right] - shared
-        yield batch.select(["src", "dst"]).filter(100 * shared >= settings.percent * union)
-
-
-def _plausible(
-    lefts: pa.Array, left: np.ndarray, rights: pa.Array, right: np.ndarray, settings: NearSettings
-) -> pa.RecordBatch:
-    def registers(sketches: pa.Array) -> np.ndarray:
-        data, _ = as_bytes(sketches.field("registers"))
-        return data.view(REGISTER).reshape(-1, settings.registers)
-
-    sizes = _field(lefts, "size")[left], _field(rights, "size")[right]
-    estimate = JointEstimate(registers(lefts)[left], registers(rights)[right], *sizes)
-    pairs = {"src": _field(lefts, "vertex")[left], "dst": _field(rights, "vertex")[right]}
-    return pa.record_batch(pairs).filter(estimate.may_reach(settings.percent / 100))
-
-
-def _field(structs: pa.Array, name: str) -> np.ndarray:
-    return structs.field(name).to_numpy()
+    """Estimate the pairs ``left`` and ``right`` from their sketches, and verify the plausible."""
+    for batch in batches:
+        ends = batch["left"], batch["right"]
+        registers = [as_bytes(end.field("registers"))[0].view(REGISTER) for end in ends]
+        sketches = [flat.reshape(len(batch), -1) for flat in registers]
+        estimate = JointEstimate(*sketches, *_fields(ends, "size"))
+        texts = {side: batch[side].field("text") for side in ("left", "right")}
+        pairs = pa.record_batch({"src": batch["src"], "dst": batch["dst"], **texts})
+        plausible = pairs.filter(estimate.may_reach(settings.percent / 100))
+        for part in small_batches([plausible], "right", _TEXT_AT_ONCE):
+            yield part.select(["src", "dst"]).filter(_are_linked(part, settings))
+
+
+def _are_linked(pairs: pa.RecordBatch, settings: NearSettings) -> np.ndarray:
+    texts = pa.concat_arrays([pairs["left"], pairs["right"]]).dictionary_encode()
+    sets = ShingleSets(texts.dictionary, settings.shingle_words)
+    left, right = np.split(texts.indices.to_numpy(), 2)
+    return settings.is_link(sets.intersections(left, right), sets.sizes[left], sets.sizes[right])
+
+
+def _fields(ends: tuple[pa.Array, pa.Array], name: str) -> list[np.ndarray]:
+    return [end.field(name).to_numpy() for end in ends]

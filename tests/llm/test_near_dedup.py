@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -58,7 +59,7 @@ def test_sketches_merge_and_estimate(own, other, both):
 
 
 def test_links_that_miss_every_pivot_are_found_in_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "TILE_SIDE", 16)
+    monkeypatch.setattr(near_dedup, "TILE_SIDE", 3)
     base, drifting = prose(100, 1), prose(300, 2).split()
     strays = [edited(base, 3, seed) for seed in range(60)]
     texts = [
@@ -74,12 +75,14 @@ def test_links_that_miss_every_pivot_are_found_in_tiles(spark, monkeypatch):
     assert_same_rows(found, brute_force(rows))
 
 
-def test_a_common_passage_needs_no_tiles(spark, as_if_large, monkeypatch):
-    monkeypatch.delattr(near_dedup, "_tiles")
+def test_a_common_passage_brings_few_texts_to_the_tiles(spark, as_if_large, monkeypatch):
+    tiles = mock.Mock(wraps=near_dedup._tiles)
+    monkeypatch.setattr(near_dedup, "_tiles", tiles)
     rows = [(i, f"{prose(70, 0)} {prose(20, i)}") for i in range(1, 400)]
     rows += [(-doc_id, text + " more") for doc_id, text in rows[:50]]
     found = near_dedup.near_duplicate_groups(documents(spark, rows)).collect()
     assert_same_rows(found, brute_force(rows))
+    assert tiles.call_args.args[0].count() < len(rows)
 
 
 def test_odd_rows(spark):
