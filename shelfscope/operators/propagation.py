@@ -200,4 +200,4 @@ def _skip_chains(open_links: DataFrame) -> DataFrame:
     relays, moved_before = materialize(relays.where("moved")), None
     while (moved := relays.where("moved").count()) not in (0, moved_before):
         relays, moved_before = materialize(followed(relays, relays)), moved
-    return followed(open_links, relays)
+    return followed(open_links, relays.where(~F.col("moved")))
