@@ -2,12 +2,10 @@
 
 import random
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shelfscope.operators.reshape import small_table
-from tests.helpers import assert_same_rows
 
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for columns of their own.
@@ -39,12 +37,3 @@ def ids_and_texts(frame):
 def stored_texts(data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
     return dict(zip(table["doc_id"], table["text"], strict=True))
-
-
-def assert_matches_corpus_sql(frame, data_dir, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "conversations"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(sql)
-        assert frame.columns[: len(expected.columns)] == expected.columns
-        assert_same_rows(frame.select(expected.columns).collect(), expected.fetchall())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfscope.llm import queries, queries_sql
 from shelfscope.llm.bloom import BloomFilter
 from shelfscope.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
-from tests.helpers import assert_same_rows, plan_of
-from tests.llm.corpus import assert_matches_corpus_sql, documents, ids_and_texts
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of
+from tests.llm.corpus import documents, ids_and_texts
 
 LONG = "x" * 1_000_000
 ROWS = [
@@ -21,7 +21,7 @@ ROWS = [
 def test_the_query_matches_its_sql_without_python(spark, shop):
     result = queries.exact_duplicates(spark, shop)
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
-    assert_matches_corpus_sql(result, shop, queries_sql.EXACT_DUPLICATES)
+    assert_matches_sql(result, shop, queries_sql.EXACT_DUPLICATES)
 
 
 @pytest.mark.parametrize("words", [1, 2**20])

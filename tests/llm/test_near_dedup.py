@@ -9,8 +9,8 @@ import pytest
 
 from shelfscope.llm import near_dedup, queries, queries_sql, set_sketch
 from shelfscope.llm.near_pairs import NearSettings
-from tests.helpers import assert_same_rows
-from tests.llm.corpus import assert_matches_corpus_sql, documents, ids_and_texts, prose
+from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.llm.corpus import documents, ids_and_texts, prose
 
 
 def brute_force(rows, width=5):
@@ -43,7 +43,7 @@ def sketches_of(*sets):
 
 def test_the_query_matches_its_sql(spark, shop):
     result = queries.near_duplicates(spark, shop)
-    assert_matches_corpus_sql(result, shop, queries_sql.NEAR_DUPLICATES)
+    assert_matches_sql(result, shop, queries_sql.NEAR_DUPLICATES)
 
 
 @pytest.mark.parametrize(("own", "other", "both"), [(1, 1, 2), (0, 300, 700), (9000, 5000, 6000)])

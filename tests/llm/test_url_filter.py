@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm import digest_index, queries, queries_sql
 from shelfscope.llm.url_filter import judge_urls
 from shelfscope.operators.reshape import small_table
-from tests.helpers import assert_same_rows, plan_of
-from tests.llm.corpus import assert_matches_corpus_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of
 
 RULES = "host string, path string, verdict string"
 
@@ -24,7 +23,7 @@ def judged(spark, urls, rules, **options):
 def test_the_query_matches_its_sql_without_a_shuffle(spark, shop):
     result = queries.url_verdicts(spark, shop)
     assert "Exchange" not in plan_of(result) and "html" not in plan_of(result)
-    assert_matches_corpus_sql(result, shop, queries_sql.URL_VERDICTS)
+    assert_matches_sql(result, shop, queries_sql.URL_VERDICTS)
 
 
 def test_odd_urls(spark):
