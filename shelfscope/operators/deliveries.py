@@ -71,9 +71,9 @@ def file_headers(records: DataFrame) -> DataFrame:
     return headers.select("file_name", F.col("record_text").alias("header"))
 
 
-def foreign_files(records: DataFrame, names: Sequence[str]) -> DataFrame:
+def foreign_files(headers: DataFrame, names: Sequence[str]) -> DataFrame:
     """The files whose header holds none of these names, in either spelling."""
-    layouts = _layouts(file_headers(records), names, export_names=True)
+    layouts = _layouts(headers, names, export_names=True)
     positions = F.array([F.col("_positions")[name] for name in names])
     return layouts.where(F.array_max(positions) < 0).select("file_name")
 

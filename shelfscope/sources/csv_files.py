@@ -36,18 +36,21 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> CheckedCsv:
     A file whose header names no column of the table is taken for a mistake and refused.
     """
     records, names = read_records(spark, path), whole_table(table).columns
-    for (file_name,) in deliveries.foreign_files(records, names).take(1):
+    headers = materialize(deliveries.file_headers(records))
+    for (file_name,) in deliveries.foreign_files(headers, names).take(1):
         raise InputError(f"The first line of {file_name} names none of {names}.")
-    return check_csv(records, table)
+    return check_csv(records, table, headers)
 
 
-def check_csv(records: DataFrame, table: Table) -> CheckedCsv:
+def check_csv(records: DataFrame, table: Table, headers: DataFrame | None = None) -> CheckedCsv:
     """Parse ``records`` once. Every file binds by its own header, in either spelling of the names.
 
     Whether a record is sound does not depend on which columns are asked for.
     """
     status = F.col("status")
-    judged = deliveries.check_records(records, whole_table(table), table.columns, export_names=True)
+    judged = deliveries.check_records(
+        records, whole_table(table), table.columns, headers, export_names=True
+    )
     nested = {
         field.name: decode_literal(F.col(field.name), field.dataType)
         for field in table.schema

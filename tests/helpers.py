@@ -98,8 +98,8 @@ def records(file_name, *texts, first=0):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

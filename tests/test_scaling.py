@@ -7,10 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope import workspace
+from shelfscope.jobs.model_reports import category_encoding_report
+from shelfscope.jobs.review_reports import quality_audit
 from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.operators.ranking import with_position
 from shelfscope.plans import catalog, loading, quality, reviews
-from tests.helpers import assert_same_rows, plan_of
+from shelfscope.schemas import PRODUCT_PROCESSED, PRODUCTS_RAW, REVIEWS
+from shelfscope.sources.reports import load_report
+from shelfscope.sources.tables import table_path
+from tests.helpers import assert_same_rows, plan_of, write_tables
 
 
 @pytest.fixture
@@ -106,3 +111,29 @@ def test_a_cluster_works_in_the_folder_that_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_without_folder("yarn", {}))
+
+
+def test_reports_on_very_many_categories_collect_few_rows(spark, tmp_path, monkeypatch):
+    names = [f"c{number:05d}" for number in range(20_000)]
+    listed = [*names, names[-1]]
+    data_dir = write_tables(
+        tmp_path,
+        products_raw=[{"asin": "A", "categories": str([[name]])} for name in listed],
+        product_processed=[{"asin": str(i), "category": name} for i, name in enumerate(listed)],
+    )
+    frame_class = type(spark.range(0))
+    collect = frame_class.collect
+
+    def collect_few(frame):
+        rows = collect(frame)
+        assert len(rows) < 100
+        return rows
+
+    monkeypatch.setattr(frame_class, "collect", collect_few)
+    output = f"{tmp_path}/out"
+    quality_audit(spark, table_path(data_dir, REVIEWS), table_path(data_dir, PRODUCTS_RAW), output)
+    counts = list(load_report(spark, output)["q4"].items())
+    assert counts == [(names[-1], 2), *((name, 1) for name in names[:-1])]
+    category_encoding_report(spark, table_path(data_dir, PRODUCT_PROCESSED), output)
+    shares = [count / len(listed) for _, count in counts]
+    assert load_report(spark, output)["meanVector_categoryOneHot"] == shares

@@ -73,7 +73,9 @@ def run_with_stops(spark, tmp_path, monkeypatch):
 
 def test_records_may_arrive_before_their_header(spark, awkward_shop, run_with_stops):
     start = partial(reviews.stream_review_records, spark)
-    output = run_with_stops(start, REVIEW_CSV, awkward.REVIEW_CSV)
+    with mock.patch.object(Store, "read", autospec=True, side_effect=Store.read) as read:
+        output = run_with_stops(start, REVIEW_CSV, awkward.REVIEW_CSV)
+    assert "quarantine" not in {call.args[1] for call in read.call_args_list}
     store = DeliveryStore(spark, output, REVIEWS)
     assert store.read("pending", "file_name string").distinct().count() > 1
     waiting = store.pending().withColumn("reason", F.lit("no_header"))
