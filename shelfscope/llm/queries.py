@@ -12,7 +12,7 @@ from shelfscope.llm.near_dedup import near_duplicate_groups
 from shelfscope.llm.near_pairs import NearSettings
 from shelfscope.llm.packing import pack_pieces
 from shelfscope.llm.quality import fit_quality_model, is_held_out, score_documents
-from shelfscope.llm.sentence_pieces import decode_pieces, encode_pieces
+from shelfscope.llm.sentence_pieces import encode_pieces
 from shelfscope.llm.substring_dedup import repeated_passages
 from shelfscope.llm.token_pieces import token_pieces
 from shelfscope.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -97,10 +97,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    decoded = encoded.withColumn("decoded_sha256", F.sha2(decode_pieces(spark, "ids", model), 256))
-    return decoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), with_decoded=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "n_chunks",

@@ -30,16 +30,20 @@ CHUNK_CHARS = 2**14
 _LATTICE_BYTES = 2**15
 _DECODED_AT_ONCE = 128
 _DOC = "doc struct<doc_id:long,text_sha256:string>"
+_IDS = "array<int>"
 _WHOLE_WORDS = re.compile(f"(?<=[^{SPACE}]){SPACE}.*[^{SPACE}](?={SPACE})", re.DOTALL)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS, with_decoded: bool = False
+) -> DataFrame:
     """Per row: ``doc_id``, ``text_sha256``, the ``ids`` of its whole text, and its ``n_chunks``.
 
     For a BPE model the ids are those of the ``sentencepiece`` library; for a unigram model they are
     a path of the same score. A null or empty text has none. Null ids and repeated rows are kept.
+    ``with_decoded`` adds what ``decode_pieces`` gives as ``decoded``, without a second worker.
     """
-    encoder = per_worker(docs.sparkSession, _Encoder, Path(model_path).read_bytes())
+    codec = per_worker(docs.sparkSession, _Codec, Path(model_path).read_bytes())
     text = text_or_empty()
     doc_id, digest = F.col("doc_id").cast("long"), F.sha2(text, 256)
     doc = F.struct(doc_id.alias("doc_id"), digest.alias("text_sha256"))
@@ -48,13 +52,16 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
 
     def encode_whole(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
-            normalized = map(encoder().model.normalize, batch["text"].to_pylist())
-            yield pa.record_batch({"doc": batch["doc"], "ids": encoder().encode(list(normalized))})
-
-    short = texts.where(~is_long).mapInArrow(encode_whole, f"{_DOC}, ids array<int>")
-    long = _encode_in_chunks(texts.where(is_long), encoder, chunk_chars)
-    encoded = short.withColumn("n_chunks", F.lit(1)).unionByName(long)
-    return encoded.select("doc.*", "ids", "n_chunks")
+            ids = codec().encode(list(map(codec().model.normalize, batch["text"].to_pylist())))
+            decoded = codec().decode(ids) if with_decoded else pa.nulls(len(ids), pa.string())
+            yield pa.record_batch({"doc": batch["doc"], "ids": ids, "decoded": decoded})
+
+    short = texts.where(~is_long).mapInArrow(encode_whole, f"{_DOC}, ids {_IDS}, decoded string")
+    long = _encode_in_chunks(texts.where(is_long), codec, chunk_chars)
+    encoded = short.withColumn("n_chunks", F.lit(1)).unionByName(
+        long.withColumn("decoded", _decoded(codec, "ids"))
+    )
+    return encoded.select("doc.*", "ids", "n_chunks", *(["decoded"] if with_decoded else []))
 
 
 def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
@@ -63,44 +70,34 @@ def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str) -> Co
     A null array is empty and control ids vanish. Null or unassigned ids read as the unknown piece,
     and byte pieces that form no character as U+FFFD. A literal U+2581 comes back as a space.
     """
-    table = per_worker(spark, piece_surfaces, Path(model_path).read_bytes())
+    return _decoded(per_worker(spark, _Codec, Path(model_path).read_bytes()), ids)
 
-    def decode_some(lists: pa.Array) -> pa.Array:
-        surfaces = table()
-        flat = lists.flatten().fill_null(-1).to_numpy().astype(np.uint32)
-        entries = 2 * np.minimum(flat, len(surfaces) // 2 - 1)
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        visible = np.flatnonzero(np.diff(as_bytes(surfaces)[1]).astype(bool)[entries])
-        firsts = np.searchsorted(visible, bounds)
-        entries[visible[firsts[firsts < len(visible)]]] |= 1
-        data, offsets = as_bytes(surfaces.take(entries))
-        texts = cut_bytes(data, offsets[bounds]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+def _decoded(codec: Callable[[], _Codec], ids: Column | str) -> Column:
     def decode(lists: pa.Array) -> pa.Array:
         starts = range(0, len(lists), _DECODED_AT_ONCE)
-        return pa.concat_arrays([decode_some(lists.slice(i, _DECODED_AT_ONCE)) for i in starts])
+        return pa.concat_arrays([codec().decode(lists.slice(i, _DECODED_AT_ONCE)) for i in starts])
 
     return F.arrow_udf(decode, "string")(ids)
 
 
-def _encode_in_chunks(texts: DataFrame, encoder: Callable[[], _Encoder], size: int) -> DataFrame:
+def _encode_in_chunks(texts: DataFrame, codec: Callable[[], _Codec], size: int) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
             for doc, text in zip(batch["doc"], batch["text"].to_pylist(), strict=True):
-                chunks = encoder().chunks(text, size)
+                chunks = codec().chunks(text, size)
                 yield pa.record_batch({"doc": pa.repeat(doc, len(chunks["text"])), **chunks})
 
     def summarise(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
-            matrices, overhangs = zip(*encoder().transfers(batch), strict=True)
+            matrices, overhangs = zip(*codec().transfers(batch), strict=True)
             summary = {"scores": [m.ravel() for m in matrices], "overhangs": list(overhangs)}
             yield pa.record_batch({"doc": batch["doc"], "chunk": batch["chunk"], **summary})
 
     def trace_back(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
             own = [row["text"][row["entry"] : row["exit"]] for row in batch.to_pylist()]
-            ids = encoder().encode(own)
+            ids = codec().encode(own)
             yield batch.select(["doc", "chunk", "copies"]).append_column("ids", ids)
 
     place = ["doc", "chunk"]
@@ -114,7 +111,7 @@ def _encode_in_chunks(texts: DataFrame, encoder: Callable[[], _Encoder], size: i
     settled = chunks.join(cuts, place, "left").withColumns(
         {"entry": F.col("entry") + F.col("skipped"), "exit": F.col("exit") + F.col("overhang")}
     )
-    traced = settled.mapInArrow(trace_back, f"{_DOC}, chunk long, copies long, ids array<int>")
+    traced = settled.mapInArrow(trace_back, f"{_DOC}, chunk long, copies long, ids {_IDS}")
     whole = traced.groupBy("doc", "copies").agg(
         F.flatten(_in_chunk_order("ids")["ids"]).alias("ids"),
         F.count("*").cast("int").alias("n_chunks"),
@@ -143,11 +140,12 @@ def _scan(batches: Batches) -> Batches:
         yield pa.record_batch({"doc": batch["doc"].take(rows), **cuts})
 
 
-class _Encoder:
+class _Codec:
     """Every path passes the places that no piece spans, so the words between are solved apart."""
 
     def __init__(self, serialized: bytes) -> None:
         self.model = PieceModel(serialized)
+        self._surfaces = piece_surfaces(serialized)
         self._cache = WordCache(self._encode_words)
 
     def encode(self, normalized: list[str]) -> pa.ListArray:
@@ -155,6 +153,17 @@ class _Encoder:
         ids, bounds = self._cache.encode(data, offsets, self.model.forced_cuts(data))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
 
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        ids = lists.flatten().fill_null(-1).to_numpy().astype(np.uint32)
+        entries = 2 * np.minimum(ids, len(self._surfaces) // 2 - 1)
+        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        visible = np.flatnonzero(np.diff(as_bytes(self._surfaces)[1]).astype(bool)[entries])
+        firsts = np.searchsorted(visible, bounds)
+        entries[visible[firsts[firsts < len(visible)]]] |= 1
+        data, offsets = as_bytes(self._surfaces.take(entries))
+        texts = cut_bytes(data, offsets[bounds]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
     def chunks(self, text: str, size: int) -> dict[str, pa.Array]:
         """Stretches from ``entry`` to ``exit`` of a ``text`` with a piece's room on both sides."""
         normalized, margin = self.model.normalize(text), self.model.longest
