@@ -24,14 +24,15 @@ def fingerprint_texts(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     Words are split at white space and compared in lower case. Null and blank texts share one
     fingerprint. The other columns, which must be groupable, are kept, and so are repeated rows.
     """
-    others = [f"`{name}`" for name in docs.columns if name not in ("text", "fingerprint")]
-    text = text_or_empty()
-    keyed = docs.select(F.struct(others).alias("row"), F.xxhash64(text).alias("hash"), text)
-    terms = _term_counts(keyed.toDF("row", "hash", "text"))
+    others = docs.drop("text", "fingerprint").columns
+    # Grouping by the columns themselves lets Spark use a partitioning that the input already has.
+    keys = [f"key_{index}" for index in range(len(others))]
+    quoted, text = [f"`{name.replace('`', '``')}`" for name in others], text_or_empty()
+    terms = _term_counts(docs.select(*quoted, F.xxhash64(text), text).toDF(*keys, "hash", "text"))
     copies = F.count_if(F.col("place") == 0).cast("int").alias("copies")
-    sampled = terms.groupBy("row", "hash").agg(copies, _fingerprint(samples))
+    sampled = terms.groupBy(*keys, "hash").agg(copies, _fingerprint(samples))
     repeated = sampled.select("*", F.explode(F.array_repeat(F.lit(0), "copies")))
-    return repeated.select("row.*", "fingerprint")
+    return repeated.select(*keys, "fingerprint").toDF(*others, "fingerprint")
 
 
 def fingerprint_terms(terms: DataFrame, by: Sequence[str], samples: int = SAMPLES) -> DataFrame:
