@@ -124,9 +124,9 @@ def _train_blocks(
         random = np.random.default_rng([*seed, words["block"][0].as_py()])
         return train_block(titles, words, rates, random)
 
-    # Blocks are small but slow, so Spark must not merge their partitions by size.
+    # Blocks are small but slow, so few may share a task, and Spark must not merge them by size.
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(partitions, 2 * block_count - 1)
+    tasks = 3 * min(partitions, block_count)
     titles, words = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, copies))
     return titles.cogroup(words).applyInArrow(train, "word string, change array<long>")
 
