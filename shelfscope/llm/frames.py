@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import estimated_bytes
+from shelfscope.workspace import materialize
 
 # A table of a size in between is often one Parquet row group, which only one task can read.
 _WORTH_SPREADING = range(2**21, 2**25)
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty() -> Column:
@@ -32,6 +34,20 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(cores) if 2 * len(docs.inputFiles()) < cores else docs
 
 
+def materialize_in_small_batches(frame: DataFrame) -> DataFrame:
+    """``materialize`` a step that sends texts to Python, a few megabytes at a time.
+
+    Every task holds several copies of a batch outside the heap, and by default one has up to 64 MB.
+    """
+    settings = frame.sparkSession.conf
+    usual = settings.get(_BATCH_BYTES_SETTING)
+    settings.set(_BATCH_BYTES_SETTING, "6m")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(_BATCH_BYTES_SETTING, usual)
+
+
 def with_group_totals(
     rows: DataFrame,
     key: str,

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm import near_pairs
 from shelfscope.llm.bloom import sparse_join
-from shelfscope.llm.frames import document_key, spread, text_or_empty, with_group_totals
+from shelfscope.llm.frames import (
+    document_key,
+    materialize_in_small_batches,
+    spread,
+    text_or_empty,
+    with_group_totals,
+)
 from shelfscope.llm.near_pairs import NearSettings
 from shelfscope.llm.set_sketch import REGISTER
 from shelfscope.operators.components import EDGES_PER_PIECE, connected_components
@@ -50,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings(
 
 def _groups(docs: DataFrame, settings: NearSettings) -> DataFrame:
     rows = spread(docs).select(document_key().alias("key"), text_or_empty().alias("text"))
-    sketched = materialize(
+    sketched = materialize_in_small_batches(
         rows.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(
             partial(near_pairs.sketch_texts, settings=settings),
             "key struct<doc_id:long,hash:long>, digest binary, size long, registers binary",
@@ -111,7 +117,8 @@ def _links_among(pairs: DataFrame, details: DataFrame, settings: NearSettings) -
     # A pivot may head very many pairs. Its text goes once to each salt that they occupy.
     left = salted.select("src", "salt").distinct().join(ends.toDF("src", "left"), "src")
     both = salted.join(ends.toDF("dst", "right"), "dst").join(left, ["src", "salt"])
-    return materialize(both.mapInArrow(partial(near_pairs.linked_pairs, settings=settings), _PAIRS))
+    verify = partial(near_pairs.linked_pairs, settings=settings)
+    return materialize_in_small_batches(both.mapInArrow(verify, _PAIRS))
 
 
 def _labels(links: DataFrame) -> DataFrame:
@@ -138,7 +145,8 @@ def _rare_shingle_buckets(texts: DataFrame, settings: NearSettings) -> DataFrame
         partial(near_pairs.hash_shingles, settings=settings),
         "vertex long, size long, label long, shingles array<long>",
     )
-    shingles = materialize(hashed).withColumn("bucket", F.explode("shingles")).drop("shingles")
+    stored = materialize_in_small_batches(hashed)
+    shingles = stored.withColumn("bucket", F.explode("shingles")).drop("shingles")
     by_frequency = Window.partitionBy("vertex").orderBy(F.desc("frequency"), "bucket")
     counted = _with_bucket_totals(shingles, frequency=F.count("*"))
     ranked = counted.withColumn("reach", F.row_number().over(by_frequency)).drop("frequency")

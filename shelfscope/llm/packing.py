@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.arrays import changes
 from shelfscope.llm.bin_evolution import Island
+from shelfscope.llm.frames import materialize_in_small_batches
 from shelfscope.workspace import materialize
 
 _PACKINGS = "shard long, island int, lengths binary, bins binary, cost double"
@@ -43,7 +44,7 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     and their ids, not on how the input is partitioned.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    stored = materialize(rows.withColumn("item", F.monotonically_increasing_id()))
+    stored = materialize_in_small_batches(rows.withColumn("item", F.monotonically_increasing_id()))
     length = F.greatest("row.length", F.lit(0))
     lot = F.xxhash64(F.lit(settings.seed), F.coalesce("row.doc_id", "item"), "row.piece")
     short = stored.where(length < settings.capacity)

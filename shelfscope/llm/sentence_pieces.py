@@ -21,7 +21,7 @@ from shelfscope.llm.arrays import as_bytes, cut_bytes, offsets_of, small_batches
 from shelfscope.llm.frames import spread, text_or_empty
 from shelfscope.llm.piece_lattice import Lattice, exit_states
 from shelfscope.llm.piece_model import SPACE, PieceModel, piece_surfaces
-from shelfscope.llm.word_cache import ID, WordCache
+from shelfscope.llm.word_cache import ID, CachingEncoder
 from shelfscope.llm.worker_state import per_worker
 
 Batches = Iterator[pa.RecordBatch]
@@ -140,17 +140,17 @@ def _scan(batches: Batches) -> Batches:
         yield pa.record_batch({"doc": batch["doc"].take(rows), **cuts})
 
 
-class _Codec:
+class _Codec(CachingEncoder):
     """Every path passes the places that no piece spans, so the words between are solved apart."""
 
     def __init__(self, serialized: bytes) -> None:
+        super().__init__()
         self.model = PieceModel(serialized)
         self._surfaces = piece_surfaces(serialized)
-        self._cache = WordCache(self._encode_words)
 
     def encode(self, normalized: list[str]) -> pa.ListArray:
         data, offsets = as_bytes(pa.array(normalized, pa.string()))
-        ids, bounds = self._cache.encode(data, offsets, self.model.forced_cuts(data))
+        ids, bounds = self._encode_by_words(data, offsets, self.model.forced_cuts(data))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm import window_runs
 from shelfscope.llm.bloom import sparse_join
-from shelfscope.llm.frames import document_key, spread, text_or_empty
+from shelfscope.llm.frames import document_key, materialize_in_small_batches, spread, text_or_empty
 from shelfscope.operators.joins import skew_join
 from shelfscope.operators.reshape import evaluate_once, union_all
 from shelfscope.workspace import materialize
@@ -86,7 +86,7 @@ def _repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     for seed in itertools.count():
         runs = _candidate_runs(pending, length, choices, seed)
         shards = runs.repartition("group").sortWithinPartitions("group")
-        judged = materialize(
+        judged = materialize_in_small_batches(
             shards.mapInArrow(
                 partial(window_runs.sort_shards, length=length),
                 f"doc {_DOC}, start long, end long, data binary",
@@ -101,7 +101,7 @@ def _repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
 def _candidate_runs(pending: DataFrame, length: int, choices: int, seed: int) -> DataFrame:
     """The runs whose key occurs more than once, with their text and a ``group`` of bounded size."""
     sources = pending.select(F.struct("doc", "start", "end").alias("source"), "data")
-    keyed = materialize(
+    keyed = materialize_in_small_batches(
         sources.mapInArrow(
             partial(window_runs.find_runs, length=length, choices=choices, seed=seed),
             f"source struct<doc:{_DOC},start:long,end:long>, key long,"

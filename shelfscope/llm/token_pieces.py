@@ -24,7 +24,7 @@ from shelfscope.llm.arrays import (
     text_slices,
 )
 from shelfscope.llm.frames import spread, text_or_empty
-from shelfscope.llm.word_cache import ID, WordCache
+from shelfscope.llm.word_cache import ID, CachingEncoder
 from shelfscope.llm.worker_state import per_worker
 
 # First bytes of the UTF-8 sequences that can be white space or control characters.
@@ -68,15 +68,15 @@ def token_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-class _Encoder:
+class _Encoder(CachingEncoder):
     """A tokenizer that is asked only about new words, where that provably changes no id."""
 
     def __init__(self, definition: bytes) -> None:
+        super().__init__()
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._kinds = _byte_kinds(json.loads(definition))
-        self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = as_bytes(texts)
@@ -85,7 +85,7 @@ class _Encoder:
         for added in self._tokenizer.get_added_tokens_decoder().values():
             for row in pc.indices_nonzero(pc.match_substring(texts, added.content)).to_pylist():
                 is_start[offsets[row] : offsets[row + 1]] = False
-        return self._cache.encode(data, offsets, is_start)
+        return self._encode_by_words(data, offsets, is_start)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """Marks where the byte-level pattern splits, whatever else stands before or after."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +23,20 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class WordCache:
+class CachingEncoder(ABC):
     """Remembers the ids of a bounded number of short words.
 
     When full, it keeps the half that it met first, which are mostly the frequent ones.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.BinaryArray]) -> None:
-        self._encode_words = encode_words
+    def __init__(self) -> None:
         self._ids: dict[bytes, bytes] = {}
 
-    def encode(
+    @abstractmethod
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of each of these distinct strings."""
+
+    def _encode_by_words(
         self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts between ``offsets``, and where each text's ids start.
