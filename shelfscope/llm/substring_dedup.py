@@ -26,7 +26,7 @@ from shelfscope.operators.reshape import evaluate_once, union_all
 from shelfscope.workspace import materialize
 
 MIN_BYTES = 400
-RUNS_PER_GROUP = 512
+RUNS_PER_GROUP = 256
 # Each time round, a key is chosen among this many times fewer, and thus longer, substrings.
 _SHARPENING = 16
 _MAX_CHOICES = 256
