@@ -29,6 +29,11 @@ def is_well_quoted(record: Column, fields: Column) -> Column:
     return F.octet_length(F.array_join(fields, ",")) == F.octet_length(record)
 
 
+def keeps_quoting_rule(record: Column) -> Column:
+    """The same as ``is_well_quoted``, and cheaper where the fields themselves are not needed."""
+    return record.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z")
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether well-quoted fields are followed by a quoted one that the line does not close."""
     return line.rlike(rf"\A(?:(?:{_FIELD}),)*+{_OPENED}\z")

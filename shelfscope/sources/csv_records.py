@@ -2,7 +2,8 @@
 
 Spark gives a file whose quoted fields span lines to a single task, because a task that starts in
 the middle cannot tell whether it is inside quotes. Here each block of a file is worked out for
-both cases, and the blocks' last lines then settle which case holds.
+both cases, and the blocks' last lines then settle which case holds. Only the lines of records that
+span several are shuffled.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import csv_text
 from shelfscope.operators.joins import skew_join, with_real_size
+from shelfscope.operators.reshape import evaluate_once
+from shelfscope.sources.csv_blocks import BLOCK, TRACED, trace_blocks
 from shelfscope.workspace import materialize
 
-_BLOCK = ["file_name", "block"]
 _RECORD = ["file_name", "record_no"]
 
 
@@ -24,8 +26,9 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Lines are joined only where a later line properly closes the quoted field. A record that was
     cut off therefore stands alone and takes no other with it.
     """
-    lines = materialize(_trace_blocks(spark.read.text(paths, lineSep="\n")))
-    numbered = lines.join(with_real_size(_block_entries(lines)), _BLOCK).select(
+    classified = _classify_lines(spark.read.text(paths, lineSep="\n"))
+    lines = materialize(classified.mapInArrow(trace_blocks, TRACED))
+    numbered = lines.join(with_real_size(_block_entries(lines)), BLOCK).select(
         "file_name",
         F.coalesce(_record_start(), "open_record").alias("record_no"),
         (F.col("first_line") + F.col("index")).alias("line_no"),
@@ -38,44 +41,35 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return records.select(*_RECORD, _without_return(F.col("line")).alias("record_text"))
 
 
-def _trace_blocks(text: DataFrame) -> DataFrame:
-    """Each line with its ``index`` in its block, and what follows from either state at the start.
-
-    ``if_outside`` and ``if_inside`` say whether a quoted field is ``open`` after the line, and the
-    index at which its record would ``start``; null means in an earlier block.
-    """
-    line = F.col("value")
-    resumed = F.concat(F.lit('"'), _without_return(line))
-    opens, stays_open = csv_text.ends_inside_quotes(line), csv_text.ends_inside_quotes(resumed)
-    closes = csv_text.is_well_quoted(resumed, csv_text.split_fields(resumed))
+def _classify_lines(text: DataFrame) -> DataFrame:
+    """Each line of each block, with what it does to quoted fields; see ``trace_blocks``."""
+    line = F.col("line")
     lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        line.alias("line"),
-        opens.alias("opens"),
+        F.col("value").alias("line"),
+    )
+    resumed = F.concat(F.lit('"'), _without_return(line))
+    matches = {
+        "opens": csv_text.ends_inside_quotes(line),
+        "stays_open": csv_text.ends_inside_quotes(resumed),
+        "closes": csv_text.keeps_quoting_rule(resumed),
+    }
+    opens, stays_open, closes = map(F.col, matches)
+    return evaluate_once(lines, matches).select(
+        *lines.columns,
+        opens,
         (stays_open | (opens & ~closes)).alias("keeps_open"),
         (stays_open | closes).alias("continues"),
     )
-    block = Window.partitionBy(*_BLOCK).orderBy("place")
-
-    def case(starts_inside: bool) -> Column:
-        is_open = _is_open(starts_inside)
-        continued = F.lag(is_open, 1, starts_inside).over(block) & F.col("continues")
-        start = F.max(F.when(~continued, F.col("index"))).over(block)
-        return F.struct(is_open.alias("open"), start.alias("start"))
-
-    traced = _follow_quotes(lines, block).withColumn("index", F.row_number().over(block) - 1)
-    cases = case(False).alias("if_outside"), case(True).alias("if_inside")
-    return traced.select(*_BLOCK, "index", "line", *cases)
 
 
 def _block_entries(lines: DataFrame) -> DataFrame:
     """Per block: is it entered ``inside`` quotes, its ``first_line``, and the record then open."""
     last_line = F.max(F.struct("index", "if_outside", "if_inside")).alias("last")
-    ends = lines.groupBy(*_BLOCK).agg(last_line)
+    ends = lines.groupBy(*BLOCK).agg(last_line)
     blocks = ends.select(
-        *_BLOCK,
+        *BLOCK,
         "last.*",
         F.col("last.if_outside.open").alias("opens"),
         F.col("last.if_inside.open").alias("keeps_open"),
@@ -89,7 +83,7 @@ def _block_entries(lines: DataFrame) -> DataFrame:
         }
     )
     open_record = F.max(_record_start()).over(earlier).alias("open_record")
-    return entered.select(*_BLOCK, "inside", "first_line", open_record)
+    return entered.select(*BLOCK, "inside", "first_line", open_record)
 
 
 def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:

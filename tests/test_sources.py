@@ -5,6 +5,7 @@ import gzip
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from shelfscope.schemas import (
     TRAIN_EXAMPLES,
     InputError,
 )
+from shelfscope.sources.csv_blocks import trace_blocks
 from shelfscope.sources.csv_files import read_csv
 from shelfscope.sources.store import Store, save_table
 from shelfscope.sources.tables import open_input, open_records
@@ -128,6 +130,31 @@ def test_a_cut_off_record_takes_no_other_with_it(spark, tmp_path, tiny_blocks):
     assert [row.record_no for row in found[:8]] == [0, 1, 2, 3, 4, 5, 8, 9]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_quotes_are_followed_across_batches_as_line_by_line(batch_rows):
+    chance, lines, expected = random.Random(3), [], []
+    for file_name, block, count in [("a", 0, 40), ("a", 900, 1), ("b", 900, 25), ("c", 0, 60)]:
+        cases = {
+            "if_outside": {"open": False, "start": None},
+            "if_inside": {"open": True, "start": None},
+        }
+        for index in range(count):
+            line = {"file_name": file_name, "block": block, "line": str(index)}
+            does = {name: chance.random() < 0.7 for name in ("opens", "keeps_open", "continues")}
+            cases = {
+                name: {
+                    "open": does["keeps_open" if before["open"] else "opens"],
+                    "start": before["start"] if before["open"] and does["continues"] else index,
+                }
+                for name, before in cases.items()
+            }
+            lines.append(line | does)
+            expected.append(line | {"index": index} | cases)
+    batches = pa.Table.from_pylist(lines).to_batches(batch_rows)
+    traced = trace_blocks(iter([batches[0][:0], *batches]))
+    assert pa.Table.from_batches(traced).to_pylist() == expected
+
+
 def test_a_csv_file_without_a_header_is_refused(spark, tmp_path):
     (tmp_path / "r.csv").write_text("u1,fine,5\n")
     with pytest.raises(InputError, match="names none of"):
