@@ -31,6 +31,7 @@ from shelfscope.llm.worker_state import per_worker
 _MAYBE_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _UNSURE, _VISIBLE, _PUNCTUATION, _ALPHANUMERIC = range(4)
 _BYTES_PER_CALL = 2**13
+_TEXT_AT_ONCE = 2**20
 
 
 def token_pieces(
@@ -46,7 +47,7 @@ def token_pieces(
     encoder = per_worker(docs.sparkSession, _Encoder, Path(tokenizer_path).read_bytes())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", _TEXT_AT_ONCE):
             ids, offsets = encoder().encode(batch["text"])
             totals = np.diff(offsets) + 1
             counts = -(-totals // capacity)

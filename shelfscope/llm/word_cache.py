@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import os
 from abc import ABC, abstractmethod
 
@@ -10,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfscope.llm.arrays import as_bytes, cut_bytes
+from shelfscope.llm.arrays import as_bytes, cut_bytes, mix, offsets_of, ranges
 
 # Token ids travel as binary values, four little-endian bytes each.
 ID = np.dtype("<u4")
 _MAX_WORDS = 600_000
 _MAX_WORD_BYTES = 48
+_PLACE_WEIGHTS = mix(np.arange(1, _MAX_WORD_BYTES + 1, dtype=np.uint64)).view(np.int64)
 
 
 def tokenizer_file(name: str) -> str:
@@ -24,13 +24,10 @@ def tokenizer_file(name: str) -> str:
 
 
 class CachingEncoder(ABC):
-    """Remembers the ids of a bounded number of short words.
-
-    When full, it keeps the half that it met first, which are mostly the frequent ones.
-    """
+    """Remembers the ids of a bounded number of short words."""
 
     def __init__(self) -> None:
-        self._ids: dict[bytes, bytes] = {}
+        self._table = _WordTable()
 
     @abstractmethod
     def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
@@ -51,17 +48,71 @@ class CachingEncoder(ABC):
 
     def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
         coded = words.dictionary_encode()
-        known = pa.array(list(map(self._ids.get, _objects(coded.dictionary))), pa.binary())
+        known = self._table.ids_of(coded.dictionary)
         new_words = coded.dictionary.filter(known.is_null())
         new_ids = self._encode_words(new_words.cast(pa.string()))
 
         is_short = pc.less_equal(pc.binary_length(new_words), _MAX_WORD_BYTES)
-        entries = (_objects(column.filter(is_short)) for column in (new_words, new_ids))
-        self._ids.update(zip(*entries, strict=True))
-        if len(self._ids) > _MAX_WORDS:
-            self._ids = dict(itertools.islice(self._ids.items(), _MAX_WORDS // 2))
+        self._table.add(new_words.filter(is_short), new_ids.filter(is_short))
         return pc.replace_with_mask(known, known.is_null(), new_ids).take(coded.indices)
 
 
-def _objects(values: pa.BinaryArray) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+class _WordTable:
+    """Words and their ids in flat arrays, which are far smaller than a dictionary of them.
+
+    A word is found by its hash and confirmed by its bytes. When full, the table keeps the half
+    that it met first, which are mostly the frequent words.
+    """
+
+    def __init__(self) -> None:
+        self._words, self._ids = _BinaryColumn(), _BinaryColumn()
+        # Sorted. The last one leads to the empty word in row 0, so every search ends at some row.
+        self._hashes = np.array([np.iinfo(np.int64).max])
+        self._rows = np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Null for the words that are not held."""
+        rows = self._rows[np.searchsorted(self._hashes, _hashes_of(words))]
+        is_other = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        return self._ids.take(pa.array(rows, mask=is_other))
+
+    def add(self, words: pa.BinaryArray, ids: pa.BinaryArray) -> None:
+        hashes = _hashes_of(words)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, len(self._rows) + order)
+        self._words.extend(words)
+        self._ids.extend(ids)
+        if len(self._rows) > _MAX_WORDS:
+            stays = self._rows < _MAX_WORDS // 2
+            self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+            self._words.truncate(len(self._rows))
+            self._ids.truncate(len(self._rows))
+
+
+class _BinaryColumn:
+    """Values in one buffer that grows in place. It starts with a single empty value."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), np.zeros(2, np.int32)
+
+    def take(self, rows: np.ndarray | pa.Array) -> pa.BinaryArray:
+        return cut_bytes(np.frombuffer(self._data, np.uint8), self._offsets).take(rows)
+
+    def extend(self, values: pa.BinaryArray) -> None:
+        data, offsets = as_bytes(values)
+        self._offsets = np.append(self._offsets, (len(self._data) + offsets[1:]).astype(np.int32))
+        self._data += data.data
+
+    def truncate(self, count: int) -> None:
+        self._offsets = self._offsets[: count + 1]
+        del self._data[self._offsets[-1] :]
+
+
+def _hashes_of(words: pa.BinaryArray) -> np.ndarray:
+    """A weighted sum of each word's bytes, as far as a word in the table can reach."""
+    data, offsets = as_bytes(pc.binary_slice(words, 0, _MAX_WORD_BYTES))
+    lengths = np.diff(offsets)
+    places = ranges(np.zeros_like(lengths), lengths)
+    return np.diff(offsets_of(data * _PLACE_WEIGHTS[places])[offsets]) + lengths

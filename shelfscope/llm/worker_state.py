@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -21,6 +22,9 @@ def per_worker(spark: SparkSession, build: Callable[[bytes], T], model: bytes) -
 
     def built() -> T:
         if "built" not in shared.value:
+            # A reused worker still holds what its earlier tasks freed. The model needs the room.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
             shared.value["built"] = build(shared.value["model"])
         return shared.value["built"]
 
