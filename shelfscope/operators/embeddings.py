@@ -20,7 +20,7 @@ from shelfscope.operators.joins import skew_join, with_real_size
 from shelfscope.operators.skip_gram import CHANGE_UNIT, train_block
 from shelfscope.operators.splits import uniform_hash
 from shelfscope.schemas import InputError
-from shelfscope.workspace import materialize
+from shelfscope.workspace import RollingTable, materialize
 
 _FIRST_RATE, _LAST_RATE = 0.08, 0.02
 # The blocks' changes to a word are added up to the effect of about this many occurrences. Beyond
@@ -74,13 +74,14 @@ def learn_word_vectors(titles: DataFrame, settings: WordSettings = DEFAULT_SETTI
     uses = materialize(words.groupBy("block", "word").count())
     counted = uses.groupBy("word").agg(F.sum("count").alias("occurrences"))
     model = counted.where(F.col("occurrences") >= settings.min_count)
-    model = materialize(model.withColumn("weights", _initial_weights(settings)))
+    versions = RollingTable()
+    model = versions.advance(model.withColumn, "weights", _initial_weights(settings))
 
     rates = np.linspace(_FIRST_RATE, _LAST_RATE, settings.passes * settings.sweeps)
     for number, pass_rates in enumerate(np.split(rates, settings.passes)):
         copies = skew_join(uses.drop("count"), model.drop("occurrences"), "word")
         changes = _train_blocks(blocks, copies, block_count, pass_rates, [settings.seed, number])
-        model = materialize(_merged(model, changes, 2 * settings.dimensions))
+        model = versions.advance(_merged, model, changes, 2 * settings.dimensions)
     own_half = F.slice("weights", 1, settings.dimensions).alias("word_vector")
     return model.select("word", "occurrences", own_half)
 

@@ -20,7 +20,7 @@ from shelfscope.operators.joins import is_small, skew_join
 from shelfscope.operators.kernels import remaining_waves
 from shelfscope.operators.related import links
 from shelfscope.operators.reshape import small_table, union_all
-from shelfscope.workspace import materialize
+from shelfscope.workspace import RollingTable, materialize
 
 # The links of settled products are dropped after this many waves, or when they are many.
 RETIRE_AFTER_WAVES = 16
@@ -88,7 +88,7 @@ def _spread(open_links: DataFrame, seeds: DataFrame, wait_for_all: bool) -> Data
     groups that fit a task run to their end there, and in larger groups links skip the chains. So a
     long chain never costs a job per link. Steps go on without limit.
     """
-    retired = []
+    retired, link_versions = [], RollingTable()
     recent = [materialize(seeds.select("asin", F.lit(0).alias("wave"), "value"))]
     unsent = {"arrival": F.lit(None).cast("int"), "value": F.lit(None).cast("double")}
     open_links = _with_totals(open_links.withColumns({"delay": F.lit(1)} | unsent))
@@ -118,7 +118,7 @@ def _spread(open_links: DataFrame, seeds: DataFrame, wait_for_all: bool) -> Data
             if large is None:
                 break
             open_links, next_shortcut = _skip_chains(large), 2 * step + RETIRE_AFTER_WAVES
-        open_links = materialize(_with_totals(open_links))
+        open_links = link_versions.advance(_with_totals, open_links)
     return union_all(retired + recent)
 
 
@@ -197,7 +197,8 @@ def _skip_chains(open_links: DataFrame) -> DataFrame:
         joined = skew_join(pointers, next_hop, "asin", "left")
         return joined.withColumns(moves).select(pointers.columns)
 
-    relays, moved_before = materialize(relays.where("moved")), None
+    versions = RollingTable()
+    relays, moved_before = versions.advance(relays.where, "moved"), None
     while (moved := relays.where("moved").count()) not in (0, moved_before):
-        relays, moved_before = materialize(followed(relays, relays)), moved
+        relays, moved_before = versions.advance(followed, relays, relays), moved
     return followed(open_links, relays.where(~F.col("moved")))

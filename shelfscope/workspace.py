@@ -6,12 +6,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What this thread has stored on its way to the next version of a rolling table.
+_steps_on_the_way: ContextVar[list[_Step]] = ContextVar("steps_on_the_way")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -47,6 +52,43 @@ def materialize(frame: DataFrame) -> DataFrame:
     A table is written, not a checkpoint, because Spark then plans what follows by the result's
     real size instead of an inherited guess, and counts its rows from the file footers.
     """
-    path = new_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _Step(frame).table
+
+
+class RollingTable:
+    """A table that a loop replaces again and again, without old versions piling up."""
+
+    def __init__(self) -> None:
+        self._current: _Step | None = None
+
+    def advance(self, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """``materialize`` what ``build(*arguments)`` returns as the new version.
+
+        Once that is written, the version before and all steps that ``build`` stored are removed,
+        and frames made from them can no longer be read. A failure removes nothing.
+        """
+        spent = [self._current] if self._current else []
+        token = _steps_on_the_way.set(spent)
+        try:
+            frame = build(*arguments)
+        finally:
+            _steps_on_the_way.reset(token)
+        self._current = _Step(frame)
+        for step in spent:
+            step.remove()
+        return self._current.table
+
+
+class _Step:
+    """A ``table`` in a folder that this object has created, and that only it can remove."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        self._folder = new_folder(frame.sparkSession, "step")
+        frame.write.parquet(self._folder, mode="errorifexists")
+        self.table = frame.sparkSession.read.schema(frame.schema).parquet(self._folder)
+        _steps_on_the_way.get([]).append(self)
+
+    def remove(self) -> None:
+        spark = self.table.sparkSession
+        folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators import components, propagation
 from shelfscope.plans import graph
 from shelfscope.schemas import PRODUCTS
+from shelfscope.workspace import RollingTable
 from tests.helpers import assert_same_rows, read_rows, write_tables
 
 
@@ -88,6 +89,8 @@ def test_a_price_and_a_delisting_reach_the_end_of_a_long_chain(spark, tmp_path):
 def test_a_long_chain_in_a_giant_group_takes_few_steps(spark, monkeypatch):
     stored = mock.Mock(wraps=propagation.materialize)
     monkeypatch.setattr(propagation, "materialize", stored)
+    advanced = mock.create_autospec(RollingTable.advance, side_effect=RollingTable.advance)
+    monkeypatch.setattr(RollingTable, "advance", advanced)
     number, fans = F.col("id"), propagation.LINKS_PER_TASK
     viewed = F.when(number < 3000, F.array(number - 1)).otherwise(F.lit([2998, 2999]))
     products = spark.range(3000 + fans).select(
@@ -102,7 +105,7 @@ def test_a_long_chain_in_a_giant_group_takes_few_steps(spark, monkeypatch):
     removed = propagation.prune_isolated_products(products)
     is_right = F.col("removed_in_round") == F.least(place, F.lit(3000)) + 1
     assert removed.where(is_right).count() == 3000 + fans
-    assert stored.call_count <= 2 * (math.log2(3000) + 15)
+    assert stored.call_count + advanced.call_count <= 2 * (math.log2(3000) + 15)
 
 
 def test_price_fill(spark, data_dir):
