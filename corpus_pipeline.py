@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all that the one before kept. Its result is written as Parquet to the folder in
-``spark.checkpoint.dir`` and read again, so a lost executor costs at most part of one stage.
+``spark.checkpoint.dir`` and read again, so a lost executor costs at most part of one stage. The
+stage's own steps and the result before it are then removed, so copies of the corpus do not pile up.
 In every stage a null text counts as empty, and no documents give no rows. Until the packing, other
 columns pass through whatever their names and values.
 """
@@ -21,7 +22,7 @@ from shelfscope.llm.queries import checksummed_pieces, quality_model, read_table
 from shelfscope.llm.substring_dedup import drop_repeated_passages
 from shelfscope.session import build_session
 from shelfscope.sources.store import save_table
-from shelfscope.workspace import materialize
+from shelfscope.workspace import RollingTable
 
 # Fifty words of prose take more bytes than this.
 PASSAGE_BYTES = 250
@@ -65,9 +66,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, results = read_table(spark, sf_dir, "documents"), RollingTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.advance(stage, spark, docs, sf_dir)
     return docs
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfscope import workspace
 from shelfscope.llm.queries import read_table
 from shelfscope.operators.reshape import small_table
 from shelfscope.workspace import materialize
@@ -47,6 +48,14 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents(spark, shop):
     assert packed.where("piece = 0").count() == docs.count()
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path))
+    pieces = corpus_pipeline.run(spark, shop)
+    assert len(list(tmp_path.glob("*/*"))) == 1
+    sizes = [size for _, size in pieces.groupBy("sequence_id").sum("length").collect()]
+    assert max(sizes) == 2048 and sum(sizes) > 0.98 * 2048 * len(sizes)
+
+
 def test_empty_tables(spark, shop, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, shop, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
