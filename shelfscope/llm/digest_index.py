@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.arrays import as_bytes
-from shelfscope.sources.filesystem import FileSystem
-from shelfscope.workspace import materialize, new_folder
+from shelfscope.sources.filesystem import FileSystem, literal_path
+from shelfscope.workspace import new_folder
 
 ABSENT = -1
 # One task builds a file of about this size.
 FILE_BYTES = 2**25
-# Every executor keeps all files on its disk.
-MAX_INDEX_BYTES = 2**33
 _BYTES_PER_ENTRY = 17
 
 
@@ -47,24 +45,36 @@ class DigestIndex:
         return found
 
 
-def build_index(entries: DataFrame, max_bytes: int = MAX_INDEX_BYTES) -> DigestIndex:
-    """Index rows of a distinct ``string`` and a ``flag`` from 0 to 127, keyed by ``xxhash64``."""
+def build_index(entries: DataFrame, max_bytes: int) -> DigestIndex | None:
+    """Index rows of a distinct ``string`` and a ``flag`` from 0 to 127, keyed by ``xxhash64``.
+
+    Tasks write the files to the shared folder, from where every executor fetches all of them.
+    If they would take more than ``max_bytes``, nothing is built.
+    """
     spark = entries.sparkSession
-    keyed = materialize(entries.select(F.xxhash64("string").alias("key"), "string", "flag"))
-    size = keyed.agg(F.sum(F.octet_length("string") + _BYTES_PER_ENTRY)).first()[0] or 0
+    size = entries.agg(F.sum(F.octet_length("string") + _BYTES_PER_ENTRY)).first()[0] or 0
     if size > max_bytes:
-        raise ValueError(f"The index takes {size} bytes on every executor, not {max_bytes}.")
+        return None
 
     def one_file(rows: pa.Table) -> pa.Table:
         return pa.table({"file": rows["file"][:1], "content": [serialize(rows)]})
 
     names = [None] * max(1, math.ceil(size / FILE_BYTES))
+    keyed = entries.select(F.xxhash64("string").alias("key"), "string", "flag")
     by_file = keyed.withColumn("file", F.pmod("key", F.lit(len(names)))).groupBy("file")
-    for row in by_file.applyInArrow(one_file, "file long, content binary").toLocalIterator():
-        path = new_folder(spark, "digests")
-        FileSystem(spark, path).write_pieces(path, [bytes(row.content)])
-        spark.sparkContext.addFile(path)
-        names[row.file] = path.rpartition("/")[2]
+    contents = by_file.applyInArrow(one_file, "file long, content binary")
+    folder = new_folder(spark, "digests")
+    # The text writer passes bytes on unchanged, and its line end lies beyond the last string.
+    as_text = contents.withColumn("content", F.col("content").cast("string"))
+    as_text.write.partitionBy("file").text(folder, compression="none")
+
+    storage = FileSystem(spark, folder)
+    for written in storage.glob(f"{literal_path(folder)}/file=*/part-*"):
+        number = int(written.split("/")[-2].removeprefix("file="))
+        # Executors keep all added files in one folder, so each needs a name of its own.
+        names[number] = f"{folder.rpartition('/')[2]}-{number}"
+        storage.rename(written, f"{folder}/{names[number]}")
+        spark.sparkContext.addFile(f"{folder}/{names[number]}")
     return DigestIndex(tuple(names))
 
 

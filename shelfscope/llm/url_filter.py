@@ -1,4 +1,8 @@
-"""Allowing and blocking URLs by host and path, without shuffling the pages."""
+"""Allowing and blocking URLs by host and path.
+
+Pages are not shuffled: each task searches a memory-mapped index of the rules. Only rules that are
+too many for an executor's disk are joined with the pages instead, which gives the same result.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.arrays import changes, owners
-from shelfscope.llm.digest_index import ABSENT, MAX_INDEX_BYTES, DigestIndex, build_index
+from shelfscope.llm.digest_index import ABSENT, DigestIndex, build_index
+from shelfscope.operators.joins import skew_join
+from shelfscope.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# Every executor keeps the whole index on its disk. This is room for some 200 million rules.
+MAX_INDEX_BYTES = 2**33
 _OUTPUTS = ("host", "path", "rule", "verdict")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -35,9 +43,8 @@ def judge_urls(
     path is empty, and rules without a host or with another verdict or path are ignored.
     """
     usable = _usable_rules(rules)
-    entries = usable.groupBy(F.concat("host", "path").alias("string"))
     blocks = F.max((F.col("verdict") == BLOCK).cast("int")).alias("flag")
-    index = build_index(entries.agg(blocks), max_index_bytes)
+    entries = materialize(usable.groupBy(F.concat("host", "path").alias("string")).agg(blocks))
 
     url = F.coalesce("url", F.lit(""))
     parsed = pages.drop(*_OUTPUTS).withColumns(
@@ -46,7 +53,10 @@ def judge_urls(
             "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
         }
     )
-    matched = parsed.withColumn("rule", _first_listed(_candidates(usable), index))
+    if index := build_index(entries, max_index_bytes):
+        matched = parsed.withColumn("rule", _first_listed(_candidates(usable), index))
+    else:
+        matched = _with_joined_rule(parsed, _candidates(usable), entries)
     verdict = F.when(F.col("rule.blocks"), BLOCK).when(~F.col("rule.blocks"), ALLOW)
     return matched.withColumns({"rule": F.col("rule.rule"), "verdict": verdict.otherwise(default)})
 
@@ -96,3 +106,14 @@ def _first_listed(candidates: Column, index: DigestIndex) -> Column:
 
     keys = F.transform(candidates, lambda candidate: F.xxhash64(candidate))
     return F.arrow_udf(look_up, "rule string, blocks boolean")(candidates, keys)
+
+
+def _with_joined_rule(pages: DataFrame, candidates: Column, entries: DataFrame) -> DataFrame:
+    """Add what ``_first_listed`` would. Pages with the same candidates share one look-up."""
+    rows = pages.select(F.struct("*").alias("page"), candidates.alias("candidates"))
+    distinct = materialize(rows.select("candidates").distinct())
+    asked = distinct.select("*", F.posexplode("candidates").alias("rank", "string"))
+    rule = F.struct(F.col("string").alias("rule"), (F.col("flag") == 1).alias("blocks"))
+    listed = skew_join(asked, entries, "string").groupBy("candidates")
+    winners = listed.agg(F.min_by(rule, "rank").alias("rule"))
+    return skew_join(rows, winners, "candidates", "left").select("page.*", "rule")

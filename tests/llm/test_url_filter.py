@@ -15,6 +15,15 @@ from tests.helpers import assert_matches_sql, assert_same_rows, plan_of
 RULES = "host string, path string, verdict string"
 
 
+@pytest.fixture(params=["indexed", "joined"])
+def either_way(request):
+    """Options under which the rules fit an index, and options under which they do not."""
+    if request.param == "indexed":
+        return {}
+    request.getfixturevalue("as_if_large")
+    return {"max_index_bytes": 10}
+
+
 def judged(spark, urls, rules, **options):
     pages = small_table(spark, [(url,) for url in urls], "url string").withColumn("rule", F.lit(1))
     return judge_urls(pages, small_table(spark, rules, RULES), **options).collect()
@@ -26,7 +35,7 @@ def test_the_query_matches_its_sql_without_a_shuffle(spark, shop):
     assert_matches_sql(result, shop, queries_sql.URL_VERDICTS)
 
 
-def test_odd_urls(spark):
+def test_odd_urls(spark, either_way):
     long = "/en/" + "x" * 200_000
     expected = [
         (None, "", "", None, "allow"),
@@ -40,10 +49,11 @@ def test_odd_urls(spark):
         ("x://a.net:80/es/", "a.net:80", "/es/", None, "allow"),
         *[(f"x://example.com{long}", "example.com", long, "example.com/en/", "block")] * 2,
     ]
-    assert_same_rows(judged(spark, [row[0] for row in expected], queries.URL_RULES), expected)
+    urls = [row[0] for row in expected]
+    assert_same_rows(judged(spark, urls, queries.URL_RULES, **either_way), expected)
 
 
-def test_many_rules_in_several_files(spark, monkeypatch):
+def test_many_rules_in_several_files(spark, monkeypatch, either_way):
     monkeypatch.setattr(digest_index, "FILE_BYTES", 1000)
     choose = random.Random(6)
 
@@ -59,8 +69,8 @@ def test_many_rules_in_several_files(spark, monkeypatch):
         outcome = (best[0] + best[1], best[2]) if best else (None, "block")
         expected.append((f"x://{host}{path}", host, path, *outcome))
     unusable = [(None, "/", "allow"), ("a", "x", "allow"), ("a", "/", None)]
-    found = judged(spark, [row[0] for row in expected], rules + unusable, default="block")
-    assert_same_rows(found, expected)
+    urls = [row[0] for row in expected]
+    assert_same_rows(judged(spark, urls, rules + unusable, default="block", **either_way), expected)
 
 
 def test_colliding_keys_are_told_apart_by_their_strings():
@@ -70,8 +80,9 @@ def test_colliding_keys_are_told_apart_by_their_strings():
     assert flags.tolist() == [4, 1, -1, 2, -1, -1]
 
 
-def test_no_pages_no_rules_and_too_many_rules(spark):
-    assert judged(spark, [], queries.URL_RULES) == []
+def test_no_pages(spark, either_way):
+    assert judged(spark, [], queries.URL_RULES, **either_way) == []
+
+
+def test_no_rules(spark):
     assert judged(spark, ["x://a/"], []) == [("x://a/", "a", "/", None, "allow")]
-    with pytest.raises(ValueError, match="on every executor"):
-        judged(spark, [], queries.URL_RULES, max_index_bytes=10)
