@@ -20,9 +20,13 @@ _TOLERATED_SHARE, _TOLERATED_WORDS = 0.2, 4
 
 
 class LicenseMatcher:
-    """Holds a zstandard compressor per template, with the wording as its raw dictionary."""
+    """Holds a zstandard compressor per template, with the wording as its raw dictionary.
+
+    Any occurrence lies within ``margin`` characters of each of its words.
+    """
 
     def __init__(self, templates: Sequence[Template]) -> None:
+        self.margin = 3 * max(len(template.wording) for template in templates) // 2
         self._plain = _compressor(b"")
         self._wordings = [_Wording(template, self._plain) for template in templates]
 

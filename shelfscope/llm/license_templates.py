@@ -41,8 +41,50 @@ _CREATIVE_COMMONS = [
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 ]
-# Sentences that grant or reserve rights without naming a licence.
+# The clauses of which the BSD licences are made.
+_BSD_CONDITIONS = (
+    "{Redistribution and use} in source and binary forms, with or without modification, {are "
+    "permitted} provided that the following conditions are met: 1. Redistributions of source code "
+    "{must retain} the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form {must reproduce} the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution"
+)
+_BSD_ADVERTISING = (
+    "All {advertising materials} mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by the copyright holder"
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "{endorse or promote} products derived from this software without specific prior written "
+    "permission"
+)
+# Sentences that grant or reserve rights in other words than "licensed under".
 _GRANTS = [
+    Template("BSD-2-Clause", "permissive", _BSD_CONDITIONS),
+    Template("BSD-3-Clause", "permissive", f"{_BSD_CONDITIONS}. 3. {_BSD_ENDORSEMENT}"),
+    Template(
+        "BSD-4-Clause",
+        "permissive",
+        f"{_BSD_CONDITIONS}. 3. {_BSD_ADVERTISING}. 4. {_BSD_ENDORSEMENT}",
+    ),
+    Template(
+        "BSL-1.0",
+        "permissive",
+        "Permission is hereby granted, {free of charge}, to any {person or organization} obtaining "
+        "a copy of the software and {accompanying documentation} covered by this license",
+    ),
+    Template(
+        "Zlib",
+        "permissive",
+        "Permission is granted {to anyone} to use this software for any purpose, {including "
+        "commercial applications}, and to alter it and redistribute it freely",
+    ),
+    Template(
+        "MPL-2.0",
+        "copyleft",
+        "This Source Code Form is {subject to} the terms of the {Mozilla Public License}, v. {2.0}",
+    ),
     Template(
         "MIT",
         "permissive",

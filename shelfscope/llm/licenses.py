@@ -19,13 +19,15 @@ from shelfscope.llm.license_templates import USAGES, Template, standard_template
 
 # Every standard wording holds one of these.
 CUES = (
-    r"licen[cs]|rights\s+reserved|public\s+domain|permission|commons|cc[ -]by|cc0|gpl|gfdl|apache"
+    r"licen[cs]|rights\s+reserved|public\s+domain|permission|redistribution"
+    r"|commons|cc[ -]by|cc0|gpl|gfdl|apache"
 )
 _FINDINGS = (
     "array<struct<start:long, end:long, license:string, usage:string, bytes_saved:int,"
     " missing:array<string>, added:array<string>>>"
 )
 _BLOCK_CHARS = 2048
+_NOTICE_CHARS = 256
 
 
 def scan_licenses(
@@ -37,17 +39,20 @@ def scan_licenses(
     by how much smaller they make it as a compression dictionary, and confirmed word by word. A
     finding has its ``start`` and ``end`` in code points and the words ``missing`` and ``added``.
     A text without any, null and empty ones included, has empty lists and the usage ``unstated``.
+    A template without a cue could never be found, and is refused.
     """
+    for template in templates:
+        if not re.search(cues, re.sub("[{}]", "", template.wording), re.IGNORECASE):
+            raise ValueError(f"No cue matches the wording of {template.license}; extend the cues.")
     kind = to_arrow_type(T.DataType.fromDDL(_FINDINGS))
-    margin = 3 * max((len(template.wording) for template in templates), default=0) // 2
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = LicenseMatcher(templates)
+        matchers = _matchers(templates)
         for batch in batches:
             found = [[]] * len(batch)
             has_cue = pc.match_substring_regex(batch["text"], cues, ignore_case=True)
             for row in np.flatnonzero(has_cue.to_numpy(zero_copy_only=False)):
-                found[row] = _findings(batch["text"][row].as_py(), matcher, cues, margin)
+                found[row] = _findings(batch["text"][row].as_py(), matchers, cues)
             yield pa.record_batch({"doc_id": batch["doc_id"], "findings": pa.array(found, kind)})
 
     texts = spread(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -60,11 +65,21 @@ def scan_licenses(
     )
 
 
-def _findings(text: str, matcher: LicenseMatcher, cues: str, margin: int) -> list[dict]:
+def _matchers(templates: Sequence[Template]) -> list[LicenseMatcher]:
+    """One for each class of length. In a long block the compressor would skip a short notice."""
+    classes = {}
+    for template in templates:
+        doublings = (len(template.wording) // _NOTICE_CHARS).bit_length()
+        classes.setdefault(doublings, []).append(template)
+    return [LicenseMatcher(similar) for similar in classes.values()]
+
+
+def _findings(text: str, matchers: list[LicenseMatcher], cues: str) -> list[dict]:
     """In text order. Where blocks overlap and see the same words, the longer finding stands."""
     found = [
         finding | {"start": start + finding["start"], "end": start + finding["end"]}
-        for start, end in _blocks(text, cues, margin)
+        for matcher in matchers
+        for start, end in _blocks(text, cues, matcher.margin)
         for finding in matcher.findings(text[start:end])
     ]
     distinct = []

@@ -1,5 +1,9 @@
 """Licence notices planted in made-up prose."""
 
+import textwrap
+
+import pytest
+
 from shelfscope.llm import queries
 from shelfscope.llm.license_templates import Template, standard_templates
 from shelfscope.llm.licenses import scan_licenses
@@ -57,6 +61,15 @@ def test_wording_differences_decide(spark):
     assert rows[4].usage == "reserved"
 
 
+def test_a_source_file_header_with_its_own_holder_and_bullets(spark):
+    (bsd,) = (t for t in standard_templates() if "3. Neither" in t.wording)
+    wording = bsd.wording.replace("the copyright holder", "Example Works")
+    plain = wording.translate(str.maketrans("123", "***", "{}"))
+    header = textwrap.indent(textwrap.fill(plain), "// ")
+    (row,) = scan(spark, [f"{header}\n{prose(300, 3)}"])
+    assert (row.licenses, row.findings[0].added) == (["BSD-3-Clause"], ["example", "works"])
+
+
 def test_odd_rows(spark):
     rows = [
         *[(1, None), (2, ""), (3, prose(200_000, 0) + " All rights reserved")],
@@ -73,3 +86,5 @@ def test_a_template_of_ones_own(spark):
     own = Template("LicenseRef-Staff", "restricted", "This page is {for staff only}")
     (row,) = scan(spark, ["Note: this document is for staff only."], templates=[own], cues="staff")
     assert (row.findings[0].missing, row.findings[0].added) == (["page"], ["document"])
+    with pytest.raises(ValueError, match="LicenseRef-Staff"):
+        scan(spark, [], templates=[own])
