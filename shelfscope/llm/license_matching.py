@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import zstandard
 
@@ -13,9 +14,7 @@ from shelfscope.llm.license_templates import Template
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)?|[^\W\d_]+?(?=v[0-9])|[^\W\d_]+")
 _SAME_WORD = {"licence": "license", "licenced": "licensed", "v": "version"}
 _NEGATIONS = {"not", "never", "neither", "nor"}
-# A template is examined if it saves this share of what it saves on its own wording.
-_LEAST_SAVING = 0.35
-# It is confirmed if this share of its words, or this many, are missing or added at most.
+# A template is confirmed if this share of its words, or this many, are missing or added at most.
 _TOLERATED_SHARE, _TOLERATED_WORDS = 0.2, 4
 
 
@@ -28,35 +27,49 @@ class LicenseMatcher:
     def __init__(self, templates: Sequence[Template]) -> None:
         self.margin = 3 * max(len(template.wording) for template in templates) // 2
         self._plain = _compressor(b"")
-        self._wordings = [_Wording(template, self._plain) for template in templates]
+        self._wordings = [_Wording(template) for template in templates]
 
     def findings(self, block: str) -> Iterator[dict]:
-        """Try the templates by falling size reduction; each word can support only one finding."""
+        """Take occurrences by falling size reduction; each word can support only one finding."""
         spans = [match.span() for match in _WORD.finditer(block)]
         words = _words(block)
-        content = _content(words)
-        unaided = len(self._plain.compress(content))
-        savings = [(unaided - len(w.compressor.compress(content)), w) for w in self._wordings]
-        for saved, wording in sorted(savings, key=lambda entry: -entry[0]):
-            if saved < _LEAST_SAVING * wording.full_saving:
-                continue
-            while found := wording.find_in(words):
-                first, last, missing, added = found
+        while ranked := self._ranked_occurrences(words):
+            for saved, template, (first, last, missing, added) in ranked:
+                if not all(words[first : last + 1]):
+                    continue
                 if not _NEGATIONS.intersection(added + words[max(0, first - 2) : first]):
                     yield {
                         "start": spans[first][0],
                         "end": spans[last][1],
-                        "license": wording.template.license,
-                        "usage": wording.template.usage,
+                        "license": template.license,
+                        "usage": template.usage,
                         "bytes_saved": saved,
                         "missing": missing,
                         "added": added,
                     }
                 words[first : last + 1] = [""] * (last + 1 - first)
 
+    def _ranked_occurrences(self, words: list[str]) -> list[tuple[int, Template, _Occurrence]]:
+        """Each is compressed on its own: deep in a block the compressor skips short matches."""
+        present, found = set(words), []
+        for wording in (w for w in self._wordings if w.needed <= present):
+            for occurrence in wording.find_in(words):
+                content = _content(words[occurrence.first : occurrence.last + 1])
+                unaided = len(self._plain.compress(content))
+                saved = unaided - len(wording.compressor.compress(content))
+                found.append((saved, wording.template, occurrence))
+        return sorted(found, key=lambda entry: (-entry[0], len(entry[2].missing + entry[2].added)))
+
+
+class _Occurrence(NamedTuple):
+    first: int
+    last: int
+    missing: list[str]
+    added: list[str]
+
 
 class _Wording:
-    def __init__(self, template: Template, plain: zstandard.ZstdCompressor) -> None:
+    def __init__(self, template: Template) -> None:
         self.template = template
         self._words, self._essential = [], []
         for index, part in enumerate(re.split("[{}]", template.wording)):
@@ -64,15 +77,11 @@ class _Wording:
             self._words += _words(part)
             if index % 2:
                 self._essential.append(range(before, len(self._words)))
-        self._needed = {self._words[i] for phrase in self._essential for i in phrase}
-        content = _content(self._words)
-        self.compressor = _compressor(content)
-        self.full_saving = len(plain.compress(content)) - len(self.compressor.compress(content))
-
-    def find_in(self, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
-        """The first and last word of a close enough occurrence, and the words missing and added."""
-        if not self._needed.issubset(words):
-            return None
+        self.needed = {self._words[i] for phrase in self._essential for i in phrase}
+        self.compressor = _compressor(_content(self._words))
+
+    def find_in(self, words: list[str]) -> Iterator[_Occurrence]:
+        """Every close enough occurrence: its first and last word, and those missing and added."""
         tolerated = max(_TOLERATED_WORDS, int(_TOLERATED_SHARE * len(self._words)))
         anchor = self._essential[0][0] if self._essential else 0
         for at in (i for i, word in enumerate(words) if word == self._words[anchor]):
@@ -87,8 +96,7 @@ class _Wording:
             intact = all(_is_intact(phrase, place) for phrase in self._essential)
             close = len(missing) + len(added) <= tolerated and len(missing) < len(place)
             if intact and close and all(added):
-                return first, last, missing, added
-        return None
+                yield _Occurrence(first, last, missing, added)
 
 
 def _is_intact(phrase: range, place: dict[int, int]) -> bool:

@@ -35,9 +35,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``licenses``, their most restrictive ``usage``, and ``findings``.
 
-    The text around every match of the pattern ``cues`` is a candidate block. Templates are ranked
-    by how much smaller they make it as a compression dictionary, and confirmed word by word. A
-    finding has its ``start`` and ``end`` in code points and the words ``missing`` and ``added``.
+    The text around every match of the pattern ``cues`` is a candidate block. Every template whose
+    essential words are in it is compared word by word. Of those that claim the same words, the one
+    with the most ``bytes_saved`` on its occurrence as a compression dictionary stands. A finding
+    has its ``start`` and ``end`` in code points and the words ``missing`` and ``added``.
     A text without any, null and empty ones included, has empty lists and the usage ``unstated``.
     A template without a cue could never be found, and is refused.
     """
@@ -66,7 +67,7 @@ def scan_licenses(
 
 
 def _matchers(templates: Sequence[Template]) -> list[LicenseMatcher]:
-    """One for each class of length. In a long block the compressor would skip a short notice."""
+    """One for each class of length, so that a short notice is sought only close to a cue."""
     classes = {}
     for template in templates:
         doublings = (len(template.wording) // _NOTICE_CHARS).bit_length()

@@ -28,6 +28,13 @@ def scan(spark, texts, **options):
     return sorted(rows, key=lambda row: row.doc_id)
 
 
+def terms_page(notice, seed):
+    """A made-up page with the notice after 2,000 characters that have a cue every 300."""
+    cues = ["license", "permission", "commons"] * 2 + ["license"]
+    terms = " ".join(f"{cue} {prose(60, 7 * seed + i)}"[:299] for i, cue in enumerate(cues))
+    return f"{terms[:2000]}\n{notice}\n{prose(50, -seed)}"
+
+
 def test_the_query_finds_every_licence_line_and_nothing_else(spark, shop):
     signs = {
         "Apache-2.0": "Apache License",
@@ -54,6 +61,23 @@ def test_every_template_wins_on_its_own_wording(spark):
         assert finding.bytes_saved > 0 and finding.missing == finding.added == []
 
 
+def test_a_notice_deep_in_a_text_full_of_cues(spark):
+    templates = standard_templates() * 3
+    wordings = [template.wording.replace("{", "").replace("}", "") for template in templates]
+    texts = [terms_page(said, i) for i, said in enumerate(wordings)]
+    found = [
+        [(f.license, texts[row.doc_id][f.start : f.end]) for f in row.findings]
+        for row in scan(spark, texts)
+    ]
+    assert found == [[(t.license, said)] for t, said in zip(templates, wordings, strict=True)]
+
+
+def test_the_closest_wording_wins_deep_in_a_text(spark):
+    notices = ["Licensed under GPL 3.0. 2. Other", "Licensed under GPL 2.0. 3. Other"] * 20
+    rows = scan(spark, [terms_page(notice, i) for i, notice in enumerate(notices)])
+    assert [row.licenses for row in rows] == [["GPL-3.0"], ["GPL-2.0"]] * 20
+
+
 def test_wording_differences_decide(spark):
     rows = scan(spark, [f"{prose(30, 1)}. {notice} {prose(30, 2)}" for notice in NOTICES])
     assert [row.licenses for row in rows] == list(NOTICES.values())
