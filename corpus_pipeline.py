@@ -24,8 +24,9 @@ from shelfscope.session import build_session
 from shelfscope.sources.store import save_table
 from shelfscope.workspace import RollingTable
 
-# Fifty words of prose take more bytes than this.
+# A repeated passage is cut if it reaches either size.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that occur twice, drop what that empties, and count characters anew."""
-    shortened = drop_repeated_passages(docs, PASSAGE_BYTES)
+    shortened = drop_repeated_passages(docs, PASSAGE_BYTES, PASSAGE_WORDS)
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm import window_runs
 from shelfscope.llm.bloom import sparse_join
 from shelfscope.llm.frames import document_key, materialize_in_small_batches, spread, text_or_empty
+from shelfscope.llm.short_passages import repeated_short_passages
 from shelfscope.operators.joins import skew_join
 from shelfscope.operators.reshape import evaluate_once, union_all
 from shelfscope.workspace import materialize
@@ -51,13 +52,16 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     )
 
 
-def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The rows with those passages cut from ``text``, less the rows that this leaves empty.
 
     A character that loses a byte goes entirely. Other texts, null and empty ones included, and all
-    other columns are unchanged.
+    other columns are unchanged. With ``min_words``, a repeated string that ASCII white space splits
+    into that many words goes too, however few bytes it has.
     """
-    marked = _with_spans(docs, F.struct("*"), min_bytes)
+    marked = _with_spans(docs, F.struct("*"), min_bytes, min_words)
     touched = F.size("spans") > 0
     cut = _without_spans(F.when(touched, F.col("row.text").cast("binary")), whole_characters=True)
     rest = evaluate_once(marked, {"rest": cut.cast("string")})
@@ -65,11 +69,13 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
     return rest.where(~F.col("rest").eqNullSafe("")).select(row.alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, row: Column, length: int) -> DataFrame:
+def _with_spans(docs: DataFrame, row: Column, length: int, words: int | None = None) -> DataFrame:
     if length < 2:
         raise ValueError("A repeated passage has two bytes or more.")
     rows = docs.select(document_key().alias("doc"), row.alias("row"))
-    marked = sparse_join(rows, _merged(_repeated_stretches(docs, length)), "doc", "left")
+    short = [] if words is None else [repeated_short_passages(docs, words, length)]
+    stretches = union_all([_repeated_stretches(docs, length), *short])
+    marked = sparse_join(rows, _merged(stretches), "doc", "left")
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 

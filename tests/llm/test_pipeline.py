@@ -48,6 +48,14 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents(spark, shop):
     assert packed.where("piece = 0").count() == docs.count()
 
 
+def test_over_fifty_repeated_words_go_however_short_they_are(spark, shop):
+    over, fifty = " ".join(map(str, range(51))), " ".join(map(str, range(100, 150)))
+    texts = [f"({over})", f"[{over}]", f"({fifty})", f"[{fifty}]"]
+    docs = small_table(spark, list(enumerate(texts)), "doc_id long, text string")
+    left = corpus_pipeline.remove_repeated_passages(spark, docs, shop).orderBy("doc_id")
+    assert [row.text for row in left.collect()] == ["()", "[]", *texts[2:]]
+
+
 def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, shop, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path))
     pieces = corpus_pipeline.run(spark, shop)

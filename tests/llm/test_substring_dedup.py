@@ -93,3 +93,32 @@ def test_dropping_keeps_whole_characters_and_other_columns(spark):
     rows = [(1, "aéshared textéb"), (2, "cũshared textüd"), (3, "shared text"), (4, None), (5, "")]
     found = substring_dedup.drop_repeated_passages(documents(spark, rows), min_bytes=10)
     assert_same_rows(ids_and_texts(found), [(1, "ab"), (2, "cd"), (4, None), (5, "")])
+
+
+def test_dropping_by_words_equals_counting_every_string(spark):
+    choose, length, words = random.Random(0), 20, 5
+    bits = ["a", "b", "c", "ab", "cab", "abcabca", " ", " ", " ", "\n", " \t"]
+    common = "".join(choose.choices(bits, k=600))
+
+    def piece():
+        start = choose.randrange(len(common))
+        return common[start : start + choose.randrange(30)]
+
+    rows = [(i or None, piece() + piece()) for i in range(60)]
+    rows += [(60, "x x x x x x"), (61, "y y y y y"), (62, ""), *[(63, " p q r s t ")] * 2]
+    strings = [
+        (row, start, text[start:end])
+        for row, (_, text) in enumerate(rows)
+        for end in range(len(text) + 1)
+        for start in range(end)
+        if end - start >= length or len(text[start:end].split()) >= words
+    ]
+    counts = Counter(string for *_, string in strings)
+    gone = {(row, at + i) for row, at, s in strings if counts[s] > 1 for i in range(len(s))}
+    expected = []
+    for row, (doc_id, text) in enumerate(rows):
+        kept = "".join(char for i, char in enumerate(text) if (row, i) not in gone)
+        if kept or not text:
+            expected.append((doc_id, kept))
+    found = substring_dedup.drop_repeated_passages(documents(spark, rows), length, words)
+    assert_same_rows(ids_and_texts(found), expected)
