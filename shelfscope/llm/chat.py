@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.chat_template import ChatTemplate
 from shelfscope.llm.frames import text_or_empty
+from shelfscope.operators.joins import skew_join
+from shelfscope.operators.ranking import with_position
 from shelfscope.operators.reshape import evaluate_once
+from shelfscope.workspace import materialize
 
 _LAST = 2**63 - 1
 
@@ -18,8 +21,8 @@ _LAST = 2**63 - 1
 class WindowBudget:
     """A window holds up to ``tokens``, of which some repeat the turns just before it.
 
-    Every ``segment_turns`` turn numbers a new window starts. That lets the segments of one very
-    long conversation go to different tasks.
+    Every ``segment_turns`` turns a new window starts, however they are numbered. That lets the
+    segments of one very long conversation go to different tasks.
     """
 
     tokens: int = 2048
@@ -54,20 +57,19 @@ def chat_windows(
     A null role or text is empty, null turns come last, and a null ``conv_id`` is one conversation.
     Rows with the same turn number, repeats included, are all kept, ordered by role and text.
     """
-    formatted = _format_turns(turns, template, tokens)
-    pages = _pages(formatted, budget).join(_system_turns(formatted, budget), "part", "left")
-    planned = evaluate_once(pages, {"spans": _spans(budget)})
+    placed = _place_turns(_format_turns(turns, template, tokens), budget)
+    segments = _segments(placed).join(_system_turns(placed), "part", "left")
+    planned = evaluate_once(segments, {"spans": _spans(budget)})
     spans = planned.select("*", F.posexplode("spans").alias("index", "span"))
 
     span = F.col("span")
     end = F.coalesce(F.get("spans", F.col("index") + 1)["start"], F.lit(_LAST))
     system = F.filter(F.array("system"), lambda _: span["pinned"])
     context = F.concat(system, _turns_between(span["context_start"], span["start"]))
-    number = F.row_number().over(Window.partitionBy("part").orderBy(span["start"])) - 1
     windows = spans.select(
         "part.conv_id",
         "part.segment",
-        number.alias("window"),
+        F.col("index").alias("window"),
         context.alias("context"),
         _turns_between(span["start"], end).alias("new"),
     )
@@ -97,38 +99,57 @@ def _format_turns(turns: DataFrame, template: ChatTemplate, tokens: Column | Non
     return turns.select("conv_id", turn.alias("turn"))
 
 
-def _part(budget: WindowBudget, ahead: int = 0) -> Column:
-    number, size = F.col("turn.number"), F.lit(budget.segment_turns)
-    segment = F.call_function("div", number - F.pmod(number, size), size) + ahead
-    return F.struct("conv_id", segment.alias("segment"))
+def _place_turns(formatted: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Add each turn's ``segment``, by its position, and whether it ``is_lent`` to the next one.
+
+    Only conversations of more than one segment need their turns counted off.
+    """
+    size = budget.segment_turns
+    # Wrapped in a struct, a null id joins like any other.
+    keyed = formatted.withColumn("key", F.struct("conv_id"))
+    long = materialize(keyed.groupBy("key").count().where(F.col("count") > size).select("key"))
+    undivided = {"segment": F.lit(0).cast("long"), "is_lent": F.lit(False)}
+    if long.isEmpty():
+        return formatted.withColumns(undivided)
+
+    turns = materialize(skew_join(keyed, long, "key"))
+    numbered = with_position(turns, turns.count(), ["conv_id", "turn"], "place")
+    firsts = materialize(numbered.groupBy("key").agg(F.min("place").alias("first")))
+    position = F.col("place") - F.col("first")
+    divided = skew_join(numbered, firsts, "key").select(
+        *formatted.columns,
+        F.call_function("div", position, F.lit(size)).alias("segment"),
+        (position % size >= size - budget.history_turns).alias("is_lent"),
+    )
+    short = skew_join(keyed, long, "key", "left_anti").drop("key")
+    return short.withColumns(undivided).unionByName(materialize(divided))
+
+
+def _part(ahead: int = 0) -> Column:
+    return F.struct("conv_id", (F.col("segment") + ahead).alias("segment"))
 
 
-def _pages(formatted: DataFrame, budget: WindowBudget) -> DataFrame:
+def _segments(placed: DataFrame) -> DataFrame:
     """Per segment, its ``entries``: the turns in order, with prefix sums of their tokens.
 
-    A segment also borrows the last turn numbers of the one before, as history. It takes more than
-    one row only if its turn numbers repeat so often that one list would have no bound.
+    A segment also borrows the last turns of the one before, as history.
     """
-    place = F.pmod("turn.number", F.lit(budget.segment_turns))
-    is_lent = place >= budget.segment_turns - budget.history_turns
-    copies = F.when(is_lent, F.lit([False, True])).otherwise(F.lit([False]))
-    placed = formatted.withColumn("borrowed", F.explode(copies)).withColumn(
-        "part", F.when(F.col("borrowed"), _part(budget, ahead=1)).otherwise(_part(budget))
+    copies = F.when(F.col("is_lent"), F.lit([False, True])).otherwise(F.lit([False]))
+    dealt = placed.withColumn("borrowed", F.explode(copies)).withColumn(
+        "part", F.when(F.col("borrowed"), _part(ahead=1)).otherwise(_part())
     )
-    so_far = Window.partitionBy("part").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum("turn.tokens").over(so_far)
+    in_order = Window.partitionBy("part").orderBy(F.desc("borrowed"), "turn")
+    end = F.sum("turn.tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     entry = F.struct((end - F.col("turn.tokens")).alias("start"), "borrowed", "turn")
-    page = F.floor(F.row_number().over(so_far) / (4 * budget.segment_turns))
-    summed = placed.select("part", page.alias("page"), entry.alias("entry"))
     entries = F.sort_array(F.collect_list("entry")).alias("entries")
-    return summed.groupBy("part", "page").agg(entries)
+    return dealt.select("part", entry.alias("entry")).groupBy("part").agg(entries)
 
 
-def _system_turns(formatted: DataFrame, budget: WindowBudget) -> DataFrame:
+def _system_turns(placed: DataFrame) -> DataFrame:
     """Every segment's copy of the first ``system`` turn of its conversation."""
-    systems = formatted.where(F.col("turn.role") == "system")
+    systems = placed.where(F.col("turn.role") == "system")
     first = systems.groupBy("conv_id").agg(F.min("turn").alias("system"))
-    parts = formatted.select(_part(budget).alias("part")).distinct()
+    parts = placed.select(_part().alias("part")).distinct()
     return parts.join(first, F.col("part.conv_id").eqNullSafe(F.col("conv_id"))).drop("conv_id")
 
 

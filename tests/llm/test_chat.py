@@ -69,6 +69,28 @@ def test_windows_equal_the_greedy_choice(spark):
         assert window.n_tokens <= budget.tokens or len(window.turns) <= 2
 
 
+def test_only_the_order_of_turn_numbers_matters(spark, either_scale):
+    budget = WindowBudget(60, 20, 3, segment_turns=16)
+    # Made-up turns, numbered with gaps, by timestamps, with repeats and not at all.
+    talk = [("user", f"{i:03}") for i in range(100)]
+    numberings = [
+        range(0, 1000, 10),
+        range(0, 140, 10),
+        range(1_700_000_000, 1_700_017_000, 1000),
+        range(-8, 8),
+        [i // 7 for i in range(48)],
+        [None] * 100,
+    ]
+    rows = [
+        (c or None, number, *talk[i])
+        for c, numbers in enumerate(numberings)
+        for i, number in enumerate(numbers)
+    ]
+    found = read_back(spark, rows, budget, tokens=F.length("text"))
+    expected = [w for numbers in numberings for w in greedy_windows(talk[: len(numbers)], budget)]
+    assert [[w.turns[: w.repeated_turns], w.turns[w.repeated_turns :]] for w in found] == expected
+
+
 def test_any_role_and_text_come_back(spark):
     choose = random.Random(2)
     bits = ["</s>", "</s>\n", "<|", "|>\n", "<s>", "[/INST]", "\\\\", "$1", *"\\<|\n😀"]
