@@ -4,8 +4,10 @@ import hashlib
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfscope.llm import queries, substring_dedup, suffix_array, window_runs
@@ -75,6 +77,30 @@ def test_frequent_passages_split_over_many_groups(spark, monkeypatch, length):
     assert_equals_brute_force(spark, rows, length)
 
 
+def test_copies_of_a_text_are_searched_once(spark, as_if_large, monkeypatch):
+    merged = mock.Mock(wraps=substring_dedup._merged)
+    monkeypatch.setattr(substring_dedup, "_merged", merged)
+    text = prose(1000, 1)
+    rows = [(i or None, text) for i in range(100)]
+    rows += [(5, text), (5, prose(80, 2)), (100, prose(80, 3) + text[900:1400] + prose(80, 4))]
+    assert_equals_brute_force(spark, rows, 400)
+    assert merged.call_args.args[0].count() < 2 * len(rows)
+
+
+def test_groups_of_one_text_are_not_sorted(monkeypatch):
+    sorter = mock.Mock(wraps=suffix_array.SuffixSorter)
+    monkeypatch.setattr(suffix_array, "SuffixSorter", sorter)
+    runs = [(1, b"abcde"), (1, b"abcde"), (2, b"vwxyz"), (2, b"uwxyz")]
+    rows = [
+        {"doc": doc, "start": 0, "echo": 0, "group": group, "is_split": False, "data": data}
+        for doc, (group, data) in enumerate(runs)
+    ]
+    judged = window_runs.sort_shards([pa.RecordBatch.from_pylist(rows)], 4)
+    found = [tuple(row.values()) for batch in judged for row in batch.to_pylist()]
+    assert found == [(0, 0, 5, None), (1, 0, 5, None), (2, 1, 5, None), (3, 1, 5, None)]
+    assert [call.args[0].tobytes() for call in sorter.call_args_list] == [b"vwxyzuwxyz"]
+
+
 def test_odd_rows(spark):
     first, second, long = prose(100, 1).encode(), prose(100, 2).encode(), prose(40_000, 3)
     exact, short = first.hex()[:400], second.hex()[:399]
