@@ -85,6 +85,17 @@ def test_a_common_passage_brings_few_texts_to_the_tiles(spark, as_if_large, monk
     assert tiles.call_args.args[0].count() < len(rows)
 
 
+@pytest.mark.parametrize("words", [150, 175])
+def test_pairs_in_a_large_group_of_near_copies_stay_in_proportion(spark, monkeypatch, words):
+    verify = mock.Mock(wraps=near_dedup._links_among)
+    monkeypatch.setattr(near_dedup, "_links_among", verify)
+    rows = [(seed, edited(prose(words, 1), 2, seed)) for seed in range(800)]
+    found = near_dedup.near_duplicate_groups(documents(spark, rows)).collect()
+    assert_same_rows(found, brute_force(rows))
+    from_tiles = sum(call.args[0].count() for call in verify.call_args_list[1:])
+    assert from_tiles < 15 * len(rows)
+
+
 def test_odd_rows(spark):
     long = prose(100_000, 3)
     rows = [
